@@ -16,10 +16,12 @@ _FIGURE = """area_id bigint, sheet_kind string, code_good_service string, date_m
     name_good_service string, cpi_index double, pct_change double"""
 
 
-def current_readings_table(spark: SparkSession, path: str) -> MergeTable:
+def current_readings_table(
+    spark: SparkSession, path: str, buckets: int | None = None
+) -> MergeTable:
     """Open the table that holds the newest released reading of every series and month."""
     schema = StructType.fromDDL(f"{_FIGURE}, reading_id bigint, released_at timestamp_ntz")
-    return MergeTable(spark, path, schema, greatest_wins(_KEY, RELEASE_ORDER), "area_id")
+    return MergeTable(spark, path, schema, greatest_wins(_KEY, RELEASE_ORDER), "area_id", buckets)
 
 
 def upsert_by_load_year(readings: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexframe.functions.csv_text import csv_record
@@ -70,3 +70,11 @@ def write_wide_reports(reports: DataFrame, path: str) -> None:
         .partitionBy("workbook_id")
         .csv(path, mode="overwrite")
     )
+
+
+def read_wide_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Return the ``workbook_id`` and ``content`` of each file from ``write_wide_reports``."""
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "bigint(regexp_extract(_metadata.file_path, '=([^/]+)/[^/]+$')) AS workbook_id",
+        "value AS content",
+    )

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from indexframe.sinks.commit_log import CommitLog
 from indexframe.sources.tables import SCHEMAS, table_path
 
 _reading_ids = count(1)
@@ -115,6 +117,22 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_at_commit(fatal_number):
+    """Stop a job after it has written the data of a commit, but before it makes that commit."""
+    commit = CommitLog.commit
+
+    def commit_or_stop(log, number, state):
+        if number == fatal_number:
+            raise Stopped("stopped on purpose")
+        commit(log, number, state)
+
+    return patch.object(CommitLog, "commit", commit_or_stop)
+
+
 def _order(row):
     return [(value is not None, value) for value in row]
 

@@ -4,14 +4,48 @@ import pytest
 
 from indexframe.plans.catalogue import all_queries
 from indexframe.plans.statements import statements
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, settings, write_archive
+from tests.hostile_archive import write_hostile_archive
 
-STATEMENTS = statements()
+QUERIES, STATEMENTS = all_queries(), statements()
 
+# Nothing may depend on the time zone, or on a side being small enough to broadcast.
+UNUSUAL_SETTINGS = {
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "3",
+}
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_statement(spark, archive, name):
-    expected = run_sql(archive, STATEMENTS[name])
-    actual = all_queries()[name](spark, archive).toArrow()
+
+@pytest.fixture(scope="module")
+def hostile_archive(spark, tmp_path_factory):
+    return write_hostile_archive(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="module")
+def empty_archive(spark, tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+def compare(spark, data_dir, name):
+    expected = run_sql(data_dir, STATEMENTS[name])
+    actual = QUERIES[name](spark, data_dir).toArrow()
+    assert expected.num_rows
     assert actual.schema.names == expected.schema.names
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_statement(spark, archive, name):
+    compare(spark, archive, name)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_on_hostile_rows_under_unusual_settings(spark, hostile_archive, name):
+    with settings(spark, UNUSUAL_SETTINGS):
+        compare(spark, hostile_archive, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_an_empty_archive_gives_no_rows(spark, empty_archive, name):
+    assert QUERIES[name](spark, empty_archive).collect() == []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexframe.conventions import CODE, FOOD_CODE, GROUP_CODES, NAME, OVERALL_CODE, TRANSPORT_CODE
 from indexframe.functions.codes import is_class_code, is_food_series
 from indexframe.functions.numbers import NOISE, without_noise
-from indexframe.operators.large_groups import with_rank
+from indexframe.operators.large_groups import with_ranks
 from indexframe.operators.series import (
     current_groups,
     current_readings,
@@ -21,9 +21,6 @@ from indexframe.operators.series import (
 )
 from indexframe.storage import stage
 
-# Areas are ranked in blocks of yearly ratios that lie within about 0.02% of each other.
-_RANK_BLOCKS_PER_LOG_UNIT = 10_000
-
 
 def top_movers(readings: DataFrame, count: int = 3) -> DataFrame:
     """Name the detailed series that rose most and fell most in each area and month."""
@@ -120,25 +117,30 @@ def area_ranking(
 ) -> DataFrame:
     """Rank all areas by yearly inflation in every month, with the exact median.
 
-    Every area is in every ranking, so none of them is sorted in one task. The median is then
-    read off the ranks.
+    Every area is in every ranking, so a ranking may be too large for one task to sort or for an
+    aggregate to hold. The median is therefore read off the middle positions.
     """
     ratios = stage(
         usable_months(select_series(on_sheet(readings, "groups"), *codes))
         .withColumn("year_ratio", F.col("cpi_index") / months_earlier("cpi_index", 12))
         .where("year_ratio IS NOT NULL")
         .select(CODE, "date_month", "area_id", "year_ratio")
-    ).withColumn("block", F.floor(F.log1p("year_ratio") * _RANK_BLOCKS_PER_LOG_UNIT))
+    )
     ranking = [CODE, "date_month"]
-    ranked = stage(with_rank(ratios, ranking, "block", "year_ratio", "area_rank", descending=True))
-    middle = [
-        f"min(year_ratio) FILTER (WHERE area_rank <= (group_size + {step}) div 2)"
-        for step in (1, 2)
-    ]
-    medians = ranked.groupBy(*ranking).agg(F.expr(f"({' + '.join(middle)}) / 2 AS median_ratio"))
+    ranked = with_ranks(ratios, ranking, "year_ratio", ["area_id"], descending=True)
+    medians = (
+        ranked.where("position IN ((group_size + 1) div 2, (group_size + 2) div 2)")
+        .groupBy(*ranking)
+        .agg(F.avg("year_ratio").alias("median_ratio"))
+    )
     # One median per code and calendar month is small at any number of areas.
     return ranked.join(F.broadcast(medians), ranking).selectExpr(
-        *ranking, "area_id", "year_ratio", "area_rank", "group_size AS area_count", "median_ratio"
+        *ranking,
+        "area_id",
+        "year_ratio",
+        "bigint(first_tied) AS area_rank",
+        "group_size AS area_count",
+        "median_ratio",
     )
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, NAME, RELEASE_SERIES
+from indexframe.functions.id_sets import id_word, ids_in_word
+from indexframe.functions.months import month_number
 from indexframe.functions.numbers import percent_change, without_noise
 from indexframe.operators.series import (
     distinct_readings,
@@ -13,17 +15,29 @@ from indexframe.operators.series import (
     run_start,
     with_month_no,
 )
+from indexframe.storage import stage
 
 
 def repeated_keys(readings: DataFrame) -> DataFrame:
-    """Find the codes and months that a release holds twice, and say whether the figures agree."""
+    """Find the codes and months that a release holds twice, and say whether the figures agree.
+
+    Only a series with more rows than months can hold one twice. Finding those shuffles a row per
+    series, and spares all other readings the exact comparison.
+    """
+    month_no = month_number("date_month")
+    suspects = stage(
+        readings.groupBy(*RELEASE_SERIES, id_word(month_no))
+        .agg((F.count("*") > ids_in_word(month_no)).alias("has_spare_rows"))
+        .where("has_spare_rows")
+    )
+    suspected = readings.join(suspects, list(RELEASE_SERIES), "semi")
     key = [*RELEASE_SERIES, "date_month"]
     agreements = (
         f"count({measure}) IN (0, count(*)) AND min({measure}) <=> max({measure})"
         for measure in ("cpi_index", "pct_change")
     )
     return (
-        distinct_readings(readings, *key, "cpi_index", "pct_change")
+        distinct_readings(suspected, *key, "cpi_index", "pct_change")
         .groupBy(*key)
         .agg(
             F.count("*").alias("reading_count"),

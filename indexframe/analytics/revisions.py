@@ -1,14 +1,16 @@
 """How published figures change from release to release."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, NAME, SERIES
 from indexframe.functions.numbers import without_noise
-from indexframe.operators.large_groups import with_neighbour, with_rank
-from indexframe.operators.series import RELEASE_ORDER, current_readings
+from indexframe.operators.large_groups import MAX_TASK_ROWS, large_groups, with_neighbour
+from indexframe.operators.series import RELEASE_ORDER, current_readings, keep_greatest
 from indexframe.storage import stage
 
 _FIGURE = (*SERIES, "date_month")
@@ -27,22 +29,16 @@ def readings_as_of(readings: DataFrame, cut_off: datetime) -> DataFrame:
     return current_readings(known, NAME, "cpi_index", "pct_change", "reading_id", "released_at")
 
 
-def revision_history(readings: DataFrame, busy_releases: int = 50_000) -> DataFrame:
+def revision_history(readings: DataFrame, busy_releases: int = MAX_TASK_ROWS) -> DataFrame:
     """Return each version of every index value with the period in which it stood.
 
     A figure has as many readings as its area has releases, and nothing bounds those. For areas
-    with more than ``busy_releases`` the history is therefore worked out per day of release and
-    stitched together, instead of in one window.
+    with more than ``busy_releases`` the history is therefore worked out across tasks, instead of
+    in one window per figure.
     """
-    busiest = (
-        readings.select("area_id", "released_at")
-        .distinct()
-        .groupBy("area_id")
-        .count()
-        .where(F.col("count") > busy_releases)
-        .orderBy(F.desc("count"))
-        .take(_MAX_BUSY_AREAS)
-    )
+    releases = readings.select("area_id", "released_at").distinct()
+    busy_areas = large_groups(releases, ["area_id"], busy_releases)
+    busiest = busy_areas.orderBy(F.desc("count")).take(_MAX_BUSY_AREAS)
     published = (
         readings.groupBy(*_FIGURE, "released_at")
         .agg(F.max_by("cpi_index", "reading_id").alias("cpi_index"))
@@ -51,7 +47,7 @@ def revision_history(readings: DataFrame, busy_releases: int = 50_000) -> DataFr
     is_busy = F.col("area_id").isin([area.area_id for area in busiest])
     versions = _versions(published.where(~is_busy))
     if busiest:
-        versions = versions.unionByName(_versions_by_day(published.where(is_busy)))
+        versions = versions.unionByName(_split_versions(published.where(is_busy), busy_releases))
     return versions.selectExpr(
         *_FIGURE,
         "int(version_no) AS version_no",
@@ -76,12 +72,12 @@ def _versions(published: DataFrame) -> DataFrame:
     )
 
 
-def _versions_by_day(published: DataFrame) -> DataFrame:
-    dated = stage(published.withColumn("day", F.expr("date(published.released_at)")))
-    compared = with_neighbour(dated, _FIGURE, "day", "published", "earlier")
-    starts = stage(compared.where(_STARTS_VERSION).drop("earlier"))
-    ended = stage(with_neighbour(starts, _FIGURE, "day", "published", "later", following=True))
-    return with_rank(ended, _FIGURE, "day", "published", "version_no").drop("day", "group_size")
+def _split_versions(published: DataFrame, max_task_rows: int) -> DataFrame:
+    neighbour = partial(with_neighbour, by=_FIGURE, value="published", max_task_rows=max_task_rows)
+    compared = neighbour(stage(published), name="earlier")
+    starts = stage(compared.where(_STARTS_VERSION).select(published.columns))
+    versions = neighbour(starts, name="later", following=True)
+    return versions.withColumnRenamed("position", "version_no")
 
 
 def revision_summary(readings: DataFrame) -> DataFrame:
@@ -108,75 +104,70 @@ def revision_summary(readings: DataFrame) -> DataFrame:
 def release_diff(readings: DataFrame) -> DataFrame:
     """Count the series, names, months and values that each release changed in its area.
 
-    Every reading joins two comparisons: as the new side of its own release and as the old side
-    of the next. Grouping by comparison then lines the two sides up without a self-join.
+    Months, series and values are each compared at their own grain, so that only the last takes
+    a row per reading, and that without its name.
     """
-    cells = readings.join(_comparisons(readings), list(_RELEASE)).select(
-        "comparison.*", "is_new", *_FIGURE, "reading_id", NAME, "cpi_index"
+    months = stage(readings.select(*_RELEASE, "date_month").distinct())
+    comparisons = _comparisons(months)
+    line = ["sheet_kind", CODE]
+    names = keep_greatest(readings, [*_RELEASE, *line], ["date_month", "reading_id"], [NAME])
+    changed = "count_if(in_new AND in_old AND NOT new <=> old)"
+
+    month_counts = _line_up(months, comparisons, ["date_month"], "max(date_month)").agg(
+        F.expr("count_if(NOT in_old) AS months_added")
     )
-    pair = [*_RELEASE, "previous_workbook_id"]
-    reading = f"max(struct(date_month, reading_id, {NAME} AS name, cpi_index))"
-    series = (
-        cells.groupBy(*pair, "sheet_kind", CODE, "date_month")
-        .agg(
-            F.expr(f"{reading} FILTER (WHERE is_new) AS new"),
-            F.expr(f"{reading} FILTER (WHERE NOT is_new) AS old"),
-        )
-        .groupBy(*pair, "sheet_kind", CODE)
-        .agg(
-            F.max("new").alias("new"),
-            F.max("old").alias("old"),
-            F.expr(f"count_if({_differ('cpi_index')}) AS revised"),
-        )
-        .groupBy(*pair)
-        .agg(
-            F.expr("count_if(old IS NULL) AS series_added"),
-            F.expr("count_if(new IS NULL) AS series_dropped"),
-            F.expr(f"count_if({_differ('name')}) AS series_renamed"),
-            F.sum("revised").alias("values_revised"),
-        )
+    series_counts = _line_up(names, comparisons, line, f"max({NAME})").agg(
+        F.expr("count_if(NOT in_old) AS series_added"),
+        F.expr("count_if(NOT in_new) AS series_dropped"),
+        F.expr(f"{changed} AS series_renamed"),
     )
-    months = (
-        cells.groupBy(*pair, "date_month")
-        .agg(F.every("is_new").alias("is_added"))
-        .groupBy(*pair)
-        .agg(F.count_if("is_added").alias("months_added"))
-    )
-    return series.join(months, pair).select(
-        "area_id",
-        "workbook_id",
-        "released_at",
-        "previous_workbook_id",
-        "series_added",
-        "series_dropped",
-        "series_renamed",
-        "months_added",
-        "values_revised",
+    value_counts = _line_up(
+        readings, comparisons, [*line, "date_month"], "max_by(cpi_index, reading_id)"
+    ).agg(F.expr(f"{changed} AS values_revised"))
+    return (
+        comparisons.selectExpr(
+            "comparison_id",
+            "area_id",
+            "new.workbook_id",
+            "new.released_at",
+            "old.workbook_id AS previous_workbook_id",
+        )
+        .join(series_counts, "comparison_id")
+        .join(month_counts, "comparison_id")
+        .join(value_counts, "comparison_id")
+        .drop("comparison_id")
     )
 
 
-def _differ(field: str) -> str:
-    return f"new IS NOT NULL AND old IS NOT NULL AND NOT new.{field} <=> old.{field}"
+def _comparisons(rows: DataFrame) -> DataFrame:
+    """Pair each ``new`` release with the ``old`` one before it in its area, and number the pairs."""
+    releases = rows.selectExpr("area_id", "(released_at, workbook_id) AS new").distinct()
+    pairs = with_neighbour(releases, ["area_id"], "new", "old").where("old IS NOT NULL")
+    return stage(pairs.withColumn("comparison_id", F.monotonically_increasing_id()))
 
 
-def _comparisons(readings: DataFrame) -> DataFrame:
-    """Return for each release the comparisons that it is the new or the old side of."""
-    releases = (
-        readings.select(*_RELEASE)
-        .distinct()
-        .selectExpr("area_id", "date(released_at) AS day", "(released_at, workbook_id) AS new")
-    )
-    return stage(
-        with_neighbour(releases, ["area_id"], "day", "new", "old")
-        .where("old IS NOT NULL")
-        .withColumn("is_new", F.expr("explode(array(true, false))"))
-        .selectExpr(
-            "area_id",
-            "IF(is_new, new, old).released_at AS released_at",
-            "IF(is_new, new, old).workbook_id AS workbook_id",
-            "is_new",
-            "struct(new.*, old.workbook_id AS previous_workbook_id) AS comparison",
+def _line_up(
+    rows: DataFrame, comparisons: DataFrame, key: Sequence[str], aggregate: str
+) -> GroupedData:
+    """Set both sides of each comparison next to each other per ``key``, grouped by comparison.
+
+    A release is the new side of one comparison and the old side of the next, so one aggregate
+    does this without a self-join. ``in_new`` and ``in_old`` tell which sides have the key, and
+    ``new`` and ``old`` hold their ``aggregate``.
+    """
+    sides = comparisons.selectExpr(
+        "comparison_id", "area_id", "stack(2, true, new, false, old) AS (is_new, release)"
+    ).select("comparison_id", "area_id", "is_new", "release.*")
+    return (
+        rows.join(sides, list(_RELEASE))
+        .groupBy("comparison_id", *key)
+        .agg(
+            F.expr("any(is_new) AS in_new"),
+            F.expr("any(NOT is_new) AS in_old"),
+            F.expr(f"{aggregate} FILTER (WHERE is_new) AS new"),
+            F.expr(f"{aggregate} FILTER (WHERE NOT is_new) AS old"),
         )
+        .groupBy("comparison_id")
     )
 
 

@@ -1,7 +1,6 @@
 """Reports and selections over the long archive, in which releases overlap."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,19 +18,20 @@ from indexframe.conventions import (
     ReportSpec,
 )
 from indexframe.functions.codes import is_food_series
+from indexframe.functions.id_sets import id_word, ids_in_word
 from indexframe.functions.months import month_label
-from indexframe.operators.labels import attach_labels
+from indexframe.operators.labels import attach_labels, both_lookups, with_lookup_kind
+from indexframe.operators.large_groups import with_ranks
 from indexframe.operators.long_tables import FOOD_COLUMNS, MEASURES
-from indexframe.operators.reports import rank_latest
 from indexframe.operators.series import (
     at_latest_month,
     current_readings,
-    distinct_readings,
     exclude_series,
     last_rows,
     on_sheet,
     select_series,
 )
+from indexframe.storage import stage
 
 
 def latest_snapshot(readings: DataFrame, omitted: Sequence[str] = OMITTED_GROUPS) -> DataFrame:
@@ -63,43 +63,44 @@ def current_food_table(readings: DataFrame, food_labels: DataFrame) -> DataFrame
 
 
 def ranked_columns(
-    readings: DataFrame, group_labels: DataFrame, food_labels: DataFrame
+    readings: DataFrame,
+    group_labels: DataFrame,
+    food_labels: DataFrame,
+    specs: Sequence[ReportSpec] = (GROUPS_REPORT, FOODS_REPORT),
 ) -> DataFrame:
-    """Lay out the columns of both wide reports for every release."""
-    layouts = [
-        report_columns(on_sheet(readings, "groups"), group_labels, GROUPS_REPORT),
-        report_columns(readings.where(is_food_series()), food_labels, FOODS_REPORT),
-    ]
-    return reduce(DataFrame.unionByName, layouts)
+    """Lay out the columns of both wide reports per release: a pin, the ranked series, a pin."""
+    report = ["workbook_id", "lookup_kind"]
+    latest = stage(
+        at_latest_month(with_lookup_kind(readings), report)
+        .select(*report, "reading_id", CODE, NAME, "cpi_index")
+        .dropDuplicates(["reading_id", "lookup_kind"])
+    )
 
+    def of_spec(value: Callable[[ReportSpec], Column | str]) -> Column:
+        kind = F.col("lookup_kind")
+        return F.coalesce(*(F.when(kind == spec.kind, value(spec)) for spec in specs))
 
-def report_columns(readings: DataFrame, labels: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Lay out one report's columns per release: first pin, the ranked series, last pin."""
-    release = Window.partitionBy("workbook_id")
-    # Spark applies a limit on a rank in every task, so only the latest month is shuffled.
-    latest = (
-        distinct_readings(readings, "workbook_id", CODE, NAME, "date_month", "cpi_index")
-        .withColumn("month_rank", F.rank().over(release.orderBy(F.desc("date_month"))))
-        .where("month_rank = 1")
+    is_ranked = of_spec(lambda spec: ~F.col(CODE).isin(*spec.unranked_codes))
+    contenders = latest.where(is_ranked)
+    ranked = (
+        with_ranks(contenders, report, "cpi_index", [CODE, "reading_id"], descending=True)
+        .join(both_lookups(group_labels, food_labels), ["lookup_kind", CODE, NAME], "left")
+        .select(*report, "position", "short_name", CODE, "cpi_index")
     )
-    ranked = rank_latest(attach_labels(latest, labels), spec, ["workbook_id"], ["reading_id"])
-    # One reading of each release carries the two pins along with its own column.
-    columns = f"""stack(3,
-        series_rank + 1, short_name, {CODE}, cpi_index,
-        IF(carries_pins, 1, NULL), first_label, NULL, NULL,
-        IF(carries_pins, int(ranked_count) + 2, NULL), last_label, NULL, NULL
-    ) AS (column_position, column_label, {CODE}, cpi_index)"""
-    return (
-        ranked.withColumns(
-            {
-                "ranked_count": F.count("series_rank").over(release),
-                "carries_pins": F.col("reading_id") == F.min("reading_id").over(release),
-                "first_label": F.lit(spec.first_label),
-                "last_label": F.lit(spec.last_label),
-            }
-        )
-        .select("workbook_id", F.lit(spec.kind).alias("report_kind"), F.expr(columns))
-        .where("column_position IS NOT NULL")
+    first_pin = F.lit(0).cast("bigint"), of_spec(lambda spec: spec.first_label)
+    last_pin = F.col("ranked_count") + 1, of_spec(lambda spec: spec.last_label)
+    pins = (
+        latest.groupBy(*report)
+        .agg(F.count_if(is_ranked).alias("ranked_count"))
+        .select(*report, F.stack(F.lit(2), *first_pin, *last_pin).alias("position", "short_name"))
+    )
+    return ranked.unionByName(pins, allowMissingColumns=True).selectExpr(
+        "workbook_id",
+        "lookup_kind AS report_kind",
+        "int(position + 1) AS column_position",
+        "short_name AS column_label",
+        CODE,
+        "cpi_index",
     )
 
 
@@ -130,8 +131,14 @@ def lead_area_order(readings: DataFrame, spec: ReportSpec = GROUPS_REPORT) -> li
     """Rank the report's groups by their latest index in the area with the most group readings."""
     groups = on_sheet(readings, "groups")
     codes = [code for code in GROUP_CODES if code not in spec.unranked_codes]
-    sizes = groups.groupBy("area_id").agg(F.count_distinct("reading_id").alias("size"))
-    lead = sizes.orderBy(F.desc("size"), "area_id").first()
+    lead = (
+        groups.groupBy("area_id", id_word(F.col("reading_id")))
+        .agg(ids_in_word(F.col("reading_id")).alias("size"))
+        .groupBy("area_id")
+        .agg(F.sum("size").alias("size"))
+        .orderBy(F.desc("size"), "area_id")
+        .first()
+    )
     if lead is None:
         return codes
     latest = select_series(at_latest_month(groups.where(F.col("area_id") == lead.area_id)), *codes)

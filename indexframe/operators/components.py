@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexframe.operators.large_groups import with_group_totals
+from indexframe.operators.large_groups import large_groups, with_group_totals
 from indexframe.storage import stage
 
 _COMPONENTS = "graph bigint, node string, component string, component_size bigint"
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = 500_000) -> Dat
     ``max_task_edges`` is solved inside one task. Larger ones are contracted across the cluster.
     """
     edges = stage(_pointing_down(edges, "node", "other"))
-    large = edges.groupBy("graph").count().where(F.col("count") > max_task_edges).select("graph")
+    large = large_groups(edges, ["graph"], max_task_edges)
     if large.isEmpty():
         return edges.groupBy("graph").applyInArrow(_solve_graph, _COMPONENTS)
     large = stage(large)

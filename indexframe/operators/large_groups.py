@@ -10,8 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indexframe.storage import stage
+
 SALT_PARTS = 1024
 
+# One task sorts this many rows in about a second, so splitting a smaller group gains nothing.
+MAX_TASK_ROWS = 500_000
+
 
 def with_group_totals(
     rows: DataFrame,
@@ -34,51 +39,98 @@ def with_group_totals(
     return salted.join(parts, [*by, "salt"]).drop("salt")
 
 
+def with_ranks(
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    tie_breakers: Sequence[str] = (),
+    *,
+    descending: bool = False,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Order each group by ``value`` and then ``tie_breakers``, and add each row's place in it.
+
+    ``position`` counts from 1 to ``group_size``. Rows with the same value hold the positions
+    from ``first_tied``, which is their shared rank, to ``last_tied``. A null value is the least.
+    Groups are split only if one of them has more than ``max_task_rows``.
+    """
+    by_value = F.desc(value) if descending else F.asc(value)
+    if large_groups(rows, by, max_task_rows).isEmpty():
+        group = Window.partitionBy(*by)
+        return rows.withColumns(
+            {
+                "position": F.row_number().over(group.orderBy(by_value, *tie_breakers)),
+                "first_tied": F.rank().over(group.orderBy(by_value)),
+                "last_tied": F.count("*").over(group.orderBy(by_value)),
+                "group_size": F.count("*").over(group),
+            }
+        )
+    # Inside a struct, null values join like any others.
+    numbered = _numbered(rows, by, [by_value, *tie_breakers]).withColumn("tie", F.struct(value))
+    return with_group_totals(
+        numbered,
+        [*by, "tie"],
+        "position",
+        first_tied=(F.min("position"), F.min),
+        last_tied=(F.max("position"), F.max),
+    ).drop("tie")
+
+
 def with_neighbour(
-    rows: DataFrame, by: Sequence[str], block: str, value: str, name: str, following: bool = False
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    name: str,
+    *,
+    following: bool = False,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Add as ``name`` the next smaller ``value`` of the group, or the ``following`` greater one.
 
-    Values must be distinct within a group, and ``block`` must not fall as the value rises.
+    Values must be distinct within a group. The row's ``position`` by value, from 1, is added too.
+    Groups are split only if one of them has more than ``max_task_rows``.
     """
-    order, last_of = (F.desc, F.min) if following else (F.asc, F.max)
-    handed_on = (
-        rows.groupBy(*by, block)
-        .agg(last_of(value).alias(name))
-        .withColumn(name, F.lag(name).over(Window.partitionBy(*by).orderBy(order(block))))
-    )
-    in_block = Window.partitionBy(*by, block).orderBy(order(value))
-    return rows.join(handed_on, [*by, block]).withColumn(
-        name, F.coalesce(F.lag(value).over(in_block), name)
+    step = -1 if following else 1
+    if large_groups(rows, by, max_task_rows).isEmpty():
+        in_order = Window.partitionBy(*by).orderBy(value)
+        return rows.withColumns(
+            {"position": F.row_number().over(in_order), name: F.lag(value, step).over(in_order)}
+        )
+    numbered = _numbered(rows, by, [value]).drop("group_size")
+    shifted = numbered.select(
+        *by, (F.col("position") + step).alias("position"), F.col(value).alias(name)
     )
+    return numbered.join(shifted, [*by, "position"], "left")
 
 
-def with_rank(
-    rows: DataFrame, by: Sequence[str], block: str, value: str, name: str, descending: bool = False
-) -> DataFrame:
-    """Add as ``name`` the rank of ``value`` in its group, which ties share, and ``group_size``.
+def large_groups(rows: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame:
+    """Return the groups that have more than ``max_rows``, with their ``count``."""
+    return rows.groupBy(*by).count().where(F.col("count") > max_rows)
+
 
-    ``block`` must not fall as the value rises. Ties are counted before anything is sorted, so a
-    very common value weighs no more than a rare one.
+def _numbered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position`` and ``group_size`` by one sort of the whole table.
+
+    Spark cuts a global sort into parts of even size, however the rows are spread over groups.
+    Within a part the serial numbers are consecutive, so one shift per part and group turns them
+    into positions. Staging fixes both numbers, which a second evaluation might choose otherwise.
     """
-    order = F.desc if descending else F.asc
-    over_blocks = Window.partitionBy(*by).orderBy(order(block))
-    in_block = Window.partitionBy(*by, block).orderBy(order(value))
-    blocks = (
-        rows.groupBy(*by, block)
-        .count()
+    numbers = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = stage(rows.orderBy(*by, *order).withColumns(numbers))
+    group = Window.partitionBy(*by)
+    last_position = F.sum("size").over(group.orderBy("part"))
+    parts = (
+        ordered.groupBy(*by, "part")
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
         .select(
             *by,
-            block,
-            (F.sum("count").over(over_blocks) - F.col("count")).alias("rows_before"),
-            F.sum("count").over(Window.partitionBy(*by)).alias("group_size"),
+            "part",
+            (last_position - F.col("last_serial")).alias("shift"),
+            F.sum("size").over(group).alias("group_size"),
         )
     )
-    rank = F.col("rows_before") + F.sum("count").over(in_block) - F.col("count") + 1
-    ranks = (
-        rows.groupBy(*by, block, value)
-        .count()
-        .join(blocks, [*by, block])
-        .select(*by, value, rank.alias(name), "group_size")
+    return (
+        ordered.join(parts, [*by, "part"])
+        .withColumn("position", F.col("serial") + F.col("shift"))
+        .drop("part", "serial", "shift")
     )
-    return rows.join(ranks, [*by, value])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from indexframe.conventions import CODE, RELEASE_SERIES, SERIES
 from indexframe.functions.codes import is_at_level
 from indexframe.functions.months import month_number
+from indexframe.storage import stage
 
 # Of two readings for the same series and month, the greater by these columns is the newer.
 RELEASE_ORDER = ("released_at", "reading_id")
@@ -51,8 +52,13 @@ def keep_greatest(
 
 
 def distinct_readings(readings: DataFrame, *columns: str) -> DataFrame:
-    """Return ``reading_id`` and ``columns`` once per reading, however often it was delivered."""
-    return readings.select("reading_id", *columns).dropDuplicates(["reading_id"])
+    """Return ``reading_id`` and ``columns`` once per reading, however often it was delivered.
+
+    Copies fall away before the shuffle, as with ``dropDuplicates``. This is twice as fast for
+    rows with text, which that would pass field by field through a sorting aggregate.
+    """
+    chosen = readings.select("reading_id", *columns)
+    return last_rows(chosen, ["reading_id"], [F.lit(0)], 1).drop("recency")
 
 
 def current_readings(readings: DataFrame, *columns: str) -> DataFrame:
@@ -106,17 +112,22 @@ def run_start(starts_run: str, key: Sequence[str] = SERIES) -> Column:
     return F.max(F.expr(f"IF({starts_run}, date_month, NULL)")).over(timeline(key))
 
 
-def latest_month(readings: DataFrame) -> DataFrame:
-    """Return one row with the greatest month of the whole table."""
-    return readings.agg(F.max("date_month").alias("latest_month"))
+def latest_month(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Return the greatest ``date_month`` of the whole table, or of each group ``by`` columns."""
+    return readings.groupBy(*by).agg(F.max("date_month").alias("date_month"))
 
 
-def at_latest_month(readings: DataFrame) -> DataFrame:
-    """Keep the rows at the latest month of the whole table, not of each series."""
-    return readings.where(F.col("date_month") == latest_month(readings).scalar())
+def at_latest_month(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows at the latest month of the whole table or their group, not of their series."""
+    latest = latest_month(readings, by)
+    if by:
+        return readings.join(stage(latest), [*by, "date_month"], "semi")
+    return readings.where(F.col("date_month") == latest.scalar())
 
 
-def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def last_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """Keep the last ``count`` whole rows of each group, numbered backwards in ``recency``.
 
     Spark applies the limit in every task before the shuffle, so a large group is no burden.

@@ -6,7 +6,7 @@ and a cell may be delivered many times. The largest group formed here is one row
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, NAME, SheetLayout
@@ -14,6 +14,7 @@ from indexframe.functions.codes import normalize_code
 from indexframe.functions.headers import is_index_header, is_pct_header, month_columns
 from indexframe.functions.months import month_end, month_label, parse_month
 from indexframe.functions.numbers import to_number
+from indexframe.operators.large_groups import with_ranks
 
 SHEET = ("workbook_id", "sheet")
 READING_COLUMNS = (CODE, NAME, "date_month", "cpi_index", "pct_change")
@@ -174,27 +175,25 @@ def load_numbered_sheets(cells: DataFrame) -> DataFrame:
     Every line has the same months, so the position follows from the line's place among the
     codes. Only the code column is sorted, however many readings a sheet has.
     """
-    by_code = Window.partitionBy(*SHEET).orderBy(CODE)
-    places = (
+    codes = (
         cells.where("row_idx >= data_start_row AND col_idx = code_col")
         .select(*SHEET, "row_idx", normalize_code(F.col("cell_text")).alias(CODE))
         .distinct()
-        .select(
-            *SHEET,
-            "row_idx",
-            F.row_number().over(by_code.orderBy(CODE, "row_idx")).alias("line_number"),
-            (F.rank().over(by_code) - 1).alias("lines_before_code"),
-            F.count("*").over(by_code).alias("lines_through_code"),
-        )
+    )
+    places = with_ranks(codes, SHEET, CODE, ["row_idx"]).selectExpr(
+        *SHEET,
+        "row_idx",
+        "first_tied - 1 AS lines_before_code",
+        "last_tied - first_tied + 1 AS lines_with_code",
+        "position - first_tied + 1 AS line_within_code",
     )
     lines = (
         coded_lines(sheet_lines(cells))
         .join(places.join(_months_in_order(cells), list(SHEET)), [*SHEET, "row_idx"])
         .withColumn("month_count", F.size("months"))
     )
-    position = """CAST(lines_before_code * month_count
-                       + month_offset * (lines_through_code - lines_before_code)
-                       + line_number - lines_before_code AS int) AS position"""
+    position = """int(lines_before_code * month_count + month_offset * lines_with_code
+                      + line_within_code) AS position"""
     return unpivot_months(lines).selectExpr(*SHEET, position, *READING_COLUMNS)
 
 

@@ -10,32 +10,40 @@ from pyspark.sql import functions as F
 from indexframe.analytics.lineage import series_lineage
 from indexframe.analytics.revisions import revision_history
 from indexframe.operators.components import connected_components
-from indexframe.operators.large_groups import with_group_totals, with_neighbour, with_rank
+from indexframe.operators.large_groups import with_group_totals, with_neighbour, with_ranks
 from indexframe.operators.neighbours import nearest_neighbours
 from indexframe.plans.statements import statements
 from indexframe.sources.tables import read_readings
-from tests.helpers import assert_same_rows, frame, reading, rows, run_sql, write_archive
+from tests.helpers import assert_same_rows, frame, reading, rows, run_sql, settings, write_archive
 
 
 @pytest.fixture
 def numbers(spark):
-    return spark.range(600).selectExpr("id", "least(id % 5, 2) AS team", "id * id % 37 AS tied")
+    tied = "nullif(id * id % 37, 1) AS tied"
+    return spark.range(600).selectExpr("id", "least(id % 5, 2) AS team", tied)
 
 
+@pytest.mark.parametrize("max_task_rows", [100, 600])
 @pytest.mark.parametrize("descending", [False, True])
-def test_split_windows_agree_with_plain_ones(numbers, descending):
+def test_split_windows_agree_with_plain_ones(spark, numbers, descending, max_task_rows):
     order = F.desc if descending else F.asc
     team = Window.partitionBy("team")
-    split = numbers.selectExpr("*", "tied div 5 AS tied_block", "id div 40 AS id_block")
-    split = with_rank(split, ["team"], "tied_block", "tied", "rank", descending)
-    split = with_neighbour(split, ["team"], "id_block", "id", "neighbour", descending)
-    plain = numbers.select(
+    limit = {"max_task_rows": max_task_rows}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = with_ranks(numbers, ["team"], "tied", ["id"], descending=descending, **limit)
+        paired = with_neighbour(numbers, ["team"], "id", "neighbour", following=descending, **limit)
+
+    rank = F.rank().over(team.orderBy(order("tied")))
+    ranks = numbers.select(
         "id",
-        F.rank().over(team.orderBy(order("tied"))),
+        F.row_number().over(team.orderBy(order("tied"), "id")),
+        rank,
+        rank + F.count("*").over(Window.partitionBy("team", "tied")) - 1,
         F.count("*").over(team),
-        F.lag("id").over(team.orderBy(order("id"))),
     )
-    assert rows(split, "id", "rank", "group_size", "neighbour") == rows(plain)
+    assert rows(ranked, "id", "position", "first_tied", "last_tied", "group_size") == rows(ranks)
+    neighbours = numbers.select("id", F.lag("id").over(team.orderBy(order("id"))))
+    assert rows(paired, "id", "neighbour") == rows(neighbours)
 
 
 def test_salted_totals_agree_with_a_window(numbers):

@@ -21,7 +21,7 @@ def current_readings_table(
 ) -> MergeTable:
     """Open the table that holds the newest released reading of every series and month."""
     schema = StructType.fromDDL(f"{_FIGURE}, reading_id bigint, released_at timestamp_ntz")
-    return MergeTable(spark, path, schema, greatest_wins(_KEY, RELEASE_ORDER), "area_id", buckets)
+    return MergeTable(spark, path, schema, greatest_wins(_KEY, RELEASE_ORDER), SERIES, buckets)
 
 
 def upsert_by_load_year(readings: DataFrame, path: str) -> DataFrame:
@@ -53,7 +53,7 @@ def merge_workbooks(
         f"{_FIGURE}, workbook_id bigint, fetched_at timestamp_ntz, index_col int, row_idx int"
     )
     newest = greatest_wins(_KEY, ["fetched_at", "workbook_id", "index_col", "row_idx"])
-    table = MergeTable(workbooks.sparkSession, f"{output}/figures", schema, newest, "area_id")
+    table = MergeTable(workbooks.sparkSession, f"{output}/figures", schema, newest, SERIES)
     with cached(inspect_workbooks(workbooks, layout).drop("content")) as inspected:
         write_parquet(rejected_workbooks(inspected), f"{output}/rejected/batch={batch_name}")
         table.merge(workbook_readings(inspected), batch_name)

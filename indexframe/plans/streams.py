@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indexframe.conventions import CODE, NAME
 from indexframe.sources.tables import read_table
 from indexframe.storage import new_folder
 from indexframe.streaming import downloads, readings
@@ -20,8 +21,8 @@ def stream_match_metadata(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Pair arriving downloads with the portal's records, which come on a stream of their own."""
-    files = replay_table(spark, data_dir, "workbook_files", "workbook_id", "area_id", "fetched_at")
-    records = replay_table(spark, data_dir, "download_metadata", "workbook_id", "received_at")
+    files = replay_table(spark, data_dir, "workbook_files", without=["file_name", "content"])
+    records = replay_table(spark, data_dir, "download_metadata", without=["body"])
     return downloads.match_metadata(files, records, output or new_folder(spark, "matches"))
 
 
@@ -29,34 +30,37 @@ def stream_label_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Label group readings as they arrive, passing each on once."""
+    stream = replay_table(spark, data_dir, "index_readings", without=["released_at", "loaded_at"])
     labels = read_table(spark, data_dir, "group_labels")
-    output = output or new_folder(spark, "labelled")
-    return readings.label_readings(_replay(spark, data_dir), labels, output)
+    return readings.label_readings(stream, labels, output or new_folder(spark, "labelled"))
 
 
 def stream_latest_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a live table of the latest reading of every series."""
-    return readings.latest_readings(_replay(spark, data_dir), output or new_folder(spark, "latest"))
+    stream = replay_table(spark, data_dir, "index_readings", without=["workbook_id", "loaded_at"])
+    return readings.latest_readings(stream, output or new_folder(spark, "latest"))
 
 
 def stream_report_ranking(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each area's ranking of report columns up to date."""
-    return readings.report_ranking(_replay(spark, data_dir), output or new_folder(spark, "ranking"))
+    unused = ["workbook_id", NAME, "pct_change", "loaded_at"]
+    stream = replay_table(spark, data_dir, "index_readings", without=unused)
+    return readings.report_ranking(stream, output or new_folder(spark, "ranking"))
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count arriving readings per day of release, with how many are empty or late."""
-    return readings.daily_intake(_replay(spark, data_dir), output or new_folder(spark, "daily"))
+    unused = ["workbook_id", "area_id", CODE, NAME, "pct_change"]
+    stream = replay_table(spark, data_dir, "index_readings", without=unused)
+    return readings.daily_intake(stream, output or new_folder(spark, "daily"))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert on monthly moves of ten percent, and withdraw the alert if a revision undoes one."""
-    return readings.price_alerts(_replay(spark, data_dir), output or new_folder(spark, "alerts"))
-
-
-def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, data_dir, "index_readings")
+    unused = ["workbook_id", NAME, "cpi_index", "loaded_at"]
+    stream = replay_table(spark, data_dir, "index_readings", without=unused)
+    return readings.price_alerts(stream, output or new_folder(spark, "alerts"))

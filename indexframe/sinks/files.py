@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from indexframe.functions.csv_text import csv_record
 from indexframe.functions.months import month_label
+from indexframe.session import default_settings
 from indexframe.sources.old_reports import DATE_HEADER
 
 # RFC 4180. By default Spark would trim fields and escape quotes with a backslash.
@@ -22,6 +23,16 @@ CSV_DIALECT = {
 # A file whose fields may hold line breaks cannot be split, so each must suit one reading task.
 ROWS_PER_CSV_FILE = 1_000_000
 
+_CSV_WRITING = {
+    **CSV_DIALECT,
+    # A rerun also replaces the partitions for which it has no rows.
+    "partitionOverwriteMode": "static",
+    # On a local disk Hadoop would put a hidden checksum beside each file, which doubles their
+    # number and makes a report unreadable to Spark once an editor has touched it.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a scan of it."""
@@ -35,7 +46,7 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Spaces, quotes, line breaks, leading zeros and every digit of a double survive the round
     trip. Only an empty text does not: it comes back as null.
     """
-    writer = table.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    writer = table.write.options(**_CSV_WRITING, maxRecordsPerFile=ROWS_PER_CSV_FILE)
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
     reader = table.sparkSession.read.schema(table.schema).options(**CSV_DIALECT, multiLine=True)
     written = reader.csv(path)
@@ -65,7 +76,7 @@ def write_wide_reports(reports: DataFrame, path: str) -> None:
         reports.select("workbook_id", F.posexplode(texts).alias("line_no", "text"))
         .sortWithinPartitions("workbook_id", "line_no")
         .drop("line_no")
-        .write.options(**CSV_DIALECT)
+        .write.options(**_CSV_WRITING)
         .options(header=False, sep="\x1f", quote="", escapeQuotes=False, maxRecordsPerFile=0)
         .partitionBy("workbook_id")
         .csv(path, mode="overwrite")
@@ -74,7 +85,12 @@ def write_wide_reports(reports: DataFrame, path: str) -> None:
 
 def read_wide_reports(spark: SparkSession, path: str) -> DataFrame:
     """Return the ``workbook_id`` and ``content`` of each file from ``write_wide_reports``."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "bigint(regexp_extract(_metadata.file_path, '=([^/]+)/[^/]+$')) AS workbook_id",
-        "value AS content",
+    # Spark would otherwise start a task for every folder, just to find its one file.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    with default_settings(spark, listing):
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.selectExpr(
+        "bigint(regexp_extract(path, '=([^/]+)/[^/]+$')) AS workbook_id",
+        "string(content) AS content",
     )

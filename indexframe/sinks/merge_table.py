@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexframe.operators.series import keep_greatest
+from indexframe.session import lasting_partitions
 from indexframe.sinks.commit_log import CommitLog
 from indexframe.storage import SharedPath
 
@@ -42,7 +43,7 @@ class MergeTable:
         path: str,
         schema: StructType,
         resolve: Resolver,
-        bucket_by: str,
+        bucket_by: Sequence[str],
         buckets: int | None = None,
     ):
         self._spark = spark
@@ -50,7 +51,7 @@ class MergeTable:
         self._schema = schema
         self._resolve = resolve
         self._bucket_by = bucket_by
-        self._initial_buckets = buckets or spark.sparkContext.defaultParallelism
+        self._initial_buckets = buckets or lasting_partitions(spark)
         self._log = CommitLog(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
@@ -64,13 +65,13 @@ class MergeTable:
     def merge(self, batch: DataFrame, name: str | None = None) -> None:
         """Insert the new keys of ``batch`` and update the stored ones."""
         number, state = self._state()
-        bucket = F.pmod(F.xxhash64(self._bucket_by), state["buckets"]).alias("bucket")
+        bucket = F.pmod(F.xxhash64(*self._bucket_by), state["buckets"]).alias("bucket")
         rows = batch.select(*self._schema.names)
-        folders = state["folders"]
+        folders, touched = state["folders"], set()
         if folders:
             touched = {f"bucket={row.bucket}" for row in rows.select(bucket).distinct().collect()}
-            replaced = [folders.pop(part) for part in sorted(touched & folders.keys())]
-            rows = self._scan(replaced).unionByName(rows)
+        replaced = [folders.pop(part) for part in sorted(touched & folders.keys())]
+        rows = self._scan(replaced).unionByName(rows)
 
         # Rebalancing gives a small bucket one file and splits a hot one over many tasks.
         written = f"data/{number + 1}-{uuid.uuid4().hex}"

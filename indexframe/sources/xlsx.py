@@ -7,6 +7,8 @@ import re
 import zipfile
 from collections.abc import Collection
 from datetime import datetime, timedelta
+from itertools import chain, product
+from string import ascii_uppercase, digits
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -22,6 +24,15 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *r
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
+# Columns are lettered A to Z, AA to ZZ and so on.
+_COLUMN_LETTERS = chain(*(product(ascii_uppercase, repeat=length) for length in (1, 2, 3)))
+_COLUMNS = {"".join(letters): number for number, letters in enumerate(_COLUMN_LETTERS)}
+_MAX_ROWS = 1 << 20
+
+# A decoded workbook is one row, which Spark limits to 2 GB. A file that unpacks to more than this
+# is reported as unreadable, since trying it would fail the whole job.
+MAX_UNPACKED_BYTES = 1 << 31
+
 
 class SheetRow(NamedTuple):
     """The texts of a row by column, and the columns in which the text stands for a number."""
@@ -42,6 +53,8 @@ class _Book(NamedTuple):
 def read_sheets(content: bytes, names: Collection[str]) -> dict[str, dict[int, SheetRow]]:
     """Return the rows of those named sheets that the file has. Raises if it is no XLSX file."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
+        if sum(part.file_size for part in package.infolist()) > MAX_UNPACKED_BYTES:
+            raise ValueError("the file is too large when unpacked")
 
         def parse(part: str | None) -> Element:
             return ElementTree.fromstring(package.read(part)) if part else Element("absent")
@@ -99,18 +112,13 @@ def _rich_text(item: Element, namespace: str) -> str:
 
 def _column_of(address: str) -> int:
     """Return the 0-based column of an address such as ``AB12``."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - 64
-    if not 0 < number <= 16_384:
-        raise ValueError(f"no such cell: {address}")
-    return number - 1
+    return _COLUMNS[address.rstrip(digits)]
 
 
 def _row_of(address: str) -> int:
     """Return the 0-based row of an address such as ``AB12`` or ``12``."""
-    number = int(address.lstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-    if not 0 < number <= 1_048_576:
+    number = int(address.lstrip(ascii_uppercase))
+    if not 0 < number <= _MAX_ROWS:
         raise ValueError(f"no such row: {address}")
     return number - 1
 

@@ -73,5 +73,5 @@ def match_metadata(
     arrivals = records.select("workbook_id", "received_at").unionByName(
         workbooks.select("workbook_id", "area_id", "fetched_at"), allowMissingColumns=True
     )
-    table = upsert_stream(arrivals, output, pair, "workbook_id", interval)
+    table = upsert_stream(arrivals, output, pair, ["workbook_id"], interval)
     return table.where("fetched_at IS NOT NULL")

@@ -5,14 +5,17 @@ readings are batched or ordered, or on how often they are delivered. ``interval`
 ``run_stream``.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, GROUPS_REPORT, NAME, SERIES, ReportSpec
+from indexframe.functions.id_sets import id_word, ids_in_word
 from indexframe.operators.labels import attach_labels
 from indexframe.operators.long_tables import GROUP_LABEL, MEASURES
 from indexframe.operators.reports import rank_latest
-from indexframe.operators.series import RELEASE_ORDER, distinct_readings, keep_greatest, on_sheet
+from indexframe.operators.series import RELEASE_ORDER, keep_greatest, on_sheet
 from indexframe.sinks.merge_table import greatest_wins
 from indexframe.streaming.runner import append_stream, upsert_stream
 
@@ -24,7 +27,7 @@ def label_readings(
 ) -> DataFrame:
     """Append each group reading once, with its short name and display position."""
     origin = ("workbook_id", "area_id", CODE, NAME)
-    first_seen = distinct_readings(on_sheet(readings, "groups"), *origin, *MEASURES)
+    first_seen = _first_deliveries(on_sheet(readings, "groups"), *origin, *MEASURES)
     labelled = attach_labels(first_seen, group_labels).selectExpr(
         "reading_id", *origin, f"short_name AS {GROUP_LABEL}", "line_no", *MEASURES
     )
@@ -33,8 +36,9 @@ def label_readings(
 
 def latest_readings(readings: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the newest reading of every series' latest month."""
-    rows = readings.select(*SERIES, NAME, *MEASURES, "reading_id", "released_at")
-    return upsert_stream(rows, output, greatest_wins(SERIES, _LATEST), "area_id", interval)
+    columns = (NAME, *MEASURES, "reading_id", "released_at")
+    latest = keep_greatest(readings, SERIES, _LATEST, columns)
+    return upsert_stream(latest, output, greatest_wins(SERIES, _LATEST), SERIES, interval)
 
 
 def report_ranking(
@@ -46,15 +50,15 @@ def report_ranking(
     latest month on. A code that falls behind that month loses its rank.
     """
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, ["area_id", CODE], _LATEST, [*_LATEST, "cpi_index"])
+
     def rerank(rows: DataFrame) -> DataFrame:
-        latest = keep_greatest(rows, ["area_id", CODE], _LATEST, [*_LATEST, "cpi_index"])
-        return rank_latest(latest, spec, ["area_id"])
+        return rank_latest(latest(rows), spec, ["area_id"])
 
-    rows = on_sheet(readings, "groups").selectExpr(
-        "area_id", CODE, *_LATEST, "cpi_index", "int(NULL) AS series_rank"
-    )
+    changed = latest(on_sheet(readings, "groups")).withColumn("series_rank", F.expr("int(NULL)"))
     return (
-        upsert_stream(rows, output, rerank, "area_id", interval)
+        upsert_stream(changed, output, rerank, ["area_id"], interval)
         .where("series_rank IS NOT NULL")
         .selectExpr("area_id", "series_rank AS group_rank", CODE, "date_month", "cpi_index")
     )
@@ -63,21 +67,38 @@ def report_ranking(
 def daily_intake(
     readings: DataFrame, output: str, late_hours: int = 48, interval: str | None = None
 ) -> DataFrame:
-    """Keep per day of release and sheet the counts of all, of empty and of late readings."""
-    is_late = f"loaded_at > released_at + INTERVAL {late_hours} HOURS"
-    counted = ("sheet_kind", "date_month", "cpi_index", "released_at", "loaded_at")
-    counts = (
-        distinct_readings(readings, *counted)
-        .groupBy(F.expr("date(released_at) AS release_day"), "sheet_kind")
-        .agg(
-            F.expr("count(*) AS reading_count"),
-            F.expr("count_if(cpi_index IS NULL) AS missing_count"),
-            F.expr(f"count_if({is_late}) AS late_count"),
-            F.expr("max(date_month) AS latest_month"),
+    """Keep per day of release and sheet the counts of all, of empty and of late readings.
+
+    To count a reading once, the stream's state remembers it as one bit. The table holds a
+    subtotal per word of such bits, and beside them the day's counts in a row without a word.
+    """
+    reading_id = F.col("reading_id")
+    is_late = F.col("loaded_at") > F.col("released_at") + F.lit(timedelta(hours=late_hours))
+    counted = {
+        "reading_count": reading_id,
+        "missing_count": F.when(F.isnull("cpi_index"), reading_id),
+        "late_count": F.when(is_late, reading_id),
+    }
+    day = ["release_day", "sheet_kind"]
+    word = [*day, "id_word"]
+    keep_fullest = greatest_wins(word, ["reading_count"])
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in counted)
+        return (
+            keep_fullest(rows.where("id_word IS NOT NULL"))
+            .groupingSets([word, day], *word)
+            .agg(*sums, F.max("latest_month").alias("latest_month"))
         )
+
+    subtotals = readings.groupBy(
+        F.col("released_at").cast("date").alias("release_day"), "sheet_kind", id_word(reading_id)
+    ).agg(
+        *(ids_in_word(ids).alias(name) for name, ids in counted.items()),
+        F.max("date_month").alias("latest_month"),
     )
-    fullest = greatest_wins(["release_day", "sheet_kind"], ["reading_count"])
-    return upsert_stream(counts, output, fullest, "release_day", interval)
+    table = upsert_stream(subtotals, output, add_up, day, interval)
+    return table.where("id_word IS NULL").drop("id_word")
 
 
 def price_alerts(
@@ -86,29 +107,29 @@ def price_alerts(
     """Raise one alert per series and month that moved by ``min_change`` percent or more.
 
     The alert is withdrawn if the current reading no longer shows such a move. A calm revision
-    may arrive before the reading that it corrects, so calm months are stored too, with no status.
+    may arrive before the reading that it corrects, so the stream's state holds calm months too.
+    Only the alerts reach the table.
     """
     key = [*SERIES, "date_month"]
-    status = f"""CASE WHEN abs(current.pct_change) >= {min_change} THEN 'standing'
-                      WHEN alarm IS NOT NULL THEN 'withdrawn' END"""
+    is_alarming = F.abs("current.pct_change") >= min_change
 
     def settle(rows: DataFrame) -> DataFrame:
         extremes = F.min("alarm").alias("alarm"), F.max("current").alias("current")
-        return rows.groupBy(*key).agg(*extremes).withColumn("status", F.expr(status))
+        return rows.groupBy(*key).agg(*extremes).where("alarm IS NOT NULL")
 
-    rows = (
-        readings.select(*key, F.struct(*RELEASE_ORDER, "pct_change").alias("current"))
-        .withColumn("alarm", F.expr(f"IF(abs(current.pct_change) >= {min_change}, current, NULL)"))
-        .withColumn("status", F.expr(status))
-    )
-    return (
-        upsert_stream(rows, output, settle, "area_id", interval)
-        .where("status IS NOT NULL")
-        .selectExpr(
-            *key,
-            "alarm.released_at AS raised_at",
-            "alarm.pct_change AS first_change",
-            "current.pct_change AS current_change",
-            "status",
+    alerts = settle(
+        readings.withColumn("current", F.struct(*RELEASE_ORDER, "pct_change")).withColumn(
+            "alarm", F.when(is_alarming, F.col("current"))
         )
     )
+    return upsert_stream(alerts, output, settle, SERIES, interval).select(
+        *key,
+        F.col("alarm.released_at").alias("raised_at"),
+        F.col("alarm.pct_change").alias("first_change"),
+        F.col("current.pct_change").alias("current_change"),
+        F.when(is_alarming, "standing").otherwise("withdrawn").alias("status"),
+    )
+
+
+def _first_deliveries(readings: DataFrame, *columns: str) -> DataFrame:
+    return readings.select("reading_id", *columns).dropDuplicates(["reading_id"])

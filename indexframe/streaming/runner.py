@@ -1,10 +1,11 @@
 """Running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from indexframe.session import default_settings, lasting_partitions
 from indexframe.sinks.merge_table import MergeTable, Resolver
 from indexframe.storage import cached
 
@@ -14,6 +15,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,18 +29,13 @@ def run_stream(
 
     With an ``interval`` such as ``"1 minute"``, keep watching until the stream is stopped.
     """
-    conf = stream.sparkSession.conf
+    spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = to_sink(stream.writeStream).option("checkpointLocation", f"{output}/checkpoint")
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(lasting_partitions(spark))}
     # A stream copies the session's settings when it starts, so they can be put back right away.
-    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-    try:
-        for name in unset:
-            conf.set(name, _STATE_SETTINGS[name])
+    with default_settings(spark, settings):
         query = writer.trigger(**trigger).start()
-    finally:
-        for name in unset:
-            conf.unset(name)
     query.awaitTermination()
 
 
@@ -50,18 +47,25 @@ def append_stream(stream: DataFrame, output: str, interval: str | None = None) -
 
 
 def upsert_stream(
-    stream: DataFrame, output: str, resolve: Resolver, bucket_by: str, interval: str | None = None
+    stream: DataFrame,
+    output: str,
+    resolve: Resolver,
+    bucket_by: Sequence[str],
+    interval: str | None = None,
 ) -> DataFrame:
     """Merge every batch into the table ``output/table`` and return that.
 
     A batch that was under way at a stop comes again, so ``resolve`` must be indifferent to
     rows that it has already seen.
     """
-    table = MergeTable(stream.sparkSession, f"{output}/table", stream.schema, resolve, bucket_by)
+    spark = stream.sparkSession
+    table = MergeTable(spark, f"{output}/table", stream.schema, resolve, bucket_by)
 
     def merge(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            table.merge(batch)
+        # A merge reads its batch twice, while state should be updated once. The shuffle drops
+        # the sort order of an aggregated batch, with which Spark fails to reuse the cache.
+        with cached(batch.repartition(lasting_partitions(spark))) as changes:
+            table.merge(changes)
 
     run_stream(stream, output, lambda sink: sink.outputMode("update").foreachBatch(merge), interval)
     return table.read()

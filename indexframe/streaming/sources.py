@@ -1,6 +1,7 @@
 """Streams of arriving files."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +25,14 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, *columns: str, batches: int = 3
+    spark: SparkSession, data_dir: str, table: str, without: Sequence[str] = (), batches: int = 3
 ) -> DataFrame:
-    """Stream a stored table, or some ``columns`` of it, in about so many ``batches``.
+    """Stream a stored table, ``without`` some of its columns, in about so many ``batches``.
 
     This backfills a streaming job from the archive. A batch is made of whole files, so a table
     with too few is first copied into smaller ones; any other is streamed where it lies.
     """
-    stored = read_table(spark, data_dir, table).select(*columns or "*")
+    stored = read_table(spark, data_dir, table).drop(*without)
     folder, files = table_path(data_dir, table), len(stored.inputFiles())
     if files < batches:
         rows_per_file = math.ceil(stored.count() / (batches * spark.sparkContext.defaultParallelism))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, FOOD_CODE, GROUP_CODES, NAME, OVERALL_CODE, TRANSPORT_CODE
-from indexframe.functions.codes import is_class_code, is_food_series
-from indexframe.functions.numbers import NOISE, without_noise
+from indexframe.functions.codes import group_of, is_class_code, is_food_series, is_good_code
+from indexframe.functions.numbers import NOISE, percent_change, without_noise
 from indexframe.operators.large_groups import with_ranks
 from indexframe.operators.series import (
     current_groups,
@@ -15,6 +15,7 @@ from indexframe.operators.series import (
     exclude_series,
     months_earlier,
     on_sheet,
+    previous_month,
     select_series,
     usable_months,
     with_month_no,
@@ -88,6 +89,29 @@ def inflation_breadth(readings: DataFrame) -> DataFrame:
     )
 
 
+def price_change_frequency(readings: DataFrame) -> DataFrame:
+    """Measure per area, major group and year how often and how far single goods change price.
+
+    A good is observed in a month if it has a usable index then and in the month before.
+    ``mean_move_pct`` is the mean size of the moves that did happen, in either direction.
+    """
+    goods = on_sheet(readings, "divisions").where(is_good_code(F.col(CODE)))
+    index, before = F.col("cpi_index"), F.col("month_before")
+    move = F.when(index != before, F.abs(percent_change(index, before)))
+    return (
+        usable_months(goods)
+        .withColumn("month_before", previous_month(index))
+        .where(before.isNotNull())
+        .groupBy("area_id", group_of(CODE).alias("group_code"), F.year("date_month").alias("year"))
+        .agg(
+            F.count("*").alias("months_observed"),
+            F.avg((index > before).cast("int")).alias("rise_share"),
+            F.avg((index < before).cast("int")).alias("fall_share"),
+            F.avg(move).alias("mean_move_pct"),
+        )
+    )
+
+
 def food_versus_overall(readings: DataFrame) -> DataFrame:
     """Express each food series in percent of its area's overall index, and its yearly shift."""
     is_overall = F.expr(f"sheet_kind = 'groups' AND {CODE} = '{OVERALL_CODE}'")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexframe.conventions import CODE, NAME
 from indexframe.operators.components import connected_components, flood_fill
 from indexframe.operators.large_groups import with_group_totals
-from indexframe.operators.series import on_sheet
+from indexframe.operators.series import RELEASE_ORDER, keep_greatest, on_sheet
 from indexframe.storage import stage
 
 _NAMESAKES = ["area_id", "name"]
@@ -52,6 +52,21 @@ def series_lineage(readings: DataFrame, block_size: int = 1024) -> DataFrame:
     )
 
 
+def lineage_history(readings: DataFrame, lineages: DataFrame) -> DataFrame:
+    """Join the readings of each recoded good into one series under its ``lineage_code``.
+
+    ``lineages`` is the result of ``series_lineage``. Where several codes cover a month, the newest
+    reading counts. Goods that kept their code need no joining and give no rows.
+    """
+    recoded = stage(lineages.where("code_count > 1"))
+    return keep_greatest(
+        on_sheet(readings, "divisions").join(recoded, ["area_id", CODE]),
+        ["area_id", "lineage_code", "date_month"],
+        RELEASE_ORDER,
+        [CODE, NAME, "cpi_index", "pct_change"],
+    )
+
+
 def _common_name_links(members: DataFrame, listed: DataFrame, block_size: int) -> DataFrame:
     """Link the codes of names that very many codes have carried.
 

@@ -37,6 +37,31 @@ def inflation_rates(readings: DataFrame) -> DataFrame:
     )
 
 
+def base_effects(readings: DataFrame) -> DataFrame:
+    """Split each month's change in yearly inflation into an old and a new price move.
+
+    ``base_points`` is how the rate would have changed had prices stood still, just because the
+    move of a year before drops out. ``fresh_points`` is what this month's move added to that.
+    """
+    rate = percent_change(F.col("cpi_index"), F.col("year_before"))
+    rate_if_unmoved = percent_change(F.col("month_before"), F.col("year_before"))
+    previous_rate = percent_change(F.col("month_before"), F.col("year_and_month_before"))
+    lags = {"month_before": 1, "year_before": 12, "year_and_month_before": 13}
+    return (
+        usable_months(readings)
+        .withColumns({name: months_earlier("cpi_index", lag) for name, lag in lags.items()})
+        .dropna(subset=list(lags))
+        .select(
+            *SERIES,
+            "date_month",
+            without_noise(rate).alias("yoy_pct"),
+            without_noise(rate - previous_rate).alias("change_points"),
+            without_noise(rate_if_unmoved - previous_rate).alias("base_points"),
+            without_noise(rate - rate_if_unmoved).alias("fresh_points"),
+        )
+    )
+
+
 def rebase(readings: DataFrame, base_year: int) -> DataFrame:
     """Restate each series so that it averages 100 in ``base_year``, if it has all of that year."""
     series = Window.partitionBy(*SERIES)

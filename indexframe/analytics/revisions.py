@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, NAME, SERIES
-from indexframe.functions.numbers import without_noise
+from indexframe.functions.months import month_number
+from indexframe.functions.numbers import percent_change, without_noise
 from indexframe.operators.large_groups import MAX_TASK_ROWS, large_groups, with_neighbour
 from indexframe.operators.series import RELEASE_ORDER, current_readings, keep_greatest
 from indexframe.storage import stage
@@ -21,6 +22,8 @@ _STARTS_VERSION = "earlier IS NULL OR NOT earlier.cpi_index <=> published.cpi_in
 # releases than each of them, so it cannot dominate a stage.
 _MAX_BUSY_AREAS = 10_000
 
+_LONGEST_MONTH_DAYS = 31
+
 
 def readings_as_of(readings: DataFrame, cut_off: datetime) -> DataFrame:
     """Return the current readings as known before ``cut_off``: both released and loaded by then."""
@@ -82,13 +85,9 @@ def _split_versions(published: DataFrame, max_task_rows: int) -> DataFrame:
 
 def revision_summary(readings: DataFrame) -> DataFrame:
     """Measure per series how far the first published indexes lie from the newest, in points."""
-    reading = F.struct(*RELEASE_ORDER, "cpi_index")
     size = F.abs("revision")
     return (
-        readings.where("cpi_index IS NOT NULL")
-        .groupBy(*_FIGURE)
-        .agg(F.min(reading).alias("oldest"), F.max(reading).alias("newest"))
-        .where("oldest.released_at < newest.released_at")
+        _republished(readings.where("cpi_index IS NOT NULL"))
         .withColumn("revision", F.expr("newest.cpi_index - oldest.cpi_index"))
         .groupBy(*SERIES)
         .agg(
@@ -101,6 +100,34 @@ def revision_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def revisions_by_age(readings: DataFrame) -> DataFrame:
+    """Measure per area how often and how far figures are revised, by their age at first release.
+
+    The age is in calendar months. It shows how many of a release's last months are provisional.
+    """
+    age = month_number("oldest.released_at") - month_number("date_month")
+    newest, oldest = F.col("newest.cpi_index"), F.col("oldest.cpi_index")
+    return (
+        _republished(readings.where("cpi_index > 0"))
+        .groupBy("area_id", age.alias("age_months"))
+        .agg(
+            F.count("*").alias("figures_compared"),
+            F.avg((newest != oldest).cast("int")).alias("revised_share"),
+            F.avg(F.abs(percent_change(newest, oldest))).alias("mean_abs_revision_pct"),
+        )
+    )
+
+
+def _republished(readings: DataFrame) -> DataFrame:
+    """Return the ``oldest`` and ``newest`` reading of each figure that came out more than once."""
+    reading = F.struct(*RELEASE_ORDER, "cpi_index")
+    return (
+        readings.groupBy(*_FIGURE)
+        .agg(F.min(reading).alias("oldest"), F.max(reading).alias("newest"))
+        .where("oldest.released_at < newest.released_at")
+    )
+
+
 def release_diff(readings: DataFrame) -> DataFrame:
     """Count the series, names, months and values that each release changed in its area.
 
@@ -184,3 +211,25 @@ def publication_lag(readings: DataFrame) -> DataFrame:
             F.count_distinct("workbook_id").alias("workbook_count"),
         )
     )
+
+
+def overdue_releases(readings: DataFrame, patience: float = 1.5) -> DataFrame:
+    """Give each area's rhythm of releases, and say whether its next one is overdue.
+
+    Silence is counted up to the newest release of any area. An area is overdue after ``patience``
+    times its mean gap, which is taken to be at least a month. One release shows no rhythm.
+    """
+    days = readings.selectExpr("area_id", "date(released_at) AS day").distinct()
+    newest_day = days.agg(F.max("day")).scalar()
+    expected_gap = F.greatest("mean_gap_days", F.lit(_LONGEST_MONTH_DAYS))
+    is_overdue = (F.col("release_days") > 1) & (F.col("silent_days") > patience * expected_gap)
+    return (
+        days.groupBy("area_id")
+        .agg(
+            F.count("*").alias("release_days"),
+            F.max("day").alias("last_release_day"),
+            F.expr("try_divide(datediff(max(day), min(day)), count(*) - 1) AS mean_gap_days"),
+        )
+        .withColumn("silent_days", F.datediff(newest_day, "last_release_day"))
+        .withColumn("is_overdue", is_overdue)
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from indexframe.functions.headers import no_month_columns
 from indexframe.functions.months import parse_month
 from indexframe.functions.numbers import to_number
+from indexframe.operators.series import keep_greatest
 from indexframe.operators.sheets import SHEET, coded_lines, figure_cells, sheet_headers, sheet_lines
 
 
@@ -51,42 +52,43 @@ def quality_profile(cells: DataFrame) -> DataFrame:
     )
 
 
-def detect_layouts(raw_cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Find where each sheet's months and figures really start, and how far that is off its layout.
-
-    The date row is the topmost row with the most cells that name a month.
-    """
+def date_rows(raw_cells: DataFrame) -> DataFrame:
+    """Find per sheet the topmost row with the most cells that name a month, if any cell does."""
     text = F.col("cell_text")
+    # Most cells are figures, which this rules out at a fraction of the cost of parsing them.
     may_name_month = text.rlike("[A-Za-z]|/|[0-9]-")
-    date_rows = (
+    rows = (
         raw_cells.where(may_name_month & parse_month(text).isNotNull())
         .groupBy(*SHEET, "row_idx")
         .agg(F.collect_set("col_idx").alias("columns"))
-        .groupBy(*SHEET)
-        .agg(
-            F.expr("""min_by(
-                named_struct('date_row_idx', row_idx,
-                             'month_cells', bigint(size(columns)),
-                             'first_month_col', array_min(columns)),
-                struct(-size(columns), row_idx)) AS best""")
+        .selectExpr(
+            *SHEET,
+            "row_idx AS date_row_idx",
+            "bigint(size(columns)) AS month_cells",
+            "array_min(columns) AS first_month_col",
+            "-bigint(row_idx) AS height",
         )
-        .select(*SHEET, "best.*")
     )
+    found = ["date_row_idx", "month_cells", "first_month_col"]
+    return keep_greatest(rows, SHEET, ["month_cells", "height"], found)
+
+
+def detect_layouts(raw_cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Find where each sheet's months and figures start, and how far that is off its layout."""
+    found = date_rows(raw_cells)
     number_rows = (
-        raw_cells.where(to_number(text).isNotNull())
+        raw_cells.where(to_number(F.col("cell_text")).isNotNull())
         .groupBy(*SHEET, "row_idx")
         .agg(F.max("col_idx").alias("last_number_col"))
     )
     first_figure_row = """min(row_idx) FILTER (
         WHERE row_idx > date_row_idx AND last_number_col >= first_month_col) AS first_figure_row"""
     return (
-        date_rows.join(number_rows, list(SHEET), "left")
-        .groupBy(*date_rows.columns)
+        found.join(number_rows, list(SHEET), "left")
+        .groupBy(*found.columns)
         .agg(F.expr(first_figure_row))
         .join(layouts.selectExpr("sheet", "date_row_idx AS declared_row"), "sheet", "left")
-        .selectExpr(
-            *date_rows.columns, "first_figure_row", "date_row_idx - declared_row AS row_shift"
-        )
+        .selectExpr(*found.columns, "first_figure_row", "date_row_idx - declared_row AS row_shift")
     )
 
 

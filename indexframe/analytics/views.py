@@ -27,6 +27,7 @@ from indexframe.operators.series import (
     at_latest_month,
     current_readings,
     exclude_series,
+    keep_greatest,
     last_rows,
     on_sheet,
     select_series,
@@ -62,6 +63,30 @@ def current_food_table(readings: DataFrame, food_labels: DataFrame) -> DataFrame
     return attach_labels(foods, food_labels).selectExpr("area_id", *FOOD_COLUMNS, *MEASURES)
 
 
+def coded_report_history(
+    report_readings: DataFrame, group_labels: DataFrame, food_labels: DataFrame
+) -> DataFrame:
+    """Turn the readings of overlapping old reports into one coded series per area and label.
+
+    Reports carry no date of release, so the one that reaches the latest month counts as the
+    newest, and within it the last line. An empty figure never hides an older one. A label that
+    its lookup lacks keeps a null code.
+    """
+    reach = report_readings.groupBy("report_id").agg(F.max("date_month").alias("reach"))
+    newest = keep_greatest(
+        report_readings.where("cpi_index IS NOT NULL").join(reach, "report_id"),
+        ["area_id", "report_kind", "column_label", "date_month"],
+        ["reach", "report_id", "line_no", "column_position"],
+        ["cpi_index", "report_id"],
+    )
+    codes = both_lookups(group_labels, food_labels).selectExpr(
+        "lookup_kind AS report_kind", "short_name AS column_label", CODE
+    )
+    return newest.join(codes, ["report_kind", "column_label"], "left").select(
+        "area_id", "report_kind", "column_label", CODE, "date_month", "cpi_index", "report_id"
+    )
+
+
 def ranked_columns(
     readings: DataFrame,
     group_labels: DataFrame,

@@ -13,6 +13,7 @@ RELEASE_SERIES = ("workbook_id", "sheet_kind", CODE)
 # combined group repeats groups 12 and 13.
 OVERALL_CODE = "0999"
 FOOD_CODE = "01"
+TOBACCO_CODE = "02"
 TRANSPORT_CODE = "07"
 COMBINED_CODE = "12+13"
 COMBINED_PARTS = ("12", "13")

@@ -26,6 +26,11 @@ def is_good_code(code: Column) -> Column:
     return code.rlike(r"\A[0-9]{6,}\z")
 
 
+def group_of(code: Column | str) -> Column:
+    """Return the major group under which a code lies."""
+    return F.substring(code, 1, 2)
+
+
 def is_food_series() -> Column:
     """Tell whether a reading is the groups sheet's food total or a divisions sheet's food class."""
     sheet_kind, code = F.col("sheet_kind"), F.col(CODE)

@@ -10,6 +10,13 @@ NOISE = 1e-9
 
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+# Typographic and Arabic forms of the characters of a number, and their plain forms.
+_STYLED = "\N{NO-BREAK SPACE}\N{MINUS SIGN}\N{ARABIC DECIMAL SEPARATOR}٠١٢٣٤٥٦٧٨٩"
+_PLAIN = " -.0123456789"
+_UNDECORATED = r"\A\s*+([^\s*%]++) *+(?:\*++|%)?\s*+\z"
+_GROUPED_THOUSANDS = r"\A[+-]?[1-9][0-9]{0,2}(?:,[0-9]{3})++(?:\.[0-9]++)?\z"
+_DECIMAL_COMMA = r"\A[+-]?[0-9]++,[0-9]++\z"
+
 
 def to_number(text: Column) -> Column:
     """Return the finite double that a cell spells in decimal notation, or null.
@@ -21,6 +28,20 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
 
 
+def to_number_leniently(text: Column) -> Column:
+    """Like ``to_number``, but also read ``104.2*``, ``5%``, ``1,234.5``, ``3,21`` and ``−1.5``.
+
+    ``1,234`` stays null, as its comma could group thousands as well as start the decimals.
+    """
+    bare = F.regexp_extract(F.translate(text, _STYLED, _PLAIN), _UNDECORATED, 1)
+    is_grouped, has_decimal_comma = bare.rlike(_GROUPED_THOUSANDS), bare.rlike(_DECIMAL_COMMA)
+    return to_number(
+        F.when(is_grouped & ~has_decimal_comma, F.translate(bare, ",", ""))
+        .when(has_decimal_comma & ~is_grouped, F.translate(bare, ",", "."))
+        .otherwise(bare)
+    )
+
+
 def percent_change(later: Column, earlier: Column) -> Column:
     """Return the change from a positive ``earlier`` level to ``later``, in percent."""
     return 100 * (later / earlier - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, NAME
-from indexframe.functions.codes import is_good_code
+from indexframe.functions.codes import group_of, is_good_code
 from indexframe.functions.names import distinct_words, fold_case
 from indexframe.operators.series import on_sheet
 
@@ -25,7 +25,7 @@ def labelled_names(readings: DataFrame) -> DataFrame:
     return (
         on_sheet(readings, "divisions")
         .where(F.isnotnull(NAME) & is_good_code(F.col(CODE)))
-        .select(NAME, F.substring(CODE, 1, 2).alias("group_code"))
+        .select(NAME, group_of(CODE).alias("group_code"))
         .distinct()
     )
 

@@ -25,11 +25,12 @@ _LAST_LABEL_COL = "greatest(code_col, name_col)"
 def with_layout(cells: DataFrame, layouts: DataFrame | SheetLayout) -> DataFrame:
     """Keep the filled cells of sheets that have a layout, and add that layout's positions.
 
-    All other functions in this module that take ``cells`` expect this shape.
+    Layouts with a ``workbook_id`` hold for that workbook alone. All other functions in this
+    module that take ``cells`` expect this shape.
     """
     filled = cells.where("cell_text IS NOT NULL").select(*SHEET, "row_idx", "col_idx", "cell_text")
     if not isinstance(layouts, SheetLayout):
-        return filled.join(layouts, "sheet")
+        return filled.join(layouts, [name for name in SHEET if name in layouts.columns])
     positions = {name: F.lit(value) for name, value in asdict(layouts).items()}
     return filled.where(F.col("sheet") == positions.pop("sheet")).withColumns(positions)
 

@@ -52,6 +52,11 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_summary(read_readings(spark, data_dir))
 
 
+def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how young a figure must be at its first release to be still provisional."""
+    return revisions.revisions_by_age(read_readings(spark, data_dir))
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what each release changed against the one before it."""
     return revisions.release_diff(read_readings(spark, data_dir))
@@ -62,6 +67,11 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.publication_lag(read_readings(spark, data_dir))
 
 
+def overdue_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the areas that have been silent for longer than their rhythm of releases explains."""
+    return revisions.overdue_releases(read_readings(spark, data_dir))
+
+
 def hierarchy_level(
     spark: SparkSession, data_dir: str, prefix: str = FOOD_CODE, length: int = CLASS_CODE_LENGTH
 ) -> DataFrame:
@@ -120,6 +130,12 @@ def series_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.series_lineage(read_readings(spark, data_dir))
 
 
+def lineage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each recoded good one unbroken series across all its codes."""
+    readings = read_readings(spark, data_dir)
+    return lineage.lineage_history(readings, lineage.series_lineage(readings))
+
+
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of published monthly changes over the whole archive."""
     return sketches.change_quantiles(read_readings(spark, data_dir))

@@ -11,6 +11,11 @@ def inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.inflation_rates(read_readings(spark, data_dir))
 
 
+def base_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether yearly inflation changed for this month's prices or for last year's."""
+    return rates.base_effects(read_readings(spark, data_dir))
+
+
 def rebase_index(spark: SparkSession, data_dir: str, base_year: int = 2024) -> DataFrame:
     """Restate every series against a newer base year."""
     return rates.rebase(read_readings(spark, data_dir), base_year)
@@ -61,6 +66,11 @@ def inflation_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.inflation_breadth(read_readings(spark, data_dir))
 
 
+def price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often and how far single goods change price, per area, group and year."""
+    return comparisons.price_change_frequency(read_readings(spark, data_dir))
+
+
 def food_versus_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the cost of eating against the overall cost of living."""
     return comparisons.food_versus_overall(read_readings(spark, data_dir))

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexframe.analytics import downloads, label_checks
+from indexframe.analytics import downloads, label_checks, views
 from indexframe.conventions import STANDARD_WORKBOOK
 from indexframe.jobs import ingest
 from indexframe.operators.intake import inspect_workbooks, intake_report
 from indexframe.sources.lookups import parse_lookup_files
 from indexframe.sources.metadata import parse_metadata
-from indexframe.sources.tables import read_files, read_table
-from indexframe.storage import new_folder
+from indexframe.sources.old_reports import parse_reports, report_readings
+from indexframe.sources.tables import read_files, read_lookups, read_table
+from indexframe.storage import new_folder, stage
 
 
 def workbook_scan(
@@ -71,3 +72,9 @@ def wide_report_backfill(
     """Recover long series from old wide reports whose workbooks are lost."""
     files = read_files(spark, data_dir, "report_files")
     return ingest.backfill_reports(files, output or new_folder(spark, "backfill"))
+
+
+def coded_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each area's old wide reports into one history, with the codes behind the labels."""
+    readings = stage(report_readings(parse_reports(read_files(spark, data_dir, "report_files"))))
+    return views.coded_report_history(readings, *read_lookups(spark, data_dir))

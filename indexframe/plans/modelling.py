@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from indexframe.models import (
+    basket,
     factors,
     forecast,
     goods,
@@ -55,6 +56,18 @@ def implied_group_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.implied_group_weights(read_readings(spark, data_dir))
 
 
+def group_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each area's yearly inflation into the percentage points that each group added."""
+    readings = read_readings(spark, data_dir)
+    return basket.group_contributions(readings, weights.implied_group_weights(readings))
+
+
+def core_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each area's overall index without food, drink and tobacco."""
+    readings = read_readings(spark, data_dir)
+    return basket.core_index(readings, weights.implied_group_weights(readings))
+
+
 def common_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the three main patterns in which the groups move together."""
     return factors.common_price_factors(read_readings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexframe.analytics import comparisons, episodes, label_checks, release_checks
+from indexframe.analytics import comparisons, episodes, label_checks, release_checks, repairs
 from indexframe.sources.tables import read_lookups, read_readings
 
 
@@ -48,6 +48,11 @@ def chain_published_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_checks.chain_published_changes(read_readings(spark, data_dir))
 
 
+def decimal_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a correction for each index that is off by a power of ten."""
+    return repairs.decimal_slips(read_readings(spark, data_dir))
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of months in which a series has no usable figure."""
     return episodes.series_gaps(read_readings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexframe.analytics import sheet_checks
+from indexframe.analytics import repairs, sheet_checks
 from indexframe.conventions import GROUPS_SHEET
 from indexframe.operators import sheets
 from indexframe.sinks.files import write_parquet
@@ -65,6 +65,16 @@ def frequent_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_checks.frequent_bad_cells(_cells(spark, data_dir))
 
 
+def recover_misplaced_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the shifted and renamed sheets that fixed positions would leave out."""
+    return repairs.recover_misplaced_sheets(*_tables(spark, data_dir))
+
+
+def salvage_bad_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a number for each figure that loading loses only for its notation."""
+    return repairs.salvage_figures(_cells(spark, data_dir))
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "sheet_cells"), read_table(spark, data_dir, "sheet_layouts")
 

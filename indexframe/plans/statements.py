@@ -6,9 +6,14 @@ from string import Template
 _FOLDER = Path(__file__).parent / "sql"
 
 
-def statements() -> dict[str, str]:
-    """Return the statement for each query that has one, over views named like the tables."""
-    return {path.stem: _expand(path) for path in sorted(_FOLDER.glob("*.sql"))}
+def statement(name: str) -> str:
+    """Return the statement for the query of this name, over views named like the tables."""
+    return _expand(_FOLDER / f"{name}.sql")
+
+
+def stated_queries() -> list[str]:
+    """Return the names of the queries that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
 def _expand(path: Path) -> str:

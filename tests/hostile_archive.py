@@ -18,7 +18,10 @@ CODES = {
 NAMES = [None, "", "Food", "FOOD\N{NO-BREAK SPACE} ", "Fares ", "Fáres", 'a,"b"\r\n\\', "Meat"]
 LEVELS = [None, 0.0, -5.0, 199.99, 200.0, 200.0, 2500.0]
 CHANGES = [None, 0.0, -0.0, 10.0, -10.0, -100.0, 9.999]
-CELLS = [None, "", "%", " INDEX\t", "% May 2024", "5/2024", "Jul.2024", "7.", "-", "1e999", "10.0"]
+CELLS = [
+    *(None, "", "%", " INDEX\t", "% May 2024", "5/2024", "Jul.2024"),
+    *("7.", "-", "1e999", "10.0", "1,234", "-0,5 %"),
+]
 START = datetime(2025, 9, 29)
 
 

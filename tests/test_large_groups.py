@@ -12,7 +12,7 @@ from indexframe.analytics.revisions import revision_history
 from indexframe.operators.components import connected_components
 from indexframe.operators.large_groups import with_group_totals, with_neighbour, with_ranks
 from indexframe.operators.neighbours import nearest_neighbours
-from indexframe.plans.statements import statements
+from indexframe.plans.statements import statement
 from indexframe.sources.tables import read_readings
 from tests.helpers import assert_same_rows, frame, reading, rows, run_sql, settings, write_archive
 
@@ -54,7 +54,7 @@ def test_salted_totals_agree_with_a_window(numbers):
 
 def test_the_history_of_busy_areas_is_stitched_rightly(spark, archive):
     history = revision_history(read_readings(spark, archive), busy_releases=5)
-    assert_same_rows(history, run_sql(archive, statements()["revision_history"]))
+    assert_same_rows(history, run_sql(archive, statement("revision_history")))
 
 
 def test_a_long_chain_and_a_star_are_contracted_across_tasks(spark):
@@ -85,7 +85,7 @@ def test_lineages_of_common_names_agree_with_all_pairs(spark, tmp_path, block_si
         for name in [pick.choice(["Assorted", "Assorted", "Other", None])]
     ]
     archive = write_archive(tmp_path, index_readings=listings)
-    expected = run_sql(archive, statements()["series_lineage"])
+    expected = run_sql(archive, statement("series_lineage"))
     assert len(set(expected["code_count"].to_pylist())) > 4
     assert_same_rows(series_lineage(read_readings(spark, archive), block_size), expected)
 

@@ -18,14 +18,14 @@ from indexframe.models.trend import smooth_trend
 from indexframe.models.weights import implied_group_weights
 from indexframe.plans import archive as archive_plans
 from indexframe.plans import modelling
-from indexframe.plans.statements import statements
+from indexframe.plans.statements import statement
 from indexframe.sources.tables import read_readings
 from tests.helpers import assert_same_rows, month, reading, readings_frame, rows, run_sql, series
 
 
 @pytest.fixture(scope="module")
 def current(archive):
-    return run_sql(archive, statements()["upsert_current_readings"]).to_pandas()
+    return run_sql(archive, statement("upsert_current_readings")).to_pandas()
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ import pytest
 
 from indexframe.conventions import FOODS_REPORT, GROUPS_REPORT, STANDARD_WORKBOOK
 from indexframe.plans import ingest, publishing, streams
-from indexframe.plans.statements import statements
+from indexframe.plans.statements import statement
 from tests.by_hand import Workbook
 from tests.helpers import rows, run_sql, stored_rows
 
@@ -97,7 +97,7 @@ def test_merged_table_holds_the_newest_figures(spark, archive, books):
 
 
 def test_span_check_uses_the_newest_claim(spark, archive, books):
-    catalogue = run_sql(archive, statements()["download_metadata_scan"])
+    catalogue = run_sql(archive, statement("download_metadata_scan"))
     claims = dict.fromkeys(catalogue["workbook_id"].to_pylist(), (None, None))
     order = "received_at", "claimed_last_month", "claimed_first_month", "workbook_id"
     claims |= {owner: (first, last) for _, last, first, owner in rows(catalogue, *order) if first}

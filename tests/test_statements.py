@@ -3,11 +3,11 @@
 import pytest
 
 from indexframe.plans.catalogue import all_queries
-from indexframe.plans.statements import statements
+from indexframe.plans.statements import stated_queries, statement
 from tests.helpers import assert_same_rows, run_sql, settings, write_archive
 from tests.hostile_archive import write_hostile_archive
 
-QUERIES, STATEMENTS = all_queries(), statements()
+QUERIES = all_queries()
 
 # Nothing may depend on the time zone, or on a side being small enough to broadcast.
 UNUSUAL_SETTINGS = {
@@ -28,19 +28,19 @@ def empty_archive(spark, tmp_path_factory):
 
 
 def compare(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
+    expected = run_sql(data_dir, statement(name))
     actual = QUERIES[name](spark, data_dir).toArrow()
     assert expected.num_rows
     assert actual.schema.names == expected.schema.names
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", stated_queries())
 def test_query_agrees_with_its_statement(spark, archive, name):
     compare(spark, archive, name)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", stated_queries())
 def test_query_agrees_on_hostile_rows_under_unusual_settings(spark, hostile_archive, name):
     with settings(spark, UNUSUAL_SETTINGS):
         compare(spark, hostile_archive, name)

@@ -1,9 +1,10 @@
 """The tree that an area's codes form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, COMBINED_CODE, COMBINED_PARTS, OVERALL_CODE
+from indexframe.functions.codes import group_of
 from indexframe.storage import stage
 
 
@@ -16,27 +17,36 @@ def code_tree(readings: DataFrame) -> DataFrame:
     """
     is_code = F.col(CODE).rlike(r"\A[0-9]{2,}\z") | (F.col(CODE) == COMBINED_CODE)
     codes = stage(readings.select("area_id", CODE).distinct()).where(is_code)
-    # The line from the root down to the code itself.
-    possible_line = f"""CASE
-        WHEN {CODE} = '{OVERALL_CODE}' THEN array({CODE})
-        WHEN {CODE} = '{COMBINED_CODE}' THEN array('{OVERALL_CODE}', {CODE})
-        ELSE array_union(
-            array('{OVERALL_CODE}', IF(left({CODE}, 2) IN {COMBINED_PARTS}, '{COMBINED_CODE}', NULL)),
-            transform(sequence(2, length({CODE})), n -> left({CODE}, n)))
-        END"""
-    reaches_combined = f"{CODE} = '{COMBINED_CODE}' OR arrays_overlap(line, array{COMBINED_PARTS})"
+    # A code is on its own path and on the path of each of its descendants.
     return (
-        codes.selectExpr("*", f"posexplode({possible_line}) AS (level, member)")
-        .join(codes.withColumnRenamed(CODE, "member"), ["area_id", "member"], "semi")
-        .groupBy("area_id", CODE)
-        .agg(F.expr("sort_array(collect_list((level, member))).member AS line"))
-        .selectExpr(
-            "area_id", f"IF({reaches_combined}, line, array_remove(line, '{COMBINED_CODE}')) AS line"
-        )
-        .selectExpr("*", f"posexplode(line) AS (depth, {CODE})")
-        .groupBy("area_id", CODE, F.expr("get(line, depth - 1) AS parent_code"), "depth")
+        _paths(codes)
+        .select("area_id", "path", F.posexplode("path").alias("depth", CODE))
+        .groupBy("area_id", CODE, F.expr("get(path, depth - 1) AS parent_code"), "depth")
         .agg(
-            F.expr("count_if(size(line) = depth + 2) AS child_count"),
+            F.expr("count_if(size(path) = depth + 2) AS child_count"),
             F.expr("count(*) - 1 AS descendant_count"),
         )
     )
+
+
+def _paths(codes: DataFrame) -> DataFrame:
+    """Return for each code its ``path``: the published codes from the root down to itself."""
+    path = F.col("path")
+    is_combined = (F.col(CODE) == COMBINED_CODE) | F.arrays_overlap(path, F.lit([*COMBINED_PARTS]))
+    true_path = F.when(is_combined, path).otherwise(F.array_remove(path, COMBINED_CODE))
+    return (
+        codes.select("*", F.posexplode(_longest_path(F.col(CODE))).alias("level", "member"))
+        .join(codes.withColumnRenamed(CODE, "member"), ["area_id", "member"], "semi")
+        .groupBy("area_id", CODE)
+        .agg(F.expr("sort_array(collect_list((level, member))).member AS path"))
+        .withColumn("path", true_path)
+    )
+
+
+def _longest_path(code: Column) -> Column:
+    """Return the path that a code would have if its area published every level."""
+    prefixes = F.transform(F.sequence(F.lit(2), F.length(code)), lambda size: F.left(code, size))
+    combined = F.when(group_of(code).isin(*COMBINED_PARTS), COMBINED_CODE)
+    above_groups = F.array_compact(F.array(F.lit(OVERALL_CODE), combined))
+    has_no_prefixes = code.isin(OVERALL_CODE, COMBINED_CODE)
+    return F.when(has_no_prefixes, above_groups).otherwise(F.array_union(above_groups, prefixes))

@@ -167,7 +167,7 @@ def release_diff(readings: DataFrame) -> DataFrame:
 
 
 def _comparisons(rows: DataFrame) -> DataFrame:
-    """Pair each ``new`` release with the ``old`` one before it in its area, and number the pairs."""
+    """Pair each ``new`` release with the ``old`` one before it in its area, under an id."""
     releases = rows.selectExpr("area_id", "(released_at, workbook_id) AS new").distinct()
     pairs = with_neighbour(releases, ["area_id"], "new", "old").where("old IS NOT NULL")
     return stage(pairs.withColumn("comparison_id", F.monotonically_increasing_id()))

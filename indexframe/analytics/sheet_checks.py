@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexframe.functions.headers import no_month_columns
-from indexframe.functions.months import parse_month
+from indexframe.functions.months import month_number, parse_month
 from indexframe.functions.numbers import to_number
 from indexframe.operators.series import keep_greatest
-from indexframe.operators.sheets import SHEET, coded_lines, figure_cells, sheet_headers, sheet_lines
+from indexframe.operators.sheets import SHEET, figure_cells, sheet_headers, sheet_lines
+from indexframe.storage import stage
 
 
 def quality_profile(cells: DataFrame) -> DataFrame:
@@ -15,20 +16,20 @@ def quality_profile(cells: DataFrame) -> DataFrame:
 
     ``cells`` come from ``with_layout``.
     """
-    months = sheet_headers(cells).select(*SHEET, "months")
-    text = F.expr("cells[index_col]")
+    months = stage(sheet_headers(cells).select(*SHEET, "months"))
+    index_columns = months.select(*SHEET, F.explode("months.index_col").alias("col_idx"))
     values = (
-        coded_lines(sheet_lines(cells))
-        .join(months, list(SHEET), "left")
-        .select("*", F.posexplode_outer("months.index_col").alias("offset", "index_col"))
+        _column_counts(cells)
+        .join(index_columns.withColumn("is_index", F.lit(True)), [*SHEET, "col_idx"], "left")
         .groupBy(*SHEET)
         .agg(
-            F.expr("count_if(coalesce(offset, 0) = 0) AS coded_rows"),
-            F.count(text).alias("filled"),
-            F.count(to_number(text)).alias("numbers"),
+            F.expr("sum(filled) FILTER (WHERE col_idx = code_col) AS coded_rows"),
+            F.expr("sum(filled) FILTER (WHERE is_index) AS filled"),
+            F.expr("sum(numbers) FILTER (WHERE is_index) AS numbers"),
         )
     )
-    span = "months_between(array_max(months.date_month), array_min(months.date_month)) + 1"
+    dates = F.col("months.date_month")
+    span = F.zeroifnull(month_number(F.array_max(dates)) - month_number(F.array_min(dates)) + 1)
     return (
         cells.select(*SHEET)
         .distinct()
@@ -36,13 +37,18 @@ def quality_profile(cells: DataFrame) -> DataFrame:
         .join(values, list(SHEET), "left")
         .fillna(0)
         .withColumn("months", F.coalesce("months", no_month_columns()))
-        .withColumn("month_columns", F.expr("bigint(size(months))"))
-        .withColumn("distinct_months", F.expr("size(array_distinct(months.date_month))"))
+        .withColumns(
+            {
+                "month_columns": F.size(dates).cast("bigint"),
+                "distinct_months": F.size(F.array_distinct(dates)).cast("bigint"),
+                "span": span,
+            }
+        )
         .selectExpr(
             *SHEET,
             "month_columns",
             "month_columns - distinct_months AS repeated_months",
-            f"coalesce(bigint({span}) - distinct_months, 0) AS skipped_months",
+            "span - distinct_months AS skipped_months",
             "month_columns - size(array_compact(months.pct_col)) AS columns_without_pct",
             "months.date_month = sort_array(months.date_month) AS in_order",
             "coded_rows",
@@ -52,6 +58,17 @@ def quality_profile(cells: DataFrame) -> DataFrame:
     )
 
 
+def _column_counts(cells: DataFrame) -> DataFrame:
+    """Count per column how many lines with a code have it ``filled``, and how many with numbers."""
+    return (
+        sheet_lines(cells)
+        .where("cells[code_col] IS NOT NULL")
+        .select(*SHEET, "code_col", F.explode("cells").alias("col_idx", "text"))
+        .groupBy(*SHEET, "code_col", "col_idx")
+        .agg(F.count("*").alias("filled"), F.count(to_number(F.col("text"))).alias("numbers"))
+    )
+
+
 def date_rows(raw_cells: DataFrame) -> DataFrame:
     """Find per sheet the topmost row with the most cells that name a month, if any cell does."""
     text = F.col("cell_text")

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexframe.conventions import SERIES
+from indexframe.functions.months import month_number
 from indexframe.operators.series import previous_month, timeline, usable_months
 
 # A monthly log change is a shock, and teaches nothing, if it lies further from the series' median
@@ -15,6 +16,9 @@ _SHOCK_RANGES, _SHOCK_FLOOR = 2, 0.01
 _DAMPING = 0.8
 # A last log level this far from the median of the last three is taken for a slipped decimal point.
 _SLIP = 1.0
+# The exponential of anything within this distance of zero is a positive, finite double.
+_MAX_LOG_LEVEL = 700.0
+_SEASONS = 12
 
 
 def forecast_index(
@@ -23,70 +27,97 @@ def forecast_index(
     """Forecast ``horizon`` months from ``first_month`` on, from earlier months alone.
 
     The log index moves on from its last level by a damped drift plus the usual move of each
-    calendar month. The seasonal moves are shrunk by ``1 - 1/F``, where F compares the variance
-    between calendar months with that within them, so a series without seasons gets none.
-    ``naive_index`` is the last known index and ``actual_index`` the one published later, if any.
+    calendar month. ``naive_index`` is the last known index and ``actual_index`` the one
+    published later, if any.
     """
-    first_no = first_month.year * 12 + first_month.month
-    seasonal_share = """greatest(0, 1 - try_divide(
-        try_divide(variation - between, changes - 12), between / 11))"""
-    move = f"{_DAMPING} * drift + seasonal_share * coalesce(seasons[step % 12].mean - drift, 0)"
-    log_forecast = f"""aggregate(
-        sequence(last.month_no + 1, {first_no} + ahead), anchor, (level, step) -> level + {move})"""
+    start = F.lit(first_month.replace(day=1))
+    months = F.array(*(F.add_months(start, ahead) for ahead in range(horizon)))
     return (
-        _summarise(readings, first_no)
-        .where(f"known_months >= {max(min_months, 3)}")
-        .selectExpr(
-            "*",
-            "aggregate(seasons, 0D, (t, s) -> t + nvl(s.n * pow(s.mean - drift, 2), 0)) AS between",
-            f"{seasonal_share} AS seasonal_share",
-            "ln(sort_array(last.recent)[1]) AS typical",
-            f"IF(abs(ln(last.cpi_index) - typical) > {_SLIP}, typical, ln(last.cpi_index)) AS anchor",
-        )
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .selectExpr(
+        _summarise(_with_regular_changes(usable_months(readings), start))
+        .where(F.col("known_months") >= max(min_months, 3))
+        .withColumns({"seasonal_share": _seasonal_share(), "start_level": _start_level()})
+        .withColumn("date_month", F.explode(months))
+        .select(
             *SERIES,
-            f"add_months(DATE '{first_month.replace(day=1)}', ahead) AS date_month",
-            f"exp(greatest(-700, least(700, {log_forecast}))) AS forecast_index",
-            "last.cpi_index AS naive_index",
-            f"actuals[{first_no} + ahead] AS actual_index",
+            "date_month",
+            F.exp(_log_forecast()).alias("forecast_index"),
+            F.expr("last.cpi_index AS naive_index"),
+            F.expr("actuals[date_month] AS actual_index"),
         )
     )
 
 
 def forecast_errors(forecasts: DataFrame, first_month: date) -> DataFrame:
     """Return per month ahead the mean absolute log error of the model and the naive forecast."""
-    months_ahead = f"int(months_between(date_month, DATE '{first_month.replace(day=1)}')) + 1"
-    return forecasts.groupBy(F.expr(months_ahead).alias("months_ahead")).agg(
+    months_ahead = month_number("date_month") - month_number(F.lit(first_month)) + 1
+    return forecasts.groupBy(months_ahead.alias("months_ahead")).agg(
         F.expr("count(actual_index) AS tested"),
         F.expr("avg(abs(ln(forecast_index / actual_index))) AS model_error"),
         F.expr("avg(abs(ln(naive_index / actual_index))) AS naive_error"),
     )
 
 
-def _summarise(readings: DataFrame, first_no: int) -> DataFrame:
-    """Reduce each series to what its forecast needs, and to the ``actuals`` that test it."""
-    is_known = f"month_no < {first_no}"
-    change = F.when(F.expr(is_known), F.log(F.col("cpi_index") / previous_month("cpi_index")))
+def _with_regular_changes(usable: DataFrame, start: Column) -> DataFrame:
+    """Mark the months before ``start`` as known, and add their ``change`` unless it is a shock."""
+    change = F.when(F.col("is_known"), F.log(F.col("cpi_index") / previous_month("cpi_index")))
     quartiles = F.percentile("change", [0.25, 0.5, 0.75]).over(Window.partitionBy(*SERIES))
-    limit = f"greatest({_SHOCK_RANGES} * (quartiles[2] - quartiles[0]), {_SHOCK_FLOOR})"
-    in_season = [f"IF(month_no % 12 = {season}, change, NULL)" for season in range(12)]
-    seasons = ", ".join(f"struct(count({value}) AS n, avg({value}) AS mean)" for value in in_season)
+    lower, median, upper = (F.col("quartiles")[place] for place in range(3))
+    limit = F.greatest(_SHOCK_RANGES * (upper - lower), F.lit(_SHOCK_FLOOR))
     recent = F.array("cpi_index", *(F.lag("cpi_index", back).over(timeline()) for back in (1, 2)))
     return (
-        usable_months(readings)
+        usable.withColumn("is_known", F.col("date_month") < start)
         .withColumns({"change": change, "recent": recent})
         .withColumn("quartiles", quartiles)
-        .withColumn("change", F.expr(f"IF(abs(change - quartiles[1]) <= {limit}, change, NULL)"))
-        .groupBy(*SERIES)
-        .agg(
-            F.expr(f"count_if({is_known}) AS known_months"),
-            F.expr(f"max((month_no, cpi_index, recent)) FILTER (WHERE {is_known}) AS last"),
-            F.expr("count(change) AS changes"),
-            F.expr("coalesce(avg(change), 0) AS drift"),
-            F.expr("var_pop(change) * count(change) AS variation"),
-            F.expr(f"array({seasons}) AS seasons"),
-            F.expr(f"""map_from_entries(collect_list((month_no, cpi_index))
-                       FILTER (WHERE NOT {is_known})) AS actuals"""),
-        )
+        .withColumn("change", F.when(F.abs(F.col("change") - median) <= limit, F.col("change")))
     )
+
+
+def _summarise(months: DataFrame) -> DataFrame:
+    """Reduce each series to what its forecast needs, and to the ``actuals`` that test it."""
+
+    def season(number: int) -> Column:
+        change = F.expr(f"IF(month_no % {_SEASONS} = {number}, change, NULL)")
+        return F.struct(F.count(change).alias("count"), F.avg(change).alias("mean"))
+
+    return months.groupBy(*SERIES).agg(
+        F.expr("count_if(is_known) AS known_months"),
+        F.expr("max((month_no, cpi_index, recent)) FILTER (WHERE is_known) AS last"),
+        F.expr("count(change) AS changes"),
+        F.expr("coalesce(avg(change), 0) AS drift"),
+        F.expr("var_pop(change) * count(change) AS variation"),
+        F.array(*map(season, range(_SEASONS))).alias("seasons"),
+        F.expr("""map_from_entries(collect_list((date_month, cpi_index))
+                  FILTER (WHERE NOT is_known)) AS actuals"""),
+    )
+
+
+def _seasonal_share() -> Column:
+    """Return how much of its seasonal moves a series keeps, so that one without seasons gets none.
+
+    It is ``1 - 1/F``, where F compares the variance between calendar months with that within them.
+    """
+
+    def add_season(total: Column, season: Column) -> Column:
+        return total + F.zeroifnull(season["count"] * (season["mean"] - F.col("drift")) ** 2)
+
+    between = F.aggregate("seasons", F.lit(0.0), add_season)
+    within = F.try_divide(F.col("variation") - between, F.col("changes") - _SEASONS)
+    share = 1 - F.try_divide(within, between / (_SEASONS - 1))
+    return F.when((F.col("changes") > _SEASONS) & (share > 0), share).otherwise(0.0)
+
+
+def _start_level() -> Column:
+    last, typical = F.log("last.cpi_index"), F.log(F.sort_array("last.recent")[1])
+    return F.when(F.abs(last - typical) > _SLIP, typical).otherwise(last)
+
+
+def _log_forecast() -> Column:
+    """Step from the series' last known month to ``date_month``."""
+
+    def step(level: Column, month_no: Column) -> Column:
+        swing = F.zeroifnull(F.col("seasons")[month_no % _SEASONS]["mean"] - F.col("drift"))
+        return level + _DAMPING * F.col("drift") + F.col("seasonal_share") * swing
+
+    months = F.sequence(F.col("last.month_no") + 1, month_number("date_month"))
+    level = F.aggregate(months, F.col("start_level"), step)
+    return F.greatest(F.lit(-_MAX_LOG_LEVEL), F.least(level, F.lit(_MAX_LOG_LEVEL)))

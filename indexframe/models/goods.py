@@ -1,12 +1,13 @@
 """Recognising the same single good under different names and codes in different areas.
 
 A name mixes the product with brands, grades and pack sizes, in no fixed order. The archive
-itself tells them apart: a product word is used by several areas and keeps to few classes, while
-grades and sizes occur in all classes and brands are local or scattered. Goods with the same
-product words match. That is a grouping, so no two names are ever compared.
+itself tells them apart. Grades and sizes are scattered over all classes, while a product word
+keeps to few. A brand is never written in lower case, and fewer areas use it than the product
+beside it. Goods with the same product words match. That is a grouping, so no two names are ever
+compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CLASS_CODE_LENGTH, CODE, NAME
@@ -26,30 +27,27 @@ _GOOD = ["area_id", CODE]
 
 # Shorter words are too often one letter away from an unrelated word to be corrected.
 _MIN_CORRECTED_LENGTH = 5
+# A spelling or a class counts as a mistake for another that so many times more areas use.
+_CORRECTION_ODDS = 3
 
 
 def match_goods(readings: DataFrame, min_focus: float = 0.25) -> DataFrame:
     """Give every single good a ``good_key`` that it shares with the same good in other areas.
 
-    The key is the sorted product words of the good's newest name, and null if that has none.
-    ``area_count`` is the number of areas with the key. ``min_focus`` says how far a product word
-    must keep to one class: 0 is no more than chance, and 1 is always.
+    The key is the class and the sorted product words of the good's newest name, like
+    ``0114 oil olive``. A catch-all name without such words has none. ``area_count`` is the number
+    of areas with the key. ``min_focus`` says how far a product word must keep to one class: 0 is
+    no more than chance, and 1 is always.
     """
-    goods = _single_goods(readings).where(F.isnotnull(NAME))
-    words = distinct_words(without_accents(fold_case(NAME)))
-    uses = stage(
-        keep_greatest(goods, _GOOD, RELEASE_ORDER, [NAME]).select(
-            "*",
-            F.substring(CODE, 1, CLASS_CODE_LENGTH).alias("class_code"),
-            F.explode(F.array_append(words, "")).alias("word"),
-        )
-    )
-    meanings = _meanings(stage(_vocabulary(uses)), min_focus)
-    keyed = stage(
+    uses = stage(_word_uses(readings))
+    meanings = _corrected(_focused_words(stage(_vocabulary(uses)), min_focus))
+    products = stage(
         uses.join(meanings, ["word", "class_code"], "left")
-        .groupBy(*_GOOD, NAME)
-        .agg(F.expr("nullif(array_join(sort_array(collect_set(product)), ' '), '') AS good_key"))
+        .groupBy(*_GOOD, NAME, "class_code")
+        .agg(F.collect_set("meaning").alias("meanings"))
+        .select(*_GOOD, NAME, "class_code", _product_words().alias("product"))
     )
+    keyed = products.join(_good_keys(products), ["product", "class_code"], "left")
     areas = stage(keyed.groupBy("good_key").agg(F.count_distinct("area_id").alias("area_count")))
     return keyed.join(areas, "good_key", "left").select(*_GOOD, NAME, "good_key", "area_count")
 
@@ -89,54 +87,101 @@ def _single_goods(readings: DataFrame) -> DataFrame:
     return on_sheet(readings, "divisions").where(is_good_code(F.col(CODE)))
 
 
+def _word_uses(readings: DataFrame) -> DataFrame:
+    """Return a row per good and ``word`` of its newest name. The empty word is in every name."""
+    goods = _single_goods(readings).where(F.isnotnull(NAME))
+    words = F.array_append(distinct_words(without_accents(F.col(NAME))), "")
+    typed = F.col("typed")
+    # Lower case says nothing in a name without any capital.
+    is_common_noun = typed.rlike(r"\A\p{Ll}") & F.col(NAME).rlike(r"\p{Lu}")
+    return (
+        keep_greatest(goods, _GOOD, RELEASE_ORDER, [NAME])
+        .withColumn("typed", F.explode(words))
+        .select(
+            *_GOOD,
+            NAME,
+            F.substring(CODE, 1, CLASS_CODE_LENGTH).alias("class_code"),
+            fold_case(typed).alias("word"),
+            is_common_noun.alias("is_common_noun"),
+        )
+    )
+
+
 def _vocabulary(uses: DataFrame) -> DataFrame:
     """Return per word its ``classes``, and the chance that two of its uses share a class.
 
     An area counts once per class, so that a large one cannot make a product of its own brands.
-    The empty word is in every name, and gives that chance for any two goods.
+    For the empty word this ``coincidence`` is that of any two goods.
     """
     return (
         uses.groupBy("word", "class_code")
-        .agg(F.count_distinct("area_id").cast("double").alias("areas"))
+        .agg(
+            F.count_distinct("area_id").cast("double").alias("areas"),
+            F.bool_or("is_common_noun").alias("is_common_noun"),
+        )
         .groupBy("word")
         .agg(
             F.collect_list("class_code").alias("classes"),
             F.max("areas").alias("areas"),
+            F.bool_or("is_common_noun").alias("is_common_noun"),
             F.expr("""try_divide(sum(areas * (areas - 1)), sum(areas) * (sum(areas) - 1))
                       AS coincidence"""),
         )
     )
 
 
-def _meanings(vocabulary: DataFrame, min_focus: float) -> DataFrame:
-    """Return the ``product`` that a word stands for in a class, correcting slips of one letter.
-
-    Two words are a slip apart if dropping at most one letter from each makes them equal. A word
-    yields to such a neighbour in its class if that is a product word in three times as many areas.
-    """
+def _focused_words(vocabulary: DataFrame, min_focus: float) -> DataFrame:
+    """Return a row per class of each word that is not seen to be scattered over the classes."""
     chance = vocabulary.where("word = ''").select("coincidence").scalar()
-    is_product = (F.col("areas") > 1) & (F.col("coincidence") >= chance + min_focus * (1 - chance))
-    variants = (
+    is_scattered = F.col("coincidence") < chance + min_focus * (1 - chance)
+    return (
         vocabulary.where("length(word) > 1")
-        .withColumn("is_product", is_product)
+        .where(F.isnull("coincidence") | ~is_scattered)
         .withColumn("class_code", F.explode("classes"))
-        .select("word", "class_code", "areas", "is_product", _variants().alias("variant"))
-    )
-    commonest = (
-        variants.where("is_product")
-        .groupBy("class_code", "variant")
-        .agg(F.expr("max((areas, word)) AS neighbour"))
     )
+
+
+def _corrected(words: DataFrame) -> DataFrame:
+    """Return the ``meaning`` of each word in a class: itself, or the word that it misspells.
+
+    Two words are a slip apart if dropping at most one letter from each makes them equal.
+    """
+    own = F.struct("areas", "word", "is_common_noun")
+    variants = words.select("word", "class_code", own.alias("own"), _variants().alias("variant"))
+    commonest = variants.groupBy("class_code", "variant").agg(F.max("own").alias("similar"))
+    is_slip = F.col("similar.areas") >= _CORRECTION_ODDS * F.col("own.areas")
     return (
         variants.join(commonest, ["class_code", "variant"])
-        .groupBy("class_code", "word", "areas", "is_product")
-        .agg(F.max("neighbour").alias("neighbour"))
-        .selectExpr(
-            "word",
-            "class_code",
-            """CASE WHEN neighbour.areas >= 3 * areas THEN neighbour.word
-                    WHEN is_product THEN word END AS product""",
-        )
+        .groupBy("word", "class_code", "own")
+        .agg(F.max("similar").alias("similar"))
+        .withColumn("meaning", F.when(is_slip, F.col("similar")).otherwise(F.col("own")))
+        .select("word", "class_code", "meaning")
+    )
+
+
+def _product_words() -> Column:
+    """Join those of a good's ``meanings`` that are no brands, in alphabetical order."""
+
+    def is_product(meaning: Column) -> Column:
+        return meaning["is_common_noun"] | (2 * meaning["areas"] > F.array_max("meanings.areas"))
+
+    return F.array_join(F.sort_array(F.filter("meanings", is_product)["word"]), " ")
+
+
+def _good_keys(products: DataFrame) -> DataFrame:
+    """Return the key of each product in each class.
+
+    Squash is both a vegetable and a drink, so classes keep products apart. But a product that is
+    rare in a class counts as miscoded there, and gets the key of its usual class.
+    """
+    usual = F.max(F.struct("areas", "class_code")).over(Window.partitionBy("product"))
+    is_miscoded = (F.col("areas") == 1) | (usual["areas"] >= _CORRECTION_ODDS * F.col("areas"))
+    true_class = F.when(is_miscoded, usual["class_code"]).otherwise(F.col("class_code"))
+    return (
+        products.where("product <> ''")
+        .groupBy("product", "class_code")
+        .agg(F.count_distinct("area_id").alias("areas"))
+        .select("product", "class_code", F.concat_ws(" ", true_class, "product").alias("good_key"))
     )
 
 

@@ -5,7 +5,7 @@ also forget one name by subtraction, which tests every name on a model without i
 of a single training.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, NAME
@@ -18,6 +18,8 @@ MODEL_SCHEMA = "word string, names map<string, bigint>"
 
 # Each word counts as seen in this many more names, spread over the groups like all names.
 _SMOOTHING = 0.5
+# Whole numbers add up to the same score in any order, which keeps reruns identical.
+_SCORE_UNITS = 1e9
 
 
 def labelled_names(readings: DataFrame) -> DataFrame:
@@ -81,24 +83,25 @@ def _with_words(spellings: DataFrame) -> DataFrame:
 def _best_groups(model: DataFrame, spellings: DataFrame) -> DataFrame:
     """Score every group for each spelling, after taking its ``own_groups`` out of the counts."""
 
-    def total(counts: str) -> str:
-        return f"aggregate(map_values({counts}), 0L, (a, b) -> a + b) - size(own_groups)"
+    def other_names(counts: str) -> Column:
+        total = F.aggregate(F.map_values(counts), F.lit(0).cast("bigint"), lambda a, b: a + b)
+        return total - F.size("own_groups")
 
-    own = "int(array_contains(own_groups, group_code))"
-    given_word = f"""(coalesce(names[group_code], 0) - {own} + {_SMOOTHING} * prior)
-                     / (word_total + {_SMOOTHING})"""
-    # Whole numbers add up to the same score in any order, which keeps reruns identical.
-    evidence = f"bigint(1e9 * ln(IF(word = '', prior, {given_word} / prior)))"
+    own = F.array_contains("own_groups", F.col("group_code")).cast("int")
+    prior = F.col("prior")
+    with_word = F.expr("coalesce(names[group_code], 0)") - own
+    given_word = (with_word + _SMOOTHING * prior) / (F.col("word_total") + _SMOOTHING)
+    evidence = F.log(F.when(F.col("word") == "", prior).otherwise(given_word / prior))
     return (
         _with_words(spellings)
         .join(model, "word")
         .withColumn("group_sizes", model.where("word = ''").select("names").scalar())
-        .selectExpr("*", f"{total('names')} AS word_total", f"{total('group_sizes')} AS total")
+        .withColumns({"word_total": other_names("names"), "total": other_names("group_sizes")})
         .selectExpr("*", "explode_outer(group_sizes) AS (group_code, group_size)")
-        .withColumn("prior", F.expr(f"try_divide(group_size - {own}, total)"))
+        .withColumn("prior", F.try_divide(F.col("group_size") - own, "total"))
         .where("prior > 0")
         .groupBy("spelling", "group_code")
-        .agg(F.expr(f"sum({evidence}) AS score"))
+        .agg(F.sum((evidence * _SCORE_UNITS).cast("bigint")).alias("score"))
         .groupBy("spelling")
         .agg(F.expr("min_by(group_code, (-score, group_code)) AS predicted_code"))
     )

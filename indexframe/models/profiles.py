@@ -24,4 +24,5 @@ def complete_vectors(
 
 def overall_figures(readings: DataFrame, months: Sequence[date], measure: str) -> DataFrame:
     """Return the current ``measure`` of each area's overall index in the given months."""
-    return current_groups(readings.where(F.col("date_month").isin(*months)), [OVERALL_CODE], measure)
+    in_months = readings.where(F.col("date_month").isin(*months))
+    return current_groups(in_months, [OVERALL_CODE], measure)

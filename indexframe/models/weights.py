@@ -69,7 +69,8 @@ def _descend(points: np.ndarray, weights: np.ndarray, active: np.ndarray) -> np.
     while True:
         first, *others = np.flatnonzero(active)
         target = np.zeros_like(weights)
-        target[others] = np.linalg.lstsq(points[:, [first]] - points[:, others], points[:, first])[0]
+        directions = points[:, [first]] - points[:, others]
+        target[others] = np.linalg.lstsq(directions, points[:, first])[0]
         target[first] = 1 - target.sum()
         negative = np.flatnonzero(target < 0)
         if not negative.size:

@@ -23,7 +23,9 @@ _STATUS = """CASE WHEN grids IS NULL THEN 'unreadable'
                   ELSE 'ok' END"""
 
 
-def inspect_workbooks(workbooks: DataFrame, layout: WorkbookLayout = STANDARD_WORKBOOK) -> DataFrame:
+def inspect_workbooks(
+    workbooks: DataFrame, layout: WorkbookLayout = STANDARD_WORKBOOK
+) -> DataFrame:
     """Decode each workbook, find the month columns of its two sheets and decide its ``status``.
 
     The status is the first that applies of ``unreadable``, ``missing_sheet`` and ``no_months``,

@@ -75,7 +75,7 @@ def month_map(cells: DataFrame) -> DataFrame:
 
 
 def header_roles(cells: DataFrame) -> DataFrame:
-    """Show for each header column its markers, its month text and the role that loading gives it."""
+    """Show for each header column its markers, its month text and its role in loading."""
     columns = F.expr("array_union(map_keys(headers), map_keys(dates))")
     header = F.expr("headers[col_idx]")
     is_index = is_index_header(header)

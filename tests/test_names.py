@@ -72,24 +72,43 @@ def goods(spark):
         (4, "0321", "Sandals"),
     ]
     known = [
-        reading(code, at, 100.0 * 2 ** (area * at / 12), sheet_kind="divisions", area_id=area, name=name)
-        for (area, code, name), at in product(listed, (0, 12))
+        reading(code, at, level, sheet_kind="divisions", area_id=area, name=name)
+        for area, code, name in listed
+        for at, level in ((0, 100.0), (12, 100.0 * 2**area))
     ]
     return readings_frame(spark, known)
 
 
 def test_goods_match_despite_brands_sizes_order_accents_and_slips(goods):
-    matches = rows(match_goods(goods), CODE, "good_key", "area_count")
-    assert Counter((code[:4], *match) for code, *match in matches) == {
-        ("0111", "flatbread", 5): 5,
-        ("0112", "chops lamb", 5): 5,
-        ("0123", "mate", 5): 5,
-        ("0321", "sandals", 4): 4,
-        ("0321", None, None): 1,
+    assert Counter(rows(match_goods(goods), "good_key", "area_count")) == {
+        ("0111 flatbread", 5): 5,
+        ("0112 chops lamb", 5): 5,
+        ("0123 mate", 5): 5,
+        ("0321 sandals", 4): 4,
+        (None, None): 1,
     }
 
 
+def test_namesakes_in_other_classes_stay_apart_but_a_miscoded_good_matches(spark):
+    listed = [
+        (1, "0117001", "Local squash", "0117 squash"),
+        (2, "0117001", "Squash, large", "0117 squash"),
+        (3, "0117001", "Acme squash", "0117 squash"),
+        (4, "0117001", "Large winter squash", "0117 squash winter"),
+        (1, "0121001", "Large squash", "0121 squash"),
+        (2, "0121001", "Squash", "0121 squash"),
+        *((area, "0321001", "Laces, local", "0321 laces") for area in range(5)),
+        (5, "0722001", "Local laces", "0321 laces"),
+        *((6, f"05{number}1001", "Local, large", None) for number in range(9)),
+    ]
+    known = [
+        reading(code, sheet_kind="divisions", area_id=area, name=name)
+        for area, code, name, _ in [*listed, (5, "0117001", None, None)]
+    ]
+    assert rows(match_goods(readings_frame(spark, known * 2)).drop("area_count")) == rows(listed)
+
+
 def test_a_matched_good_is_compared_with_the_geometric_mean_of_its_areas(goods):
-    compared = compare_matched_goods(goods, match_goods(goods)).where("good_key = 'mate'")
-    expected = [("mate", month(12), area, 2**area, 5, 4, 2**area / 4) for area in range(5)]
+    compared = compare_matched_goods(goods, match_goods(goods)).where("good_key = '0123 mate'")
+    expected = [("0123 mate", month(12), area, 2**area, 5, 4, 2**area / 4) for area in range(5)]
     assert_same_rows(compared, expected)

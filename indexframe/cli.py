@@ -1,17 +1,18 @@
 """Publish, merge and analyse spreadsheets of monthly price indexes."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexframe.conventions import STANDARD_WORKBOOK
+from indexframe.config import STANDARD_CONFIG, load_config
 from indexframe.jobs import ingest
 from indexframe.jobs.incremental import IncrementalPublisher
 from indexframe.jobs.merge import merge_workbooks
-from indexframe.jobs.publish import publish_locations
-from indexframe.plans.catalogue import all_queries
+from indexframe.jobs.publish import TABLES, publish_locations
+from indexframe.plans.catalogue import all_queries, parse_parameters
 from indexframe.session import build_session
 from indexframe.sinks.files import write_parquet
 from indexframe.sources.lookups import read_lookup, read_lookup_folder
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:28}{_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.run(build_session(args.master), args)
     if args.save:
         result = write_parquet(result, f"{args.save}/result")
@@ -39,34 +42,38 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write three long tables and two wide reports for every workbook."""
-    return publish_locations(spark, args.input, args.group_lookup, args.food_lookup, args.output)
+    lookups = args.group_lookup, args.food_lookup
+    return publish_locations(spark, args.input, *lookups, args.output, args.tables, args.config)
 
 
 def _publish_new(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the workbooks that arrived since the last run to the stored long tables."""
-    publisher = IncrementalPublisher(spark, args.output)
+    publisher = IncrementalPublisher(spark, args.output, args.config.layout)
     run_no = publisher.run(read_workbooks(spark, args.input), read_lookup(spark, args.group_lookup))
     return publisher.read("ledger").where(f"run_no = {run_no}")
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge workbooks into the stored table of each area's newest figures."""
-    return merge_workbooks(read_workbooks(spark, args.input), args.output, args.batch)
+    workbooks = read_workbooks(spark, args.input)
+    return merge_workbooks(workbooks, args.output, args.batch, args.config.layout)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stream arriving workbooks into one long table."""
-    return publish_workbooks(watch_workbooks(spark, args.input), args.output, interval=args.interval)
+    arrivals = watch_workbooks(spark, args.input)
+    return publish_workbooks(arrivals, args.output, args.config.layout, args.interval)
 
 
 def _intake(spark: SparkSession, args: Namespace) -> DataFrame:
     """Accept or quarantine each workbook."""
-    return ingest.check_intake(read_workbooks(spark, args.input), args.output)
+    return ingest.check_intake(read_workbooks(spark, args.input), args.output, args.config.layout)
 
 
 def _cells(spark: SparkSession, args: Namespace) -> DataFrame:
     """Decode sheets into a table of cells."""
-    return ingest.scan_workbooks(read_workbooks(spark, args.input), args.sheets, args.output)
+    sheet_names = args.sheets or args.config.layout.sheet_names
+    return ingest.scan_workbooks(read_workbooks(spark, args.input), sheet_names, args.output)
 
 
 def _lookups(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -82,8 +89,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the listed queries on an archive."""
     query = all_queries()[args.name]
-    writes_files = "output" in inspect.signature(query).parameters
-    return query(spark, args.input, **({"output": args.output} if writes_files else {}))
+    parameters = parse_parameters(query, args.parameters)
+    if "output" in inspect.signature(query).parameters:
+        parameters["output"] = args.output
+    return query(spark, args.input, **parameters)
 
 
 def _parser() -> ArgumentParser:
@@ -100,22 +109,31 @@ def _parser() -> ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return command
 
-    publish = add("publish", _publish, _WORKBOOKS)
+    def add_for_workbooks(name: str, run: Callable, takes: str = _WORKBOOKS) -> ArgumentParser:
+        command = add(name, run, takes)
+        command.add_argument(
+            "--config", type=load_config, default=STANDARD_CONFIG, help="TOML file of layouts"
+        )
+        return command
+
+    publish = add_for_workbooks("publish", _publish)
     publish.add_argument("--group-lookup", required=True, help=_LOOKUP)
     publish.add_argument("--food-lookup", required=True, help=_LOOKUP)
-    publish_new = add("publish-new", _publish_new, _WORKBOOKS)
+    publish.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, help="default: all")
+    publish_new = add_for_workbooks("publish-new", _publish_new)
     publish_new.add_argument("--group-lookup", required=True, help=_LOOKUP)
-    merge = add("merge", _merge, _WORKBOOKS)
+    merge = add_for_workbooks("merge", _merge)
     merge.add_argument("--batch", required=True, help="name under which the batch is recorded")
-    watch = add("watch", _watch, "a folder in which XLSX files arrive")
+    watch = add_for_workbooks("watch", _watch, "a folder in which XLSX files arrive")
     watch.add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
-    add("intake", _intake, _WORKBOOKS)
-    cells = add("cells", _cells, _WORKBOOKS)
-    cells.add_argument("--sheets", nargs="+", default=STANDARD_WORKBOOK.sheet_names)
+    add_for_workbooks("intake", _intake)
+    cells = add_for_workbooks("cells", _cells)
+    cells.add_argument("--sheets", nargs="+", help="exact names; default: the two index sheets")
     add("lookups", _lookups, "a folder of CSV lookups")
     add("backfill", _backfill, "a folder of wide CSV reports")
     query = add("query", _query, "the folder of an archive", needs_output=False)
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see 'list'")
+    query.add_argument("parameters", nargs="*", default=(), help="such as base_year=2023")
     commands.add_parser("list", help="List the queries.")
     return parser
 

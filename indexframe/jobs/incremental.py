@@ -55,7 +55,8 @@ class IncrementalPublisher:
 
     def _unseen(self, workbooks: DataFrame) -> DataFrame | None:
         """Compare ids alone with the ledger, so that the old files' bytes are never shuffled."""
-        ids = stage(workbooks.select("workbook_id").join(self.read("ledger"), "workbook_id", "anti"))
+        ledger = self.read("ledger")
+        ids = stage(workbooks.select("workbook_id").join(ledger, "workbook_id", "anti"))
         return None if ids.isEmpty() else workbooks.join(ids, "workbook_id", "semi")
 
     def _write_run(self, workbooks: DataFrame, group_labels: DataFrame, run_no: int) -> str:

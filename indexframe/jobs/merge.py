@@ -1,5 +1,7 @@
 """Stored tables of each area's newest figures, kept up while releases arrive late or twice."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,7 +56,8 @@ def merge_workbooks(
     )
     newest = greatest_wins(_KEY, ["fetched_at", "workbook_id", "index_col", "row_idx"])
     table = MergeTable(workbooks.sparkSession, f"{output}/figures", schema, newest, SERIES)
+    rejected_path = f"{output}/rejected/batch={quote(batch_name, safe='')}"
     with cached(inspect_workbooks(workbooks, layout).drop("content")) as inspected:
-        write_parquet(rejected_workbooks(inspected), f"{output}/rejected/batch={batch_name}")
+        write_parquet(rejected_workbooks(inspected), rejected_path)
         table.merge(workbook_readings(inspected), batch_name)
     return table.read().drop("index_col", "row_idx")

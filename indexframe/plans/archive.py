@@ -75,7 +75,7 @@ def overdue_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_level(
     spark: SparkSession, data_dir: str, prefix: str = FOOD_CODE, length: int = CLASS_CODE_LENGTH
 ) -> DataFrame:
-    """Select one level of one branch of the codes from all releases; by default the food classes."""
+    """Select one level of one branch of codes from all releases; by default the food classes."""
     divisions = series.on_sheet(read_readings(spark, data_dir), "divisions")
     level = series.hierarchy_level(divisions, prefix, length)
     return series.distinct_readings(level, "workbook_id", "area_id", *READING_COLUMNS)

@@ -1,7 +1,8 @@
-"""Finding a query by its name."""
+"""Finding a query by its name, and setting its parameters from text."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,15 @@ from indexframe.plans import (
 
 TOPICS = (publishing, ingest, sheets, archive, quality, inflation, modelling, streams)
 
+# How to read a parameter from text, by the type of its default.
+_PARSERS = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple: lambda text: tuple(text.split(",")),
+}
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Return the public functions of all topics by name."""
@@ -27,3 +37,19 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and inspect.getmodule(member) is topic and name[0] != "_"
     }
+
+
+def parse_parameters(query: Callable[..., DataFrame], settings: Iterable[str]) -> dict[str, object]:
+    """Turn texts like ``base_year=2023`` into keyword arguments of ``query``."""
+    parsers = {
+        name: _PARSERS[type(parameter.default)]
+        for name, parameter in inspect.signature(query).parameters.items()
+        if type(parameter.default) in _PARSERS
+    }
+    parsed = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in parsers:
+            raise ValueError(f"{query.__name__} takes {list(parsers)}, not {name!r}")
+        parsed[name] = parsers[name](text)
+    return parsed

@@ -79,9 +79,14 @@ def similar_areas(spark: SparkSession, data_dir: str, year: int = 2025) -> DataF
 
 
 def cluster_price_paths(
-    spark: SparkSession, data_dir: str, output: str | None = None, years: range = range(2023, 2026)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_year: int = 2023,
+    last_year: int = 2025,
 ) -> DataFrame:
     """Sort areas into four types by their quarterly cost of living, and describe each type."""
+    years = range(first_year, last_year + 1)
     quarter_ends = [date(year, month, 1) for year in years for month in (3, 6, 9, 12)]
     result = price_paths.cluster_price_paths(read_readings(spark, data_dir), quarter_ends)
     write_parquet(result.clusters, f"{output or new_folder(spark, 'paths')}/clusters")

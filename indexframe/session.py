@@ -10,6 +10,7 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

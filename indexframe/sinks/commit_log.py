@@ -1,11 +1,14 @@
 """A record of which written files count, so that a stopped job leaves nothing half done."""
 
 import json
+import logging
 
 from pyspark.sql import SparkSession
 
 from indexframe.storage import SharedPath
 
+logger = logging.getLogger(__name__)
+
 
 class CommitLog:
     """Numbered JSON files in a folder, of which the last describes the current state.
@@ -29,6 +32,7 @@ class CommitLog:
     def commit(self, number: int, state: dict) -> None:
         """Make ``state`` the current one."""
         self._file(number).create_text(json.dumps(state, indent=1))
+        logger.info("Made commit %d in %s", number, self._folder)
 
     def _file(self, number: int) -> SharedPath:
         return SharedPath(self._spark, f"{self._folder}/{number:010d}.json")

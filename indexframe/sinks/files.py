@@ -1,14 +1,18 @@
 """Tables that every run writes anew: Parquet, long CSV, and one wide CSV file per report."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from indexframe.functions.csv_text import csv_record
 from indexframe.functions.months import month_label
 from indexframe.session import default_settings
 from indexframe.sources.old_reports import DATE_HEADER
+from indexframe.storage import SharedPath
+
+logger = logging.getLogger(__name__)
 
 # RFC 4180. By default Spark would trim fields and escape quotes with a backslash.
 CSV_DIALECT = {
@@ -25,8 +29,6 @@ ROWS_PER_CSV_FILE = 1_000_000
 
 _CSV_WRITING = {
     **CSV_DIALECT,
-    # A rerun also replaces the partitions for which it has no rows.
-    "partitionOverwriteMode": "static",
     # On a local disk Hadoop would put a hidden checksum beside each file, which doubles their
     # number and makes a report unreadable to Spark once an editor has touched it.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -36,7 +38,7 @@ _CSV_WRITING = {
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a scan of it."""
-    table.write.parquet(path, mode="overwrite")
+    _replacing(table, path).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -46,8 +48,8 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Spaces, quotes, line breaks, leading zeros and every digit of a double survive the round
     trip. Only an empty text does not: it comes back as null.
     """
-    writer = table.write.options(**_CSV_WRITING, maxRecordsPerFile=ROWS_PER_CSV_FILE)
-    writer.partitionBy(*partition_by).csv(path, mode="overwrite")
+    writer = _replacing(table, path, partition_by)
+    writer.options(**_CSV_WRITING, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
     reader = table.sparkSession.read.schema(table.schema).options(**CSV_DIALECT, multiLine=True)
     written = reader.csv(path)
     return written.select(table.columns) if partition_by else written
@@ -72,15 +74,13 @@ def write_wide_reports(reports: DataFrame, path: str) -> None:
 
     header_lines = F.split(csv_record(F.concat(F.lit(DATE_HEADER), "labels")), "[\r\n]+")
     texts = F.concat(header_lines, F.transform("lines", record))
-    (
+    lines = (
         reports.select("workbook_id", F.posexplode(texts).alias("line_no", "text"))
         .sortWithinPartitions("workbook_id", "line_no")
         .drop("line_no")
-        .write.options(**_CSV_WRITING)
-        .options(header=False, sep="\x1f", quote="", escapeQuotes=False, maxRecordsPerFile=0)
-        .partitionBy("workbook_id")
-        .csv(path, mode="overwrite")
     )
+    writer = _replacing(lines, path, ["workbook_id"]).options(**_CSV_WRITING, maxRecordsPerFile=0)
+    writer.csv(path, header=False, sep="\x1f", quote="", escapeQuotes=False)
 
 
 def read_wide_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -94,3 +94,20 @@ def read_wide_reports(spark: SparkSession, path: str) -> DataFrame:
         "bigint(regexp_extract(path, '=([^/]+)/[^/]+$')) AS workbook_id",
         "string(content) AS content",
     )
+
+
+def _replacing(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """Return a writer that replaces the whole table at ``path``, and nothing that is no table.
+
+    Raises ``FileExistsError`` if other files are there, such as downloads in a folder that
+    happens to be called like an output.
+    """
+    spark = table.sparkSession
+    if not SharedPath(spark, f"{path}/_SUCCESS").is_file():
+        target = SharedPath(spark, path)
+        table_parts = ("part-", ".part-", "_temporary", *(f"{name}=" for name in partition_by))
+        if target.is_file() or not all(name.startswith(table_parts) for name in target.children()):
+            raise FileExistsError(f"{path} holds files that no earlier run wrote")
+    logger.info("Writing %s", path)
+    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)

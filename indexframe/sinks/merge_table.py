@@ -83,7 +83,7 @@ class MergeTable:
         self._log.commit(number + 1, state)
 
     def unused_folders(self) -> list[str]:
-        """List the replaced or abandoned folders, for a retention policy to clear between merges."""
+        """List replaced or abandoned folders, for a retention policy to clear between merges."""
         in_use = set(self._state()[1]["folders"].values())
         folders = (
             f"data/{written}/{part}"

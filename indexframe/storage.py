@@ -17,6 +17,9 @@ class SharedPath:
         self.path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self.system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        return self.system.isFile(self.path)
+
     def is_folder(self) -> bool:
         return self.system.isDirectory(self.path)
 

@@ -14,7 +14,7 @@ from indexframe.storage import SharedPath, write_scratch
 def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the XLSX files that arrive in a folder, in the shape of ``workbook_files``."""
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    files = reader.options(**folder_options("xlsx"), maxFilesPerTrigger=files_per_batch).load(folder)
+    files = reader.load(folder, **folder_options("xlsx"), maxFilesPerTrigger=files_per_batch)
     return as_workbooks(describe_files(files, folder))
 
 
@@ -35,7 +35,7 @@ def replay_table(
     stored = read_table(spark, data_dir, table).drop(*without)
     folder, files = table_path(data_dir, table), len(stored.inputFiles())
     if files < batches:
-        rows_per_file = math.ceil(stored.count() / (batches * spark.sparkContext.defaultParallelism))
-        folder = write_scratch(stored, maxRecordsPerFile=rows_per_file)
+        wanted_files = batches * spark.sparkContext.defaultParallelism
+        folder = write_scratch(stored, maxRecordsPerFile=math.ceil(stored.count() / wanted_files))
         files = sum(name.endswith(".parquet") for name in SharedPath(spark, folder).children())
     return watch_table(spark, folder, table, math.ceil(files / batches)).select(stored.columns)

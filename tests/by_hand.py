@@ -133,7 +133,7 @@ class Workbook:
         }
         self.status = next((name for name, applies in faults.items() if applies), "ok")
         self.labels = {
-            kind: {(code, name): (line, short) for code, name, short, line in map(dict.values, rows)}
+            kind: {(code, name): (at, short) for code, name, short, at in map(dict.values, rows)}
             for kind, rows in (("groups", group_labels), ("foods", food_labels), ("divisions", []))
         }
         groups, divisions = map(self._load, (GROUPS_SHEET, DIVISIONS_SHEET), self.months)

@@ -46,7 +46,9 @@ def reading(code="01", at=0, index=100.0, change=None, *, release=1, **others):
 
 def series(levels, code="01", **others):
     """Return consecutive monthly readings from January 2022; ``...`` leaves a month out."""
-    return [reading(code, at, level, **others) for at, level in enumerate(levels) if level is not ...]
+    return [
+        reading(code, at, level, **others) for at, level in enumerate(levels) if level is not ...
+    ]
 
 
 def arrow_table(schema, records):

@@ -43,6 +43,7 @@ def test_the_core_index_reweighs_the_other_groups_in_complete_months(spark, bask
 
 
 def test_learned_weights_explain_most_of_an_archives_inflation(spark, archive):
-    result = rows(modelling.group_contributions(spark, archive), "unexplained_points", "overall_pct")
+    contributions = modelling.group_contributions(spark, archive)
+    result = rows(contributions, "unexplained_points", "overall_pct")
     unexplained, overall = np.median(np.abs(result), axis=0)
     assert unexplained < 0.2 * overall

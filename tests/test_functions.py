@@ -25,7 +25,8 @@ MONTHS = {
     date(2023, 9, 1): ["Sept. 2023*", "SEPTEMBER  2023", "Index Sep\n2023", "9/2023", "09/4/2023"],
     None: [
         *("Index", "%", "", None, "Average 2023", "Market 2023", "March", "12.2022", "13/2025"),
-        *("2/30/2025", "2023-02-30 March", "Dec 2024/Dec 2023", "May 1899", "May 20234", "5/2023\n"),
+        *("2/30/2025", "2023-02-30 March", "Dec 2024/Dec 2023", "May 1899", "May 20234"),
+        "5/2023\n",
     ],
 }
 NUMBERS = {
@@ -34,7 +35,11 @@ NUMBERS = {
     99.99999999999999: ["99.99999999999999"],
     None: ["-", "", None, ".", "1,234", "5%", "NaN", "inf", "1d", "0x1p3", "1e999", "1\n", "٣"],
 }
-CODES = {"10": ["10.0", "10"], "1.0": ["1.0.0"], **{c: [c] for c in ("0999", "1.00", " 01 ", "1.0\n")}}
+CODES = {
+    "10": ["10.0", "10"],
+    "1.0": ["1.0.0"],
+    **{code: [code] for code in ("0999", "1.00", " 01 ", "1.0\n")},
+}
 
 
 def apply(spark, function, values, data_type="string"):

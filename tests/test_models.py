@@ -1,4 +1,4 @@
-"""Models and estimates against brute force on archives, and against known answers on made-up rows."""
+"""Models and estimates against brute force on archives, and known answers on made-up rows."""
 
 import math
 from collections import Counter, defaultdict
@@ -47,8 +47,8 @@ def test_the_trend_solves_the_dense_system(spark, archive, current):
             system = np.diag(levels.notna()) + 14_400 * second.T @ second
             trend = np.exp(np.linalg.solve(system, np.log(levels.fillna(1))))
             expected += [
-                (*key, at, *((level, smooth, level / smooth) if level > 0 else (None, smooth, None)))
-                for at, level, smooth in zip(months, levels, trend)
+                (*key, at, *((level, fit, level / fit) if level > 0 else (None, fit, None)))
+                for at, level, fit in zip(months, levels, trend)
             ]
     assert_same_rows(modelling.smooth_trend(spark, archive), expected, 1e-8)
 
@@ -125,7 +125,9 @@ def test_factors_agree_with_a_singular_value_decomposition(spark, archive, group
 
 @pytest.mark.parametrize(("months", "step"), [(13, 1), (20, 0)])
 def test_too_few_or_constant_observations_have_no_factors(spark, months, step):
-    known = [reading(code, at, change=0.1 + at * step) for code in GROUP_CODES for at in range(months)]
+    known = [
+        reading(code, at, change=0.1 + at * step) for code in GROUP_CODES for at in range(months)
+    ]
     assert rows(common_price_factors(readings_frame(spark, known))) == []
 
 
@@ -219,7 +221,8 @@ def test_quantile_estimates_lie_within_one_percent_of_rank(spark, archive):
     for *key, change in rows(run_sql(archive, distinct), "sheet_kind", "date_month", "pct_change"):
         changes[tuple(key)].append(change)
     estimates = rows(archive_plans.approx_change_quantiles(spark, archive))
-    assert [row[:3] for row in estimates] == [(*key, len(values)) for key, values in changes.items()]
+    counts = [(*key, len(values)) for key, values in changes.items()]
+    assert [row[:3] for row in estimates] == counts
     for sheet_kind, at, count, *quantiles in estimates:
         for share, estimate in zip((0.05, 0.5, 0.95), quantiles):
             low, high = math.floor((share - 0.01) * count), math.ceil((share + 0.01) * count) + 1

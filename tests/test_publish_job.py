@@ -12,8 +12,7 @@ from indexframe.jobs.publish import audit_output, publish_locations, publish_tab
 from indexframe.operators.intake import inspect_workbooks, workbook_readings
 from indexframe.operators.long_tables import long_groups
 from indexframe.operators.reports import wide_reports, wide_table
-from indexframe.sources.lookups import LOOKUP_HEADERS
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, settings
 from tests.workbook_builder import (
     FOOD_LABELS,
     GROUP_LABELS,
@@ -21,15 +20,10 @@ from tests.workbook_builder import (
     download,
     package,
     workbook,
+    write_lookup,
 )
 
 
-def write_lookup(path, kind, labels):
-    with path.open("w", encoding="utf-8-sig", newline="") as file:
-        csv.writer(file).writerows([LOOKUP_HEADERS[kind], *(label[:3] for label in labels)])
-    return str(path)
-
-
 def csv_files(folder):
     tables = []
     for path in sorted(folder.rglob("*.csv")):
@@ -70,7 +64,8 @@ def inputs(tmp_path):
 def test_a_folder_and_two_csv_lookups_give_five_tables(spark, inputs, tmp_path):
     output = tmp_path / "out"
     folder, groups, foods = inputs
-    main(["publish", folder, f"--group-lookup={groups}", f"--food-lookup={foods}", f"--output={output}"])
+    lookups = f"--group-lookup={groups}", f"--food-lookup={foods}"
+    main(["publish", folder, *lookups, f"--output={output}"])
 
     assert sorted(record[1:4] for record in records(output / "workbooks")) == [
         ["0", "failed.xlsx", "unreadable"],
@@ -110,15 +105,15 @@ def test_a_missing_or_repeated_short_name_stops_before_any_write(spark, tmp_path
 
 def test_refusals_are_explained_and_a_rerun_replaces_the_output(spark, tmp_path):
     publish(spark, tmp_path, *[workbook()] * 6)
-    published = publish(
-        spark,
-        tmp_path,
+    faulty = (
         workbook(GROUP_LINES[:-1]),
         workbook([*GROUP_LINES, ("03", "Boots", 1, 2, 3)]),
         workbook([*GROUP_LINES, ("02", "Spirits", 1, 2, 3)]),
         workbook([], []),
         b"<html>",
     )
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        published = publish(spark, tmp_path, *faulty)
 
     assert csv_files(tmp_path / "wide_groups") == []
     assert sorted(records(tmp_path / "refused_wide_groups")) == [
@@ -135,6 +130,15 @@ def test_refusals_are_explained_and_a_rerun_replaces_the_output(spark, tmp_path)
     assert audit[0, "wide_groups"] == audit[4, "long_groups"] == (False, None, None)
 
 
+def test_downloads_in_a_folder_named_like_an_output_are_not_replaced(spark, tmp_path):
+    kept = tmp_path / "workbooks" / "may.xlsx"
+    kept.parent.mkdir()
+    kept.write_bytes(workbook())
+    with pytest.raises(FileExistsError, match="no earlier run"):
+        publish(spark, tmp_path, workbook())
+    assert kept.read_bytes() == workbook()
+
+
 def test_a_label_may_hold_a_line_break(spark, tmp_path):
     labels = [(code, name, short.replace(", ", "\n"), at) for code, name, short, at in GROUP_LABELS]
     publish(spark, tmp_path, workbook(), labels=labels, tables=["wide_groups"])
@@ -144,19 +148,22 @@ def test_a_label_may_hold_a_line_break(spark, tmp_path):
 
 def test_one_report_unfolds_into_real_columns(spark):
     tied = [(code, name, 1, None if code == "01" else 5, None) for code, name, *_ in GROUP_LINES]
-    readings = workbook_readings(inspect_workbooks(files(spark, workbook(tied), workbook(tied * 2))))
+    workbooks = files(spark, workbook(tied), workbook(tied * 2))
+    readings = workbook_readings(inspect_workbooks(workbooks))
     table = long_groups(readings, frame(spark, "group_labels", GROUP_LABELS))
     reports = wide_reports(table, GROUPS_REPORT)
 
     wide = wide_table(reports, 0)
-    assert wide.columns[2:] == ["All items", 'Getting "around"', "Food, drink etc.", "Miscellaneous"]
+    labels = ["All items", 'Getting "around"', "Food, drink etc.", "Miscellaneous"]
+    assert wide.columns[2:] == labels
     assert rows(wide)[1] == (date(2023, 1, 1), "January 2023", 5, 5, None, 5)
     with pytest.raises(ValueError, match="repeated_month_and_label"):
         wide_table(reports, 1)
 
 
 def test_rejected_files_are_quarantined_unchanged(spark, tmp_path):
-    contents = workbook(), workbook(months=("Total", "2023")), package({"read me": ""}), b"PK\3", None
+    undated = workbook(months=("Total", "2023"))
+    contents = workbook(), undated, package({"read me": ""}), b"PK\3", None
     report = check_intake(files(spark, *contents), str(tmp_path))
 
     assert rows(report) == [

@@ -85,8 +85,9 @@ def test_the_minority_of_a_chain_has_slipped_even_if_it_is_the_first_month(spark
 
 def test_the_report_that_reaches_furthest_wins_unless_its_figure_is_empty(spark, tmp_path):
     header = "date_month,date_label"
+    february_twice = "2024-02-01,x,2,\n2024-02-01,x,3,"
     reports = [
-        (1, 7, "groups", f"{header},All items,Tea\n2024-01-01,x,1,-\n2024-02-01,x,2,\n2024-02-01,x,3,"),
+        (1, 7, "groups", f"{header},All items,Tea\n2024-01-01,x,1,-\n{february_twice}"),
         (2, 7, "groups", f"{header},Tea,All items\n2024-01-01,x,4,5"),
         (3, 7, "foods", f"{header},Meat\n2024-01-01,x,6"),
         (4, 8, "foods", None),

@@ -51,7 +51,8 @@ def test_factors_follow_a_growing_season(adjusted):
 
 def test_a_crisis_and_an_outlier_are_named_and_stay_in_the_series(adjusted):
     crisis = adjusted["crisis"].reset_index()
-    assert crisis.event.dropna().to_dict() == {**dict.fromkeys(range(21, 25), "level_shift"), 40: "outlier"}
+    shifts = dict.fromkeys(range(21, 25), "level_shift")
+    assert crisis.event.dropna().to_dict() == {**shifts, 40: "outlier"}
     assert crisis.adjusted_index[24] / crisis.adjusted_index[20] == pytest.approx(1.3**4, rel=0.05)
     assert adjusted["january sale"].event.isna().all()
 

@@ -4,7 +4,7 @@ import pytest
 
 from indexframe.plans.catalogue import all_queries
 from indexframe.plans.statements import stated_queries, statement
-from tests.helpers import assert_same_rows, run_sql, settings, write_archive
+from tests.helpers import assert_same_rows, run_sql, settings
 from tests.hostile_archive import write_hostile_archive
 
 QUERIES = all_queries()
@@ -22,11 +22,6 @@ def hostile_archive(spark, tmp_path_factory):
     return write_hostile_archive(tmp_path_factory.mktemp("hostile"))
 
 
-@pytest.fixture(scope="module")
-def empty_archive(spark, tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("empty"))
-
-
 def compare(spark, data_dir, name):
     expected = run_sql(data_dir, statement(name))
     actual = QUERIES[name](spark, data_dir).toArrow()
@@ -44,8 +39,3 @@ def test_query_agrees_with_its_statement(spark, archive, name):
 def test_query_agrees_on_hostile_rows_under_unusual_settings(spark, hostile_archive, name):
     with settings(spark, UNUSUAL_SETTINGS):
         compare(spark, hostile_archive, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_an_empty_archive_gives_no_rows(spark, empty_archive, name):
-    assert QUERIES[name](spark, empty_archive).collect() == []

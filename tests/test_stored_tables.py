@@ -39,7 +39,10 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
 
 
 def test_a_stopped_upsert_leaves_the_earlier_table_and_resumes(spark, tmp_path):
-    loads = [reading(at=year % 2, release=year, loaded_at=datetime(year, 1, 1)) for year in (2023, 2024, 2025)]
+    loads = [
+        reading(at=year % 2, release=year, loaded_at=datetime(year, 1, 1))
+        for year in (2023, 2024, 2025)
+    ]
     table = current_readings_table(spark, str(tmp_path))
     with stop_at_commit(2), pytest.raises(Stopped):
         upsert_by_load_year(readings_frame(spark, loads), str(tmp_path))
@@ -50,7 +53,8 @@ def test_a_stopped_upsert_leaves_the_earlier_table_and_resumes(spark, tmp_path):
     assert len(table.merged_batches()) == 3
 
     latecomer = reading(at=5, loaded_at=datetime(2023, 12, 31, 23, 59, 59, 999_999))
-    assert upsert_by_load_year(readings_frame(spark, [*loads, latecomer]), str(tmp_path)).count() == 3
+    grown = readings_frame(spark, [*loads, latecomer])
+    assert upsert_by_load_year(grown, str(tmp_path)).count() == 3
     assert len(table.merged_batches()) == 4
 
 

@@ -103,7 +103,8 @@ def test_a_folder_of_reports_is_backfilled_and_the_rest_quarantined(spark, tmp_p
     (tmp_path / "area_id=4").mkdir()
     (tmp_path / "area_id=4" / "foods.csv").write_text("\n".join(lines))
     (tmp_path / "other.csv").write_text("month,label,x")
-    readings = jobs.backfill_reports(read_report_folder(spark, str(tmp_path)), str(tmp_path / "out"))
+    reports = read_report_folder(spark, str(tmp_path))
+    readings = jobs.backfill_reports(reports, str(tmp_path / "out"))
 
     assert rows(readings.drop("report_id")) == [
         (2, 1, 4, "foods", "All food and drink", date(2024, 3, 1), 101.5),
@@ -121,12 +122,14 @@ def test_only_complete_json_objects_are_valid_and_bad_fields_become_null(spark,
     valid = [
         """{"id": "a", "microdata": true, "size": "1.5M", "last_modified": "2025-03-30T02:30:00.5",
             "description": "May 2024 - June 2025, July 2020 - May 2021 (2018 =100)", "x": [1]}""",
-        '{"id": "b", "microdata": "maybe", "size": "1.5 M", "last_modified": "2025-02-30T00:00:00"}',
+        """{"id": "b", "microdata": "maybe", "size": "1.5 M",
+            "last_modified": "2025-02-30T00:00:00"}""",
     ]
     invalid = [None, "", "null", '[{"id": "a"}]', '{"id": "a"', '{"id": "a"} x', "{'id': 'a'}"]
     received = datetime(2025, 1, 1)
     records = [(number, received, body) for number, body in enumerate(valid + invalid)]
-    catalogue = jobs.catalogue_downloads(frame(spark, "download_metadata", records * 2), str(tmp_path))
+    delivered_twice = frame(spark, "download_metadata", records * 2)
+    catalogue = jobs.catalogue_downloads(delivered_twice, str(tmp_path))
 
     first, second, *others = (row[2:] for row in rows(catalogue))
     assert first[:5] == (True, "a", None, True, datetime(2025, 3, 30, 2, 30, 0, 500_000))

@@ -52,7 +52,12 @@ def test_dates_may_count_from_1904():
 
 @pytest.mark.parametrize(
     ("code", "is_date"),
-    [("mmm\\ yy", True), ("[$-409]d-mmm", True), ("0;[Red]0&quot; days&quot;", False), ("0\\m", False)],
+    [
+        ("mmm\\ yy", True),
+        ("[$-409]d-mmm", True),
+        ("0;[Red]0&quot; days&quot;", False),
+        ("0\\m", False),
+    ],
 )
 def test_custom_formats_are_dates_only_if_they_show_a_date(code, is_date):
     styles = f"""<numFmts><numFmt numFmtId="170" formatCode="{code}"/></numFmts>
@@ -72,7 +77,8 @@ def test_sparse_cells_keep_their_place_and_merged_ranges_their_corner():
 def test_a_bad_file_gives_no_cells_and_spares_the_others(spark):
     good = package({"a ": sheet_xml([["7", 7]]), "other": sheet_xml([[1]])})
     torn_sheet = package({"a ": "<sheetData><row><c><v>1</v></c></row>"})
-    contents = [good, None, b"", b"<html>", good[:-30], torn_sheet, package({"a": sheet_xml([[1]])})]
+    renamed = package({"a": sheet_xml([[1]])})
+    contents = [good, None, b"", b"<html>", good[:-30], torn_sheet, renamed]
     files = frame(spark, "workbook_files", [download(*pair) for pair in enumerate(contents)])
     decoded = decode_workbooks(files, ["a "])
 

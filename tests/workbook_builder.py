@@ -1,11 +1,13 @@
 """Small XLSX files and lookups for tests. All names and figures are made up."""
 
+import csv
 import io
 import zipfile
 from datetime import date, datetime
 from xml.sax.saxutils import escape, quoteattr
 
 from indexframe.conventions import DIVISIONS_SHEET, GROUPS_SHEET
+from indexframe.sources.lookups import LOOKUP_HEADERS
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -103,3 +105,10 @@ def workbook(groups=GROUP_LINES, divisions=DIVISION_LINES, months=("Dec.2022", d
 def download(workbook_id, content, area_id=1, fetched_at=datetime(2025, 6, 1)):
     """Return a row of ``workbook_files``."""
     return workbook_id, area_id, f"prices-{workbook_id}.xlsx", fetched_at, content
+
+
+def write_lookup(path, kind, labels):
+    """Write a lookup as a spreadsheet program would, with a byte-order mark."""
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([LOOKUP_HEADERS[kind], *(label[:3] for label in labels)])
+    return str(path)

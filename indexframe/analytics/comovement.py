@@ -1,6 +1,6 @@
 """Classes of goods whose prices move together."""
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,9 @@ from indexframe.operators.components import flood_fill
 
 _CLUSTERS = f"area_id bigint, {CODE} string, cluster_code string, cluster_size bigint"
 
+# Rounding spoils a one-pass sum of products by far less than this share of its terms' size.
+_ROUNDING = 1e-6
+
 
 def comovement_clusters(
     readings: DataFrame, min_correlation: float = 0.8, min_months: int = 12
@@ -30,7 +33,7 @@ def comovement_clusters(
         months, column = np.unique(changes["month_no"].to_numpy(), return_inverse=True)
         matrix = np.full((len(numbers), len(months)), np.nan)
         matrix[row, column] = changes["pct_change"].to_numpy()
-        roots = flood_fill(len(numbers), partial(_moves_with, matrix, min_correlation, min_months))
+        roots = flood_fill(len(numbers), _link_test(matrix, min_correlation, min_months))
         codes = pa.array([f"{number:0{CLASS_CODE_LENGTH}d}" for number in numbers])
         return pa.table(
             {
@@ -54,17 +57,37 @@ def comovement_clusters(
     )
 
 
-def _moves_with(
-    matrix: np.ndarray, min_correlation: float, min_months: int, row: int, others: np.ndarray
-) -> np.ndarray:
-    """Tell which of ``others`` correlate with ``row`` over the months that both have."""
-    pairs = np.stack(np.broadcast_arrays(matrix[row], matrix[others]))
+def _link_test(
+    matrix: np.ndarray, min_correlation: float, min_months: int
+) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Return the function that tells which of some rows are linked to a given one.
+
+    Products with the whole matrix quickly rule most rows out. They lose digits, so the rows that
+    remain are measured again exactly.
+    """
+    known, values = (~np.isnan(matrix)).astype(float), np.nan_to_num(matrix)
+    squares = values**2
+
+    def linked(row: int, others: np.ndarray) -> np.ndarray:
+        count, own_sum, own_squares = np.stack([known[row], values[row], squares[row]]) @ known.T
+        their_sum, their_squares = values @ known[row], squares @ known[row]
+        covariance = count * (values @ values[row]) - own_sum * their_sum
+        variances = (count * own_squares - own_sum**2) * (count * their_squares - their_sum**2)
+        slack = _ROUNDING * count * np.sqrt(own_squares * their_squares)
+        is_weak = covariance + slack < min_correlation * np.sqrt(variances.clip(0))
+        is_linked = ((count >= min_months) & ~is_weak)[others]
+        correlations = _correlations(matrix[row], matrix[others[is_linked]])
+        is_linked[is_linked] = correlations >= min_correlation
+        return is_linked
+
+    return linked
+
+
+def _correlations(series: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Correlate a series with others over their shared months; NaN if either side is flat."""
+    pairs = np.stack(np.broadcast_arrays(series, others))
     shared = ~np.isnan(pairs).any(axis=0)
-    count = shared.sum(axis=1)
     span = pairs.max(2, where=shared, initial=-np.inf) - pairs.min(2, where=shared, initial=np.inf)
-    mean = pairs.sum(2, where=shared) / np.maximum(count, 1)
-    centred = np.where(shared, pairs - mean[..., None], 0.0)
-    covariance = centred.prod(axis=0).sum(axis=1)
+    centred = np.where(shared, pairs - pairs.mean(2, where=shared, keepdims=True), 0.0)
     scale = np.sqrt((centred**2).sum(axis=2)).prod(axis=0)
-    is_comparable = (count >= min_months) & (span.min(axis=0) >= NOISE)
-    return is_comparable & (covariance >= min_correlation * scale)
+    return centred.prod(axis=0).sum(axis=1) / np.where(span.min(axis=0) >= NOISE, scale, np.nan)

@@ -16,24 +16,26 @@ def check_lookup_files(parsed: DataFrame) -> DataFrame:
     differ only in case count as repeated, because they would clash as column names.
     """
 
-    def repeats(values: str) -> str:
-        return f"size({values}) - size(array_distinct({values}))"
-
+    def repeats(texts: Column) -> Column:
+        return F.size(texts) - F.size(F.array_distinct(texts))
+
+    records = F.col("records")
+    codes = F.array_remove(F.transform(records, lambda fields: fields[0]), "")
+    labels = F.array_remove(F.transform(records, lambda fields: F.lower(fields[2])), "")
+    # Spark tells texts apart by hashing, but would compare arrays pair by pair.
+    keys = F.transform(records, lambda fields: F.to_json(F.slice(fields, 1, 2)))
     faults = {
-        "missing_codes": "size(filter(records, r -> r[0] = ''))",
-        "missing_labels": "size(filter(records, r -> r[2] = ''))",
-        "repeated_keys": repeats("transform(records, r -> slice(r, 1, 2))"),
-        "repeated_labels": repeats("array_remove(transform(records, r -> lower(r[2])), '')"),
+        "missing_codes": F.size(records) - F.size(codes),
+        "missing_labels": F.size(records) - F.size(labels),
+        "repeated_keys": repeats(keys),
+        "repeated_labels": repeats(labels),
     }
-    counts = {"record_count": "size(records)", **faults}
-    return parsed.selectExpr(
-        "file_id",
-        *(f"IF(reason IS NULL, bigint({count}), NULL) AS {name}" for name, count in counts.items()),
-    ).selectExpr(
-        "file_id",
-        f"coalesce(record_count > 0 AND {' + '.join(faults)} = 0, false) AS usable",
-        *counts,
-    )
+    counts = {
+        name: F.when(F.isnull("reason"), count).cast("bigint")
+        for name, count in {"record_count": F.size(records), **faults}.items()
+    }
+    usable = F.coalesce((F.col("record_count") > 0) & (F.greatest(*faults) == 0), F.lit(False))
+    return parsed.withColumns(counts).select("file_id", usable.alias("usable"), *counts)
 
 
 def unmatched_labels(

@@ -1,44 +1,29 @@
 """Following goods through recodings and renamings."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, NAME
-from indexframe.operators.components import connected_components, flood_fill
-from indexframe.operators.large_groups import with_group_totals
+from indexframe.operators.components import connected_components
+from indexframe.operators.namesakes import namesake_links
 from indexframe.operators.series import RELEASE_ORDER, keep_greatest, on_sheet
 from indexframe.storage import stage
 
-_NAMESAKES = ["area_id", "name"]
-
 
 def series_lineage(readings: DataFrame, block_size: int = 1024) -> DataFrame:
     """Give all codes of one good the least of them as their ``lineage_code``.
 
-    Two codes of an area are linked if they have carried the same name and no release lists both.
-    Listing such pairs would be quadratic in the codes of a common name, so this finds just enough
-    links to connect the same codes. The codes of a name are compared inside one task if there
-    are at most ``block_size`` of them, and block against block otherwise.
+    Two codes of an area are linked if they have carried the same name and no release lists both,
+    since codes side by side are different goods. A lineage is all that such links connect. One
+    task compares at most ``block_size`` codes with as many others.
     """
     listings = stage(
         on_sheet(readings, "divisions")
         .selectExpr("area_id", f"{CODE} AS code", f"{NAME} AS name", "workbook_id")
         .distinct()
     )
-    listed = listings.drop("name")
-    named = listings.where("name IS NOT NULL").drop("workbook_id").distinct()
-    counted = with_group_totals(named, _NAMESAKES, "code", namesakes=(F.count("*"), F.sum))
-    members = stage(counted.where("namesakes > 1"))
-
-    few = members.where(F.col("namesakes") <= block_size)
-    many = members.where(F.col("namesakes") > block_size)
-    edges = _block_links(few.withColumns({"block": F.lit(0), "probe_block": F.lit(0)}), listed)
-    if not many.isEmpty():
-        edges = edges.unionByName(_common_name_links(many, listed, block_size))
-
-    lineages = connected_components(edges).withColumnsRenamed({"graph": "area_id", "node": "code"})
+    links = namesake_links(listings, block_size)
+    components = connected_components(links.selectExpr("area_id AS graph", "code AS node", "other"))
+    lineages = components.withColumnsRenamed({"graph": "area_id", "node": "code"})
     return (
         listings.select("area_id", "code")
         .distinct()
@@ -65,83 +50,3 @@ def lineage_history(readings: DataFrame, lineages: DataFrame) -> DataFrame:
         RELEASE_ORDER,
         [CODE, NAME, "cpi_index", "pct_change"],
     )
-
-
-def _common_name_links(members: DataFrame, listed: DataFrame, block_size: int) -> DataFrame:
-    """Link the codes of names that very many codes have carried.
-
-    The hub of a name is the code that shares releases with the fewest namesakes. Every code never
-    listed beside the hub links straight to it. Only the others, its rivals, must still be compared
-    with all codes of the name.
-    """
-    appearances = stage(members.join(listed, ["area_id", "code"]).drop("namesakes").distinct())
-    release = [*_NAMESAKES, "workbook_id"]
-    hubs = stage(
-        with_group_totals(appearances, release, "code", crowd=(F.count("*"), F.sum))
-        .groupBy(*_NAMESAKES, "code")
-        .agg(F.sum("crowd").alias("crowd"))
-        .groupBy(*_NAMESAKES)
-        .agg(F.expr("min((crowd, code)).code AS code"))
-    )
-    hub_releases = appearances.join(hubs, [*_NAMESAKES, "code"], "semi")
-    rivals = appearances.join(hub_releases, release, "semi").drop("workbook_id").distinct()
-    rivals = with_group_totals(stage(rivals), _NAMESAKES, "code", rivals=(F.count("*"), F.sum))
-    blocked = stage(
-        members.join(rivals, [*_NAMESAKES, "code"], "left").selectExpr(
-            *_NAMESAKES,
-            "code",
-            f"pmod(xxhash64(code), ceil(namesakes / {block_size})) AS block",
-            f"pmod(xxhash64(code), ceil(rivals / {block_size})) AS probe_block",
-        )
-    )
-    spokes = (
-        blocked.where("probe_block IS NULL")
-        .join(hubs.withColumnRenamed("code", "hub"), _NAMESAKES)
-        .selectExpr("area_id AS graph", "code AS node", "hub AS other")
-    )
-    return spokes.unionByName(_block_links(blocked, listed))
-
-
-def _block_links(members: DataFrame, listed: DataFrame) -> DataFrame:
-    """Compare each ``probe_block`` of a name with each ``block`` of it, one pair per task.
-
-    A task learns which codes the two blocks hold, from a row without a workbook, and each distinct
-    way in which releases list them side by side.
-    """
-    rows = members.join(listed, ["area_id", "code"]).unionByName(members, allowMissingColumns=True)
-    rows = rows.withColumn("listing", F.struct("workbook_id"))
-    key = [*_NAMESAKES, "listing"]
-    codes = rows.groupBy(*key, "block").agg(F.sort_array(F.collect_set("code")).alias("codes"))
-    probes = (
-        rows.where("probe_block IS NOT NULL")
-        .groupBy(*key, "probe_block")
-        .agg(F.sort_array(F.collect_set("code")).alias("probes"))
-    )
-    tile = [*_NAMESAKES, "probe_block", "block"]
-    return (
-        probes.join(codes, key)
-        .select(*tile, "probes", "codes", F.isnull("listing.workbook_id").alias("is_whole_block"))
-        .distinct()
-        .groupBy(*tile)
-        .applyInArrow(_spanning_links, "graph bigint, node string, other string")
-    )
-
-
-def _spanning_links(tile: pa.Table) -> pa.Table:
-    """Return at most one link per code that connects what the tile's real links connect."""
-    rows = sorted(tile.to_pylist(), key=lambda row: not row["is_whole_block"])
-    codes = sorted({*rows[0]["probes"], *rows[0]["codes"]})
-    place = {code: number for number, code in enumerate(codes)}
-    linked = np.zeros((len(codes), len(codes)), dtype=bool)
-    for row in rows:
-        probes, others = ([place[code] for code in row[side]] for side in ("probes", "codes"))
-        linked[np.ix_(probes, others)] = row["is_whole_block"]
-    linked |= linked.T
-    roots = flood_fill(len(codes), lambda node, candidates: linked[node, candidates])
-    return pa.table(
-        {
-            "graph": pa.repeat(tile["area_id"][0], len(codes)),
-            "node": codes,
-            "other": [codes[root] for root in roots],
-        }
-    )

@@ -21,7 +21,7 @@ from indexframe.functions.codes import is_food_series
 from indexframe.functions.id_sets import id_word, ids_in_word
 from indexframe.functions.months import month_label
 from indexframe.operators.labels import attach_labels, both_lookups, with_lookup_kind
-from indexframe.operators.large_groups import with_ranks
+from indexframe.operators.large_groups import with_position
 from indexframe.operators.long_tables import FOOD_COLUMNS, MEASURES
 from indexframe.operators.series import (
     at_latest_month,
@@ -106,9 +106,9 @@ def ranked_columns(
         return F.coalesce(*(F.when(kind == spec.kind, value(spec)) for spec in specs))
 
     is_ranked = of_spec(lambda spec: ~F.col(CODE).isin(*spec.unranked_codes))
-    contenders = latest.where(is_ranked)
+    ranking = [F.desc_nulls_last("cpi_index"), CODE, "reading_id"]
     ranked = (
-        with_ranks(contenders, report, "cpi_index", [CODE, "reading_id"], descending=True)
+        with_position(latest.where(is_ranked), report, ranking)
         .join(both_lookups(group_labels, food_labels), ["lookup_kind", CODE, NAME], "left")
         .select(*report, "position", "short_name", CODE, "cpi_index")
     )

@@ -1,8 +1,9 @@
 """Window functions for groups that may be too large for one task.
 
 A plain window sends a whole group to one task. These functions split each group into parts,
-run the window over one summary row per part, and join the outcome back. They read their input
-more than once, so pass a staged or otherwise cheap DataFrame.
+run the window over one summary row per part, and join the outcome back. Those that take
+``max_task_rows`` count first, and use the plain window if no group is larger. All read their
+input more than once, so pass a staged or otherwise cheap DataFrame.
 """
 
 from collections.abc import Callable, Sequence
@@ -39,6 +40,20 @@ def with_group_totals(
     return salted.join(parts, [*by, "salt"]).drop("salt")
 
 
+def with_position(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1."""
+    if _fits_tasks(rows, by, max_task_rows):
+        in_order = Window.partitionBy(*by).orderBy(*order)
+        return rows.withColumn("position", F.row_number().over(in_order))
+    return _numbered(rows, by, order).drop("group_size")
+
+
 def with_ranks(
     rows: DataFrame,
     by: Sequence[str],
@@ -52,10 +67,9 @@ def with_ranks(
 
     ``position`` counts from 1 to ``group_size``. Rows with the same value hold the positions
     from ``first_tied``, which is their shared rank, to ``last_tied``. A null value is the least.
-    Groups are split only if one of them has more than ``max_task_rows``.
     """
     by_value = F.desc(value) if descending else F.asc(value)
-    if large_groups(rows, by, max_task_rows).isEmpty():
+    if _fits_tasks(rows, by, max_task_rows):
         group = Window.partitionBy(*by)
         return rows.withColumns(
             {
@@ -88,10 +102,9 @@ def with_neighbour(
     """Add as ``name`` the next smaller ``value`` of the group, or the ``following`` greater one.
 
     Values must be distinct within a group. The row's ``position`` by value, from 1, is added too.
-    Groups are split only if one of them has more than ``max_task_rows``.
     """
     step = -1 if following else 1
-    if large_groups(rows, by, max_task_rows).isEmpty():
+    if _fits_tasks(rows, by, max_task_rows):
         in_order = Window.partitionBy(*by).orderBy(value)
         return rows.withColumns(
             {"position": F.row_number().over(in_order), name: F.lag(value, step).over(in_order)}
@@ -108,6 +121,10 @@ def large_groups(rows: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame
     return rows.groupBy(*by).count().where(F.col("count") > max_rows)
 
 
+def _fits_tasks(rows: DataFrame, by: Sequence[str], max_task_rows: int) -> bool:
+    return large_groups(rows, by, max_task_rows).isEmpty()
+
+
 def _numbered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``position`` and ``group_size`` by one sort of the whole table.
 

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from indexframe.analytics.lineage import series_lineage
 from indexframe.analytics.revisions import revision_history
 from indexframe.operators.components import connected_components
-from indexframe.operators.large_groups import with_group_totals, with_neighbour, with_ranks
+from indexframe.operators.large_groups import (
+    with_group_totals,
+    with_neighbour,
+    with_position,
+    with_ranks,
+)
 from indexframe.operators.neighbours import nearest_neighbours
 from indexframe.plans.statements import statement
 from indexframe.sources.tables import read_readings
@@ -31,6 +36,7 @@ def test_split_windows_agree_with_plain_ones(spark, numbers, descending, max_tas
     limit = {"max_task_rows": max_task_rows}
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_ranks(numbers, ["team"], "tied", ["id"], descending=descending, **limit)
+        numbered = with_position(numbers, ["team"], [order("tied"), "id"], **limit)
         paired = with_neighbour(numbers, ["team"], "id", "neighbour", following=descending, **limit)
 
     rank = F.rank().over(team.orderBy(order("tied")))
@@ -42,6 +48,7 @@ def test_split_windows_agree_with_plain_ones(spark, numbers, descending, max_tas
         F.count("*").over(team),
     )
     assert rows(ranked, "id", "position", "first_tied", "last_tied", "group_size") == rows(ranks)
+    assert rows(numbered, "id", "position") == rows(ranked, "id", "position")
     neighbours = numbers.select("id", F.lag("id").over(team.orderBy(order("id"))))
     assert rows(paired, "id", "neighbour") == rows(neighbours)
 

@@ -12,7 +12,7 @@ from indexframe.jobs import ingest
 from indexframe.jobs.incremental import IncrementalPublisher
 from indexframe.jobs.merge import merge_workbooks
 from indexframe.jobs.publish import TABLES, publish_locations
-from indexframe.plans.catalogue import all_queries, parse_parameters
+from indexframe.plans.catalogue import all_queries, describe, parse_parameters
 from indexframe.session import build_session
 from indexframe.sinks.files import write_parquet
 from indexframe.sources.lookups import read_lookup, read_lookup_folder
@@ -32,6 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:28}{_summary(query)}")
         return
+    if args.command == "describe":
+        print(describe(all_queries()[args.name]))
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.run(build_session(args.master), args)
@@ -135,6 +138,8 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see 'list'")
     query.add_argument("parameters", nargs="*", default=(), help="such as base_year=2023")
     commands.add_parser("list", help="List the queries.")
+    explain = commands.add_parser("describe", help="Explain one query and its parameters.")
+    explain.add_argument("name", choices=list(all_queries()), metavar="name", help="see 'list'")
     return parser
 
 

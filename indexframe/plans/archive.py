@@ -24,80 +24,129 @@ from indexframe.storage import new_folder, stage
 def upsert_current_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a stored table of the newest figure for every series and month."""
+    """Keep a stored table of the newest figure for every series and month.
+
+    The archive is merged into ``output`` by year of loading. The release date decides, so a late
+    load never undoes a revision. A stopped run resumes after its last finished batch.
+    """
     output = output or new_folder(spark, "current")
     return upsert_by_load_year(read_readings(spark, data_dir), output)
 
 
 def export_long_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the whole archive as ordered CSV and return what reads back."""
+    """Export the whole archive as ordered CSV and return what reads back.
+
+    ``output/readings`` gets a folder per sheet kind. Each reading appears once and unchanged,
+    except that an empty text becomes null.
+    """
     return export_archive(read_readings(spark, data_dir), output or new_folder(spark, "export"))
 
 
 def readings_as_of(
     spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 10, 1)
 ) -> DataFrame:
-    """Reproduce the figures as the archive knew them on a past date."""
+    """Reproduce the figures as the archive knew them on a past date.
+
+    Only readings that were both released and loaded before ``cut_off`` count. This lets an old
+    report be checked against what its author could see.
+    """
     return revisions.readings_as_of(read_readings(spark, data_dir), cut_off)
 
 
 def revision_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the version history of every published index value."""
+    """Write the version history of every published index value.
+
+    A version starts whenever a release prints another index than the one before, and holds from
+    ``valid_from`` until ``valid_to``. The table is ``output/history``.
+    """
     history = revisions.revision_history(read_readings(spark, data_dir))
     return write_parquet(history, f"{output or new_folder(spark, 'revisions')}/history")
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each series' first figures were later revised."""
+    """Measure how far each series' first figures were later revised.
+
+    Revisions are in index points, over the months that came out with an index at least twice.
+    """
     return revisions.revision_summary(read_readings(spark, data_dir))
 
 
 def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how young a figure must be at its first release to be still provisional."""
+    """Show how young a figure must be at its first release to be still provisional.
+
+    There is a row per area and age in months, with the share of figures that were later changed.
+    """
     return revisions.revisions_by_age(read_readings(spark, data_dir))
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what each release changed against the one before it."""
+    """Say what each release changed against the one before it.
+
+    Each release but an area's first gets counts of added, dropped and renamed series, of new
+    months and of revised values.
+    """
     return revisions.release_diff(read_readings(spark, data_dir))
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after each month its figures came out and reached the archive."""
+    """Measure how long after each month its figures came out and reached the archive.
+
+    There is a row per area and month with an index. Lags are in days from the end of that month.
+    """
     return revisions.publication_lag(read_readings(spark, data_dir))
 
 
 def overdue_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the areas that have been silent for longer than their rhythm of releases explains."""
+    """Find the areas that have been silent for longer than their rhythm of releases explains.
+
+    Every area has a row. ``is_overdue`` marks those whose portal or download is worth a look.
+    """
     return revisions.overdue_releases(read_readings(spark, data_dir))
 
 
 def hierarchy_level(
     spark: SparkSession, data_dir: str, prefix: str = FOOD_CODE, length: int = CLASS_CODE_LENGTH
 ) -> DataFrame:
-    """Select one level of one branch of codes from all releases; by default the food classes."""
+    """Select one level of one branch of codes from all releases; by default the food classes.
+
+    The length of a code is its depth. Superseded readings are included, each once.
+    """
     divisions = series.on_sheet(read_readings(spark, data_dir), "divisions")
     level = series.hierarchy_level(divisions, prefix, length)
     return series.distinct_readings(level, "workbook_id", "area_id", *READING_COLUMNS)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show all areas' reported groups in the newest month of the archive."""
+    """Show all areas' reported groups in the newest month of the archive.
+
+    The month is the same for all, so an area that has not released it yet has no rows.
+    """
     return views.latest_snapshot(read_readings(spark, data_dir))
 
 
 def last_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the last three months of every series."""
+    """Show the last three months of every series.
+
+    ``recency`` is 1 for a series' own latest month, even if that lies years back or is empty.
+    """
     return views.last_per_series(read_readings(spark, data_dir))
 
 
 def ranked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the column order of both wide reports for every release."""
+    """Work out the column order of both wide reports for every release.
+
+    The two pinned labels are always listed. A ranked series with a null label shows where the
+    report would be refused.
+    """
     return views.ranked_columns(read_readings(spark, data_dir), *read_lookups(spark, data_dir))
 
 
 def pivot_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn each release's groups from long to wide, and list the releases that are ambiguous."""
+    """Turn each release's groups from long to wide, and list the releases that are ambiguous.
+
+    There is a row per release and month and a column per group. Figures are never aggregated: a
+    release with two for one cell gives no rows and goes to ``output/refused``.
+    """
     groups = series.on_sheet(read_readings(spark, data_dir), "groups")
     wide = stage(views.pivot_releases(groups, [OVERALL_CODE, *GROUP_CODES, COMBINED_CODE]))
     refused = wide.select("workbook_id", "date_month", "repeated_code").dropna()
@@ -106,7 +155,11 @@ def pivot_series(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def cross_area_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish one cost-of-living report for all areas, in the lead area's column order."""
+    """Publish one cost-of-living report for all areas, in the lead area's column order.
+
+    The lead area is the one with the most group readings. The CSV table is
+    ``output/cross_area_report``.
+    """
     return export_cross_area_report(
         read_readings(spark, data_dir),
         read_table(spark, data_dir, "group_labels"),
@@ -115,36 +168,59 @@ def cross_area_report(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def current_food_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble each area's labelled food history from all its releases."""
+    """Assemble each area's labelled food history from all its releases.
+
+    A single workbook covers only some months. This takes every month from the release that had it
+    last.
+    """
     labels = read_table(spark, data_dir, "food_labels")
     return views.current_food_table(read_readings(spark, data_dir), labels)
 
 
 def code_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each area's hierarchy from the codes that it publishes."""
+    """Derive each area's hierarchy from the codes that it publishes.
+
+    Where a level is missing, a code hangs under its nearest published ancestor. Footnotes and
+    damaged codes are left out.
+    """
     return hierarchy.code_tree(read_readings(spark, data_dir))
 
 
 def series_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow goods through recodings and renamings."""
+    """Follow goods through recodings and renamings.
+
+    Every division code of an area gets the least code that the same good has had, and the number
+    of its codes.
+    """
     return lineage.series_lineage(read_readings(spark, data_dir))
 
 
 def lineage_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each recoded good one unbroken series across all its codes."""
+    """Give each recoded good one unbroken series across all its codes.
+
+    There is a row per lineage and month, with the code and name under which it was published.
+    """
     readings = read_readings(spark, data_dir)
     return lineage.lineage_history(readings, lineage.series_lineage(readings))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of published monthly changes over the whole archive."""
+    """Estimate the spread of published monthly changes over the whole archive.
+
+    Each sheet kind and month gets its exact count and its 5th, 50th and 95th percentile, to within
+    0.2% of the ranks.
+    """
     return sketches.change_quantiles(read_readings(spark, data_dir))
 
 
 def approx_series_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches of the series and releases covered, and estimate periods from them."""
+    """Store monthly sketches of the series and releases covered, and estimate periods from them.
+
+    There is a row per month, per year and for ``all``. ``estimate_coverage`` gets any other period
+    from ``output/sketches`` alone.
+    """
     monthly = sketches.monthly_coverage(read_readings(spark, data_dir))
     stored = write_parquet(monthly, f"{output or new_folder(spark, 'coverage')}/sketches")
     return sketches.estimate_coverage(stored)

@@ -39,17 +39,23 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def describe(query: Callable[..., DataFrame]) -> str:
+    """Return what a query does, and its parameters with their defaults."""
+    parameters = (f"  {name}={default}" for name, default in _defaults(query).items())
+    return "\n".join([inspect.getdoc(query), "", *parameters]).rstrip()
+
+
 def parse_parameters(query: Callable[..., DataFrame], settings: Iterable[str]) -> dict[str, object]:
     """Turn texts like ``base_year=2023`` into keyword arguments of ``query``."""
-    parsers = {
-        name: _PARSERS[type(parameter.default)]
-        for name, parameter in inspect.signature(query).parameters.items()
-        if type(parameter.default) in _PARSERS
-    }
-    parsed = {}
+    defaults, parsed = _defaults(query), {}
     for setting in settings:
         name, _, text = setting.partition("=")
-        if name not in parsers:
-            raise ValueError(f"{query.__name__} takes {list(parsers)}, not {name!r}")
-        parsed[name] = parsers[name](text)
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} takes {list(defaults)}, not {name!r}")
+        parsed[name] = _PARSERS[type(defaults[name])](text)
     return parsed
+
+
+def _defaults(query: Callable[..., DataFrame]) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {one.name: one.default for one in parameters if type(one.default) in _PARSERS}

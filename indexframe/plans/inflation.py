@@ -7,85 +7,148 @@ from indexframe.sources.tables import read_readings
 
 
 def inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute monthly, yearly and year-to-date inflation for every series."""
+    """Compute monthly, yearly and year-to-date inflation for every series.
+
+    There is a row per usable month. Rates come from the indexes rather than the published changes,
+    and are null where the earlier month is not usable.
+    """
     return rates.inflation_rates(read_readings(spark, data_dir))
 
 
 def base_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether yearly inflation changed for this month's prices or for last year's."""
+    """Say whether yearly inflation changed for this month's prices or for last year's.
+
+    A month has a row if the yearly rate is known both then and a month earlier.
+    """
     return rates.base_effects(read_readings(spark, data_dir))
 
 
 def rebase_index(spark: SparkSession, data_dir: str, base_year: int = 2024) -> DataFrame:
-    """Restate every series against a newer base year."""
+    """Restate every series against a newer base year.
+
+    The year's twelve months then average 100. A series that lacks one of them keeps its rows, with
+    a null ``rebased_index``.
+    """
     return rates.rebase(read_readings(spark, data_dir), base_year)
 
 
 def period_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll monthly indexes up to quarters and years, each set against the year before."""
+    """Roll monthly indexes up to quarters and years, each set against the year before.
+
+    A partial period is averaged too, but ``year_ratio`` needs both periods complete.
+    """
     return rates.period_averages(read_readings(spark, data_dir))
 
 
 def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every series its trailing twelve-month level, range and volatility."""
+    """Give every series its trailing twelve-month level, range and volatility.
+
+    Volatility is the sample standard deviation of the published changes. ``month_count`` says how
+    many months were usable.
+    """
     return rates.rolling_statistics(read_readings(spark, data_dir))
 
 
 def fill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make every series a complete monthly line, marking the filled months."""
+    """Make every series a complete monthly line, marking the filled months.
+
+    Charts and models can choose between the carried and the interpolated index. Nothing is added
+    before the first or after the last usable month.
+    """
     return rates.fill_missing_months(read_readings(spark, data_dir))
 
 
 def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each series' usual pattern over the year."""
+    """Estimate each series' usual pattern over the year.
+
+    A series gets twelve factors that average 1, if it has enough unbroken history for all of them.
+    See ``model_seasonal_adjustment`` for seasons that change.
+    """
     return rates.seasonal_factors(read_readings(spark, data_dir))
 
 
 def peak_and_retreat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say when each series peaked and how far it has fallen."""
+    """Say when each series peaked and how far it has fallen.
+
+    ``share_of_peak`` is where it stands now, and ``worst_share`` its lowest point against the
+    highest level before that.
+    """
     return episodes.peak_and_retreat(read_readings(spark, data_dir))
 
 
 def doubled_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which prices stood at twice their base-year level or more."""
+    """Find the periods in which prices stood at twice their base-year level or more.
+
+    Holes do not interrupt an episode. ``ended_in`` is the first month back below that level, and
+    null while it lasts.
+    """
     return episodes.high_price_episodes(read_readings(spark, data_dir))
 
 
 def inflation_break(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date the month in which each series' pace of inflation changed most clearly."""
+    """Date the month in which each series' pace of inflation changed most clearly.
+
+    The published changes are cut into two runs of at least six, whose means are returned. Every
+    long enough series gets a row, so compare the means to see if the break matters.
+    """
     return episodes.inflation_break(read_readings(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three series that rose and fell most in each area and month."""
+    """Name the three series that rose and fell most in each area and month.
+
+    All levels of the divisions sheet compete by their published change, except the overall index.
+    """
     return comparisons.top_movers(read_readings(spark, data_dir))
 
 
 def inflation_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether an area's price rises are broad or come from a few classes."""
+    """Show whether an area's price rises are broad or come from a few classes.
+
+    Each area and month gets its numbers of rising and falling classes, and two averages that
+    single extreme classes cannot move.
+    """
     return comparisons.inflation_breadth(read_readings(spark, data_dir))
 
 
 def price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often and how far single goods change price, per area, group and year."""
+    """Measure how often and how far single goods change price, per area, group and year.
+
+    Rare, large moves mark regulated prices, and frequent ones an inflation that has taken hold.
+    """
     return comparisons.price_change_frequency(read_readings(spark, data_dir))
 
 
 def food_versus_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the cost of eating against the overall cost of living."""
+    """Track the cost of eating against the overall cost of living.
+
+    A ``relative_index`` above 100 means that the food series has risen more since the base year
+    than prices in general.
+    """
     return comparisons.food_versus_overall(read_readings(spark, data_dir))
 
 
 def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all areas by yearly inflation, overall and for food, in every month."""
+    """Rank all areas by yearly inflation, overall and for food, in every month.
+
+    Rank 1 is the steepest rise, and ties share a rank. Each row also has the month's exact median.
+    """
     return comparisons.area_ranking(read_readings(spark, data_dir))
 
 
 def group_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure whether other groups follow transport prices, and after how many months."""
+    """Measure whether other groups follow transport prices, and after how many months.
+
+    There is a correlation per area, group and lag of up to three months, given at least twelve
+    pairs of changes.
+    """
     return comparisons.group_lead_lag(read_readings(spark, data_dir))
 
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each area's classes of goods by how their prices move together."""
+    """Group each area's classes of goods by how their prices move together.
+
+    Classes are linked by a correlation of 0.8 or more over at least a year. A cluster is all that
+    links connect, and is named by its least code.
+    """
     return comovement.comovement_clusters(read_readings(spark, data_dir))

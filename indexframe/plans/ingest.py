@@ -21,7 +21,12 @@ def workbook_scan(
     output: str | None = None,
     sheet_names: Sequence[str] = STANDARD_WORKBOOK.sheet_names,
 ) -> DataFrame:
-    """Decode the index sheets of all workbooks into one row per filled cell."""
+    """Decode the index sheets of all workbooks into one row per filled cell.
+
+    A cell has either a ``cell_number`` or a ``cell_text``; dates become ISO timestamps. Errors and
+    texts like ``N/A`` count as empty. ``output/problems`` lists unreadable files and absent
+    sheets.
+    """
     workbooks = read_files(spark, data_dir, "workbook_files")
     return ingest.scan_workbooks(workbooks, sheet_names, output or new_folder(spark, "cells"))
 
@@ -29,19 +34,31 @@ def workbook_scan(
 def workbook_intake_check(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Accept or quarantine each workbook before anything is published from it."""
+    """Accept or quarantine each workbook before anything is published from it.
+
+    Each gets a ``status``, the number of month columns on both sheets and the span of its months.
+    All but the ``ok`` ones are copied to ``output/quarantine``.
+    """
     workbooks = read_files(spark, data_dir, "workbook_files")
     return ingest.check_intake(workbooks, output or new_folder(spark, "intake"))
 
 
 def lookup_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read hand-kept lookups with their codes as text and their row order."""
+    """Read hand-kept lookups with their codes as text and their row order.
+
+    Each record gets its ``line_no``. A malformed file gives no rows and is listed in
+    ``output/rejected``.
+    """
     files = read_table(spark, data_dir, "lookup_files")
     return ingest.scan_lookups(files, output or new_folder(spark, "lookups"))
 
 
 def lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each lookup file whether it is safe to use, and count its faults."""
+    """Say of each lookup file whether it is safe to use, and count its faults.
+
+    A repeated code and name would multiply readings, and a missing or repeated label would break a
+    wide report.
+    """
     files = read_table(spark, data_dir, "lookup_files")
     return label_checks.check_lookup_files(parse_lookup_files(files))
 
@@ -49,32 +66,52 @@ def lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def download_metadata_scan(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Turn the portal's JSON records into a typed catalogue."""
+    """Turn the portal's JSON records into a typed catalogue.
+
+    Each distinct record keeps a row, with the months and base year that its description claims.
+    Those that are no JSON object are also copied to ``output/quarantine``.
+    """
     records = read_table(spark, data_dir, "download_metadata")
     return ingest.catalogue_downloads(records, output or new_folder(spark, "catalogue"))
 
 
 def metadata_span_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the months that the portal claims for each workbook with those it holds."""
+    """Compare the months that the portal claims for each workbook with those it holds.
+
+    The ``verdict`` is ``agrees`` or ``differs``, or else names what is lacking for a comparison.
+    It catches files that were uploaded under an old description.
+    """
     intake = intake_report(inspect_workbooks(read_files(spark, data_dir, "workbook_files")))
     catalogue = parse_metadata(read_table(spark, data_dir, "download_metadata"))
     return downloads.span_check(intake, catalogue)
 
 
 def duplicate_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the workbooks that were downloaded again unchanged."""
+    """Find the workbooks that were downloaded again unchanged.
+
+    Each non-empty file points to the first download of its bytes. Those marked ``is_copy`` need no
+    processing.
+    """
     return downloads.duplicate_downloads(read_table(spark, data_dir, "workbook_files"))
 
 
 def wide_report_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Recover long series from old wide reports whose workbooks are lost."""
+    """Recover long series from old wide reports whose workbooks are lost.
+
+    Each figure becomes a row of ``output/readings`` under its column's label. Skipped files and
+    records go to ``output/quarantine``.
+    """
     files = read_files(spark, data_dir, "report_files")
     return ingest.backfill_reports(files, output or new_folder(spark, "backfill"))
 
 
 def coded_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each area's old wide reports into one history, with the codes behind the labels."""
+    """Merge each area's old wide reports into one history, with the codes behind the labels.
+
+    There is a row per area, report kind, label and month with a figure, and it names the report
+    that the figure came from.
+    """
     readings = stage(report_readings(parse_reports(read_files(spark, data_dir, "report_files"))))
     return views.coded_report_history(readings, *read_lookups(spark, data_dir))

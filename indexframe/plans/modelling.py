@@ -23,12 +23,20 @@ from indexframe.storage import new_folder, stage
 
 
 def smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each series' smooth trend from its short swings."""
+    """Separate each series' smooth trend from its short swings.
+
+    This is the Hodrick-Prescott trend of the log index, for series with at least twelve usable
+    months. It runs through holes.
+    """
     return trend.smooth_trend(read_readings(spark, data_dir))
 
 
 def model_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjust every series for seasons that may change, despite outliers and level shifts."""
+    """Adjust every series for seasons that may change, despite outliers and level shifts.
+
+    Each usable month gets its factor and adjusted index, and an ``event`` if it was kept out of
+    the estimate. A series without evident seasons is left as it is.
+    """
     return seasonal.seasonally_adjust(read_readings(spark, data_dir))
 
 
@@ -38,7 +46,11 @@ def forecast_index(
     output: str | None = None,
     first_month: date = date(2025, 7, 1),
 ) -> DataFrame:
-    """Forecast every series six months ahead, and report the errors per month ahead."""
+    """Forecast every series six months ahead, and report the errors per month ahead.
+
+    Only months before ``first_month`` are learned from, and a series needs two years of them.
+    ``output/errors`` sets the model against simply carrying the last index on.
+    """
     output = output or new_folder(spark, "forecast")
     forecasts = forecast.forecast_index(read_readings(spark, data_dir), first_month)
     stored = write_parquet(forecasts, f"{output}/forecasts")
@@ -47,34 +59,57 @@ def forecast_index(
 
 
 def pooled_area_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine all areas into one index per group, whichever areas report in a month."""
+    """Combine all areas into one index per group, whichever areas report in a month.
+
+    A plain average would jump whenever a dear or a cheap area enters or leaves. This index starts
+    at 100 and moves only with prices.
+    """
     return pooled.pooled_area_index(read_readings(spark, data_dir))
 
 
 def implied_group_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each area's basket weights from how its overall index follows the groups."""
+    """Learn each area's basket weights from how its overall index follows the groups.
+
+    An area needs two years in which all thirteen groups are usable. ``rmse`` says how well its
+    weights fit, in index points.
+    """
     return weights.implied_group_weights(read_readings(spark, data_dir))
 
 
 def group_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each area's yearly inflation into the percentage points that each group added."""
+    """Split each area's yearly inflation into the percentage points that each group added.
+
+    The weights are those of ``implied_group_weights``, so only areas with enough history have
+    rows.
+    """
     readings = read_readings(spark, data_dir)
     return basket.group_contributions(readings, weights.implied_group_weights(readings))
 
 
 def core_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each area's overall index without food, drink and tobacco."""
+    """Rebuild each area's overall index without food, drink and tobacco.
+
+    It shows whether inflation has spread beyond the most volatile groups. The weights are those of
+    ``implied_group_weights``.
+    """
     readings = read_readings(spark, data_dir)
     return basket.core_index(readings, weights.implied_group_weights(readings))
 
 
 def common_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the three main patterns in which the groups move together."""
+    """Learn the three main patterns in which the groups move together.
+
+    These are the principal components of the groups' monthly changes, with a loading per group and
+    their share of the variance.
+    """
     return factors.common_price_factors(read_readings(spark, data_dir))
 
 
 def similar_areas(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Find for each area the five whose monthly inflation moved most alike during a year."""
+    """Find for each area the five whose monthly inflation moved most alike during a year.
+
+    Distances are exact, while the search may now and then miss a neighbour in a large archive.
+    """
     return similarity.similar_areas(read_readings(spark, data_dir), year)
 
 
@@ -85,7 +120,11 @@ def cluster_price_paths(
     first_year: int = 2023,
     last_year: int = 2025,
 ) -> DataFrame:
-    """Sort areas into four types by their quarterly cost of living, and describe each type."""
+    """Sort areas into four types by their quarterly cost of living, and describe each type.
+
+    An area needs the last month of every quarter in the years. ``output/clusters`` holds each
+    type's size and mean path.
+    """
     years = range(first_year, last_year + 1)
     quarter_ends = [date(year, month, 1) for year in years for month in (3, 6, 9, 12)]
     result = price_paths.cluster_price_paths(read_readings(spark, data_dir), quarter_ends)
@@ -94,7 +133,11 @@ def cluster_price_paths(
 
 
 def classify_item_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn to place a good in its group by name; save the model and its held-out accuracy."""
+    """Learn to place a good in its group by name; save the model and its held-out accuracy.
+
+    Each name is predicted by a model that has not seen it, so a disagreement points to a miscoded
+    good. ``output/model`` can code new names, and ``output/accuracy`` is per group.
+    """
     output = output or new_folder(spark, "classifier")
     examples = stage(item_names.labelled_names(read_readings(spark, data_dir)))
     model = write_parquet(item_names.train(examples), f"{output}/model")
@@ -104,11 +147,18 @@ def classify_item_names(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def match_goods_across_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise the same single good under different names and codes in different areas."""
+    """Recognise the same single good under different names and codes in different areas.
+
+    Every single good has a row, and those with the same ``good_key`` are the same product.
+    """
     return goods.match_goods(read_readings(spark, data_dir))
 
 
 def compare_matched_goods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the same good got dearer faster or slower than in the other areas."""
+    """Show where the same good got dearer faster or slower than in the other areas.
+
+    There is a row per matched good, month and area. A ``relative_ratio`` above 1 means a faster
+    rise over the year than is usual for the good.
+    """
     readings = read_readings(spark, data_dir)
     return goods.compare_matched_goods(readings, goods.match_goods(readings))

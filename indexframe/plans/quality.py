@@ -7,62 +7,109 @@ from indexframe.sources.tables import read_lookups, read_readings
 
 
 def overshadowing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups whose extreme values would dwarf the rest of an area's report."""
+    """Find groups whose extreme values would dwarf the rest of an area's report.
+
+    A group ``overshadows`` if its peak is at least twice that of any other. It is then a candidate
+    for the report's unranked codes.
+    """
     return comparisons.overshadowing_groups(read_readings(spark, data_dir))
 
 
 def repeated_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes and months that occur twice in a release and would fail its wide report."""
+    """Find the codes and months that occur twice in a release and would fail its wide report.
+
+    A reading that was merely delivered again is no finding. ``values_agree`` tells a harmless
+    repeat from a contradiction.
+    """
     return release_checks.repeated_keys(read_readings(spark, data_dir))
 
 
 def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes and names that the lookups fail to label."""
+    """List the codes and names that the lookups fail to label.
+
+    The ``reason`` says whether the code is unknown or only its name differs, and the counts say
+    which to fix first.
+    """
     readings = read_readings(spark, data_dir)
     return label_checks.unmatched_labels(readings, *read_lookups(spark, data_dir))
 
 
 def suggest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the closest lookup entry for each unlabelled name."""
+    """Propose the closest lookup entry for each unlabelled name.
+
+    Closeness is the edit distance, apart from case and spacing. Beyond five edits there is no
+    proposal.
+    """
     readings = read_readings(spark, data_dir)
     return label_checks.suggest_labels(readings, *read_lookups(spark, data_dir))
 
 
 def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find names that several codes share within a release."""
+    """Find names that several codes share within a release.
+
+    A summary by name shows ``shown_code`` alone, and a reader would never learn of the
+    ``hidden_codes``.
+    """
     return release_checks.shared_names(read_readings(spark, data_dir))
 
 
 def cross_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that codes on both sheets of a release carry the same figures."""
+    """Check that codes on both sheets of a release carry the same figures.
+
+    Each release and shared code gets its numbers of compared, one-sided and differing months, and
+    the widest gap.
+    """
     return release_checks.cross_sheet_check(read_readings(spark, data_dir))
 
 
 def pct_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find published percent changes that contradict the indexes beside them."""
+    """Find published percent changes that contradict the indexes beside them.
+
+    Only the same release's previous month is consulted, and 0.05 points are allowed for rounding.
+    """
     return release_checks.pct_change_check(read_readings(spark, data_dir))
 
 
 def chain_published_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild index levels from the published percent changes."""
+    """Rebuild index levels from the published percent changes.
+
+    Each reading gets a ``chained_index``, compounded from the printed index of its
+    ``anchor_month``. It can check a level or stand in for a lost one.
+    """
     return release_checks.chain_published_changes(read_readings(spark, data_dir))
 
 
 def decimal_slips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a correction for each index that is off by a power of ten."""
+    """Propose a correction for each index that is off by a power of ten.
+
+    The evidence is the release's own percent changes. ``places`` is how far the decimal point
+    stands too far right.
+    """
     return repairs.decimal_slips(read_readings(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of months in which a series has no usable figure."""
+    """List the stretches of months in which a series has no usable figure.
+
+    A gap lies between two usable months. ``unlisted_months`` were not published at all; its others
+    came out empty or not positive.
+    """
     return episodes.series_gaps(read_readings(spark, data_dir))
 
 
 def unchanged_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find series that stood still for half a year or more."""
+    """Find series that stood still for half a year or more.
+
+    Such a price is either regulated or carried forward without being collected. A hole ends a
+    spell.
+    """
     return episodes.unchanged_spells(read_readings(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag monthly moves that are extreme for their own series."""
+    """Flag monthly moves that are extreme for their own series.
+
+    A move is listed if its robust ``score`` is beyond 3.5 either way. Series with fewer than
+    twelve moves, or with mostly equal ones, are not judged.
+    """
     return episodes.price_outliers(read_readings(spark, data_dir))

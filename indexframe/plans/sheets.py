@@ -11,32 +11,53 @@ from indexframe.storage import new_folder
 
 
 def parse_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the timestamps and labels in every date row into months."""
+    """Turn the timestamps and labels in every date row into months.
+
+    Every cell keeps its row. One that names no month, like ``Average 2023``, has null dates.
+    """
     return sheets.date_row_months(_cells(spark, data_dir))
 
 
 def classify_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each header column is understood, also those that loading skips."""
+    """Show how each header column is understood, also those that loading skips.
+
+    Its ``column_role`` is ``index``, ``pct`` or ``skipped``. Look here when a month is missing
+    from a loaded table.
+    """
     return sheets.header_roles(_cells(spark, data_dir))
 
 
 def month_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every sheet's month columns and pair each with its percent-change column."""
+    """Find every sheet's month columns and pair each with its percent-change column.
+
+    ``pct_col`` is null unless the very next column has a ``%`` header. A month that a sheet
+    repeats keeps all its columns.
+    """
     return sheets.month_map(_cells(spark, data_dir))
 
 
 def data_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines below each sheet's headers, with cleaned codes and whether they are kept."""
+    """List the lines below each sheet's headers, with cleaned codes and whether they are kept.
+
+    Only the lack of a code drops a line, so a footnote in the code column is kept.
+    """
     return sheets.data_region(_cells(spark, data_dir))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every figure cell into a number, or into null where it is none."""
+    """Turn every figure cell into a number, or into null where it is none.
+
+    Only plain decimal notation counts, and nothing is rounded. The original text stays beside the
+    number.
+    """
     return sheets.figure_cells(_cells(spark, data_dir))
 
 
 def load_groups_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the groups sheets into a long table, numbered by code and month."""
+    """Load the groups sheets into a long table, numbered by code and month.
+
+    There is a row per line with a code and per month column, also where the figures are empty.
+    """
     cells = sheets.with_layout(read_table(spark, data_dir, "sheet_cells"), GROUPS_SHEET)
     return sheets.load_numbered_sheets(cells).drop("sheet")
 
@@ -44,34 +65,56 @@ def load_groups_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sheets_by_layout(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the sheets of all declared layouts as one long table, and list those left out."""
+    """Write the sheets of all declared layouts as one long table, and list those left out.
+
+    A new kind of sheet needs only a row in ``sheet_layouts``. The tables are ``output/readings``
+    and ``output/skipped``.
+    """
     output = output or new_folder(spark, "sheets")
     write_parquet(sheets.unloadable_sheets(*_tables(spark, data_dir)), f"{output}/skipped")
     return write_parquet(sheets.load_sheets(_cells(spark, data_dir)), f"{output}/readings")
 
 
 def sheet_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each sheet's repeated and skipped months and the figures that loading would lose."""
+    """Measure each sheet's repeated and skipped months and the figures that loading would lose.
+
+    ``absent_values`` are empty index cells of lines with a code, and ``bad_values`` those that
+    hold no number.
+    """
     return sheet_checks.quality_profile(_cells(spark, data_dir))
 
 
 def detect_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer where each sheet's months and figures start, to catch shifted or renamed sheets."""
+    """Infer where each sheet's months and figures start, to catch shifted or renamed sheets.
+
+    ``row_shift`` is how far the months lie below the declared date row, and null for a sheet whose
+    name has no layout.
+    """
     return sheet_checks.detect_layouts(*_tables(spark, data_dir))
 
 
 def frequent_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the commonest texts that loading turns into missing values."""
+    """Find the commonest texts that loading turns into missing values.
+
+    A text is listed if it fills at least one in a hundred of the bad cells. The counts are exact.
+    """
     return sheet_checks.frequent_bad_cells(_cells(spark, data_dir))
 
 
 def recover_misplaced_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the shifted and renamed sheets that fixed positions would leave out."""
+    """Load the shifted and renamed sheets that fixed positions would leave out.
+
+    The rows are like those of ``load_sheets_by_layout``, with the layout and the shift that were
+    assumed.
+    """
     return repairs.recover_misplaced_sheets(*_tables(spark, data_dir))
 
 
 def salvage_bad_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a number for each figure that loading loses only for its notation."""
+    """Propose a number for each figure that loading loses only for its notation.
+
+    Placeholders like ``-`` and texts with two possible readings get no proposal.
+    """
     return repairs.salvage_figures(_cells(spark, data_dir))
 
 

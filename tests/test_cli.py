@@ -45,6 +45,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(all_queries())
 
 
+def test_a_description_names_the_parameters(capsys):
+    main(["describe", "rebase_index"])
+    assert "base_year=2024" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("command", "row_count"),
     [(["intake"], 1), (["cells"], 62), (["merge", "--batch=../May 2025"], 20), (["watch"], 20)],

@@ -1,7 +1,10 @@
 """Every query that SQL can state gives the same rows as DuckDB does."""
 
+from unittest.mock import patch
+
 import pytest
 
+from indexframe.operators import large_groups
 from indexframe.plans.catalogue import all_queries
 from indexframe.plans.statements import stated_queries, statement
 from tests.helpers import assert_same_rows, run_sql, settings
@@ -39,3 +42,12 @@ def test_query_agrees_with_its_statement(spark, archive, name):
 def test_query_agrees_on_hostile_rows_under_unusual_settings(spark, hostile_archive, name):
     with settings(spark, UNUSUAL_SETTINGS):
         compare(spark, hostile_archive, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["area_ranking", "load_groups_sheet", "ranked_columns", "release_diff"]
+)
+def test_query_agrees_when_its_groups_are_split_over_tasks(spark, hostile_archive, name):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks), patch.object(large_groups, "_fits_tasks", return_value=False):
+        compare(spark, hostile_archive, name)

@@ -54,10 +54,17 @@ class IncrementalPublisher:
         return run_no
 
     def _unseen(self, workbooks: DataFrame) -> DataFrame | None:
-        """Compare ids alone with the ledger, so that the old files' bytes are never shuffled."""
+        """Compare ids alone with the ledger, so that the old files' bytes are never shuffled.
+
+        The range of the new ids also lets a Parquet table skip reading most old files.
+        """
         ledger = self.read("ledger")
         ids = stage(workbooks.select("workbook_id").join(ledger, "workbook_id", "anti"))
-        return None if ids.isEmpty() else workbooks.join(ids, "workbook_id", "semi")
+        least, greatest = ids.agg(F.min("workbook_id"), F.max("workbook_id")).first()
+        if least is None:
+            return None
+        in_range = workbooks.where(F.col("workbook_id").between(least, greatest))
+        return in_range.join(ids, "workbook_id", "semi")
 
     def _write_run(self, workbooks: DataFrame, group_labels: DataFrame, run_no: int) -> str:
         folder = f"run-{run_no}-{uuid.uuid4().hex}"
@@ -69,7 +76,7 @@ class IncrementalPublisher:
         with cached(inspect_workbooks(workbooks, self._layout).drop("content")) as inspected:
             readings = workbook_readings(inspected)
             groups = write(long_groups(readings, group_labels), "long_groups")
-            divisions = write(long_divisions(readings), "long_divisions")
+            divisions = write(long_divisions(inspected), "long_divisions")
             counts = (
                 groups.unionByName(divisions)
                 .groupBy("workbook_id")

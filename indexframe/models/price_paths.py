@@ -73,6 +73,7 @@ def _distance(mean: Column) -> Column:
 
 def _nearest(means: np.ndarray) -> Column:
     """Return the ``distance`` to the nearest of ``means`` and its ``place`` among them."""
+    # One text becomes a constant far sooner than a literal for every number does.
     table = F.from_json(F.lit(str(means.tolist())), "array<array<double>>")
     return F.array_min(
         F.transform(

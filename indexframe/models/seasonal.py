@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from indexframe.conventions import SERIES
-from indexframe.operators.series import previous_month, timeline, usable_months
+from indexframe.operators.series import previous_month, timeline, usable_months, with_month_no
 
 # A change is a shock if it misses the usual one by more than this many median absolute
 # deviations of the series, and by more than the floor.
@@ -45,6 +45,29 @@ def seasonally_adjust(readings: DataFrame) -> DataFrame:
     )
 
 
+def adjustment_diagnostics(adjusted: DataFrame) -> DataFrame:
+    """Say per series of ``seasonally_adjust`` what was taken out and whether that helped.
+
+    ``seasonal_range`` is the greatest factor over the least. ``roughness_ratio`` sets the size of
+    the adjusted monthly moves against that of the original ones, so it should be below 1.
+    """
+    moves = {
+        f"{name}_move": F.abs(F.log(F.col(name) / previous_month(name)))
+        for name in ("cpi_index", "adjusted_index")
+    }
+    return (
+        with_month_no(adjusted)
+        .withColumns(moves)
+        .groupBy(*SERIES, "is_seasonal")
+        .agg(
+            F.expr("max(seasonal_factor) / min(seasonal_factor) AS seasonal_range"),
+            F.expr("count_if(event = 'outlier') AS outliers"),
+            F.expr("count_if(event = 'level_shift') AS level_shifts"),
+            F.expr("try_divide(sum(adjusted_index_move), sum(cpi_index_move)) AS roughness_ratio"),
+        )
+    )
+
+
 def _whole_series() -> WindowSpec:
     return Window.partitionBy(*SERIES)
 

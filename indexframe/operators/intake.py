@@ -4,14 +4,16 @@ A decoded workbook carries its own headers, so nothing here shuffles and all of
 on a stream.
 """
 
-from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexframe.conventions import STANDARD_WORKBOOK, WorkbookLayout
+from indexframe.conventions import CODE, NAME, STANDARD_WORKBOOK, WorkbookLayout
+from indexframe.functions.codes import normalize_code
 from indexframe.functions.headers import month_columns
+from indexframe.functions.numbers import to_number
+from indexframe.operators.series import on_sheet
 from indexframe.operators.sheets import READING_COLUMNS, coded_lines, unpivot_months
 from indexframe.sources.workbooks import decode_workbooks
 
@@ -73,16 +75,11 @@ def rejected_workbooks(inspected: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def workbook_readings(
-    inspected: DataFrame, sheet_kinds: Sequence[str] = ("groups", "divisions")
-) -> DataFrame:
+def workbook_readings(inspected: DataFrame) -> DataFrame:
     """Return one row per accepted workbook, sheet, line with a code, and month column."""
     lines = (
-        inspected.where("status = 'ok'")
-        .select(*FILE_COLUMNS, "grids", F.inline("sheets"))
-        .where(F.col("sheet_kind").isin(*sheet_kinds))
-        .selectExpr("*", "explode(grids[sheet]) AS (row_idx, line)")
-        .where("row_idx >= data_start_row")
+        _accepted_sheets(inspected)
+        .select("*", F.explode("lines").alias("row_idx", "line"))
         .select(
             *FILE_COLUMNS, "sheet_kind", "row_idx", "code_col", "name_col", "months", "line.cells"
         )
@@ -92,5 +89,49 @@ def workbook_readings(
     )
 
 
+def ordered_readings(inspected: DataFrame, sheet_kind: str) -> DataFrame:
+    """Return one sheet's readings with their ``position`` by code, month, column and row.
+
+    A sheet is sorted while it is still a single row, which spares the shuffle of a window.
+    """
+
+    def readings_of(row_idx: Column, line: Column) -> Column:
+        cells = line["cells"]
+        return F.transform(
+            "months",
+            lambda month: F.struct(
+                normalize_code(cells[F.col("code_col")]).alias(CODE),
+                month["date_month"].alias("date_month"),
+                month["index_col"].alias("index_col"),
+                row_idx.alias("row_idx"),
+                cells[F.col("name_col")].alias(NAME),
+                cells[month["index_col"]].alias("cpi_index"),
+                cells[month["pct_col"]].alias("pct_change"),
+            ),
+        )
+
+    readings = F.flatten(F.map_values(F.transform_values("lines", readings_of)))
+    return (
+        on_sheet(_accepted_sheets(inspected), sheet_kind)
+        .select("workbook_id", F.posexplode(F.sort_array(readings)).alias("offset", "reading"))
+        .selectExpr("workbook_id", "offset + 1 AS position", "reading.*")
+        .withColumns({name: to_number(F.col(name)) for name in ("cpi_index", "pct_change")})
+        .select("workbook_id", "position", *READING_COLUMNS)
+    )
+
+
+def _accepted_sheets(inspected: DataFrame) -> DataFrame:
+    """Return a row per sheet of an accepted workbook, with its ``lines`` that have a code."""
+
+    def is_coded(row_idx: Column, line: Column) -> Column:
+        return (row_idx >= F.col("data_start_row")) & line["cells"][F.col("code_col")].isNotNull()
+
+    return (
+        inspected.where("status = 'ok'")
+        .select(*FILE_COLUMNS, "grids", F.inline("sheets"))
+        .withColumn("lines", F.map_filter(F.expr("grids[sheet]"), is_coded))
+    )
+
+
 def _literal(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -1,7 +1,9 @@
 """The three long tables of a workbook, and their summaries.
 
-Each takes the result of ``workbook_readings``. ``position`` is a row's place in its workbook's
-table. The window that numbers it spans one file, which one task has already decoded.
+``position`` is a row's place in its workbook's table. The detailed sheet holds most readings, so
+it is numbered straight from ``inspect_workbooks``, without a shuffle. The two labelled tables
+have about a dozen series each. They start from ``workbook_readings`` and are numbered after their
+join, by a window that spans one file.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from indexframe.conventions import CODE, NAME
 from indexframe.functions.codes import is_food_series
+from indexframe.operators.intake import ordered_readings
 from indexframe.operators.labels import attach_labels, require_unique_labels
 from indexframe.operators.series import last_rows, on_sheet
 
@@ -19,11 +22,9 @@ GROUP_LABEL = "short_name_good_service"
 FOOD_COLUMNS = (f"{NAME} AS name_food", "short_name AS short_name_food", f"{CODE} AS code_food")
 
 
-def long_divisions(readings: DataFrame) -> DataFrame:
+def long_divisions(inspected: DataFrame) -> DataFrame:
     """Return the detailed sheet, ordered by code as text and then by month."""
-    return _numbered(on_sheet(readings, "divisions"), CODE, "date_month").select(
-        "workbook_id", "position", CODE, NAME, *MEASURES
-    )
+    return ordered_readings(inspected, "divisions")
 
 
 def long_groups(readings: DataFrame, labels: DataFrame) -> DataFrame:

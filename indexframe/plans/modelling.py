@@ -31,13 +31,20 @@ def smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.smooth_trend(read_readings(spark, data_dir))
 
 
-def model_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_seasonal_adjustment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Adjust every series for seasons that may change, despite outliers and level shifts.
 
     Each usable month gets its factor and adjusted index, and an ``event`` if it was kept out of
-    the estimate. A series without evident seasons is left as it is.
+    the estimate. A series without evident seasons is left as it is. The result is
+    ``output/adjusted``, and ``output/diagnostics`` says per series how much smoother it became.
     """
-    return seasonal.seasonally_adjust(read_readings(spark, data_dir))
+    output = output or new_folder(spark, "seasonal")
+    adjusted = seasonal.seasonally_adjust(read_readings(spark, data_dir))
+    stored = write_parquet(adjusted, f"{output}/adjusted")
+    write_parquet(seasonal.adjustment_diagnostics(stored), f"{output}/diagnostics")
+    return stored
 
 
 def forecast_index(

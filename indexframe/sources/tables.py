@@ -34,12 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work.
 
-    Spark sizes splits by bytes and cuts only between row groups, which leaves cores idle when
-    the rows are files that still have to be unpacked. A scan with several tasks per core evens
-    itself out, so large inputs are not shuffled.
+    Spark sizes splits by bytes, which underrates files that still have to be unpacked. A scan
+    that has a task for every core is left alone, so large inputs are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from itertools import chain, product
 from string import ascii_uppercase, digits
@@ -32,6 +32,7 @@ _MAX_ROWS = 1 << 20
 # A decoded workbook is one row, which Spark limits to 2 GB. A file that unpacks to more than this
 # is reported as unreadable, since trying it would fail the whole job.
 MAX_UNPACKED_BYTES = 1 << 31
+_CHUNK_BYTES = 1 << 14
 
 
 class SheetRow(NamedTuple):
@@ -124,21 +125,37 @@ def _row_of(address: str) -> int:
 
 
 def _read_rows(stream: io.BufferedIOBase, book: _Book) -> dict[int, SheetRow]:
-    """Read a sheet row by row, so that its XML tree is never held as a whole."""
-    row_tag, merge_tag = f"{book.namespace}row", f"{book.namespace}mergeCell"
     rows, row_idx = {}, -1
-    for _, element in ElementTree.iterparse(stream):
-        if element.tag == row_tag:
-            row_idx = _row_of(element.get("r") or str(row_idx + 2))
-            row = _read_row(element, book)
-            if row.cells:
-                rows[row_idx] = row
-            element.clear()
-        elif element.tag == merge_tag:
+    for element in _rows_and_merges(stream, book.namespace):
+        if element.tag.endswith("mergeCell"):
             _hide_merged_cells(rows, element.get("ref"))
+            continue
+        row_idx = _row_of(element.get("r") or str(row_idx + 2))
+        row = _read_row(element, book)
+        if row.cells:
+            rows[row_idx] = row
     return rows
 
 
+def _rows_and_merges(stream: io.BufferedIOBase, namespace: str) -> Iterator[Element]:
+    """Yield a sheet's rows and then its merged ranges, never holding its XML tree as a whole.
+
+    Unlike ``iterparse``, this does not come back to Python for every single cell.
+    """
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while chunk := stream.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        for table in document.iterfind(f"*/{namespace}sheetData"):
+            # The last row may go on in the next chunk.
+            yield from table[:-1]
+            del table[:-1]
+    parser.close()
+    yield from document.iter(f"{namespace}row")
+    yield from document.iter(f"{namespace}mergeCell")
+
+
 def _read_row(element: Element, book: _Book) -> SheetRow:
     value_tag = f"{book.namespace}v"
     cells, number_cols, col_idx = {}, [], -1

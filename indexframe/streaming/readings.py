@@ -47,7 +47,8 @@ def report_ranking(
     """Keep each area's ranking of report columns by the index in its latest month.
 
     The stored table holds every code's latest reading, since unranked codes also move the
-    latest month on. A code that falls behind that month loses its rank.
+    latest month on. A code that falls behind that month loses its rank. However many readings
+    an area has, its ranking sorts one row per code of the groups sheet.
     """
 
     def latest(rows: DataFrame) -> DataFrame:

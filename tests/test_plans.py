@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from indexframe.operators.intake import inspect_workbooks, workbook_readings
+from indexframe.operators.long_tables import long_divisions
 from indexframe.plans.catalogue import all_queries
 from indexframe.sources.tables import read_table
 from tests.helpers import settings, write_archive
@@ -103,8 +104,9 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of):
         assert "Broadcast" not in plan_of("current_food_table")
 
 
-def test_workbooks_are_decoded_once_and_unpivoted_without_a_shuffle(spark, empty_archive):
+@pytest.mark.parametrize("load", [workbook_readings, long_divisions])
+def test_workbooks_are_decoded_once_and_unpivoted_without_a_shuffle(spark, empty_archive, load):
     workbooks = read_table(spark, empty_archive, "workbook_files")
-    steps = plan(workbook_readings(inspect_workbooks(workbooks)))
+    steps = plan(load(inspect_workbooks(workbooks)))
     assert steps.count("MapInArrow") == 1
     assert "Exchange" not in steps

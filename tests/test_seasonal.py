@@ -1,6 +1,7 @@
 """Seasonal adjustment of made-up series whose true seasons are known."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from indexframe.conventions import CODE
@@ -63,8 +64,12 @@ def test_series_without_evident_seasons_are_left_alone(adjusted, name):
     assert adjusted[name].adjusted_index.tolist() == adjusted[name].cpi_index.tolist()
 
 
-def test_every_usable_month_of_an_archive_is_adjusted(spark, archive):
-    result = modelling.model_seasonal_adjustment(spark, archive)
+def test_every_usable_month_of_an_archive_is_adjusted(spark, archive, tmp_path):
+    result = modelling.model_seasonal_adjustment(spark, archive, str(tmp_path))
     plausible = result.where("seasonal_factor BETWEEN 0.7 AND 1.4")
     usable = result.columns[:5]
     assert rows(plausible, *usable) == rows(inflation.inflation_rates(spark, archive), *usable)
+
+    diagnostics = pd.read_parquet(tmp_path / "diagnostics")
+    assert (diagnostics.query("not is_seasonal").seasonal_range == 1).all()
+    assert diagnostics.query("is_seasonal").roughness_ratio.median() < 0.8

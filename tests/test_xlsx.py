@@ -74,6 +74,18 @@ def test_sparse_cells_keep_their_place_and_merged_ranges_their_corner():
     assert texts(body) == {(2, 1): "1", (2, 27): "3", (3, 3): "5"}
 
 
+def test_a_long_sheet_loses_no_cell_between_chunks():
+    grid = [[f"é{row}", *range(row % 50 * 30)] for row in range(200)]
+    expected = {(r, c): str(value) for r, row in enumerate(grid) for c, value in enumerate(row)}
+    assert texts(sheet_xml(grid)) == expected
+
+
+def test_a_file_that_unpacks_beyond_the_limit_is_not_read(monkeypatch):
+    monkeypatch.setattr("indexframe.sources.xlsx.MAX_UNPACKED_BYTES", 100)
+    with pytest.raises(ValueError, match="too large"):
+        texts(sheet_xml([[1]]))
+
+
 def test_a_bad_file_gives_no_cells_and_spares_the_others(spark):
     good = package({"a ": sheet_xml([["7", 7]]), "other": sheet_xml([[1]])})
     torn_sheet = package({"a ": "<sheetData><row><c><v>1</v></c></row>"})

@@ -122,7 +122,7 @@ def _with_swings(changes: DataFrame) -> DataFrame:
     regular = F.expr("IF(shock IS NULL, change, NULL)")
     return changes.withColumns(
         {"event": event, "swing": regular - F.avg(regular).over(_whole_series())}
-    ).drop("change", "shock")
+    ).drop("shock")
 
 
 def _with_seasonal_moves(swings: DataFrame) -> DataFrame:
@@ -157,11 +157,20 @@ def _with_seasonal_moves(swings: DataFrame) -> DataFrame:
 
 
 def _with_factors(moves: DataFrame) -> DataFrame:
-    """Add the moves up, and centre the sums so that the factors of any year multiply to about 1."""
+    """Add the moves up, and centre the sums so that the factors of any year multiply to about 1.
+
+    A price that rarely changes may do so twice in the same calendar month by chance. So factors
+    are kept only if they make the series smoother, its shocks included.
+    """
+    adjusted_change = F.col("change") - F.col("level") + F.lag("level").over(timeline())
+    gain = F.abs("change") - F.abs(adjusted_change)
+    is_smoother = F.zeroifnull(F.sum("gain").over(_whole_series())) > 0
     return (
         _minus_yearly_mean(moves, "move")
         .withColumn("level", F.sum("move").over(timeline()))
         .transform(_minus_yearly_mean, "level")
+        .withColumn("gain", gain)
+        .withColumn("is_seasonal", F.col("is_seasonal") & is_smoother)
         .withColumn("seasonal_factor", F.expr("IF(is_seasonal, exp(level), 1)"))
     )
 

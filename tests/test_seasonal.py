@@ -32,6 +32,7 @@ def adjusted(spark):
     levels["crisis"][40] *= 10
     levels["holes"] = [*levels["holes"][:15], None, ..., 0.0, *levels["holes"][18:]]
     levels |= {"short": levels["steady"][:20], "fixed": [100.0] * 60, "single": [100.0]}
+    levels["repriced"] = 100 * 1.2 ** np.isin(MONTHS, [7, 17, 31, 41, 53]).cumsum()
     known = [row for name, line in levels.items() for row in series(line, name)]
     result = seasonally_adjust(readings_frame(spark, known)).toArrow().to_pandas()
     return dict(list(result.sort_values("date_month").groupby(CODE)))
@@ -58,7 +59,7 @@ def test_a_crisis_and_an_outlier_are_named_and_stay_in_the_series(adjusted):
     assert adjusted["january sale"].event.isna().all()
 
 
-@pytest.mark.parametrize("name", ["none", "short", "fixed", "single"])
+@pytest.mark.parametrize("name", ["none", "short", "fixed", "single", "repriced"])
 def test_series_without_evident_seasons_are_left_alone(adjusted, name):
     assert not adjusted[name].is_seasonal.any()
     assert adjusted[name].adjusted_index.tolist() == adjusted[name].cpi_index.tolist()
@@ -73,3 +74,4 @@ def test_every_usable_month_of_an_archive_is_adjusted(spark, archive, tmp_path):
     diagnostics = pd.read_parquet(tmp_path / "diagnostics")
     assert (diagnostics.query("not is_seasonal").seasonal_range == 1).all()
     assert diagnostics.query("is_seasonal").roughness_ratio.median() < 0.8
+    assert diagnostics.roughness_ratio.max() <= 1

@@ -10,5 +10,8 @@ WITH series AS (
 ), judged AS (
     SELECT *, max(gain) OVER (PARTITION BY area_id, sheet_kind, code_good_service) AS best FROM splits
 )
-SELECT * EXCLUDE (gain, best) FROM judged WHERE gain >= best - 1e-9 * (1 + best)
+SELECT * EXCLUDE (gain, best) REPLACE (
+    IF(abs(mean_before) <= 1e-9, 0, mean_before) AS mean_before,
+    IF(abs(mean_after) <= 1e-9, 0, mean_after) AS mean_after)
+FROM judged WHERE gain >= best - 1e-9 * (1 + best)
 QUALIFY row_number() OVER (PARTITION BY area_id, sheet_kind, code_good_service ORDER BY break_month) = 1

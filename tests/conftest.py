@@ -4,15 +4,16 @@ from pathlib import Path
 import pytest
 
 from indexframe.session import build_session
+from tests.hostile_archive import write_hostile_archive
 
-pytest.register_assert_rewrite("tests.helpers")
+STORED_ARCHIVES = os.environ.get("TEST_ARCHIVES", "sf0.01 odd").split()
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -25,10 +26,25 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_ARCHIVES", "sf0.01 odd").split())
+@pytest.fixture(scope="session", params=STORED_ARCHIVES)
 def archive(request, data_root):
     """An ordinary archive, and one with added nulls and repeats where that is available."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
+    return stored_archive(data_root / request.param)
+
+
+@pytest.fixture(scope="session")
+def hostile_archive(spark, tmp_path_factory):
+    return write_hostile_archive(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session", params=[*STORED_ARCHIVES, "hostile"])
+def any_archive(request, data_root, hostile_archive):
+    """The stored archives, and the small one that the tests build."""
+    is_built = request.param == "hostile"
+    return hostile_archive if is_built else stored_archive(data_root / request.param)
+
+
+def stored_archive(folder):
+    if folder.name == "odd" and not folder.is_dir():
         pytest.skip("there is no archive of odd rows")
     return str(folder)

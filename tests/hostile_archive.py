@@ -1,12 +1,16 @@
 """A small made-up archive in which ties, holes, nulls and odd spellings are the rule."""
 
+import csv
+import io
+import json
 import random
 from dataclasses import astuple
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from indexframe.conventions import DIVISIONS_SHEET, GROUP_CODES, GROUPS_SHEET
+from indexframe.sources.lookups import LOOKUP_HEADERS
 from tests.helpers import reading, write_archive
-from tests.workbook_builder import FOOD_LABELS, GROUP_LABELS, download
+from tests.workbook_builder import FOOD_LABELS, GROUP_LABELS, download, package, sheet_xml
 
 CODES = {
     "groups": ["0999", *GROUP_CODES, "12+13", " 03 ", "1", "Source: shops"],
@@ -22,12 +26,14 @@ CELLS = [
     *(None, "", "%", " INDEX\t", "% May 2024", "5/2024", "Jul.2024"),
     *("7.", "-", "1e999", "10.0", "1,234", "-0,5 %"),
 ]
+FIGURES = [None, "-", "N/A", " 88.5 ", "1,234", 0, 100, 100, 99.99999999999999, -1e-7, 2.5e12]
+ODD_LINES = [(None, "No code"), ("Source: shops", None), (10, "Meat"), ("0111.0", "Grain ")]
 START = datetime(2025, 9, 29)
 
 
 def write_hostile_archive(folder, seed=0):
     pick = random.Random(seed)
-    hours = [START + timedelta(hours=number) for number in range(4)]
+    hours = [datetime(2025, 12, 31, 22) + timedelta(hours=number) for number in range(4)]
     cells = [
         (workbook_id, 1, sheet, row, column, pick.choice(CELLS))
         for workbook_id in range(8)
@@ -36,6 +42,9 @@ def write_hostile_archive(folder, seed=0):
         for column in pick.sample(range(12), 10)
     ]
     readings = list(_readings(pick))
+    contents = [None, b"", b"<html>", package({}), *(_workbook(pick) for _ in range(40))]
+    claims = ("January 2023 - February 2025", "May 2024 - June 2024")
+    records = [None, "{", "{}", *(json.dumps({"description": claim}) for claim in claims)]
     return write_archive(
         folder,
         index_readings=pick.sample(readings, len(readings)) + pick.choices(readings, k=2000),
@@ -44,13 +53,64 @@ def write_hostile_archive(folder, seed=0):
         group_labels=GROUP_LABELS,
         food_labels=FOOD_LABELS,
         workbook_files=[
-            download(number, pick.choice([None, b"", b"a", b"b"]), 1, pick.choice(hours))
-            for number in range(20)
+            download(number, content, number % 3, pick.choice(hours))
+            for number, content in enumerate([*contents, *pick.choices(contents, k=10)])
         ],
-        download_metadata=[(pick.randrange(25), pick.choice(hours), "{}") for _ in range(40)],
+        download_metadata=[
+            (pick.randrange(60), pick.choice(hours), pick.choice(records)) for _ in range(90)
+        ],
+        lookup_files=[(number, "lookup.csv", _lookup(pick)) for number in range(30)],
+        report_files=[(number, number % 2, "foods", _report(pick)) for number in range(30)],
     )
 
 
+def _workbook(pick):
+    def sheet(layout, labels):
+        months = [date(2023 + at // 12, at % 12 + 1, 1) for at in range(pick.choice([2, 14, 14]))]
+        dates = [*months, *pick.sample(["Jan.2023", "2/2025", "Average 2023", None, None], 2)]
+        dates = pick.sample(dates, len(dates)) if pick.random() < 0.95 else []
+        if layout.header_row_idx == layout.date_row_idx:
+            headers = [[cell for at in dates for cell in (at, pick.choice(["%", "%", None]))]]
+        else:
+            headers = [pick.choices(["Index", "% change", None], k=len(dates)), dates]
+        lines = [label[:2] for label in labels if pick.random() < 0.95]
+        lines += pick.sample([*ODD_LINES, *lines], pick.choice([0, 0, 1, 3]))
+        return sheet_xml(
+            [
+                *[[]] * layout.header_row_idx,
+                *([None, None, None, *header] for header in headers),
+                *(
+                    [code, None, name, *pick.choices(FIGURES, k=len(headers[0]))]
+                    for code, name in pick.sample(lines, len(lines))
+                ),
+            ]
+        )
+
+    details = [*FOOD_LABELS, *((f"07{number}", f"Fare {number % 9}") for number in range(12))]
+    sheets = {GROUPS_SHEET: GROUP_LABELS, DIVISIONS_SHEET: details}
+    return package({layout.sheet: sheet(layout, labels) for layout, labels in sheets.items()})
+
+
+def _lookup(pick):
+    header = pick.choice([*LOOKUP_HEADERS.values(), ("code", "name", "label")])
+    sizes = pick.choices([3, 2], [20, 1], k=pick.randrange(5))
+    return _csv_text(pick, [header, *(pick.choices(NAMES, k=size) for size in sizes)])
+
+
+def _report(pick):
+    header = [pick.choice(["date_month"] * 5 + ["month"]), "date_label", *pick.sample(NAMES[2:], 3)]
+    days = pick.choices(["2024-01-01", "2024-02-29", "2024-3-1", "Source: shops"], k=4)
+    lines = [[day, "A month", *pick.choices(FIGURES, k=pick.choice([2, 3, 3]))] for day in days]
+    return _csv_text(pick, [header, *lines])
+
+
+def _csv_text(pick, records):
+    text = io.StringIO()
+    csv.writer(text, lineterminator=pick.choice(["\n", "\r\n", "\n\n"])).writerows(records)
+    whole = text.getvalue()
+    return pick.choice([whole, whole, f"\N{BOM}{whole}", whole.rstrip(), f'{whole}"', "", None])
+
+
 def _readings(pick):
     for release in range(1, 21):
         released_at = START + timedelta(days=pick.randrange(3))

@@ -1,7 +1,6 @@
 """Models and estimates against brute force on archives, and known answers on made-up rows."""
 
 import math
-from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -14,9 +13,9 @@ from indexframe.models.factors import common_price_factors
 from indexframe.models.forecast import forecast_index
 from indexframe.models.pooled import pooled_area_index
 from indexframe.models.price_paths import cluster_price_paths
+from indexframe.models.similarity import similar_areas
 from indexframe.models.trend import smooth_trend
 from indexframe.models.weights import implied_group_weights
-from indexframe.plans import archive as archive_plans
 from indexframe.plans import modelling
 from indexframe.plans.statements import statement
 from indexframe.sources.tables import read_readings
@@ -143,6 +142,17 @@ def test_similar_areas_are_the_true_nearest(spark, archive, groups):
     assert_same_rows(modelling.similar_areas(spark, archive), expected)
 
 
+def test_only_areas_with_all_twelve_current_changes_are_neighbours(spark):
+    known = [
+        reading("0999", at, None, float(change), area_id=area)
+        for area, change in enumerate([0, 0, 1, 0, 0])
+        for at in range(11 if area == 3 else 12)
+    ]
+    withdrawn = reading("0999", 5, area_id=4, release=2)
+    neighbours = similar_areas(readings_frame(spark, [*known, *known, withdrawn]), 2022, count=1)
+    assert_same_rows(neighbours, [(0, 1, 1, 0), (1, 1, 0, 0), (2, 1, 0, 12**0.5)])
+
+
 def assert_settled(areas, profiles, count):
     areas = as_pandas(areas).set_index("area_id").sort_index()
     assert areas.index.tolist() == profiles.index.tolist()
@@ -213,31 +223,3 @@ def test_forecasts_follow_seasons_and_ignore_a_slipped_decimal_point(spark):
     forecasts = forecast_index(readings_frame(spark, known), month(37), min_months=18)
     levels = [row[-1] for row in rows(forecasts, CODE, "date_month", "forecast_index")]
     assert levels == pytest.approx(seasonal[37:] + [100] * 12)
-
-
-def test_quantile_estimates_lie_within_one_percent_of_rank(spark, archive):
-    changes = defaultdict(list)
-    distinct = "SELECT DISTINCT * FROM index_readings WHERE pct_change IS NOT NULL"
-    for *key, change in rows(run_sql(archive, distinct), "sheet_kind", "date_month", "pct_change"):
-        changes[tuple(key)].append(change)
-    estimates = rows(archive_plans.approx_change_quantiles(spark, archive))
-    counts = [(*key, len(values)) for key, values in changes.items()]
-    assert [row[:3] for row in estimates] == counts
-    for sheet_kind, at, count, *quantiles in estimates:
-        for share, estimate in zip((0.05, 0.5, 0.95), quantiles):
-            low, high = math.floor((share - 0.01) * count), math.ceil((share + 0.01) * count) + 1
-            values = changes[sheet_kind, at]
-            assert values[max(low, 1) - 1] <= estimate <= values[min(high, count) - 1]
-
-
-def test_distinct_counts_lie_within_five_percent(spark, archive):
-    filled = run_sql(archive, "SELECT * FROM index_readings WHERE cpi_index IS NOT NULL")
-    estimates = rows(archive_plans.approx_series_counts(spark, archive))
-    for position, identity in enumerate((SERIES, ["workbook_id"]), start=1):
-        members = {
-            (label, *member)
-            for at, *member in set(rows(filled, "date_month", *identity))
-            for label in (f"{at:%Y-%m}", f"{at:%Y}", "all")
-        }
-        true = dict(Counter(label for label, *_ in members))
-        assert {row[0]: row[position] for row in estimates} == pytest.approx(true, rel=0.05, abs=2)

@@ -5,6 +5,7 @@ import pytest
 from indexframe.conventions import FOODS_REPORT, GROUPS_REPORT, STANDARD_WORKBOOK
 from indexframe.plans import ingest, publishing, streams
 from indexframe.plans.statements import statement
+from indexframe.sources.old_reports import parse_reports, read_report_folder, report_readings
 from tests.by_hand import Workbook
 from tests.helpers import rows, run_sql, stored_rows
 
@@ -12,9 +13,9 @@ SHEET_KINDS = ("groups", "divisions")
 
 
 @pytest.fixture(scope="module")
-def books(archive):
-    lookups = stored_rows(archive, "group_labels"), stored_rows(archive, "food_labels")
-    return [Workbook(file, *lookups) for file in stored_rows(archive, "workbook_files")]
+def books(any_archive):
+    lookups = stored_rows(any_archive, "group_labels"), stored_rows(any_archive, "food_labels")
+    return [Workbook(file, *lookups) for file in stored_rows(any_archive, "workbook_files")]
 
 
 def last_by(table, column):
@@ -79,13 +80,13 @@ PER_WORKBOOK = {
 
 
 @pytest.mark.parametrize("query", PER_WORKBOOK)
-def test_query_agrees_with_loops(spark, archive, books, query):
+def test_query_agrees_with_loops(spark, any_archive, books, query):
     expected = [row for book in books for row in PER_WORKBOOK[query](book)]
     assert expected
-    assert rows(query(spark, archive)) == rows(expected)
+    assert rows(query(spark, any_archive)) == rows(expected)
 
 
-def test_merged_table_holds_the_newest_figures(spark, archive, books):
+def test_merged_table_holds_the_newest_figures(spark, any_archive, books):
     newest = {
         (book.area_id, kind, r.code, r.month): (r.name, r.index, r.change, book.id, book.fetched_at)
         for book in sorted(books, key=lambda book: (book.fetched_at, book.id))
@@ -93,11 +94,11 @@ def test_merged_table_holds_the_newest_figures(spark, archive, books):
         for r in sorted(book.readings[kind], key=lambda r: (r.column, r.row))
     }
     expected = [key + values for key, values in newest.items()]
-    assert rows(publishing.merge_downloads(spark, archive)) == rows(expected)
+    assert rows(publishing.merge_downloads(spark, any_archive)) == rows(expected)
 
 
-def test_span_check_uses_the_newest_claim(spark, archive, books):
-    catalogue = run_sql(archive, statement("download_metadata_scan"))
+def test_span_check_uses_the_newest_claim(spark, any_archive, books):
+    catalogue = run_sql(any_archive, statement("download_metadata_scan"))
     claims = dict.fromkeys(catalogue["workbook_id"].to_pylist(), (None, None))
     order = "received_at", "claimed_last_month", "claimed_first_month", "workbook_id"
     claims |= {owner: (first, last) for _, last, first, owner in rows(catalogue, *order) if first}
@@ -113,4 +114,13 @@ def test_span_check_uses_the_newest_claim(spark, archive, books):
         }
         return owner, *claim, *span, next((v for v, holds in verdicts.items() if holds), "differs")
 
-    assert rows(ingest.metadata_span_check(spark, archive)) == rows(map(checked, claims | spans))
+    expected = map(checked, claims | spans)
+    assert rows(ingest.metadata_span_check(spark, any_archive)) == rows(expected)
+
+
+def test_written_reports_read_back_as_their_cells(spark, hostile_archive, tmp_path):
+    cells = publishing.publish_wide_groups(spark, hostile_archive, str(tmp_path))
+    files = read_report_folder(spark, str(tmp_path / "wide_groups"))
+    columns = "date_month", "column_position", "column_label", "cpi_index"
+    assert files.count() == cells.select("workbook_id").distinct().count()
+    assert rows(report_readings(parse_reports(files)), *columns) == rows(cells, *columns)

@@ -8,7 +8,6 @@ from indexframe.operators import large_groups
 from indexframe.plans.catalogue import all_queries
 from indexframe.plans.statements import stated_queries, statement
 from tests.helpers import assert_same_rows, run_sql, settings
-from tests.hostile_archive import write_hostile_archive
 
 QUERIES = all_queries()
 
@@ -20,11 +19,6 @@ UNUSUAL_SETTINGS = {
 }
 
 
-@pytest.fixture(scope="module")
-def hostile_archive(spark, tmp_path_factory):
-    return write_hostile_archive(tmp_path_factory.mktemp("hostile"))
-
-
 def compare(spark, data_dir, name):
     expected = run_sql(data_dir, statement(name))
     actual = QUERIES[name](spark, data_dir).toArrow()

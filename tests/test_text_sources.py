@@ -25,24 +25,24 @@ def parse_csv(content):
     return header, records
 
 
-def parsed_lookups(archive):
+def parsed_lookups(data_dir):
     kinds = {header: kind for kind, header in LOOKUP_HEADERS.items()}
-    for file in stored_rows(archive, "lookup_files"):
+    for file in stored_rows(data_dir, "lookup_files"):
         header, records = parse_csv(file["content"])
         kind = kinds.get(tuple(header)) if all(len(fields) == 3 for fields in records) else None
         yield file["file_id"], kind, records if kind else []
 
 
-def test_lookup_records_agree_with_python(spark, archive):
+def test_lookup_records_agree_with_python(spark, any_archive):
     expected = [
         (file_id, line_no, kind, *(field or None for field in fields))
-        for file_id, kind, records in parsed_lookups(archive)
+        for file_id, kind, records in parsed_lookups(any_archive)
         for line_no, fields in enumerate(records, start=1)
     ]
-    assert rows(ingest.lookup_csv_scan(spark, archive)) == rows(expected)
+    assert rows(ingest.lookup_csv_scan(spark, any_archive)) == rows(expected)
 
 
-def test_lookup_faults_agree_with_python(spark, archive):
+def test_lookup_faults_agree_with_python(spark, any_archive):
     def check(file_id, kind, records):
         labels = [label.lower() for _, _, label in records if label]
         faults = (
@@ -54,13 +54,14 @@ def test_lookup_faults_agree_with_python(spark, archive):
         counts = (len(records), *faults) if kind else [None] * 5
         return file_id, bool(records) and not any(faults), *counts
 
-    expected = [check(*lookup) for lookup in parsed_lookups(archive)]
-    assert rows(ingest.lookup_check(spark, archive)) == rows(expected)
+    expected = [check(*lookup) for lookup in parsed_lookups(any_archive)]
+    assert rows(ingest.lookup_check(spark, any_archive)) == rows(expected)
 
 
-def test_backfill_agrees_with_python(spark, archive):
+def test_backfill_agrees_with_python(spark, any_archive):
     expected = []
-    for report_id, area_id, kind, content in map(dict.values, stored_rows(archive, "report_files")):
+    files = stored_rows(any_archive, "report_files")
+    for report_id, area_id, kind, content in map(dict.values, files):
         header, records = parse_csv(content)
         expected += [
             (report_id, line_no, position, area_id, kind, label, month, number_of(figure))
@@ -70,7 +71,7 @@ def test_backfill_agrees_with_python(spark, archive):
             for month in [date.fromisoformat(fields[0]).replace(day=1)]
             for position, (label, figure) in enumerate(zip(header[2:], fields[2:]), start=1)
         ]
-    assert rows(ingest.wide_report_backfill(spark, archive)) == rows(expected)
+    assert rows(ingest.wide_report_backfill(spark, any_archive)) == rows(expected)
 
 
 def test_a_folder_of_lookups_keeps_order_and_names_each_rejection(spark, tmp_path):

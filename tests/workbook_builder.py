@@ -4,6 +4,8 @@ import csv
 import io
 import zipfile
 from datetime import date, datetime
+from itertools import starmap
+from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
 
 from indexframe.conventions import DIVISIONS_SHEET, GROUPS_SHEET
@@ -74,17 +76,25 @@ def package(sheets, shared="", styles=DATE_STYLE, properties=""):
 def sheet_xml(grid):
     """Return the XML body of a sheet whose rows are sequences of values."""
 
-    def cell(value):
+    def cell(address, value):
         if value is None:
-            return "<c/>"
+            return f'<c r="{address}"/>'
         if isinstance(value, str):
-            return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+            return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         if isinstance(value, date):
-            return f'<c s="1"><v>{(value - date(1899, 12, 30)).days}</v></c>'
-        return f"<c><v>{value!r}</v></c>"
+            return f'<c r="{address}" s="1"><v>{(value - date(1899, 12, 30)).days}</v></c>'
+        return f'<c r="{address}"><v>{value!r}</v></c>'
 
-    lines = (f"<row>{''.join(map(cell, values))}</row>" for values in grid)
-    return f"<sheetData>{''.join(lines)}</sheetData>"
+    def row(number, values):
+        cells = (cell(f"{letters(column)}{number}", value) for column, value in enumerate(values))
+        return f"<row>{''.join(cells)}</row>"
+
+    return f"<sheetData>{''.join(starmap(row, enumerate(grid, start=1)))}</sheetData>"
+
+
+def letters(column):
+    """Return the letters of a 0-based column."""
+    return (letters(column // 26 - 1) if column >= 26 else "") + ascii_uppercase[column % 26]
 
 
 def workbook(groups=GROUP_LINES, divisions=DIVISION_LINES, months=("Dec.2022", date(2023, 1, 15))):

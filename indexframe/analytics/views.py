@@ -22,7 +22,8 @@ from indexframe.functions.id_sets import id_word, ids_in_word
 from indexframe.functions.months import month_label
 from indexframe.operators.labels import attach_labels, both_lookups, with_lookup_kind
 from indexframe.operators.large_groups import with_position
-from indexframe.operators.long_tables import FOOD_COLUMNS, MEASURES
+from indexframe.operators.long_tables import FOOD_COLUMNS, GROUP_LABEL, MEASURES
+from indexframe.operators.reports import wide_reports
 from indexframe.operators.series import (
     at_latest_month,
     current_readings,
@@ -32,6 +33,7 @@ from indexframe.operators.series import (
     on_sheet,
     select_series,
 )
+from indexframe.sources.lookups import as_lookup
 from indexframe.storage import stage
 
 
@@ -63,6 +65,18 @@ def current_food_table(readings: DataFrame, food_labels: DataFrame) -> DataFrame
     return attach_labels(foods, food_labels).selectExpr("area_id", *FOOD_COLUMNS, *MEASURES)
 
 
+def area_reports(readings: DataFrame, labels: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Return one report per area, like ``wide_reports``, from the current readings of all months.
+
+    Names drift from release to release, so here the code alone finds the label, and codes without
+    one are left out. The lookup and the calendar therefore bound a report, whatever the size of
+    its area.
+    """
+    short_names = as_lookup(labels).selectExpr(f"code AS {CODE}", f"short_name AS {GROUP_LABEL}")
+    labelled = current_readings(readings, "cpi_index").join(short_names, CODE)
+    return wide_reports(labelled, spec, "area_id")
+
+
 def coded_report_history(
     report_readings: DataFrame, group_labels: DataFrame, food_labels: DataFrame
 ) -> DataFrame:

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexframe.analytics.views import cross_area_report, lead_area_order
+from indexframe.analytics.views import area_reports, cross_area_report, lead_area_order
+from indexframe.config import STANDARD_CONFIG, Config
 from indexframe.conventions import CODE, COMBINED_CODE, OVERALL_CODE
-from indexframe.operators.series import distinct_readings
+from indexframe.functions.codes import is_food_series
+from indexframe.operators.reports import report_cells, stack_reports
+from indexframe.operators.series import distinct_readings, on_sheet
 from indexframe.operators.sheets import READING_COLUMNS
-from indexframe.sinks.files import write_csv
+from indexframe.sinks.files import write_csv, write_wide_reports
 from indexframe.sources.lookups import as_lookup
+from indexframe.storage import stage
 
 
 def export_archive(readings: DataFrame, output: str) -> DataFrame:
@@ -23,6 +27,27 @@ def export_archive(readings: DataFrame, output: str) -> DataFrame:
     return write_csv(ordered, f"{output}/readings", partition_by=["sheet_kind"])
 
 
+def export_area_reports(
+    readings: DataFrame,
+    group_labels: DataFrame,
+    food_labels: DataFrame,
+    output: str,
+    config: Config = STANDARD_CONFIG,
+) -> DataFrame:
+    """Write both wide reports of every area over its whole history, and return their cells."""
+    by_kind = {
+        "groups": area_reports(on_sheet(readings, "groups"), group_labels, config.groups_report),
+        "foods": area_reports(readings.where(is_food_series()), food_labels, config.foods_report),
+    }
+    reports = stage(stack_reports(by_kind))
+    for kind in by_kind:
+        of_kind = reports.where(F.col("report_kind") == kind)
+        write_wide_reports(of_kind, f"{output}/wide_{kind}", "area_id")
+    refused = reports.where("refusal IS NOT NULL").select("area_id", "report_kind", "refusal.*")
+    write_csv(refused, f"{output}/refused")
+    return report_cells(reports)
+
+
 def export_cross_area_report(
     readings: DataFrame, group_labels: DataFrame, output: str
 ) -> DataFrame:

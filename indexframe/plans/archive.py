@@ -12,7 +12,7 @@ from indexframe.conventions import (
     GROUP_CODES,
     OVERALL_CODE,
 )
-from indexframe.jobs.archive import export_archive, export_cross_area_report
+from indexframe.jobs.archive import export_archive, export_area_reports, export_cross_area_report
 from indexframe.jobs.merge import upsert_by_load_year
 from indexframe.operators import series
 from indexframe.operators.sheets import READING_COLUMNS
@@ -154,6 +154,19 @@ def pivot_series(spark: SparkSession, data_dir: str, output: str | None = None)
     return wide.where("NOT is_refused").drop("repeated_code", "is_refused")
 
 
+def publish_area_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish each area's two wide reports over all months that it has ever released.
+
+    A workbook's own reports cover only that workbook's months. These take the newest figure of
+    each month, and are written to ``output/wide_groups`` and ``output/wide_foods``. An area that
+    lacks a pinned series is listed in ``output/refused``. The result has a row per cell.
+    """
+    readings, lookups = read_readings(spark, data_dir), read_lookups(spark, data_dir)
+    return export_area_reports(readings, *lookups, output or new_folder(spark, "area-reports"))
+
+
 def cross_area_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one cost-of-living report for all areas, in the lead area's column order.
 

@@ -10,6 +10,7 @@ from indexframe.functions.csv_text import csv_record
 from indexframe.functions.months import month_label
 from indexframe.session import default_settings
 from indexframe.sources.old_reports import DATE_HEADER
+from indexframe.sources.tables import spread
 from indexframe.storage import SharedPath
 
 logger = logging.getLogger(__name__)
@@ -60,8 +61,8 @@ def write_long_table(table: DataFrame, path: str) -> DataFrame:
     return write_csv(table.sortWithinPartitions("workbook_id", "position"), path)
 
 
-def write_wide_reports(reports: DataFrame, path: str) -> None:
-    """Write each report as one CSV file with its own header, in ``path/workbook_id=<id>``.
+def write_wide_reports(reports: DataFrame, path: str, by: str = "workbook_id") -> None:
+    """Write each report as one CSV file with its own header, in ``path/<by>=<id>``.
 
     Reports differ in width, so their records are formatted here and the writer is told to pass
     them through line by line. A report is one row until then, and therefore stays in one task
@@ -75,11 +76,12 @@ def write_wide_reports(reports: DataFrame, path: str) -> None:
     header_lines = F.split(csv_record(F.concat(F.lit(DATE_HEADER), "labels")), "[\r\n]+")
     texts = F.concat(header_lines, F.transform("lines", record))
     lines = (
-        reports.select("workbook_id", F.posexplode(texts).alias("line_no", "text"))
-        .sortWithinPartitions("workbook_id", "line_no")
+        spread(reports)
+        .select(by, F.posexplode(texts).alias("line_no", "text"))
+        .sortWithinPartitions(by, "line_no")
         .drop("line_no")
     )
-    writer = _replacing(lines, path, ["workbook_id"]).options(**_CSV_WRITING, maxRecordsPerFile=0)
+    writer = _replacing(lines, path, [by]).options(**_CSV_WRITING, maxRecordsPerFile=0)
     writer.csv(path, header=False, sep="\x1f", quote="", escapeQuotes=False)
 
 

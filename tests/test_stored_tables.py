@@ -7,13 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from indexframe.jobs.archive import export_archive, export_cross_area_report
+from indexframe.jobs.archive import export_archive, export_area_reports, export_cross_area_report
 from indexframe.jobs.incremental import STORED_TABLES, IncrementalPublisher
 from indexframe.jobs.merge import current_readings_table, merge_workbooks, upsert_by_load_year
 from indexframe.sinks.commit_log import CommitLog
 from indexframe.storage import scratch_root, stage
 from tests.helpers import Stopped, frame, reading, readings_frame, rows, stop_at_commit
-from tests.workbook_builder import GROUP_LABELS, GROUP_LINES, download, workbook
+from tests.workbook_builder import FOOD_LABELS, GROUP_LABELS, GROUP_LINES, download, workbook
 
 
 def test_the_order_and_repetition_of_batches_do_not_matter(spark, tmp_path):
@@ -134,6 +134,25 @@ def test_the_cross_area_file_is_headed_by_short_names(spark, tmp_path):
     )
 
 
+def test_an_area_report_joins_the_months_of_all_releases(spark, tmp_path):
+    loads = [
+        *(reading(code, index=1.0) for code in ("0999", "01", "12+13", "Source: shops")),
+        reading("01", 0, 2.0, release=2),
+        reading("01", 1, 3.0, release=2),
+    ]
+    lookups = frame(spark, "group_labels", GROUP_LABELS), frame(spark, "food_labels", FOOD_LABELS)
+    export_area_reports(readings_frame(spark, loads), *lookups, str(tmp_path))
+
+    [report] = (tmp_path / "wide_groups" / "area_id=1").iterdir()
+    assert report.read_text().splitlines() == [
+        'date_month,date_label,All items,"Food, drink etc.",Miscellaneous',
+        "2022-01-01,January 2022,1.0,2.0,1.0",
+        "2022-02-01,February 2022,,3.0,",
+    ]
+    refused = spark.read.csv(str(tmp_path / "refused"), header=True)
+    assert rows(refused) == [("1", "foods", "pinned_label_absent", "Other food products")]
+
+
 def test_staged_results_lie_in_the_shared_folder(spark):
     assert all(scratch_root(spark).split(":")[-1] in f for f in stage(spark.range(3)).inputFiles())
 

@@ -73,6 +73,7 @@ def write_wide_reports(reports: DataFrame, path: str, by: str = "workbook_id") -
         dates = F.array(line["date_month"].cast("string"), month_label(line["date_month"]))
         return csv_record(F.concat(dates, line["figures"].cast("array<string>")))
 
+    # Passing a line break through would make the writer quote it, so a header is cut at each.
     header_lines = F.split(csv_record(F.concat(F.lit(DATE_HEADER), "labels")), "[\r\n]+")
     texts = F.concat(header_lines, F.transform("lines", record))
     lines = (

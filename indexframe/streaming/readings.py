@@ -27,7 +27,7 @@ def label_readings(
 ) -> DataFrame:
     """Append each group reading once, with its short name and display position."""
     origin = ("workbook_id", "area_id", CODE, NAME)
-    first_seen = _first_deliveries(on_sheet(readings, "groups"), *origin, *MEASURES)
+    first_seen = on_sheet(readings, "groups").dropDuplicates(["reading_id"])
     labelled = attach_labels(first_seen, group_labels).selectExpr(
         "reading_id", *origin, f"short_name AS {GROUP_LABEL}", "line_no", *MEASURES
     )
@@ -118,11 +118,8 @@ def price_alerts(
         extremes = F.min("alarm").alias("alarm"), F.max("current").alias("current")
         return rows.groupBy(*key).agg(*extremes).where("alarm IS NOT NULL")
 
-    alerts = settle(
-        readings.withColumn("current", F.struct(*RELEASE_ORDER, "pct_change")).withColumn(
-            "alarm", F.when(is_alarming, F.col("current"))
-        )
-    )
+    timed = readings.withColumn("current", F.struct(*RELEASE_ORDER, "pct_change"))
+    alerts = settle(timed.withColumn("alarm", F.when(is_alarming, F.col("current"))))
     return upsert_stream(alerts, output, settle, SERIES, interval).select(
         *key,
         F.col("alarm.released_at").alias("raised_at"),
@@ -130,7 +127,3 @@ def price_alerts(
         F.col("current.pct_change").alias("current_change"),
         F.when(is_alarming, "standing").otherwise("withdrawn").alias("status"),
     )
-
-
-def _first_deliveries(readings: DataFrame, *columns: str) -> DataFrame:
-    return readings.select("reading_id", *columns).dropDuplicates(["reading_id"])

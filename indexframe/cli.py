@@ -2,12 +2,12 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexframe.config import STANDARD_CONFIG, load_config
+from indexframe.config import STANDARD_CONFIG, Config, load_config
 from indexframe.jobs import ingest
 from indexframe.jobs.incremental import IncrementalPublisher
 from indexframe.jobs.merge import merge_workbooks
@@ -115,13 +115,13 @@ def _parser() -> ArgumentParser:
     def add_for_workbooks(name: str, run: Callable, takes: str = _WORKBOOKS) -> ArgumentParser:
         command = add(name, run, takes)
         command.add_argument(
-            "--config", type=load_config, default=STANDARD_CONFIG, help="TOML file of layouts"
+            "--config", type=_config, default=STANDARD_CONFIG, help="TOML file of layouts"
         )
         return command
 
     publish = add_for_workbooks("publish", _publish)
-    publish.add_argument("--group-lookup", required=True, help=_LOOKUP)
-    publish.add_argument("--food-lookup", required=True, help=_LOOKUP)
+    publish.add_argument("--group-lookup", help=f"for the groups tables: {_LOOKUP}")
+    publish.add_argument("--food-lookup", help=f"for the foods tables: {_LOOKUP}")
     publish.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, help="default: all")
     publish_new = add_for_workbooks("publish-new", _publish_new)
     publish_new.add_argument("--group-lookup", required=True, help=_LOOKUP)
@@ -143,5 +143,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _config(path: str) -> Config:
+    try:
+        return load_config(path)
+    except (OSError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -6,7 +6,6 @@ from datetime import date, datetime
 import pytest
 
 from indexframe.cli import main
-from indexframe.config import load_config
 from indexframe.plans.catalogue import all_queries, parse_parameters
 from tests.helpers import reading, rows, write_archive
 from tests.workbook_builder import FOOD_LABELS, GROUP_LABELS, workbook, write_lookup
@@ -81,11 +80,18 @@ def test_a_config_file_changes_sheet_and_report_layouts(run, downloads, lookups,
     assert not (tmp_path / "out" / "long_groups").exists()
 
 
-def test_a_misspelled_setting_is_named(tmp_path):
+def test_a_misspelled_setting_is_named(run, downloads, tmp_path, capsys):
     config = tmp_path / "publisher.toml"
     config.write_text("[groups_sheet]\ncode_column = 1")
-    with pytest.raises(KeyError, match="code_column"):
-        load_config(str(config))
+    with pytest.raises(SystemExit):
+        run("intake", downloads, "--config", config)
+    assert "unknown settings: code_column" in capsys.readouterr().err
+
+
+def test_only_labelled_tables_need_a_lookup(run, downloads):
+    assert rows(run("publish", downloads, "--tables", "long_divisions"), "row_count") == [(10,)]
+    with pytest.raises(ValueError, match="publishing foods needs their lookup"):
+        run("publish", downloads, "--tables", "long_foods")
 
 
 def test_a_query_takes_its_parameters_as_text(run, tmp_path):

@@ -100,10 +100,10 @@ def read_wide_reports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _replacing(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """Return a writer that replaces the whole table at ``path``, and nothing that is no table.
+    """Return a writer that replaces the whole folder of the table at ``path``.
 
-    Raises ``FileExistsError`` if other files are there, such as downloads in a folder that
-    happens to be called like an output.
+    Raises ``FileExistsError`` if something is there that Spark did not write as a table, such as
+    a folder of downloads that happens to be called like an output.
     """
     spark = table.sparkSession
     if not SharedPath(spark, f"{path}/_SUCCESS").is_file():

@@ -23,6 +23,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self.system.isDirectory(self.path)
 
+    def size(self) -> int:
+        """Return the bytes in this file, or in all files below this folder."""
+        return self.system.getContentSummary(self.path).getLength()
+
     def uri(self) -> str:
         return self.system.makeQualified(self.path).toString()
 

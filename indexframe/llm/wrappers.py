@@ -15,6 +15,9 @@ _CONVINCING_PAGES = 4
 # A part with this share of the varying text around it is where the content is.
 _DOMINANT_SHARE = 0.6
 
+# An element marked as the article or main part is believed from this share on.
+_CREDIBLE_SHARE = 0.2
+
 # Longer lists of children are matched by label alone, as aligning them takes quadratic time.
 _MAX_ALIGNMENT_CELLS = 10_000
 
@@ -46,13 +49,16 @@ class Wrapper:
         root = Slot(("body",))
         for page in pages:
             self._merge(root, page)
-        distinct = {tuple(run.text for run in runs): runs for runs in map(_readable_runs, pages)}
-        for runs in distinct.values():
-            for slot in {self.slot_of[run] for run in runs}:
+        distinct = {}
+        for page in pages:
+            filling = frozenset((self.slot_of[run], run.text) for run in _readable_runs(page))
+            distinct.setdefault(filling, page)
+        for filling, page in distinct.items():
+            for slot in {self.slot_of[node] for node in page.walk()}:
                 slot.pages += 1
-            for slot, text in {(self.slot_of[run], run.text) for run in runs}:
+            for slot, text in filling:
                 slot.texts[text] += 1
-        for page in pages:
+        for page in distinct.values():
             self._weigh(page)
 
     def content(self, page: Node) -> list[str]:
@@ -81,15 +87,18 @@ class Wrapper:
         slot.varying_chars += chars
         return chars
 
-    def _weight(self, node: Node) -> int:
-        return self.slot_of[node].varying_chars
+    def _weight(self, *nodes: Node) -> float:
+        """Return how much varying text the slots of these nodes hold on a page that has them."""
+        slots = dict.fromkeys(self.slot_of[node] for node in nodes)
+        return sum(slot.varying_chars / max(slot.pages, 1) for slot in slots)
 
     def _main_parts(self, page: Node) -> list[Node]:
         """Go down from the body for as long as one part holds most of the site's varying text."""
+        whole = self._weight(*_readable_children(page))
         for tag in ("article", "main"):
             marked = list(_outermost(page, tag))
             best = max(marked, key=self._weight, default=None)
-            if best and self._weight(best) >= (1 - _DOMINANT_SHARE) / 2 * self._weight(page):
+            if best and self._weight(best) >= _CREDIBLE_SHARE * whole:
                 if tag == "article":
                     return [node for node in marked if self.slot_of[node] is self.slot_of[best]]
                 page = best
@@ -97,7 +106,7 @@ class Wrapper:
             best = max(parts, key=self._weight)
             if (
                 best.holds_only_text()
-                or self._weight(best) < _DOMINANT_SHARE * self._weight(page)
+                or self._weight(best) < _DOMINANT_SHARE * self._weight(*parts)
                 or any(_belongs_with(best, part) for part in parts if part is not best)
             ):
                 break

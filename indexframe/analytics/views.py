@@ -69,14 +69,24 @@ def area_reports(readings: DataFrame, labels: DataFrame, spec: ReportSpec) -> Da
     """Return one report per area, like ``wide_reports``, from the current readings of all months.
 
     Names drift from release to release, so here the code alone finds the label, and codes without
-    one are left out. The lookup and the calendar therefore bound a report, whatever the size of
-    its area.
+    one are left to ``unlabelled_series``. The lookup and the calendar therefore bound a report,
+    whatever the size of its area.
     """
     short_names = as_lookup(labels).selectExpr(f"code AS {CODE}", f"short_name AS {GROUP_LABEL}")
     labelled = current_readings(readings, "cpi_index").join(short_names, CODE)
     return wide_reports(labelled, spec, "area_id")
 
 
+def unlabelled_series(readings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Return each area's codes that the lookup lacks, with their latest name and their figures."""
+    unknown = readings.join(as_lookup(labels), F.col(CODE) == F.col("code"), "anti")
+    return (
+        current_readings(unknown, NAME, "cpi_index")
+        .groupBy("area_id", CODE)
+        .agg(F.max_by(NAME, "date_month").alias(NAME), F.count("cpi_index").alias("figure_count"))
+    )
+
+
 def coded_report_history(
     report_readings: DataFrame, group_labels: DataFrame, food_labels: DataFrame
 ) -> DataFrame:

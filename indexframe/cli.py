@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexframe.config import STANDARD_CONFIG, Config, load_config
 from indexframe.jobs import ingest
+from indexframe.jobs.handouts import export_workbook_csvs
 from indexframe.jobs.incremental import IncrementalPublisher
 from indexframe.jobs.merge import merge_workbooks
 from indexframe.jobs.publish import TABLES, publish_locations
@@ -18,8 +19,7 @@ from indexframe.sinks.files import write_parquet
 from indexframe.sources.lookups import read_lookup, read_lookup_folder
 from indexframe.sources.old_reports import read_report_folder
 from indexframe.sources.workbooks import read_workbooks
-from indexframe.streaming.downloads import publish_workbooks
-from indexframe.streaming.sources import watch_workbooks
+from indexframe.streaming.downloads import publish_folder
 
 _WORKBOOKS = "an XLSX file, a folder of them, or a .parquet table of them"
 _LOOKUP = "a .csv file or a Parquet table"
@@ -49,10 +49,19 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_locations(spark, args.input, *lookups, args.output, args.tables, args.config)
 
 
+def _hand_out(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write each workbook's three long tables as CSV files of its own."""
+    groups = read_lookup(spark, args.group_lookup, "groups")
+    foods = read_lookup(spark, args.food_lookup, "foods")
+    workbooks = read_workbooks(spark, args.input)
+    return export_workbook_csvs(workbooks, groups, foods, args.output, args.config.layout)
+
+
 def _publish_new(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the workbooks that arrived since the last run to the stored long tables."""
     publisher = IncrementalPublisher(spark, args.output, args.config.layout)
-    run_no = publisher.run(read_workbooks(spark, args.input), read_lookup(spark, args.group_lookup))
+    labels = read_lookup(spark, args.group_lookup, "groups")
+    run_no = publisher.run(read_workbooks(spark, args.input), labels)
     return publisher.read("ledger").where(f"run_no = {run_no}")
 
 
@@ -64,8 +73,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stream arriving workbooks into one long table."""
-    arrivals = watch_workbooks(spark, args.input)
-    return publish_workbooks(arrivals, args.output, args.config.layout, args.interval)
+    return publish_folder(spark, args.input, args.output, args.config.layout, args.interval)
 
 
 def _intake(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,6 +131,9 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--group-lookup", help=f"for the groups tables: {_LOOKUP}")
     publish.add_argument("--food-lookup", help=f"for the foods tables: {_LOOKUP}")
     publish.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, help="default: all")
+    hand_out = add_for_workbooks("hand-out", _hand_out)
+    hand_out.add_argument("--group-lookup", required=True, help=_LOOKUP)
+    hand_out.add_argument("--food-lookup", required=True, help=_LOOKUP)
     publish_new = add_for_workbooks("publish-new", _publish_new)
     publish_new.add_argument("--group-lookup", required=True, help=_LOOKUP)
     merge = add_for_workbooks("merge", _merge)

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 CODE = "code_good_service"
 NAME = "name_good_service"
 
+SHEET_KINDS = ("groups", "divisions")
+
 # A series across all releases of an area, and a series within one release.
 SERIES = ("area_id", "sheet_kind", CODE)
 RELEASE_SERIES = ("workbook_id", "sheet_kind", CODE)
@@ -43,10 +45,15 @@ DIVISIONS_SHEET = SheetLayout("cpi - data by major division ", 0, 2, 2, 3, 4)
 
 @dataclass(frozen=True)
 class WorkbookLayout:
-    """The coarse and the detailed sheet of a workbook."""
+    """The coarse and the detailed sheet of a workbook, and any unusual ways to spell months."""
 
     groups: SheetLayout = GROUPS_SHEET
     divisions: SheetLayout = DIVISIONS_SHEET
+    month_formats: tuple[str, ...] = ()
+
+    @property
+    def by_kind(self) -> dict[str, SheetLayout]:
+        return {"groups": self.groups, "divisions": self.divisions}
 
     @property
     def sheet_names(self) -> tuple[str, str]:

@@ -1,11 +1,15 @@
 """Understanding the header rows of an index sheet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from indexframe.functions.months import parse_month
+from indexframe.functions.months import parse_month, parse_month_as
 
-MONTH_COLUMNS_TYPE = "array<struct<date_month: date, index_col: int, pct_col: int>>"
+MONTH_COLUMNS_TYPE = (
+    "array<struct<date_month: date, index_col: int, pct_col: int, by_format: boolean>>"
+)
 
 
 def is_index_header(header: Column) -> Column:
@@ -23,27 +27,44 @@ def no_month_columns() -> Column:
     return F.array().cast(MONTH_COLUMNS_TYPE)
 
 
-def month_columns(headers: Column, dates: Column, last_label_col: Column) -> Column:
+def month_columns(
+    headers: Column,
+    dates: Column,
+    last_label_col: Column,
+    formats: Sequence[str] = (),
+    number_cols: Column | None = None,
+) -> Column:
     """Return a sheet's month columns from left to right, each paired with its ``%`` column.
 
     ``headers`` and ``dates`` map column positions to the texts of the header row and the date
     row. A dated column right of ``last_label_col`` holds indexes, unless the month before it
     took it as its ``%`` column. Whether that happened depends on all columns further left, so
     this is a fold rather than a comparison of neighbours.
+
+    A text that names no month in a usual way is tried in the ``formats``, unless its column is
+    among the ``number_cols`` of the date row. Such a month is marked ``by_format``.
     """
 
+    def read_month(position: Column, text: Column) -> Column:
+        if not formats:
+            return parse_month(text)
+        is_text = F.lit(True) if number_cols is None else ~F.array_contains(number_cols, position)
+        return F.coalesce(parse_month(text), F.when(is_text, parse_month_as(text, formats)))
+
     def add_month(found: Column, dated: Column) -> Column:
         position = dated["key"]
         was_taken = position.eqNullSafe(F.try_element_at(found, F.lit(-1))["pct_col"])
+        by_format = parse_month(dates[position]).isNull() if formats else F.lit(False)
         month = F.struct(
             dated["value"].alias("date_month"),
             position.alias("index_col"),
             F.when(is_pct_header(headers[position + 1]), position + 1).alias("pct_col"),
+            by_format.alias("by_format"),
         )
         return F.when(was_taken, found).otherwise(F.concat(found, F.array(month)))
 
     months = F.map_filter(
-        F.transform_values(dates, lambda _, text: parse_month(text)),
+        F.transform_values(dates, read_month),
         lambda position, month: (position > last_label_col) & month.isNotNull(),
     )
     paired = F.aggregate(F.sort_array(F.map_entries(months)), no_month_columns(), add_month)

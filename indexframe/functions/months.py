@@ -1,5 +1,6 @@
 """Reading, counting and printing calendar months. A month is the date of its first day."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,14 +18,26 @@ _MONTH_WORD = rf"(?i)(?<![a-z])(?:{'|'.join([*MONTH_NAMES, *_SHORT_NAMES, 'sept'
 _YEAR = r"(?<![0-9])[0-9]{4}(?![0-9])"
 _PLAUSIBLE_DATE = r"\A(?:19|20|21).*"
 
+# The fields of Spark's date patterns that a month format may use.
+_FIELD_SHAPES = {
+    "yyyy": "[0-9]{4}",
+    "yy": "[0-9]{2}",
+    "MMMM": "[A-Za-z]+",
+    "MMM": "[A-Za-z]{3}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+}
 
-def parse_month(text: Column, formats: Sequence[str] = ()) -> Column:
+
+def parse_month(text: Column) -> Column:
     """Return the month that a header cell names, or null.
 
     Understands ISO dates and timestamps, ``3/15/2024``, ``3/2024``, and any text with exactly
     one English month and one year, such as ``Dec.2022`` or ``Index Sept. 2023*``. A label that
     lacks either part is not completed from today's date. Impossible dates and years outside
-    1900 to 2199 give null. ``formats`` are further Spark date patterns, tried last.
+    1900 to 2199 give null.
     """
     undotted = F.translate(text, ".", "")
     has_one_of_each = (F.regexp_count(undotted, F.lit(_YEAR)) == 1) & (
@@ -41,8 +54,34 @@ def parse_month(text: Column, formats: Sequence[str] = ()) -> Column:
         .when(text.rlike(_MONTH_YEAR), F.regexp_replace(text, _MONTH_YEAR, "$2-$1"))
         .when(has_one_of_each, from_words)
     )
-    day = F.regexp_extract(iso_text, _PLAUSIBLE_DATE, 0).try_cast("date")
-    return month_start(F.coalesce(day, *(F.try_to_date(text, pattern) for pattern in formats)))
+    return month_start(F.regexp_extract(iso_text, _PLAUSIBLE_DATE, 0).try_cast("date"))
+
+
+def parse_month_as(text: Column, formats: Sequence[str]) -> Column:
+    """Return the month that a text names in the first of a publisher's own formats, or null.
+
+    A format such as ``MMM-yy`` must match the whole text less outer spaces. Two-digit years mean
+    2000 to 2099. Impossible dates and years outside 1900 to 2199 give null.
+    """
+    trimmed = F.trim(text)
+
+    def parse(pattern: str) -> Column:
+        day = F.try_to_date(F.when(trimmed.rlike(format_shape(pattern)), trimmed), pattern)
+        return F.when(F.year(day).between(1900, 2199), day)
+
+    return month_start(F.coalesce(*map(parse, formats), F.lit(None).cast("date")))
+
+
+def format_shape(pattern: str) -> str:
+    """Return the regular expression for texts in a format, which is stricter than Spark's parser.
+
+    Raises ``ValueError`` unless the format has a year and a month, and no letters but known fields.
+    """
+    fields = re.findall("y+|M+|d+|.", pattern)
+    unknown = [field for field in fields if field.isalpha() and field not in _FIELD_SHAPES]
+    if unknown or not {"y", "M"} <= set(pattern):
+        raise ValueError(f"month format {pattern!r} needs a year and a month from {[*_FIELD_SHAPES]}")
+    return rf"\A{''.join(_FIELD_SHAPES.get(field) or re.escape(field) for field in fields)}\z"
 
 
 def month_of_name(name: Column) -> Column:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexframe.analytics.views import area_reports, cross_area_report, lead_area_order
+from indexframe.analytics.views import (
+    area_reports,
+    cross_area_report,
+    lead_area_order,
+    unlabelled_series,
+)
 from indexframe.config import STANDARD_CONFIG, Config
 from indexframe.conventions import CODE, COMBINED_CODE, OVERALL_CODE
 from indexframe.functions.codes import is_food_series
@@ -34,15 +39,22 @@ def export_area_reports(
     output: str,
     config: Config = STANDARD_CONFIG,
 ) -> DataFrame:
-    """Write both wide reports of every area over its whole history, and return their cells."""
-    by_kind = {
-        "groups": area_reports(on_sheet(readings, "groups"), group_labels, config.groups_report),
-        "foods": area_reports(readings.where(is_food_series()), food_labels, config.foods_report),
+    """Write both wide reports of every area over its whole history, and return their cells.
+
+    ``output/omitted`` lists the series that got no column because the lookup lacks their code.
+    """
+    inputs = {
+        "groups": (on_sheet(readings, "groups"), group_labels),
+        "foods": (readings.where(is_food_series()), food_labels),
     }
+    specs = {"groups": config.groups_report, "foods": config.foods_report}
+    by_kind = {kind: area_reports(*given, specs[kind]) for kind, given in inputs.items()}
     reports = stage(stack_reports(by_kind))
     for kind in by_kind:
         of_kind = reports.where(F.col("report_kind") == kind)
         write_wide_reports(of_kind, f"{output}/wide_{kind}", "area_id")
+    omitted = {kind: unlabelled_series(*given) for kind, given in inputs.items()}
+    write_csv(stack_reports(omitted), f"{output}/omitted")
     refused = reports.where("refusal IS NOT NULL").select("area_id", "report_kind", "refusal.*")
     write_csv(refused, f"{output}/refused")
     return report_cells(reports)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexframe.conventions import STANDARD_WORKBOOK, WorkbookLayout
-from indexframe.operators.intake import inspect_workbooks, workbook_readings
+from indexframe.operators.intake import inspect_workbooks, workbook_readings, workbook_statuses
 from indexframe.operators.long_tables import long_divisions, long_groups
 from indexframe.sinks.commit_log import CommitLog
 from indexframe.sinks.files import write_parquet
@@ -43,6 +43,10 @@ class IncrementalPublisher:
         paths = [f"{self._output}/{table}/{folder}" for folder in folders]
         return self._spark.read.schema(STORED_TABLES[table]).parquet(*paths)
 
+    def finished_runs(self) -> int:
+        """Return how many runs have been committed."""
+        return self._log.latest()[0]
+
     def run(self, workbooks: DataFrame, group_labels: DataFrame) -> int:
         """Handle the workbooks that the ledger lacks, rejected ones too; return the run number."""
         finished_runs, state = self._log.latest()
@@ -73,7 +77,7 @@ class IncrementalPublisher:
             written = write_parquet(table, f"{self._output}/{name}/{folder}")
             return written.select("workbook_id", F.lit(name).alias("table_name"))
 
-        with cached(inspect_workbooks(workbooks, self._layout).drop("content")) as inspected:
+        with cached(inspect_workbooks(workbooks, self._layout)) as inspected:
             readings = workbook_readings(inspected)
             groups = write(long_groups(readings, group_labels), "long_groups")
             divisions = write(long_divisions(inspected), "long_divisions")
@@ -85,6 +89,8 @@ class IncrementalPublisher:
                     F.expr("count_if(table_name = 'long_divisions') AS division_rows"),
                 )
             )
-            statuses = inspected.select("workbook_id", F.lit(run_no).alias("run_no"), "status")
+            statuses = workbook_statuses(inspected).select(
+                "workbook_id", F.lit(run_no).alias("run_no"), "status"
+            )
             write(statuses.join(counts, "workbook_id", "left").fillna(0), "ledger")
         return folder

@@ -20,7 +20,7 @@ from indexframe.storage import cached, stage
 
 def scan_workbooks(workbooks: DataFrame, sheet_names: Sequence[str], output: str) -> DataFrame:
     """Write and return the ``cells`` of the named sheets; list the files with ``problems``."""
-    with cached(decode_workbooks(workbooks, sheet_names).drop("content")) as decoded:
+    with cached(decode_workbooks(workbooks, sheet_names)) as decoded:
         cells = write_parquet(workbook_cells(decoded), f"{output}/cells")
         write_parquet(decoding_problems(decoded, sheet_names), f"{output}/problems")
     return cells
@@ -30,9 +30,10 @@ def check_intake(
     workbooks: DataFrame, output: str, layout: WorkbookLayout = STANDARD_WORKBOOK
 ) -> DataFrame:
     """Return every workbook's status, and copy the rejected files unchanged to ``quarantine``."""
-    details = ("area_id", "file_name", "fetched_at", "decode_error")
+    details = ("area_id", "file_name", "fetched_at", "decode_error", "chunk")
     rejected_bytes = "IF(status = 'ok', NULL, content) AS content"
-    report = stage(intake_report(inspect_workbooks(workbooks, layout), *details, rejected_bytes))
+    inspected = inspect_workbooks(workbooks, layout, load=(), keep_content=True)
+    report = stage(intake_report(inspected, *details, rejected_bytes))
     write_parquet(rejected_workbooks(report, "content"), f"{output}/quarantine")
     return report.drop(*details, "content")
 

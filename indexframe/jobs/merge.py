@@ -13,29 +13,33 @@ from indexframe.sinks.files import write_parquet
 from indexframe.sinks.merge_table import MergeTable, greatest_wins
 from indexframe.storage import cached
 
+# Of two downloaded figures for the same series and month, the greater by these is the newer.
+DOWNLOAD_ORDER = ("fetched_at", "workbook_id", "index_col", "row_idx")
+
 _KEY = (*SERIES, "date_month")
 _FIGURE = """area_id bigint, sheet_kind string, code_good_service string, date_month date,
     name_good_service string, cpi_index double, pct_change double"""
 
 
-def current_readings_table(
-    spark: SparkSession, path: str, buckets: int | None = None
-) -> MergeTable:
+def current_readings_table(spark: SparkSession, path: str) -> MergeTable:
     """Open the table that holds the newest released reading of every series and month."""
     schema = StructType.fromDDL(f"{_FIGURE}, reading_id bigint, released_at timestamp_ntz")
-    return MergeTable(spark, path, schema, greatest_wins(_KEY, RELEASE_ORDER), SERIES, buckets)
+    return MergeTable(spark, path, schema, greatest_wins(_KEY, RELEASE_ORDER))
 
 
 def upsert_by_load_year(readings: DataFrame, path: str) -> DataFrame:
     """Merge an archive into the table at ``path``, one year of ``loaded_at`` at a time.
 
-    A batch is recorded under its year and size. So a rerun resumes after the last finished one,
-    and takes up a year again only if rows were added to it.
+    A batch is recorded under its year and a checksum of its rows. So a rerun resumes after the
+    last finished one, and takes up a year again only if anything in it has changed.
     """
     table = current_readings_table(readings.sparkSession, path)
     done = table.merged_batches()
-    for year, rows in sorted(readings.groupBy(F.year("loaded_at")).count().collect()):
-        name = f"loaded in {year} ({rows} rows)"
+    # A hash skips nulls, so it is also told where they stand.
+    row_hash = F.xxhash64(*readings.columns, *map(F.isnull, readings.columns))
+    checksums = readings.groupBy(F.year("loaded_at")).agg(F.sum(row_hash.cast("decimal(28)")))
+    for year, checksum in sorted(checksums.collect()):
+        name = f"loaded in {year} (checksum {checksum})"
         if name not in done:
             in_year = f"""loaded_at BETWEEN TIMESTAMP_NTZ '{year:04d}-01-01'
                           AND TIMESTAMP_NTZ '{year:04d}-12-31 23:59:59.999999'"""
@@ -54,10 +58,10 @@ def merge_workbooks(
     schema = StructType.fromDDL(
         f"{_FIGURE}, workbook_id bigint, fetched_at timestamp_ntz, index_col int, row_idx int"
     )
-    newest = greatest_wins(_KEY, ["fetched_at", "workbook_id", "index_col", "row_idx"])
-    table = MergeTable(workbooks.sparkSession, f"{output}/figures", schema, newest, SERIES)
+    newest = greatest_wins(_KEY, DOWNLOAD_ORDER)
+    table = MergeTable(workbooks.sparkSession, f"{output}/figures", schema, newest)
     rejected_path = f"{output}/rejected/batch={quote(batch_name, safe='')}"
-    with cached(inspect_workbooks(workbooks, layout).drop("content")) as inspected:
+    with cached(inspect_workbooks(workbooks, layout)) as inspected:
         write_parquet(rejected_workbooks(inspected), rejected_path)
         table.merge(workbook_readings(inspected), batch_name)
     return table.read().drop("index_col", "row_idx")

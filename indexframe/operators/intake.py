@@ -4,18 +4,23 @@ A decoded workbook carries its own headers, so nothing here shuffles and all of
 on a stream.
 """
 
+from collections.abc import Collection
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexframe.conventions import CODE, NAME, STANDARD_WORKBOOK, WorkbookLayout
+from indexframe.conventions import SHEET_KINDS, STANDARD_WORKBOOK, WorkbookLayout
 from indexframe.functions.codes import normalize_code
 from indexframe.functions.headers import month_columns
-from indexframe.functions.numbers import to_number
 from indexframe.operators.series import on_sheet
-from indexframe.operators.sheets import READING_COLUMNS, coded_lines, unpivot_months
-from indexframe.sources.workbooks import decode_workbooks
+from indexframe.operators.sheets import (
+    READING_COLUMNS,
+    coded_lines,
+    unpivot_in_order,
+    unpivot_months,
+)
+from indexframe.sources.workbooks import Panes, decode_workbooks
 
 FILE_COLUMNS = ("workbook_id", "area_id", "file_name", "fetched_at")
 
@@ -26,38 +31,57 @@ _STATUS = """CASE WHEN grids IS NULL THEN 'unreadable'
 
 
 def inspect_workbooks(
-    workbooks: DataFrame, layout: WorkbookLayout = STANDARD_WORKBOOK
+    workbooks: DataFrame,
+    layout: WorkbookLayout = STANDARD_WORKBOOK,
+    *,
+    load: Collection[str] = SHEET_KINDS,
+    keep_content: bool = False,
 ) -> DataFrame:
     """Decode each workbook, find the month columns of its two sheets and decide its ``status``.
 
     The status is the first that applies of ``unreadable``, ``missing_sheet`` and ``no_months``,
-    else ``ok``. The other functions in this module take the result.
+    else ``ok``. Only the kinds of sheet to ``load`` bring their lines along. A very long workbook
+    takes several rows, each with its headers and codes; the other functions in this module take
+    the result and allow for that.
     """
 
     def with_months(sheet: Column) -> Column:
         grid = F.col("grids")[sheet["sheet"]]
+        date_row = grid[sheet["date_row_idx"]]
         months = month_columns(
             grid[sheet["header_row_idx"]]["cells"],
-            grid[sheet["date_row_idx"]]["cells"],
+            date_row["cells"],
             F.greatest(sheet["code_col"], sheet["name_col"]),
+            layout.month_formats,
+            date_row["number_cols"],
         )
         return sheet.withField("months", F.when(grid.isNotNull(), months))
 
-    layouts = F.array(*(_literal(sheet_kind=kind, **at) for kind, at in asdict(layout).items()))
+    by_kind = layout.by_kind.items()
+    panes = {
+        at.sheet: Panes((at.header_row_idx, at.date_row_idx), at.code_col, kind in load)
+        for kind, at in by_kind
+    }
+    layouts = F.array(*(_literal(sheet_kind=kind, **asdict(at)) for kind, at in by_kind))
     # Exploding a one-element array keeps the optimizer from copying the header analysis into
     # every later filter on the status.
     sheets = F.explode(F.array(F.transform(layouts, with_months)))
     return (
-        decode_workbooks(workbooks, layout.sheet_names)
+        decode_workbooks(workbooks, panes, keep_content)
         .withColumn("sheets", sheets)
         .withColumn("status", F.expr(_STATUS))
     )
 
 
+def workbook_statuses(inspected: DataFrame, *carried: str) -> DataFrame:
+    """List every workbook once with its ``status``, and the ``carried`` columns."""
+    return inspected.where("chunk = 0").select(*FILE_COLUMNS, "status", "decode_error", *carried)
+
+
 def intake_report(inspected: DataFrame, *carried: str) -> DataFrame:
     """Return each workbook's status, month counts and span, and the ``carried`` columns."""
     months = "flatten(array_compact(sheets.months)).date_month"
-    return inspected.selectExpr(
+    return inspected.where("chunk = 0").selectExpr(
         "workbook_id",
         "status",
         "array_size(sheets[0].months) AS group_months",
@@ -70,54 +94,59 @@ def intake_report(inspected: DataFrame, *carried: str) -> DataFrame:
 
 def rejected_workbooks(inspected: DataFrame, *carried: str) -> DataFrame:
     """List the rejected workbooks with the reason, and the ``carried`` columns."""
-    return inspected.where("status <> 'ok'").select(
-        *FILE_COLUMNS, "status", "decode_error", *carried
-    )
+    return workbook_statuses(inspected, *carried).where("status <> 'ok'")
 
 
-def workbook_readings(inspected: DataFrame) -> DataFrame:
-    """Return one row per accepted workbook, sheet, line with a code, and month column."""
+def workbook_readings(inspected: DataFrame, *carried: str) -> DataFrame:
+    """Return one row per accepted workbook, sheet, line with a code, and month column.
+
+    ``by_format`` can be ``carried`` along, to tell which months one of the layout's formats gave.
+    """
     lines = (
         _accepted_sheets(inspected)
         .select("*", F.explode("lines").alias("row_idx", "line"))
+        .where("NOT line.is_repeat")
         .select(
             *FILE_COLUMNS, "sheet_kind", "row_idx", "code_col", "name_col", "months", "line.cells"
         )
     )
     return unpivot_months(coded_lines(lines)).select(
-        *FILE_COLUMNS, "sheet_kind", "row_idx", "index_col", *READING_COLUMNS
+        *FILE_COLUMNS, "sheet_kind", "row_idx", "index_col", *READING_COLUMNS, *carried
     )
 
 
 def ordered_readings(inspected: DataFrame, sheet_kind: str) -> DataFrame:
     """Return one sheet's readings with their ``position`` by code, month, column and row.
 
-    A sheet is sorted while it is still a single row, which spares the shuffle of a window.
+    Every chunk knows all codes of its sheet, so sorting those spares the shuffle of a window.
     """
+    entries, order, starts = F.col("entries"), F.col("order"), F.col("starts")
 
-    def readings_of(row_idx: Column, line: Column) -> Column:
-        cells = line["cells"]
-        return F.transform(
-            "months",
-            lambda month: F.struct(
-                normalize_code(cells[F.col("code_col")]).alias(CODE),
-                month["date_month"].alias("date_month"),
-                month["index_col"].alias("index_col"),
-                row_idx.alias("row_idx"),
-                cells[F.col("name_col")].alias(NAME),
-                cells[month["index_col"]].alias("cpi_index"),
-                cells[month["pct_col"]].alias("pct_change"),
-            ),
-        )
+    def sort_key(entry: Column, at: Column) -> Column:
+        code = normalize_code(entry["value"]["cells"][F.col("code_col")])
+        return F.struct(code.alias("code"), entry["key"].alias("row_idx"), at.alias("at"))
 
-    readings = F.flatten(F.map_values(F.transform_values("lines", readings_of)))
-    return (
+    def starts_code(place: Column) -> Column:
+        return ~F.get(order, place)["code"].eqNullSafe(F.get(order, place - 1)["code"])
+
+    def lines_of_code(start: Column, end: Column) -> Column:
+        lines = F.transform(F.sequence(start, end - 1), lambda at: entries[order[at]["at"]]["value"])
+        return F.struct(start.alias("lines_before_code"), lines.alias("same_code"))
+
+    codes = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), lines_of_code)
+    carried = ("workbook_id", "code_col", "name_col", "months")
+    lines = (
         on_sheet(_accepted_sheets(inspected), sheet_kind)
-        .select("workbook_id", F.posexplode(F.sort_array(readings)).alias("offset", "reading"))
-        .selectExpr("workbook_id", "offset + 1 AS position", "reading.*")
-        .withColumns({name: to_number(F.col(name)) for name in ("cpi_index", "pct_change")})
-        .select("workbook_id", "position", *READING_COLUMNS)
+        .withColumns({"entries": F.map_entries("lines"), "months": F.sort_array("months")})
+        .withColumn("order", F.sort_array(F.transform(entries, sort_key)))
+        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(order)), starts_code))
+        .select(*carried, F.inline_outer(codes))
+        .withColumn("lines_with_code", F.size("same_code"))
+        .select("*", F.posexplode("same_code").alias("line_offset", "line"))
+        .where("NOT line.is_repeat")
+        .select(*carried, "lines_before_code", "lines_with_code", "line_offset", "line.cells")
     )
+    return unpivot_in_order(coded_lines(lines)).select("workbook_id", "position", *READING_COLUMNS)
 
 
 def _accepted_sheets(inspected: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from indexframe.functions.headers import is_index_header, is_pct_header, month_c
 from indexframe.functions.months import month_end, month_label, parse_month
 from indexframe.functions.numbers import to_number
 from indexframe.operators.large_groups import with_ranks
+from indexframe.storage import stage
 
 SHEET = ("workbook_id", "sheet")
 READING_COLUMNS = (CODE, NAME, "date_month", "cpi_index", "pct_change")
@@ -157,6 +158,7 @@ def unpivot_months(lines: DataFrame) -> DataFrame:
             "*",
             "month.index_col",
             "month.date_month",
+            "month.by_format",
             to_number(F.expr("cells[month.index_col]")).alias("cpi_index"),
             to_number(F.expr("cells[month.pct_col]")).alias("pct_change"),
         )
@@ -164,6 +166,17 @@ def unpivot_months(lines: DataFrame) -> DataFrame:
     )
 
 
+def unpivot_in_order(lines: DataFrame) -> DataFrame:
+    """Unpivot lines whose ``months`` are sorted, and add the ``position`` by code and month.
+
+    Every line has the same months, so it follows from the ``lines_before_code``, the
+    ``lines_with_code`` and the line's place among those, ``line_offset``.
+    """
+    position = "lines_before_code * month_count + month_offset * lines_with_code + line_offset + 1"
+    readings = unpivot_months(lines.withColumn("month_count", F.size("months")))
+    return readings.withColumn("position", F.expr(position).cast("int"))
+
+
 def load_sheets(cells: DataFrame) -> DataFrame:
     """Unpivot sheets of any layouts, each with its own months, into one long table."""
     lines = coded_lines(sheet_lines(cells)).join(_months_in_order(cells), list(SHEET))
@@ -173,29 +186,16 @@ def load_sheets(cells: DataFrame) -> DataFrame:
 def load_numbered_sheets(cells: DataFrame) -> DataFrame:
     """Unpivot sheets and give each reading its ``position`` by code, month, column and row.
 
-    Every line has the same months, so the position follows from the line's place among the
-    codes. Only the code column is sorted, however many readings a sheet has.
+    Only the lines are sorted, however many months a sheet has.
     """
-    codes = (
-        cells.where("row_idx >= data_start_row AND col_idx = code_col")
-        .select(*SHEET, "row_idx", normalize_code(F.col("cell_text")).alias(CODE))
-        .distinct()
-    )
-    places = with_ranks(codes, SHEET, CODE, ["row_idx"]).selectExpr(
-        *SHEET,
-        "row_idx",
+    lines = with_ranks(stage(coded_lines(sheet_lines(cells))), SHEET, CODE, ["row_idx"]).selectExpr(
+        "*",
         "first_tied - 1 AS lines_before_code",
         "last_tied - first_tied + 1 AS lines_with_code",
-        "position - first_tied + 1 AS line_within_code",
-    )
-    lines = (
-        coded_lines(sheet_lines(cells))
-        .join(places.join(_months_in_order(cells), list(SHEET)), [*SHEET, "row_idx"])
-        .withColumn("month_count", F.size("months"))
+        "position - first_tied AS line_offset",
     )
-    position = """int(lines_before_code * month_count + month_offset * lines_with_code
-                      + line_within_code) AS position"""
-    return unpivot_months(lines).selectExpr(*SHEET, position, *READING_COLUMNS)
+    readings = unpivot_in_order(lines.join(_months_in_order(cells), list(SHEET)))
+    return readings.select(*SHEET, "position", *READING_COLUMNS)
 
 
 def unloadable_sheets(raw_cells: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def metadata_span_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``verdict`` is ``agrees`` or ``differs``, or else names what is lacking for a comparison.
     It catches files that were uploaded under an old description.
     """
-    intake = intake_report(inspect_workbooks(read_files(spark, data_dir, "workbook_files")))
+    workbooks = read_files(spark, data_dir, "workbook_files")
+    intake = intake_report(inspect_workbooks(workbooks, load=()))
     catalogue = parse_metadata(read_table(spark, data_dir, "download_metadata"))
     return downloads.span_check(intake, catalogue)
 

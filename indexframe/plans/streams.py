@@ -1,4 +1,7 @@
-"""The streaming jobs, backfilled by replaying the archive in batches."""
+"""The streaming jobs, backfilled by replaying the archive in batches.
+
+Called again with the same ``output``, each resumes where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,54 +16,63 @@ def stream_publish_workbooks(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append the readings of arriving workbooks to one long table."""
-    workbooks = replay_table(spark, data_dir, "workbook_files")
-    return downloads.publish_workbooks(workbooks, output or new_folder(spark, "arrivals"))
+    output = output or new_folder(spark, "arrivals")
+    workbooks = replay_table(spark, data_dir, "workbook_files", output)
+    return downloads.publish_workbooks(workbooks, output)
 
 
 def stream_match_metadata(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Pair arriving downloads with the portal's records, which come on a stream of their own."""
-    files = replay_table(spark, data_dir, "workbook_files", without=["file_name", "content"])
-    records = replay_table(spark, data_dir, "download_metadata", without=["body"])
-    return downloads.match_metadata(files, records, output or new_folder(spark, "matches"))
+    output = output or new_folder(spark, "matches")
+    unused = ["file_name", "content"]
+    files = replay_table(spark, data_dir, "workbook_files", output, without=unused)
+    records = replay_table(spark, data_dir, "download_metadata", output, without=["body"])
+    return downloads.match_metadata(files, records, output)
 
 
 def stream_label_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Label group readings as they arrive, passing each on once."""
-    stream = replay_table(spark, data_dir, "index_readings", without=["released_at", "loaded_at"])
-    labels = read_table(spark, data_dir, "group_labels")
-    return readings.label_readings(stream, labels, output or new_folder(spark, "labelled"))
+    output = output or new_folder(spark, "labelled")
+    unused = ["released_at", "loaded_at"]
+    stream = replay_table(spark, data_dir, "index_readings", output, without=unused)
+    return readings.label_readings(stream, read_table(spark, data_dir, "group_labels"), output)
 
 
 def stream_latest_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a live table of the latest reading of every series."""
-    stream = replay_table(spark, data_dir, "index_readings", without=["workbook_id", "loaded_at"])
-    return readings.latest_readings(stream, output or new_folder(spark, "latest"))
+    output = output or new_folder(spark, "latest")
+    unused = ["workbook_id", "loaded_at"]
+    stream = replay_table(spark, data_dir, "index_readings", output, without=unused)
+    return readings.latest_readings(stream, output)
 
 
 def stream_report_ranking(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each area's ranking of report columns up to date."""
+    output = output or new_folder(spark, "ranking")
     unused = ["workbook_id", NAME, "pct_change", "loaded_at"]
-    stream = replay_table(spark, data_dir, "index_readings", without=unused)
-    return readings.report_ranking(stream, output or new_folder(spark, "ranking"))
+    stream = replay_table(spark, data_dir, "index_readings", output, without=unused)
+    return readings.report_ranking(stream, output)
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count arriving readings per day of release, with how many are empty or late."""
+    output = output or new_folder(spark, "daily")
     unused = ["workbook_id", "area_id", CODE, NAME, "pct_change"]
-    stream = replay_table(spark, data_dir, "index_readings", without=unused)
-    return readings.daily_intake(stream, output or new_folder(spark, "daily"))
+    stream = replay_table(spark, data_dir, "index_readings", output, without=unused)
+    return readings.daily_intake(stream, output)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert on monthly moves of ten percent, and withdraw the alert if a revision undoes one."""
+    output = output or new_folder(spark, "alerts")
     unused = ["workbook_id", NAME, "cpi_index", "loaded_at"]
-    stream = replay_table(spark, data_dir, "index_readings", without=unused)
-    return readings.price_alerts(stream, output or new_folder(spark, "alerts"))
+    stream = replay_table(spark, data_dir, "index_readings", output, without=unused)
+    return readings.price_alerts(stream, output)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +23,19 @@ class CommitLog:
         self._folder = folder
 
     def latest(self) -> tuple[int, dict]:
-        """Return the number of the last commit and its state; 0 and nothing before the first."""
-        names = [n for n in SharedPath(self._spark, self._folder).children() if n.endswith(".json")]
-        if not names:
-            return 0, {}
-        number = int(names[-1].removesuffix(".json"))
-        return number, json.loads(self._file(number).read_text())
+        """Return the number of the last commit and its state; 0 and nothing before the first.
+
+        Commits are numbered without gaps, so a few probes find the last one of however many.
+        """
+
+        def is_absent(number: int) -> bool:
+            return not self._file(number).is_file()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        return number, json.loads(self._file(number).read_text()) if number else {}
 
     def commit(self, number: int, state: dict) -> None:
         """Make ``state`` the current one."""

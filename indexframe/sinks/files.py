@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexframe.functions.csv_text import csv_record
@@ -28,18 +29,20 @@ CSV_DIALECT = {
 # A file whose fields may hold line breaks cannot be split, so each must suit one reading task.
 ROWS_PER_CSV_FILE = 1_000_000
 
-_CSV_WRITING = {
-    **CSV_DIALECT,
-    # On a local disk Hadoop would put a hidden checksum beside each file, which doubles their
-    # number and makes a report unreadable to Spark once an editor has touched it.
+# On a local disk Hadoop would put a hidden checksum beside each file, which doubles their number
+# and makes a report unreadable to Spark once an editor has touched it.
+_WITHOUT_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
 
+# For files that bring their own header as the first record.
+_WHOLE_FILES = {**CSV_DIALECT, **_WITHOUT_CHECKSUMS, "header": False, "maxRecordsPerFile": 0}
 
-def write_parquet(table: DataFrame, path: str) -> DataFrame:
+
+def write_parquet(table: DataFrame, path: str, **options: object) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a scan of it."""
-    _replacing(table, path).parquet(path)
+    _replacing(table, path).options(**options).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -49,8 +52,8 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Spaces, quotes, line breaks, leading zeros and every digit of a double survive the round
     trip. Only an empty text does not: it comes back as null.
     """
-    writer = _replacing(table, path, partition_by)
-    writer.options(**_CSV_WRITING, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
+    writer = _replacing(table, path, partition_by).options(**CSV_DIALECT, **_WITHOUT_CHECKSUMS)
+    writer.option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path)
     reader = table.sparkSession.read.schema(table.schema).options(**CSV_DIALECT, multiLine=True)
     written = reader.csv(path)
     return written.select(table.columns) if partition_by else written
@@ -61,44 +64,89 @@ def write_long_table(table: DataFrame, path: str) -> DataFrame:
     return write_csv(table.sortWithinPartitions("workbook_id", "position"), path)
 
 
+def write_workbook_files(table: DataFrame, workbooks: DataFrame, path: str) -> DataFrame:
+    """Write a long table as one CSV file for each of ``workbooks``, without id and position.
+
+    A workbook without rows gets only the header. Returns the records as they read back, with
+    their ``workbook_id``, their ``line_no`` from 1 and their file's ``header_line``.
+    """
+    fields = table.drop("workbook_id", "position").schema
+    records = table.select("workbook_id", "position", *(F.col(n).cast("string") for n in fields.names))
+    headers = workbooks.select("workbook_id", F.lit(0), *map(F.lit, fields.names))
+    lines = records.union(headers).repartition("workbook_id")
+    in_order = lines.sortWithinPartitions("workbook_id", "position").drop("position")
+    _replacing(in_order, path, ["workbook_id"]).options(**_WHOLE_FILES).csv(path)
+
+    spark = table.sparkSession
+    reader = spark.read.schema(", ".join(f"{name} string" for name in fields.names))
+    with _few_listing_tasks(spark):
+        texts = reader.options(**CSV_DIALECT).csv(
+            path, header=False, multiLine=True, recursiveFileLookup=True
+        )
+    in_file = Window.partitionBy("workbook_id").orderBy("serial")
+    places = {
+        "workbook_id": _folder_id(F.col("_metadata.file_path")),
+        "serial": F.monotonically_increasing_id(),
+    }
+    return (
+        texts.withColumns(places)
+        .select(
+            "workbook_id",
+            (F.row_number().over(in_file) - 1).alias("line_no"),
+            F.first(F.concat_ws(",", *fields.names)).over(in_file).alias("header_line"),
+            *(F.col(field.name).try_cast(field.dataType) for field in fields),
+        )
+        .where("line_no > 0")
+    )
+
+
 def write_wide_reports(reports: DataFrame, path: str, by: str = "workbook_id") -> None:
     """Write each report as one CSV file with its own header, in ``path/<by>=<id>``.
 
-    Reports differ in width, so their records are formatted here and the writer is told to pass
-    them through line by line. A report is one row until then, and therefore stays in one task
-    and one file.
+    A report is one row until it is written, and therefore stays in one task and one file. Reports
+    differ in width, so their records are formatted here and passed through the writer. That cannot
+    carry a line break, so reports with one in a label are written as columns, width by width.
     """
 
-    def record(line: Column) -> Column:
+    def fields(line: Column) -> Column:
         dates = F.array(line["date_month"].cast("string"), month_label(line["date_month"]))
-        return csv_record(F.concat(dates, line["figures"].cast("array<string>")))
-
-    # Passing a line break through would make the writer quote it, so a header is cut at each.
-    header_lines = F.split(csv_record(F.concat(F.lit(DATE_HEADER), "labels")), "[\r\n]+")
-    texts = F.concat(header_lines, F.transform("lines", record))
-    lines = (
-        spread(reports)
-        .select(by, F.posexplode(texts).alias("line_no", "text"))
-        .sortWithinPartitions(by, "line_no")
-        .drop("line_no")
-    )
-    writer = _replacing(lines, path, [by]).options(**_CSV_WRITING, maxRecordsPerFile=0)
-    writer.csv(path, header=False, sep="\x1f", quote="", escapeQuotes=False)
+        return F.concat(dates, line["figures"].cast("array<string>"))
+
+    header = F.concat(F.lit(DATE_HEADER), "labels")
+    has_break = F.concat_ws("", "labels").rlike("[\r\n]")
+
+    def records(chosen: Column, *columns: Column) -> DataFrame:
+        lines = F.posexplode(F.array_prepend(F.transform("lines", fields), header))
+        numbered = spread(reports.where(chosen)).select(by, lines.alias("line_no", "fields"))
+        return numbered.sortWithinPartitions(by, "line_no").select(by, *columns)
+
+    writer = _replacing(records(~has_break, csv_record(F.col("fields"))), path, [by])
+    writer.options(**_WHOLE_FILES).csv(path, sep="\r", quote="", escapeQuotes=False)
+    for (width,) in reports.where(has_break).select(F.size(header)).distinct().collect():
+        columns = (F.col("fields")[at] for at in range(width))
+        of_width = records(has_break & (F.size(header) == width), *columns)
+        of_width.write.mode("append").partitionBy(by).options(**_WHOLE_FILES).csv(path)
 
 
 def read_wide_reports(spark: SparkSession, path: str) -> DataFrame:
     """Return the ``workbook_id`` and ``content`` of each file from ``write_wide_reports``."""
-    # Spark would otherwise start a task for every folder, just to find its one file.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    with default_settings(spark, listing):
+    with _few_listing_tasks(spark):
         files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return files.selectExpr(
-        "bigint(regexp_extract(path, '=([^/]+)/[^/]+$')) AS workbook_id",
-        "string(content) AS content",
+    return files.select(
+        _folder_id(F.col("path")).alias("workbook_id"), F.col("content").cast("string")
     )
 
 
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark from starting a task for every folder, just to find its one file."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def _folder_id(file_path: Column) -> Column:
+    return F.regexp_extract(file_path, "=([^/]+)/[^/]+$", 1).cast("bigint")
+
+
 def _replacing(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """Return a writer that replaces the whole folder of the table at ``path``.
 

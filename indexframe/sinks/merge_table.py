@@ -4,11 +4,9 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexframe.operators.series import keep_greatest
-from indexframe.session import lasting_partitions
 from indexframe.sinks.commit_log import CommitLog
 from indexframe.storage import SharedPath
 
@@ -31,10 +29,12 @@ def greatest_wins(key: Sequence[str], order: Sequence[str]) -> Resolver:
 class MergeTable:
     """A stored table that takes in batches of rows, each batch wholly or not at all.
 
-    ``resolve`` turns stored and new rows together into the rows to keep. Rows are spread over
-    ``buckets`` by a hash of ``bucket_by``, and a merge reads and rewrites only the buckets that
-    its batch touches. The new files count once they are committed, so readers see the earlier
-    table until then, also after a stop. Replaced files stay for readers that still use them.
+    ``resolve`` turns any rows into those to keep, and must give the same whether it sees them at
+    once or in parts. A merge writes only its own resolved batch, as a new layer, and reading
+    resolves the layers. Beyond ``max_layers`` the newest are folded into one, together with any
+    older one that they have caught up with in size. So a row is rewritten only a logarithmic
+    number of times. New files count once they are committed; readers see the earlier table until
+    then, also after a stop. Folded layers stay for readers that still use them.
     """
 
     def __init__(
@@ -43,63 +43,66 @@ class MergeTable:
         path: str,
         schema: StructType,
         resolve: Resolver,
-        bucket_by: Sequence[str],
-        buckets: int | None = None,
+        max_layers: int = 16,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._resolve = resolve
-        self._bucket_by = bucket_by
-        self._initial_buckets = buckets or lasting_partitions(spark)
+        self._max_layers = max_layers
         self._log = CommitLog(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
         """Return the table as of the last finished merge."""
-        return self._scan(list(self._state()[1]["folders"].values()))
+        layers = self._state()[1]["layers"]
+        rows = self._scan(layers)
+        return self._resolve(rows).select(*self._schema.names) if len(layers) > 1 else rows
 
     def merged_batches(self) -> list[str]:
         """Return the names of the merged batches that were given one, oldest first."""
         return self._state()[1]["batches"]
 
-    def merge(self, batch: DataFrame, name: str | None = None) -> None:
-        """Insert the new keys of ``batch`` and update the stored ones."""
+    def merge(self, batch: DataFrame, name: str | None = None) -> DataFrame:
+        """Insert the new keys of ``batch`` and update the stored ones; return it as written."""
         number, state = self._state()
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), state["buckets"]).alias("bucket")
-        rows = batch.select(*self._schema.names)
-        folders, touched = state["folders"], set()
-        if folders:
-            touched = {f"bucket={row.bucket}" for row in rows.select(bucket).distinct().collect()}
-        replaced = [folders.pop(part) for part in sorted(touched & folders.keys())]
-        rows = self._scan(replaced).unionByName(rows)
-
-        # Rebalancing gives a small bucket one file and splits a hot one over many tasks.
-        written = f"data/{number + 1}-{uuid.uuid4().hex}"
-        merged = self._resolve(rows).select(*self._schema.names, bucket).hint("rebalance", "bucket")
-        merged.write.partitionBy("bucket").parquet(f"{self._path}/{written}")
-
-        folders.update({part: f"{written}/{part}" for part in self._buckets_in(written)})
-        state["batches"] += [name] if name else []
-        self._log.commit(number + 1, state)
+        newest = self._write_layer(batch.select(*self._schema.names))
+        layers = [*state["layers"], newest]
+        if len(layers) > self._max_layers:
+            layers = self._fold(layers)
+        batches = state["batches"] + ([name] if name else [])
+        self._log.commit(number + 1, {"layers": layers, "batches": batches})
+        return self._scan([newest])
 
     def unused_folders(self) -> list[str]:
-        """List replaced or abandoned folders, for a retention policy to clear between merges."""
-        in_use = set(self._state()[1]["folders"].values())
-        folders = (
-            f"data/{written}/{part}"
-            for written in SharedPath(self._spark, f"{self._path}/data").children()
-            for part in self._buckets_in(f"data/{written}")
-        )
-        return [f"{self._path}/{folder}" for folder in folders if folder not in in_use]
+        """List folded or abandoned layers, for a retention policy to clear between merges."""
+        in_use = {layer["folder"].partition("/")[0] for layer in self._state()[1]["layers"]}
+        folders = SharedPath(self._spark, f"{self._path}/data").children()
+        return [f"{self._path}/data/{folder}" for folder in folders if folder not in in_use]
 
     def _state(self) -> tuple[int, dict]:
         number, state = self._log.latest()
-        return number, state or {"buckets": self._initial_buckets, "folders": {}, "batches": []}
-
-    def _buckets_in(self, folder: str) -> list[str]:
-        names = SharedPath(self._spark, f"{self._path}/{folder}").children()
-        return [name for name in names if name.startswith("bucket=")]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in folders]
+        if "folders" in state:
+            # Version 0.1 kept disjoint buckets, which read as layers just as well.
+            buckets = (folder.removeprefix("data/") for folder in state["folders"].values())
+            state["layers"] = [self._describe(bucket) for bucket in buckets]
+        return number, state or {"layers": [], "batches": []}
+
+    def _fold(self, layers: list[dict]) -> list[dict]:
+        sizes = [layer["bytes"] for layer in layers]
+        first = len(layers) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return [*layers[:first], self._write_layer(self._scan(layers[first:]))]
+
+    def _write_layer(self, rows: DataFrame) -> dict:
+        folder = uuid.uuid4().hex
+        self._resolve(rows).select(*self._schema.names).write.parquet(f"{self._path}/data/{folder}")
+        return self._describe(folder)
+
+    def _describe(self, folder: str) -> dict:
+        size = SharedPath(self._spark, f"{self._path}/data/{folder}").size()
+        return {"folder": folder, "bytes": size}
+
+    def _scan(self, layers: Sequence[dict]) -> DataFrame:
+        paths = [f"{self._path}/data/{layer['folder']}" for layer in layers]
         return self._spark.read.schema(self._schema).parquet(*paths)

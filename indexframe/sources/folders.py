@@ -1,10 +1,8 @@
 """Folders of loose files, read into the shape of the archive's file tables."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from indexframe.storage import SharedPath
+from indexframe.storage import SharedPath, listed_files, stage
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -33,23 +31,33 @@ def describe_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """Return ``file_name, area_id, modified_at, content`` for a folder or a single file."""
-    files = spark.read.format("binaryFile").options(**folder_options(extension)).load(folder)
-    return describe_files(_with_empty_files(files), folder)
+    """Return ``file_name, area_id, modified_at, content`` for a folder or a single file.
+
+    The ``unread_files`` are included, so that jobs report them rather than let them vanish.
+    """
+    files = _scan(spark, folder, extension)
+    return describe_files(files.unionByName(_passed_over(files, folder, extension)), folder)
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the files of zero bytes, which Spark lists but does not scan, dated to the epoch.
+def unread_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """Return the files that Spark's scans pass over, without content and dated to the epoch.
 
-    A failed download often leaves such a file, and it should be reported rather than vanish.
+    Those are files of zero bytes, which failed downloads often leave, and files whose names start
+    with ``_`` or ``.``.
     """
-    listed = files.inputFiles()
-    if files.count() == len(listed):
-        return files
-    paths = files.sparkSession.createDataFrame(
-        [(unquote(uri).replace(":///", ":/", 1),) for uri in listed], "path string"
-    )
-    empty = paths.join(files, "path", "anti").selectExpr(
+    return describe_files(_passed_over(_scan(spark, folder, extension), folder, extension), folder)
+
+
+def _scan(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**folder_options(extension)).load(folder)
+
+
+def _passed_over(files: DataFrame, folder: str, extension: str) -> DataFrame:
+    spark = files.sparkSession
+    hidden = SharedPath(spark, folder).find(f"[_.]{folder_options(extension)['pathGlobFilter']}")
+    paths = listed_files(files).join(files, "path", "anti")
+    if hidden:
+        paths = paths.union(spark.createDataFrame(zip(hidden), "path string"))
+    return stage(paths).selectExpr(
         "path", "timestamp_seconds(0) AS modificationTime", "0L AS length", "X'' AS content"
     )
-    return files.unionByName(empty)

@@ -13,25 +13,33 @@ LOOKUP_HEADERS = {
     "groups": ("code_good_service", "name_good_service", "short_name_good_service"),
     "foods": ("code_food", "name_food", "short_name_food"),
 }
+COMMON_NAMES = {
+    own: common for header in LOOKUP_HEADERS.values() for own, common in zip(header, LOOKUP_COLUMNS)
+}
 
 
 def as_lookup(labels: DataFrame) -> DataFrame:
     """Bring a table of either kind into the shape ``code, name, short_name, line_no``."""
-    renames = {
-        old: new for header in LOOKUP_HEADERS.values() for old, new in zip(header, LOOKUP_COLUMNS)
-    }
-    return labels.withColumnsRenamed(renames).select(*LOOKUP_COLUMNS, "line_no")
-
-
-def read_lookup(spark: SparkSession, location: str) -> DataFrame:
-    """Read one lookup from a ``.csv`` file, whose order is kept, or from a Parquet table."""
-    if not location.lower().endswith(".csv"):
-        return as_lookup(spark.read.parquet(location))
-    parsed = parse_lookup_files(read_lookup_folder(spark, location))
-    verdict = parsed.select("reason").first()
-    if verdict is None or verdict.reason:
-        raise ValueError(f"unusable lookup {location}: {verdict.reason if verdict else 'empty'}")
-    return as_lookup(lookup_records(parsed))
+    return labels.withColumnsRenamed(COMMON_NAMES).select(*LOOKUP_COLUMNS, "line_no")
+
+
+def read_lookup(spark: SparkSession, location: str, kind: str) -> DataFrame:
+    """Read one lookup from a ``.csv`` file, whose order is kept, or from a Parquet table.
+
+    Raises ``ValueError`` if it is malformed or not of this ``kind``, ``groups`` or ``foods``.
+    """
+    if location.lower().endswith(".csv"):
+        parsed = parse_lookup_files(read_lookup_folder(spark, location))
+        reason, found_kind = parsed.select("reason", "lookup_kind").first() or ("empty", None)
+        if reason:
+            raise ValueError(f"unusable lookup {location}: {reason}")
+        labels, is_of_kind = lookup_records(parsed), found_kind == kind
+    else:
+        labels = spark.read.parquet(location)
+        is_of_kind = set(LOOKUP_HEADERS[kind]) <= set(labels.columns)
+    if not is_of_kind:
+        raise ValueError(f"{location} is no lookup of {kind}, which has {LOOKUP_HEADERS[kind]}")
+    return as_lookup(labels)
 
 
 def read_lookup_folder(spark: SparkSession, folder: str) -> DataFrame:

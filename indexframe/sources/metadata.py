@@ -19,9 +19,11 @@ _SIZE = r"\A([0-9]+(?:\.[0-9]+)?)[KM]?\z"
 
 def parse_metadata(records: DataFrame) -> DataFrame:
     """Add typed fields to each distinct record. They are all null unless it ``is_valid``."""
-    # Spark ignores whatever follows a JSON object. As the first of two array elements, a body
-    # only parses if it is one complete value.
-    wrapped = F.concat(F.lit("["), "body", F.lit(",null]"))
+    # Spark ignores whatever follows a JSON value. So a body is parsed as the first of two array
+    # elements, and the second is its own checksum, which it cannot supply by itself.
+    seal = F.md5("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"id":"'), seal, F.lit('"}]'))
+    is_whole = (F.size("record") == 2) & (F.get("record", 1)["id"] == seal)
     parsed = F.from_json(wrapped, f"array<{RECORD_SCHEMA}>", _STRICT_JSON)
     size, description = F.col("record.size"), F.col("record.description")
     unit = F.when(size.endswith("K"), 1 << 10).when(size.endswith("M"), 1 << 20).otherwise(1)
@@ -39,7 +41,7 @@ def parse_metadata(records: DataFrame) -> DataFrame:
     return (
         records.distinct()
         .withColumn("record", parsed)
-        .withColumn("record", F.expr("IF(size(record) = 2, record[0], NULL)"))
+        .withColumn("record", F.when(is_whole, F.get("record", 0)))
         .withColumns(fields)
         .drop("record")
     )

@@ -18,6 +18,10 @@ SCHEMAS = {
     "food_labels": "code_food string, name_food string, short_name_food string, line_no bigint",
     "lookup_files": "file_id bigint, file_name string, content string",
     "report_files": "report_id bigint, area_id bigint, report_kind string, content string",
+    "basket_weights": """weight_id bigint, area_id bigint, basket_year int,
+        code_good_service string, weight double, published_at timestamp_ntz""",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
+    "customer": "c_custkey bigint, c_nationkey int",
 }
 
 

@@ -1,7 +1,8 @@
 """XLSX workbooks: finding them, and decoding them in parallel on the executors."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,39 @@ from pyspark.sql.types import StructType
 
 from indexframe.sources.folders import read_folder
 from indexframe.sources.tables import SCHEMAS, spread
-from indexframe.sources.xlsx import read_sheets
+from indexframe.sources.xlsx import SheetRow, read_sheets
 
 _ROW_TYPE = pa.struct(
-    [("cells", pa.map_(pa.int32(), pa.string())), ("number_cols", pa.list_(pa.int32()))]
+    {
+        "cells": pa.map_(pa.int32(), pa.string()),
+        "number_cols": pa.list_(pa.int32()),
+        "is_repeat": pa.bool_(),
+    }
 )
 _DECODED = pa.schema(
-    [("grids", pa.map_(pa.string(), pa.map_(pa.int32(), _ROW_TYPE))), ("decode_error", pa.string())]
+    {
+        "chunk": pa.int32(),
+        "grids": pa.map_(pa.string(), pa.map_(pa.int32(), _ROW_TYPE)),
+        "decode_error": pa.string(),
+    }
 )
 
+# About so many bytes of a sheet's cells make a chunk.
+CHUNK_BYTES = 16 << 20
+_BYTES_PER_CELL = 16
+
 # A task hands its results on after this many packed bytes, which bounds its memory.
 _BYTES_PER_BATCH = 1 << 18
 
 
+class Panes(NamedTuple):
+    """The rows and the column of a sheet that every chunk repeats, and if the rest is wanted."""
+
+    frozen_rows: tuple[int, ...] = ()
+    frozen_col: int | None = None
+    with_body: bool = True
+
+
 def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
     """Return the workbooks at ``location`` in the shape of the ``workbook_files`` table.
 
@@ -50,15 +71,20 @@ def as_workbooks(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_workbooks(workbooks: DataFrame, sheet_names: Sequence[str]) -> DataFrame:
-    """Add the cells of the named sheets to every workbook, without a shuffle.
+def decode_workbooks(
+    workbooks: DataFrame, sheets: Sequence[str] | Mapping[str, Panes], keep_content: bool = False
+) -> DataFrame:
+    """Replace each workbook's ``content`` by the cells of the named sheets, without a shuffle.
 
     ``grids[sheet][row_idx].cells[col_idx]`` is the text of a cell; numbers are printed so that
-    they read back exactly. A file that cannot be decoded gets null ``grids`` and a
-    ``decode_error`` instead of failing the job.
+    they read back exactly. Every workbook has a row with ``chunk`` 0, and very long sheets go on
+    in further rows. A line that a chunk only has for its ``Panes`` is marked ``is_repeat``. A file
+    that cannot be decoded gets null ``grids`` and a ``decode_error`` instead of failing the job.
     """
-    schema = StructType([*workbooks.schema, *from_arrow_schema(_DECODED)])
-    return workbooks.mapInArrow(partial(_decode_batches, frozenset(sheet_names)), schema)
+    panes = sheets if isinstance(sheets, Mapping) else dict.fromkeys(sheets, Panes())
+    kept = workbooks if keep_content else workbooks.drop("content")
+    decode = partial(_decode_batches, panes, kept.columns, CHUNK_BYTES)
+    return workbooks.mapInArrow(decode, StructType([*kept.schema, *from_arrow_schema(_DECODED)]))
 
 
 def workbook_cells(decoded: DataFrame) -> DataFrame:
@@ -82,7 +108,8 @@ def workbook_cells(decoded: DataFrame) -> DataFrame:
 def decoding_problems(decoded: DataFrame, sheet_names: Sequence[str]) -> DataFrame:
     """List the files that could not be read, and those that lack any of the named sheets."""
     absent = F.array_except(F.lit(list(sheet_names)), F.map_keys("grids"))
-    return decoded.select(
+    first_chunks = decoded.where("chunk = 0")
+    return first_chunks.select(
         "workbook_id",
         "file_name",
         F.expr("IF(grids IS NULL, 'unreadable', 'missing_sheet') AS problem"),
@@ -92,27 +119,61 @@ def decoding_problems(decoded: DataFrame, sheet_names: Sequence[str]) -> DataFra
 
 
 def _decode_batches(
-    sheet_names: frozenset[str], batches: Iterator[pa.RecordBatch]
+    panes: Mapping[str, Panes], kept: list[str], chunk_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def beside_files(batch: pa.RecordBatch, chunks: list[dict]) -> pa.RecordBatch:
+        files = batch.select(kept).take([chunk["file"] for chunk in chunks])
+        decoded = pa.RecordBatch.from_pylist(chunks, _DECODED)
+        return pa.record_batch(files.columns + decoded.columns, kept + _DECODED.names)
+
     for batch in batches:
         pending, pending_bytes = [], 0
-        for done, content in enumerate(batch["content"], start=1):
+        for file, content in enumerate(batch["content"]):
             data = content.as_py() or b""
-            pending.append(_decode_file(data, sheet_names))
-            pending_bytes += len(data)
-            if pending_bytes >= _BYTES_PER_BATCH or done == batch.num_rows:
-                files = batch.slice(done - len(pending), len(pending))
-                decoded = pa.RecordBatch.from_pylist(pending, _DECODED)
-                names = files.schema.names + _DECODED.names
-                yield pa.record_batch(files.columns + decoded.columns, names)
-                pending, pending_bytes = [], 0
+            for chunk in _decode_file(data, panes, chunk_bytes):
+                pending.append({"file": file, **chunk})
+                pending_bytes += len(data)
+                if pending_bytes >= _BYTES_PER_BATCH:
+                    yield beside_files(batch, pending)
+                    pending, pending_bytes = [], 0
+        if pending:
+            yield beside_files(batch, pending)
 
 
-def _decode_file(data: bytes, sheet_names: frozenset[str]) -> dict:
+def _decode_file(data: bytes, panes: Mapping[str, Panes], chunk_bytes: int) -> Iterator[dict]:
     """Decode one file. Damaged archives fail in many ways, and none may stop the other files."""
     try:
-        return {"grids": read_sheets(data, sheet_names)}
+        sheets = read_sheets(data, panes)
     except MemoryError:
         raise
     except Exception as error:
-        return {"decode_error": repr(error)}
+        yield {"chunk": 0, "decode_error": repr(error)}
+        return
+    bodies = {name: _cut(rows, chunk_bytes) for name, rows in sheets.items() if panes[name].with_body}
+    for number in range(max(map(len, bodies.values()), default=1)):
+        own = {name: parts[number] for name, parts in bodies.items() if number < len(parts)}
+        grids = {
+            name: _with_frozen(own.get(name, {}), rows, panes[name]) for name, rows in sheets.items()
+        }
+        yield {"chunk": number, "grids": grids}
+
+
+def _cut(rows: dict[int, SheetRow], chunk_bytes: int) -> list[dict[int, SheetRow]]:
+    parts, size = [{}], 0
+    for row_idx, row in rows.items():
+        if size >= chunk_bytes:
+            parts.append({})
+            size = 0
+        parts[-1][row_idx] = row
+        size += sum(map(len, row.cells.values())) + _BYTES_PER_CELL * len(row.cells)
+    return parts
+
+
+def _with_frozen(own: dict[int, SheetRow], sheet: dict[int, SheetRow], panes: Panes) -> dict:
+    grid = {}
+    for row_idx, row in sheet.items():
+        if row_idx in own or row_idx in panes.frozen_rows:
+            grid[row_idx] = (*row, row_idx not in own)
+        elif own and panes.frozen_col in row.cells:
+            grid[row_idx] = ({panes.frozen_col: row.cells[panes.frozen_col]}, [], True)
+    return grid

@@ -28,10 +28,6 @@ _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _COLUMN_LETTERS = chain(*(product(ascii_uppercase, repeat=length) for length in (1, 2, 3)))
 _COLUMNS = {"".join(letters): number for number, letters in enumerate(_COLUMN_LETTERS)}
 _MAX_ROWS = 1 << 20
-
-# A decoded workbook is one row, which Spark limits to 2 GB. A file that unpacks to more than this
-# is reported as unreadable, since trying it would fail the whole job.
-MAX_UNPACKED_BYTES = 1 << 31
 _CHUNK_BYTES = 1 << 14
 
 
@@ -54,8 +50,6 @@ class _Book(NamedTuple):
 def read_sheets(content: bytes, names: Collection[str]) -> dict[str, dict[int, SheetRow]]:
     """Return the rows of those named sheets that the file has. Raises if it is no XLSX file."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        if sum(part.file_size for part in package.infolist()) > MAX_UNPACKED_BYTES:
-            raise ValueError("the file is too large when unpacked")
 
         def parse(part: str | None) -> Element:
             return ElementTree.fromstring(package.read(part)) if part else Element("absent")

@@ -1,8 +1,9 @@
 """Shared scratch space, and ways to reuse a result that survive the loss of an executor."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ class SharedPath:
     """A file or folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self.path = self._path_class(path)
         self.system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -36,6 +38,19 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self.system.listStatus(self.path))
 
+    def find(self, pattern: str) -> list[str]:
+        """Return the files at any depth below this folder whose names match a glob pattern."""
+
+        def matches(glob: str) -> Sequence:
+            return self.system.globStatus(self._path_class(glob)) or []
+
+        level, found = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.uri()), []
+        while len(matches(f"{level}/*")):
+            entries = matches(f"{level}/{pattern}")
+            found += [entry.getPath().toString() for entry in entries if entry.isFile()]
+            level += "/*"
+        return found
+
     def read_text(self) -> str:
         stream = self.system.open(self.path)
         try:
@@ -55,6 +70,18 @@ class SharedPath:
             raise FileExistsError(f"another writer created {self.uri()} first")
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Return the ``path`` of every file that Spark listed for a scan, without a copy in Python."""
+    spark = scan.sparkSession
+    uris = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    return DataFrame(uris.toDF(), spark).selectExpr(
+        "url_decode(replace(replace(value, ':///', ':/'), '+', '%2B')) AS path"
+    )
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Return the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -76,22 +103,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_scratch(frame: DataFrame, **options: object) -> str:
-    """Write Parquet to a new scratch folder, which is removed when the application ends."""
-    folder = new_folder(frame.sparkSession, "staged")
-    frame.write.options(**options).parquet(folder)
-    own = SharedPath(frame.sparkSession, folder)
-    own.system.deleteOnExit(own.path)
-    return folder
-
-
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared scratch space and return a scan of the copy.
 
     Besides cutting the lineage, this tells Spark the true size of the result, so that later
-    joins broadcast it only if it is small and can split its hot keys otherwise.
+    joins broadcast it only if it is small and can split its hot keys otherwise. The copy is
+    removed when the application ends.
     """
-    return frame.sparkSession.read.schema(frame.schema).parquet(write_scratch(frame))
+    spark = frame.sparkSession
+    folder = new_folder(spark, "staged")
+    frame.write.parquet(folder)
+    own = SharedPath(spark, folder)
+    own.system.deleteOnExit(own.path)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager

@@ -1,15 +1,17 @@
 """Live tables over a stream of downloaded workbooks. ``interval`` is as in ``run_stream``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexframe.conventions import STANDARD_WORKBOOK, WorkbookLayout
 from indexframe.operators.intake import inspect_workbooks, rejected_workbooks, workbook_readings
 from indexframe.operators.sheets import READING_COLUMNS
 from indexframe.sinks.files import write_parquet
+from indexframe.sources.folders import unread_files
 from indexframe.sources.tables import spread
 from indexframe.storage import SharedPath, cached
 from indexframe.streaming.runner import run_stream, upsert_stream
+from indexframe.streaming.sources import watch_workbooks
 
 _LONG_COLUMNS = ("workbook_id", "sheet_kind", "row_idx", "index_col", "area_id", *READING_COLUMNS)
 
@@ -28,7 +30,7 @@ def publish_workbooks(
     spark = workbooks.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(inspect_workbooks(spread(batch), layout)) as inspected:
+        with cached(inspect_workbooks(spread(batch), layout, keep_content=True)) as inspected:
             readings = workbook_readings(inspected).select(*_LONG_COLUMNS)
             rejected = rejected_workbooks(inspected, "content")
             write_parquet(readings, f"{output}/readings/batch={batch_id}")
@@ -41,6 +43,21 @@ def publish_workbooks(
     return workbook_readings(inspect_workbooks(no_files, layout)).select(*_LONG_COLUMNS)
 
 
+def publish_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    layout: WorkbookLayout = STANDARD_WORKBOOK,
+    interval: str | None = None,
+) -> DataFrame:
+    """Run ``publish_workbooks`` on the files that arrive in a folder.
+
+    A stream never delivers empty or hidden files, so every start lists them in ``output/unread``.
+    """
+    write_parquet(unread_files(spark, folder, "xlsx").select("file_name"), f"{output}/unread")
+    return publish_workbooks(watch_workbooks(spark, folder), output, layout, interval)
+
+
 def match_metadata(
     workbooks: DataFrame,
     records: DataFrame,
@@ -73,5 +90,5 @@ def match_metadata(
     arrivals = records.select("workbook_id", "received_at").unionByName(
         workbooks.select("workbook_id", "area_id", "fetched_at"), allowMissingColumns=True
     )
-    table = upsert_stream(arrivals, output, pair, ["workbook_id"], interval)
+    table = upsert_stream(arrivals, output, pair, interval)
     return table.where("fetched_at IS NOT NULL")

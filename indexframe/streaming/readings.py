@@ -9,17 +9,21 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from indexframe.conventions import CODE, GROUPS_REPORT, NAME, SERIES, ReportSpec
 from indexframe.functions.id_sets import id_word, ids_in_word
 from indexframe.operators.labels import attach_labels
+from indexframe.operators.large_groups import with_position
 from indexframe.operators.long_tables import GROUP_LABEL, MEASURES
-from indexframe.operators.reports import rank_latest
-from indexframe.operators.series import RELEASE_ORDER, keep_greatest, on_sheet
-from indexframe.sinks.merge_table import greatest_wins
-from indexframe.streaming.runner import append_stream, upsert_stream
+from indexframe.operators.series import RELEASE_ORDER, at_latest_month, exclude_series, on_sheet
+from indexframe.sinks.merge_table import MergeTable, greatest_wins
+from indexframe.storage import stage
+from indexframe.streaming.runner import append_stream, run_stream, upsert_stream
 
 _LATEST = ("date_month", *RELEASE_ORDER)
+_RANKING = f"""area_id bigint, group_rank int, {CODE} string, date_month date, cpi_index double,
+    batch bigint"""
 
 
 def label_readings(
@@ -36,9 +40,8 @@ def label_readings(
 
 def latest_readings(readings: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the newest reading of every series' latest month."""
-    columns = (NAME, *MEASURES, "reading_id", "released_at")
-    latest = keep_greatest(readings, SERIES, _LATEST, columns)
-    return upsert_stream(latest, output, greatest_wins(SERIES, _LATEST), SERIES, interval)
+    chosen = readings.select(*SERIES, NAME, *MEASURES, "reading_id", "released_at")
+    return upsert_stream(chosen, output, greatest_wins(SERIES, _LATEST), interval)
 
 
 def report_ranking(
@@ -46,23 +49,31 @@ def report_ranking(
 ) -> DataFrame:
     """Keep each area's ranking of report columns by the index in its latest month.
 
-    The stored table holds every code's latest reading, since unranked codes also move the
-    latest month on. A code that falls behind that month loses its rank. However many readings
-    an area has, its ranking sorts one row per code of the groups sheet.
+    ``output/latest`` holds every code's latest reading, since unranked codes also move the latest
+    month on. Each batch ranks the areas that it touches anew, which replaces all their rows in
+    ``output/ranking``. So a code that falls behind the latest month loses its rank.
     """
+    spark, code = readings.sparkSession, ["area_id", CODE]
+    groups = on_sheet(readings, "groups").select(*code, *_LATEST, "cpi_index")
+    latest = MergeTable(spark, f"{output}/latest", groups.schema, greatest_wins(code, _LATEST))
+    ranking = MergeTable(spark, f"{output}/ranking", StructType.fromDDL(_RANKING), _newest_rankings)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return keep_greatest(rows, ["area_id", CODE], _LATEST, [*_LATEST, "cpi_index"])
+    def rerank(batch: DataFrame, batch_id: int) -> None:
+        touched = latest.merge(batch).select("area_id").distinct()
+        current = stage(latest.read().join(touched, "area_id", "semi"))
+        rivals = exclude_series(at_latest_month(current, ["area_id"]), *spec.unranked_codes)
+        ranked = with_position(rivals, ["area_id"], [F.desc_nulls_last("cpi_index"), CODE])
+        # A row without a rank replaces the ranking of an area that has nothing left to rank.
+        rows = ranked.unionByName(touched, allowMissingColumns=True)
+        ranking.merge(rows.selectExpr("*", "int(position) AS group_rank", f"{batch_id}L AS batch"))
 
-    def rerank(rows: DataFrame) -> DataFrame:
-        return rank_latest(latest(rows), spec, ["area_id"])
+    run_stream(groups, output, lambda sink: sink.foreachBatch(rerank), interval)
+    return ranking.read().where("group_rank IS NOT NULL").drop("batch")
 
-    changed = latest(on_sheet(readings, "groups")).withColumn("series_rank", F.expr("int(NULL)"))
-    return (
-        upsert_stream(changed, output, rerank, ["area_id"], interval)
-        .where("series_rank IS NOT NULL")
-        .selectExpr("area_id", "series_rank AS group_rank", CODE, "date_month", "cpi_index")
-    )
+
+def _newest_rankings(rows: DataFrame) -> DataFrame:
+    newest = rows.where("group_rank IS NULL").groupBy("area_id").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["area_id", "batch"], "semi").distinct()
 
 
 def daily_intake(
@@ -98,7 +109,7 @@ def daily_intake(
         *(ids_in_word(ids).alias(name) for name, ids in counted.items()),
         F.max("date_month").alias("latest_month"),
     )
-    table = upsert_stream(subtotals, output, add_up, day, interval)
+    table = upsert_stream(subtotals, output, add_up, interval)
     return table.where("id_word IS NULL").drop("id_word")
 
 
@@ -120,7 +131,7 @@ def price_alerts(
 
     timed = readings.withColumn("current", F.struct(*RELEASE_ORDER, "pct_change"))
     alerts = settle(timed.withColumn("alarm", F.when(is_alarming, F.col("current"))))
-    return upsert_stream(alerts, output, settle, SERIES, interval).select(
+    return upsert_stream(alerts, output, settle, interval).select(
         *key,
         F.col("alarm.released_at").alias("raised_at"),
         F.col("alarm.pct_change").alias("first_change"),

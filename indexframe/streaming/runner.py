@@ -1,13 +1,12 @@
 """Running a stream into a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from indexframe.session import default_settings, lasting_partitions
 from indexframe.sinks.merge_table import MergeTable, Resolver
-from indexframe.storage import cached
 
 # Without a watermark state only grows, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -47,25 +46,17 @@ def append_stream(stream: DataFrame, output: str, interval: str | None = None) -
 
 
 def upsert_stream(
-    stream: DataFrame,
-    output: str,
-    resolve: Resolver,
-    bucket_by: Sequence[str],
-    interval: str | None = None,
+    stream: DataFrame, output: str, resolve: Resolver, interval: str | None = None
 ) -> DataFrame:
     """Merge every batch into the table ``output/table`` and return that.
 
     A batch that was under way at a stop comes again, so ``resolve`` must be indifferent to
     rows that it has already seen.
     """
-    spark = stream.sparkSession
-    table = MergeTable(spark, f"{output}/table", stream.schema, resolve, bucket_by)
+    table = MergeTable(stream.sparkSession, f"{output}/table", stream.schema, resolve)
 
     def merge(batch: DataFrame, _: int) -> None:
-        # A merge reads its batch twice, while state should be updated once. The shuffle drops
-        # the sort order of an aggregated batch, with which Spark fails to reuse the cache.
-        with cached(batch.repartition(lasting_partitions(spark))) as changes:
-            table.merge(changes)
+        table.merge(batch)
 
     run_stream(stream, output, lambda sink: sink.outputMode("update").foreachBatch(merge), interval)
     return table.read()

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indexframe.sinks.files import write_parquet
 from indexframe.sources.folders import FILE_SCHEMA, describe_files, folder_options
-from indexframe.sources.tables import SCHEMAS, read_table, table_path
+from indexframe.sources.tables import SCHEMAS, read_table
 from indexframe.sources.workbooks import as_workbooks
-from indexframe.storage import SharedPath, write_scratch
+from indexframe.storage import SharedPath
 
 
 def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -25,17 +26,25 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, without: Sequence[str] = (), batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    output: str,
+    without: Sequence[str] = (),
+    batches: int = 3,
 ) -> DataFrame:
     """Stream a stored table, ``without`` some of its columns, in about so many ``batches``.
 
-    This backfills a streaming job from the archive. A batch is made of whole files, so a table
-    with too few is first copied into smaller ones; any other is streamed where it lies.
+    This backfills the streaming job that writes to ``output``. A batch is made of whole files and
+    a checkpoint remembers them by name, so the first run cuts the table into even files below
+    ``output/replay``. Later runs resume from that same snapshot.
     """
     stored = read_table(spark, data_dir, table).drop(*without)
-    folder, files = table_path(data_dir, table), len(stored.inputFiles())
-    if files < batches:
+    folder = f"{output}/replay/{table}"
+    is_complete = SharedPath(spark, f"{folder}.complete")
+    if not is_complete.is_file():
         wanted_files = batches * spark.sparkContext.defaultParallelism
-        folder = write_scratch(stored, maxRecordsPerFile=math.ceil(stored.count() / wanted_files))
-        files = sum(name.endswith(".parquet") for name in SharedPath(spark, folder).children())
+        write_parquet(stored, folder, maxRecordsPerFile=math.ceil(stored.count() / wanted_files))
+        is_complete.create_text("")
+    files = sum(name.endswith(".parquet") for name in SharedPath(spark, folder).children())
     return watch_table(spark, folder, table, math.ceil(files / batches)).select(stored.columns)

@@ -111,3 +111,44 @@ def test_parameters_take_the_type_of_their_default():
     }
     with pytest.raises(ValueError, match="base_year"):
         parse_parameters(queries["rebase_index"], ["year=2023"])
+
+
+def test_a_config_file_adds_month_formats(run, downloads, lookups, tmp_path):
+    (downloads / "may.xlsx").write_bytes(workbook(months=("Dec-22", "2023-01")))
+    config = tmp_path / "publisher.toml"
+    config.write_text('month_formats = ["MMM-yy", "yyyy-MM"]')
+    assert rows(run("intake", downloads), "status") == [("no_months",)]
+    audit = run("publish", downloads, *lookups, "--config", config, "--tables", "long_groups")
+    assert rows(audit, "row_count") == [(10,)]
+
+
+def test_each_workbook_is_handed_out_in_files_of_its_own(run, downloads, lookups, tmp_path):
+    (downloads / "may.xlsx").write_bytes(workbook([("07", "Fares ", 0.1, None, -2)], []))
+    run("hand-out", downloads, *lookups)
+    [groups], [foods] = ((tmp_path / "out").glob(f"long_{k}/*/*") for k in ("groups", "foods"))
+    assert groups.read_text().splitlines() == [
+        "code_good_service,name_good_service,short_name_good_service,"
+        "date_month,cpi_index,pct_change",
+        '07,Fares ,"Getting ""around""",2022-12-01,0.1,',
+        '07,Fares ,"Getting ""around""",2023-01-01,,-2.0',
+    ]
+    assert foods.read_text() == "name_food,short_name_food,code_food,date_month,cpi_index,pct_change\n"
+    assert foods.suffix == ".csv"
+
+
+def test_swapped_lookups_stop_the_run(run, downloads, lookups, tmp_path):
+    table = f"{write_archive(tmp_path / 'archive', food_labels=FOOD_LABELS)}/food_labels.parquet"
+    for foods in (tmp_path / "foods.csv", table):
+        with pytest.raises(ValueError, match="no lookup of groups"):
+            run("publish", downloads, f"--group-lookup={foods}", lookups[1])
+
+
+def test_empty_and_hidden_files_are_accounted_for(spark, run, downloads, tmp_path):
+    (downloads / "area_id=2").mkdir()
+    (downloads / "area_id=2" / "_x.xlsx").write_bytes(workbook())
+    (downloads / "a+b 100%.xlsx").touch()
+    assert run("intake", downloads).count() == 3
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "area_id", "file_name") == [
+        (0, "a+b 100%.xlsx"),
+        (2, "area_id=2/_x.xlsx"),
+    ]

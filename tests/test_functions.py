@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from indexframe.functions.codes import normalize_code
 from indexframe.functions.csv_text import csv_fields, csv_record, csv_records, has_open_quote
-from indexframe.functions.months import month_end, month_label, month_start, parse_month
+from indexframe.functions.months import (
+    format_shape,
+    month_end,
+    month_label,
+    month_start,
+    parse_month,
+    parse_month_as,
+)
 from indexframe.functions.names import distinct_words, fold_case, without_accents
 from indexframe.functions.numbers import to_number
 from tests import by_hand
@@ -62,8 +69,13 @@ def test_chosen_cases(spark, function, cases, is_ansi):
 
 
 def test_callers_can_add_month_formats(spark):
-    parsed = apply(spark, lambda text: parse_month(text, ["MM.yyyy"]), ["12.2022", "x"])
-    assert parsed == [date(2022, 12, 1), None]
+    named = {" 2023-05 ": date(2023, 5, 1), "dEC-99": date(2099, 12, 1), "5.2023": date(2023, 5, 1)}
+    unnamed = ["2023-5", "2023-13", "1899-12", "+02023-05", "December-22", "005.2023", "x", None]
+    formats = ["yyyy-MM", "MMM-yy", "M.yyyy"]
+    parsed = apply(spark, lambda text: parse_month_as(text, formats), [*named, *unnamed])
+    assert parsed == [*named.values(), *[None] * len(unnamed)]
+    with pytest.raises(ValueError, match="needs a year and a month"):
+        format_shape("MMM")
 
 
 @pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "America/Los_Angeles"])

@@ -175,3 +175,11 @@ def test_rejected_files_are_quarantined_unchanged(spark, tmp_path):
     ]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows(quarantine, "workbook_id", "content") == list(enumerate(contents))[1:]
+
+
+def test_line_breaks_in_a_label_survive_the_wide_file(spark, tmp_path):
+    label = "Food\r\n\r\ndrink\x1f"
+    labels = [(code, name, label if code == "01" else s, no) for code, name, s, no in GROUP_LABELS]
+    publish(spark, tmp_path, workbook(), labels=labels, tables=["wide_groups"])
+    [report] = csv_files(tmp_path / "wide_groups")
+    assert label in report[0]

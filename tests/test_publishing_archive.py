@@ -3,9 +3,12 @@
 import pytest
 
 from indexframe.conventions import FOODS_REPORT, GROUPS_REPORT, STANDARD_WORKBOOK
+from indexframe.operators.intake import inspect_workbooks
 from indexframe.plans import ingest, publishing, streams
 from indexframe.plans.statements import statement
+from indexframe.sources.lookups import LOOKUP_HEADERS
 from indexframe.sources.old_reports import parse_reports, read_report_folder, report_readings
+from indexframe.sources.tables import read_table
 from tests.by_hand import Workbook
 from tests.helpers import rows, run_sql, stored_rows
 
@@ -61,6 +64,16 @@ def arrivals(book):
     ]
 
 
+def handouts(book):
+    headers = {"divisions": LOOKUP_HEADERS["groups"][:2], **LOOKUP_HEADERS}
+    headers["foods"] = ("name_food", "short_name_food", "code_food")
+    for kind, labels in headers.items():
+        header = ",".join([*labels, "date_month", "cpi_index", "pct_change"])
+        for line_no, r in enumerate(book.readings[kind], start=1):
+            names = r.code or None, r.name, book.label(kind, r)[1]
+            yield book.id, f"long_{kind}", line_no, header, *names, r.month, r.index, r.change
+
+
 PER_WORKBOOK = {
     ingest.workbook_scan: cells,
     ingest.workbook_intake_check: lambda book: [book.intake()],
@@ -75,6 +88,7 @@ PER_WORKBOOK = {
     publishing.summary_last_divisions: lambda book: last_by(book.long("divisions"), 3)[-10:],
     publishing.summary_last_twelve_months: last_twelve_months,
     publishing.publish_new_workbooks: ledger,
+    publishing.export_workbook_csvs: handouts,
     streams.stream_publish_workbooks: arrivals,
 }
 
@@ -86,6 +100,23 @@ def test_query_agrees_with_loops(spark, any_archive, books, query):
     assert rows(query(spark, any_archive)) == rows(expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.workbook_scan,
+        publishing.publish_all_tables,
+        publishing.publish_long_divisions,
+        publishing.publish_new_workbooks,
+    ],
+)
+def test_sheets_that_take_many_chunks_give_the_same_rows(spark, hostile_archive, query, monkeypatch):
+    whole = rows(query(spark, hostile_archive))
+    monkeypatch.setattr("indexframe.sources.workbooks.CHUNK_BYTES", 700)
+    chunks = inspect_workbooks(read_table(spark, hostile_archive, "workbook_files"))
+    assert not chunks.where("chunk > 3").isEmpty()
+    assert rows(query(spark, hostile_archive)) == whole
+
+
 def test_merged_table_holds_the_newest_figures(spark, any_archive, books):
     newest = {
         (book.area_id, kind, r.code, r.month): (r.name, r.index, r.change, book.id, book.fetched_at)

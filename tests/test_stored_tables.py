@@ -5,14 +5,27 @@ from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from indexframe.jobs.archive import export_archive, export_area_reports, export_cross_area_report
 from indexframe.jobs.incremental import STORED_TABLES, IncrementalPublisher
 from indexframe.jobs.merge import current_readings_table, merge_workbooks, upsert_by_load_year
+from indexframe.plans.publishing import publish_new_workbooks
 from indexframe.sinks.commit_log import CommitLog
+from indexframe.sinks.merge_table import MergeTable, greatest_wins
+from indexframe.sources.tables import read_readings
 from indexframe.storage import scratch_root, stage
-from tests.helpers import Stopped, frame, reading, readings_frame, rows, stop_at_commit
+from tests.helpers import (
+    Stopped,
+    frame,
+    reading,
+    readings_frame,
+    rows,
+    stop_at_commit,
+    write_archive,
+)
 from tests.workbook_builder import FOOD_LABELS, GROUP_LABELS, GROUP_LINES, download, workbook
 
 
@@ -26,16 +39,60 @@ def test_the_order_and_repetition_of_batches_do_not_matter(spark, tmp_path):
         assert [row[1] for row in rows(table.read(), "date_month", "cpi_index")] == [1, None, 3]
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    table = current_readings_table(spark, str(tmp_path), buckets=4)
-    table.merge(readings_frame(spark, [reading(area_id=area) for area in range(40)]))
-    snapshot = table.read()
-    table.merge(readings_frame(spark, [reading(area_id=3, index=7.0, release=2)]))
+def test_merging_one_release_writes_only_that_release(spark, data_root, tmp_path):
+    readings = read_readings(spark, str(data_root / "sf0.1"))
+    is_new = F.col("workbook_id") == readings.first().workbook_id
+    table = current_readings_table(spark, str(tmp_path))
+    table.merge(readings.where(~is_new))
+    before = set(tmp_path.rglob("*.parquet"))
+    table.merge(readings.where(is_new))
+
+    written = sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before)
+    assert 0 < written <= readings.where(is_new).count()
+    assert table.unused_folders() == []
+
+
+def test_small_layers_are_folded_without_rewriting_the_large_one(spark, tmp_path):
+    def versions(keys, version):
+        return spark.range(keys, numPartitions=1).withColumn("version", F.lit(version))
+
+    newest = greatest_wins(["id"], ["version"])
+    table = MergeTable(spark, str(tmp_path), versions(1, 0).schema, newest, max_layers=3)
+    large = table.merge(versions(50_000, 0)).inputFiles()
+    for version in range(1, 7):
+        table.merge(versions(7 - version, version))
+
+    assert [row[1] for row in rows(table.read().where("id < 8"))] == [6, 5, 4, 3, 2, 1, 0, 0]
+    in_use = table.read().inputFiles()
+    assert set(large) < set(in_use) and len({Path(file).parent for file in in_use}) <= 3
+    assert not any(folder in file for folder in table.unused_folders() for file in in_use)
+
+
+def test_a_changed_batch_of_the_same_size_is_merged(spark, tmp_path):
+    for release, index in ((1, 1.0), (2, 2.0), (2, 2.0)):
+        load = readings_frame(spark, [reading(index=index, release=release, reading_id=release)])
+        assert rows(upsert_by_load_year(load, str(tmp_path)), "cpi_index") == [(index,)]
+    assert len(current_readings_table(spark, str(tmp_path)).merged_batches()) == 2
+
+
+def test_the_last_of_many_commits_is_found(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(1, 19):
+        assert log.latest()[0] == number - 1
+        log.commit(number, {})
+
 
-    [replaced] = set(snapshot.inputFiles()) - set(table.read().inputFiles())
-    assert table.unused_folders() == [str(Path(replaced.removeprefix("file:")).parent)]
-    assert rows(table.read().where("cpi_index = 7"), "area_id") == [(3,)]
-    assert table.read().count() == snapshot.where("cpi_index = 100").count() == 40
+def test_the_three_runs_keep_their_numbers_wherever_they_are_stopped(spark, tmp_path):
+    files = [download(1, workbook()), download(2, workbook(), fetched_at=datetime(2026, 1, 1))]
+    archive = write_archive(tmp_path / "in", workbook_files=files, group_labels=GROUP_LABELS)
+    output = str(tmp_path / "out")
+    for fatal_commit in (1, 2, 3):
+        with stop_at_commit(fatal_commit), pytest.raises(Stopped):
+            publish_new_workbooks(spark, archive, output)
+    for _ in range(2):
+        ledger = publish_new_workbooks(spark, archive, output)
+        assert rows(ledger) == [(1, 1, "ok", 10, 10), (2, 2, "ok", 10, 10)]
+    assert IncrementalPublisher(spark, output).read("long_divisions").count() == 20
 
 
 def test_a_stopped_upsert_leaves_the_earlier_table_and_resumes(spark, tmp_path):
@@ -151,6 +208,8 @@ def test_an_area_report_joins_the_months_of_all_releases(spark, tmp_path):
     ]
     refused = spark.read.csv(str(tmp_path / "refused"), header=True)
     assert rows(refused) == [("1", "foods", "pinned_label_absent", "Other food products")]
+    omitted = spark.read.csv(str(tmp_path / "omitted"), header=True)
+    assert rows(omitted) == [("1", "Source: shops", "Series Source: shops", "1", "groups")]
 
 
 def test_staged_results_lie_in_the_shared_folder(spark):

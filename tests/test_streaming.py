@@ -1,15 +1,32 @@
 """Streaming jobs resume after a stop, and take late and repeated rows in their stride."""
 
+import subprocess
+import sys
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from indexframe.plans import streams
+from indexframe.plans.catalogue import all_queries
+from indexframe.plans.statements import stated_queries, statement
 from indexframe.streaming import downloads, readings
-from indexframe.streaming.sources import replay_table, watch_table, watch_workbooks
-from tests.helpers import arrow_table, frame, month, reading, rows, stop_at_commit, write_archive
+from indexframe.streaming.sources import watch_table
+from tests.helpers import (
+    arrow_table,
+    frame,
+    month,
+    reading,
+    rows,
+    run_sql,
+    stop_at_commit,
+    write_archive,
+)
 from tests.workbook_builder import GROUP_LABELS, download, workbook
 
 
@@ -33,6 +50,18 @@ def forget_last_batch(output):
     last.unlink()
 
 
+def failing_last_file():
+    """Make a replayed stream fail on the file that it reads last."""
+
+    def watch(spark, folder, *others):
+        last = max(Path(folder).glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+        is_earlier = ~F.input_file_name().endswith(last.name)
+        stream = watch_table(spark, folder, *others)
+        return stream.where(F.assert_true(is_earlier, "stopped on purpose").isNull())
+
+    return patch("indexframe.streaming.sources.watch_table", watch)
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path, "index_readings")
@@ -45,9 +74,31 @@ def output(tmp_path):
 
 def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path, output):
     archive = write_archive(tmp_path / "archive", index_readings=[reading(at=n) for n in range(9)])
-    latest = readings.latest_readings(replay_table(spark, archive, "index_readings"), str(output))
+    latest = streams.stream_latest_readings(spark, archive, str(output))
     assert rows(latest, "date_month") == [(month(8),)]
     assert len(list((output / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+    assert not (output / "checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+def test_a_stopped_backfill_resumes_and_a_rerun_changes_nothing(spark, hostile_archive, output, name):
+    run = partial(all_queries()[name], spark, hostile_archive)
+    with failing_last_file(), pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        run(str(output))
+    assert any((output / "checkpoint" / "commits").glob("[0-9]*"))
+    unbroken = run_sql(hostile_archive, statement(name)) if name in stated_queries() else run()
+    assert rows(run(str(output))) == rows(run(str(output))) == rows(unbroken)
+
+
+def test_a_backfill_resumes_in_a_new_process(spark, hostile_archive, output, tmp_path):
+    name = "stream_latest_readings"
+    with stop_at_commit(2), pytest.raises(StreamingQueryException):
+        streams.stream_latest_readings(spark, hostile_archive, str(output))
+    options = f"--output={output}", f"--save={tmp_path}", "--master=local[2]"
+    command = [sys.executable, "-m", "indexframe", "query", hostile_archive, name, *options]
+    subprocess.run(command, check=True, timeout=300, cwd=Path(__file__).parents[1])
+    resumed = pq.read_table(tmp_path / "result")
+    assert rows(resumed) == rows(run_sql(hostile_archive, statement(name)))
 
 
 def test_a_reading_is_labelled_once_across_restarts(spark, inbox, output):
@@ -118,8 +169,9 @@ def test_files_and_records_find_each_other_in_either_order(spark, tmp_path, outp
 def test_watched_workbooks_are_appended_once_and_bad_ones_quarantined(spark, tmp_path, output):
     folder = tmp_path / "arrivals"
     folder.mkdir()
-    run = partial(downloads.publish_workbooks, watch_workbooks(spark, str(folder)), str(output))
+    run = partial(downloads.publish_folder, spark, str(folder), str(output))
     (folder / "may.xlsx").write_bytes(workbook())
+    (folder / "failed.xlsx").touch()
     # A made-up error page that was saved in place of a workbook.
     (folder / "june.xlsx").write_bytes(b"<html>")
     assert run().count() == 20
@@ -129,3 +181,4 @@ def test_watched_workbooks_are_appended_once_and_bad_ones_quarantined(spark, tmp
     assert rows(run().groupBy("workbook_id").count(), "count") == [(20,), (20,)]
     quarantine = spark.read.parquet(str(output / "quarantine"))
     assert rows(quarantine, "file_name", "content") == [("june.xlsx", b"<html>")]
+    assert rows(spark.read.parquet(str(output / "unread"))) == [("failed.xlsx",)]

@@ -127,6 +127,7 @@ def test_only_complete_json_objects_are_valid_and_bad_fields_become_null(spark,
             "last_modified": "2025-02-30T00:00:00"}""",
     ]
     invalid = [None, "", "null", '[{"id": "a"}]', '{"id": "a"', '{"id": "a"} x', "{'id': 'a'}"]
+    invalid += ['{"id":"a"},null] junk', '{"id":"a"},{"id":"b"}] junk']
     received = datetime(2025, 1, 1)
     records = [(number, received, body) for number, body in enumerate(valid + invalid)]
     delivered_twice = frame(spark, "download_metadata", records * 2)

@@ -1,5 +1,8 @@
 """Decoding hand-written sheet XML. The damaged files are made up for these tests."""
 
+import io
+import zipfile
+
 import pytest
 
 from indexframe.sources.workbooks import decode_workbooks, decoding_problems, workbook_cells
@@ -80,10 +83,13 @@ def test_a_long_sheet_loses_no_cell_between_chunks():
     assert texts(sheet_xml(grid)) == expected
 
 
-def test_a_file_that_unpacks_beyond_the_limit_is_not_read(monkeypatch):
-    monkeypatch.setattr("indexframe.sources.xlsx.MAX_UNPACKED_BYTES", 100)
-    with pytest.raises(ValueError, match="too large"):
-        texts(sheet_xml([[1]]))
+def test_a_huge_part_that_is_never_read_does_no_harm():
+    packed = io.BytesIO(package({"a": sheet_xml([[1]])}))
+    with zipfile.ZipFile(packed, "a") as archive:
+        archive.writestr("xl/media/film.bin", b"")
+        # The size is made up for the test; it only stands in the directory of the file.
+        archive.getinfo("xl/media/film.bin").file_size = 1 << 40
+    assert read_sheets(packed.getvalue(), ["a"])["a"][0].cells == {0: "1"}
 
 
 def test_a_bad_file_gives_no_cells_and_spares_the_others(spark):

@@ -23,8 +23,10 @@ _GRID = 2.0**20
 
 @dataclass(frozen=True)
 class StableHashing:
-    """Tables of quantised Gaussian projections (Datar et al., "Locality-Sensitive Hashing Scheme
-    Based on p-Stable Distributions", 2004)."""
+    """Tables of quantised Gaussian projections.
+
+    After Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004).
+    """
 
     step: float
     projections: int
@@ -35,8 +37,11 @@ class StableHashing:
     def tuned(
         cls, vectors: int, threshold: float, miss_chance: float, bucket_rows: int, seed: int
     ) -> "StableHashing":
-        """Take enough projections to leave about ``bucket_rows`` unrelated vectors in a bucket,
-        and enough tables to miss a pair at the threshold with at most ``miss_chance``."""
+        """Choose the hashing for so many vectors.
+
+        It has enough projections to leave about ``bucket_rows`` unrelated vectors in a bucket, and
+        enough tables to miss a pair at the threshold with at most ``miss_chance``.
+        """
         link_distance = max(math.sqrt(2 - 2 * threshold), 0.01)
         step = _STEP_IN_DISTANCES * link_distance
         near, far = (_collision_chance(step / apart) for apart in (link_distance, math.sqrt(2)))
@@ -89,7 +94,8 @@ def mark_similar_vectors(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    hashing = StableHashing.tuned(points.count(), threshold, miss_chance, block_rows // 4, seed)
+    count = points.count()
+    hashing = StableHashing.tuned(count, threshold, miss_chance, block_rows // 4, seed)
     tables = range(hashing.tables)
     large_buckets = stage(
         _in_buckets(points, hashing, tables)
@@ -97,7 +103,7 @@ def mark_similar_vectors(
         .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
         .where("blocks > 1")
     )
-    batches = math.ceil((points.count() + 1) * tables_per_pass / block_rows)
+    batches = math.ceil((count + 1) * tables_per_pass / block_rows)
     passes = []
     for first in tables[::tables_per_pass]:
         hashed = _in_buckets(points, hashing, tables[first : first + tables_per_pass])
@@ -152,7 +158,10 @@ def _in_buckets(points: DataFrame, hashing: StableHashing, tables: range) -> Dat
 
 
 def _in_tiles(hashed: DataFrame, large_buckets: DataFrame, batches: int) -> DataFrame:
-    """Give each small bucket, and each pair of blocks of a large one, a ``tile`` and a ``batch``."""
+    """Make a ``tile`` of each small bucket and of each pair of blocks of a large one.
+
+    Small tiles share a ``batch``, so that every call to Python has about a block to work on.
+    """
     blocks = F.coalesce("blocks", F.lit(1))
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (

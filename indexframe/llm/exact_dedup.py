@@ -35,7 +35,7 @@ def mark_exact_duplicates(
     groups = suspects.groupBy("hash", "bytes").agg(
         choose("key.id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    verdicts = suspects.join(stage(groups), ["hash", "bytes"]).select("key", "keep_id", "group_size")
+    verdicts = suspects.join(stage(groups), ["hash", "bytes"]).drop("hash", "bytes")
 
     def columns(verdict: Column) -> dict[str, Column]:
         keep_id = F.coalesce(verdict["keep_id"], F.col(id_col))

@@ -80,7 +80,7 @@ def fit_language_model(
     lang_col: str = "lang",
     families: Mapping[str, Sequence[str]] = FAMILIES,
     texts_per_language: int = 1500,
-    max_languages: int = 200,
+    max_languages: int = 50,
 ) -> LanguageModel:
     """Train one-versus-one linear support vector machines, each in a task of its own.
 
@@ -91,7 +91,8 @@ def fit_language_model(
     examples = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sizes = dict(examples.groupBy("lang").agg(F.approx_count_distinct("text")).take(max_languages + 1))
+    distinct_texts = examples.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} different labels")
     family_of = {language: name for name, members in families.items() for language in members}
@@ -107,7 +108,9 @@ def fit_language_model(
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, read from the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that
@@ -120,8 +123,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
         found = [model.predict(text.as_py()) for text in texts]
         return pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
-    prediction = predict(F.col(text_col))
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    # Behind a generator, a later filter on the prediction cannot make Spark compute it twice.
+    prediction = F.inline(F.array(predict(F.col(text_col))))
+    return docs.drop("lang_pred", "score").select("*", prediction)
 
 
 def gram_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -183,9 +187,7 @@ def _sample(examples: DataFrame, sizes: Mapping[str, int], per_language: int) ->
         kind = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
         return pa.array([gram_features(text.as_py()) for text in texts], kind)
 
-    shares = F.create_map(
-        *(F.lit(part) for language, size in sizes.items() for part in (language, per_language / size))
-    )
+    shares = F.map_from_arrays(F.lit([*sizes]), F.lit([per_language / n for n in sizes.values()]))
     drawn = examples.withColumn("draw", F.pmod(F.xxhash64("text"), 2**52) / 2**52)
     chosen = drawn.where(F.col("draw") < shares[F.col("lang")]).distinct()
     return stage(chosen.withColumn("x", featurize("text")).select("lang", "draw", "x.*"))
@@ -201,7 +203,8 @@ def _train(sample: DataFrame, sides: Sequence[tuple]) -> dict[str, list[np.ndarr
         weights = train_svm(examples, duel["sign"].to_pylist())
         return duel.select(["choice", "duel"])[:1].append_column("weights", [[weights.tobytes()]])
 
-    duels = sample.sparkSession.createDataFrame(sides, "lang string, choice string, duel int, sign int")
+    schema = "lang string, choice string, duel int, sign int"
+    duels = sample.sparkSession.createDataFrame(sides, schema)
     machines = (
         sample.join(F.broadcast(duels), "lang")
         .groupBy("choice", "duel")

@@ -84,10 +84,7 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
         "map<string, array<int>>",
     )
     table = _constant(
-        [
-            {"label": rule.label, "priority": rule.priority, "regex": f" (?:{rule.pattern})(?![^ ])"}
-            for rule in rules
-        ],
+        [vars(rule) | {"regex": f" (?:{rule.pattern})(?![^ ])"} for rule in rules],
         "array<struct<label: string, priority: int, regex: string>>",
     )
 

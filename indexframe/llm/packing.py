@@ -56,15 +56,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, length_col: str = "length")
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into one row per sequence: its ``ids`` and its pieces' ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.where("sequence_id IS NOT NULL")
         .groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.length").alias("lengths"),
-        )
+        .select("sequence_id", joined.alias("ids"), F.col("pieces.length").alias("lengths"))
     )
 
 

@@ -82,7 +82,8 @@ def format_chats(
     and ``reply_to`` list each message's turn and the turn that it answers.
     """
     rendered = F.format_string(template, F.coalesce(role_col, F.lit("unknown")), text_col)
-    message = F.struct("position", F.col(turn_col).alias("turn"), "reply_to", rendered.alias("text"))
+    turn = F.col(turn_col).alias("turn")
+    message = F.struct("position", turn, "reply_to", rendered.alias("text"))
     return (
         linked.groupBy(conversation_col, F.floor(F.col("position") / max_messages).alias("segment"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
@@ -128,8 +129,8 @@ def _unquoted_text(lines: Column) -> Column:
     def is_own(line: Column, at: Column) -> Column:
         following = F.get(lines, at + 1)
         following = F.when(following["raw"] == "", F.get(lines, at + 2)).otherwise(following)
-        opens_quote = (F.coalesce(following["level"], F.lit(0)) > 0) & line["words"].rlike(_ATTRIBUTION)
-        return (line["level"] == 0) & ~opens_quote
+        precedes_quote = F.coalesce(following["level"], F.lit(0)) > 0
+        return (line["level"] == 0) & ~(precedes_quote & line["words"].rlike(_ATTRIBUTION))
 
     own = F.concat_ws("\n", F.filter(lines, is_own)["raw"])
     closed_up = F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
@@ -141,8 +142,8 @@ def _passages(lines: Column, least_chars: int) -> Column:
 
     def starts_paragraph(at: Column) -> Column:
         line, before = F.get(lines, at), F.get(lines, at - 1)
-        goes_on = (line["level"] == before["level"]) & (line["words"] != "") & (before["words"] != "")
-        return ~F.coalesce(goes_on, F.lit(False))
+        are_filled = (line["words"] != "") & (before["words"] != "")
+        return ~F.coalesce(are_filled & (line["level"] == before["level"]), F.lit(False))
 
     def of_paragraph(start: Column, end: Column) -> Column:
         words = F.transform(F.sequence(start, end - 1), lambda at: lines[at]["words"])
@@ -200,6 +201,6 @@ def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
         .join(messages.selectExpr("node AS root", "turn AS thread"), "root")
     )
     order = ["root", "depth", "node"]
-    return with_position(stage(threaded), ["conversation"], order, max_task_rows=0).select(
-        "node", "reply_to", "thread", "depth", (F.col("position").cast("long") - 1).alias("position")
+    return with_position(stage(threaded), ["conversation"], order, max_task_rows=0).selectExpr(
+        "node", "reply_to", "thread", "depth", "bigint(position) - 1 AS position"
     )

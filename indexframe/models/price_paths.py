@@ -14,7 +14,12 @@ from indexframe.storage import stage
 
 # Once no mean moves further than this, no area is more than twice this nearer to another mean.
 _SETTLED = 4e-4
-_SEEDINGS = 8
+
+# Each starting mean is the best of so many draws.
+_DRAWS = 4
+
+# Decimal sums are the same in whatever order the rows come.
+_EXACT = "decimal(28, 20)"
 
 
 class PathClusters(NamedTuple):
@@ -25,22 +30,20 @@ class PathClusters(NamedTuple):
 
 
 def cluster_price_paths(
-    readings: DataFrame, months: Sequence[date], count: int = 4, seed_profiles: int = 2000
+    readings: DataFrame, months: Sequence[date], count: int = 4
 ) -> PathClusters:
     """Cluster the areas by k-means on the log of their overall index in ``months``.
 
     Unlike Spark's own k-means, this never leaves a cluster empty and does not depend on how the
-    data is partitioned. The starting means come from at most ``seed_profiles`` profiles chosen
-    by hash. From there each pass over all areas is one aggregate, until the means settle.
+    data is partitioned. The starting means are drawn from all areas by k-means++. Every draw, and
+    then every pass until the means settle, is one aggregate.
     Clusters are numbered in the order of their least area.
     """
     levels = overall_figures(readings, months, "cpi_index").withColumn(
         "level", F.expr("ln(cpi_index / 100)")
     )
     profiles = stage(complete_vectors(levels, ["area_id"], "date_month", "level", len(months)))
-    distinct = profiles.select("vector").distinct()
-    sample = distinct.orderBy(F.xxhash64("vector"), "vector").take(max(seed_profiles, count))
-    means = _starting_means(np.array([row.vector for row in sample]), min(count, len(sample)))
+    means = _starting_means(profiles, count)
 
     while True:
         assigned = profiles.withColumn("nearest", _nearest(means))
@@ -84,8 +87,8 @@ def _nearest(means: np.ndarray) -> Column:
 
 
 def _describe(assigned: DataFrame, length: int) -> DataFrame:
-    """Summarise each cluster. Decimal sums are the same in whatever order the rows come."""
-    sums = (f"sum(CAST(vector[{i}] AS decimal(28, 20)))" for i in range(length))
+    """Return each cluster's size, least area and mean profile."""
+    sums = (f"sum(CAST(vector[{i}] AS {_EXACT}))" for i in range(length))
     return assigned.groupBy("nearest.place").agg(
         F.count("*").alias("area_count"),
         F.min("area_id").alias("least_area"),
@@ -93,24 +96,25 @@ def _describe(assigned: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _starting_means(sample: np.ndarray, count: int) -> np.ndarray:
-    """Return the best of several k-means++ starts, each refined on the distinct sample."""
-    if not count:
-        return sample
+def _starting_means(profiles: DataFrame, count: int) -> np.ndarray:
+    """Draw up to ``count`` distinct profiles by greedy k-means++.
 
-    def squared_distances(means: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - means) ** 2).sum(axis=2)
+    An area's odds are its squared distance from the means so far. Each runs a race with a time
+    that its hash decides, so the winner does not depend on how the data is partitioned.
+    """
+    means = []
+    while len(means) < count:
+        odds = _nearest(np.array(means))["distance"] ** 2 if means else F.lit(1.0)
+        entrants = profiles.withColumn("odds", odds).where("odds > 0")
+        times = (_race_time(len(means), draw) / F.col("odds") for draw in range(_DRAWS))
+        winners = entrants.agg(*(F.min_by("vector", time) for time in times)).first()
+        if winners[0] is None:
+            break
+        costs = (F.sum(F.least("odds", _distance(F.lit(w)) ** 2).cast(_EXACT)) for w in winners)
+        means.append(winners[int(np.argmin(entrants.agg(*costs).first()))])
+    return np.array(means)
 
-    def attempt(random: np.random.Generator) -> np.ndarray:
-        means = sample[[random.integers(len(sample))]]
-        while len(means) < count:
-            odds = squared_distances(means).min(axis=1)
-            means = np.vstack([means, random.choice(sample, p=odds / odds.sum())])
-        for _ in range(20):
-            nearest = squared_distances(means).argmin(axis=1)
-            for place in np.unique(nearest):
-                means[place] = sample[nearest == place].mean(axis=0)
-        return means
 
-    attempts = (attempt(np.random.default_rng(seed)) for seed in range(_SEEDINGS))
-    return min(attempts, key=lambda means: squared_distances(means).min(axis=1).sum())
+def _race_time(*draw: int) -> Column:
+    """Return an exponentially distributed number that is fixed for an area and a draw."""
+    return -F.log((F.pmod(F.xxhash64("area_id", *map(F.lit, draw)), 2**52) + 0.5) / 2**52)

@@ -19,13 +19,11 @@ _VISITS = "cell int, is_home boolean, radius double, ids array<bigint>, vector a
 _HITS = "first_id bigint, vector array<double>, distances array<double>, ids array<bigint>"
 
 
-def nearest_neighbours(
-    vectors: DataFrame, count: int, reach: float = 0.5, cell_size: int = 1000
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int, reach: float = 0.5) -> DataFrame:
     """Return ``id, rank, neighbour_id, distance`` for the ``count`` nearest of each ``id, vector``.
 
-    Centres drawn from the data cut space into cells of about ``cell_size`` vectors, or the square
-    root of their number if that is more. A vector first searches its own cell, which gives a
+    Centres drawn from the data cut space into as many cells as each has vectors, about the square
+    root of their number at any size. A vector first searches its own cell, which gives a
     radius that its true neighbours lie within. It then visits every cell whose border is nearer
     than ``reach`` times that radius. A reach of 1 is exact. In a dozen dimensions a neighbour
     hardly ever lies straight across a border, so half of it finds nearly all at far less cost.
@@ -40,8 +38,7 @@ def nearest_neighbours(
         .groupBy("vector")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    total = vectors.count()
-    cells = min(math.ceil(total / max(cell_size, math.sqrt(total))), _MAX_CELLS)
+    cells = min(math.ceil(math.sqrt(vectors.count())), _MAX_CELLS)
     drawn = vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").take(cells)
     centres = vectors.sparkSession.sparkContext.broadcast(np.array([row.vector for row in drawn]))
 

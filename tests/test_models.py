@@ -176,11 +176,11 @@ def test_price_paths_settle_and_are_described(spark, archive, groups, tmp_path):
 
 
 @pytest.mark.parametrize(("distinct", "count"), [(90, 4), (3, 3), (1, 1)])
-def test_price_paths_settle_from_a_poor_start_and_repeat(spark, distinct, count):
+def test_price_paths_settle_and_repeat(spark, distinct, count):
     levels = np.resize(np.random.default_rng(5).uniform(80, 300, (distinct, 2)), (90, 2))
     known = [row for area, line in enumerate(levels) for row in series(line, "0999", area_id=area)]
     once, again = (
-        cluster_price_paths(table, [month(0), month(1)], seed_profiles=4).areas
+        cluster_price_paths(table, [month(0), month(1)]).areas
         for table in (readings_frame(spark, known), readings_frame(spark, known[::-1]))
     )
     assert_settled(once, pd.DataFrame(np.log(levels / 100)), count)

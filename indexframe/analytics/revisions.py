@@ -19,8 +19,9 @@ _RELEASE = ("area_id", "released_at", "workbook_id")
 _STARTS_VERSION = "earlier IS NULL OR NOT earlier.cpi_index <=> published.cpi_index"
 
 # At most this many areas are singled out as busy. Any other holds a smaller share of all
-# releases than each of them, so it cannot dominate a stage.
+# rows in one figure than each of them, so it cannot dominate a stage.
 _MAX_BUSY_AREAS = 10_000
+_SAMPLED_BUSY_ROWS = 100
 
 _LONGEST_MONTH_DAYS = 31
 
@@ -32,25 +33,22 @@ def readings_as_of(readings: DataFrame, cut_off: datetime) -> DataFrame:
     return current_readings(known, NAME, "cpi_index", "pct_change", "reading_id", "released_at")
 
 
-def revision_history(readings: DataFrame, busy_releases: int = MAX_TASK_ROWS) -> DataFrame:
+def revision_history(readings: DataFrame, busy_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Return each version of every index value with the period in which it stood.
 
-    A figure has as many readings as its area has releases, and nothing bounds those. For areas
-    with more than ``busy_releases`` the history is therefore worked out across tasks, instead of
-    in one window per figure.
+    One shuffle by figure serves an ordinary area. But nothing bounds how often a figure is
+    released or delivered, so where one has more than about ``busy_rows`` the area's history is
+    worked out across tasks. A sample spots those areas; it only chooses the plan.
     """
-    releases = readings.select("area_id", "released_at").distinct()
-    busy_areas = large_groups(releases, ["area_id"], busy_releases)
+    share = min(1.0, _SAMPLED_BUSY_ROWS / busy_rows)
+    busy_figures = large_groups(readings.sample(share, seed=0), _FIGURE, round(share * busy_rows))
+    busy_areas = busy_figures.groupBy("area_id").agg(F.max("count").alias("count"))
     busiest = busy_areas.orderBy(F.desc("count")).take(_MAX_BUSY_AREAS)
-    published = (
-        readings.groupBy(*_FIGURE, "released_at")
-        .agg(F.max_by("cpi_index", "reading_id").alias("cpi_index"))
-        .select(*_FIGURE, F.struct("released_at", "cpi_index").alias("published"))
-    )
     is_busy = F.col("area_id").isin([area.area_id for area in busiest])
-    versions = _versions(published.where(~is_busy))
+    versions = _versions(_published(readings.where(~is_busy).repartition(*_FIGURE)))
     if busiest:
-        versions = versions.unionByName(_split_versions(published.where(is_busy), busy_releases))
+        split = _split_versions(_published(readings.where(is_busy)), busy_rows)
+        versions = versions.unionByName(split)
     return versions.selectExpr(
         *_FIGURE,
         "int(version_no) AS version_no",
@@ -60,6 +58,14 @@ def revision_history(readings: DataFrame, busy_releases: int = MAX_TASK_ROWS) ->
     )
 
 
+def _published(readings: DataFrame) -> DataFrame:
+    return (
+        readings.groupBy(*_FIGURE, "released_at")
+        .agg(F.max_by("cpi_index", "reading_id").alias("cpi_index"))
+        .select(*_FIGURE, F.struct("released_at", "cpi_index").alias("published"))
+    )
+
+
 def _versions(published: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_FIGURE).orderBy("published")
     return (

@@ -60,7 +60,7 @@ def test_salted_totals_agree_with_a_window(numbers):
 
 
 def test_the_history_of_busy_areas_is_stitched_rightly(spark, archive):
-    history = revision_history(read_readings(spark, archive), busy_releases=5)
+    history = revision_history(read_readings(spark, archive), busy_rows=5)
     assert_same_rows(history, run_sql(archive, statement("revision_history")))
 
 
@@ -103,7 +103,7 @@ def test_neighbours_across_many_cells_agree_with_brute_force(spark, reach, least
     points = noise.normal(size=(2400, 12)) * noise.choice([0.3, 1, 10], size=(2400, 1))
     points[:800] = 0
     table = frame(spark, "id bigint, vector array<double>", enumerate(points.tolist()))
-    found = np.array(rows(nearest_neighbours(table, 5, reach, cell_size=20)))
+    found = np.array(rows(nearest_neighbours(table, 5, reach)))
 
     true = np.array([np.linalg.norm(points - point, axis=1) for point in points])
     np.fill_diagonal(true, np.inf)

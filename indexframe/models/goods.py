@@ -29,6 +29,8 @@ _GOOD = ["area_id", CODE]
 _MIN_CORRECTED_LENGTH = 5
 # A spelling or a class counts as a mistake for another that so many times more areas use.
 _CORRECTION_ODDS = 3
+# A product word may have a meaning in so many classes, like cream for cooking and for the skin.
+_MAX_NAMESAKES = 3
 
 
 def match_goods(readings: DataFrame, min_focus: float = 0.25) -> DataFrame:
@@ -41,8 +43,10 @@ def match_goods(readings: DataFrame, min_focus: float = 0.25) -> DataFrame:
     """
     uses = stage(_word_uses(readings))
     meanings = _corrected(_focused_words(stage(_vocabulary(uses)), min_focus))
+    # The empty word keeps goods without a product word. Being in every name, it skips the join.
+    understood = uses.where("word <> ''").join(meanings, ["word", "class_code"])
     products = stage(
-        uses.join(meanings, ["word", "class_code"], "left")
+        understood.unionByName(uses.where("word = ''"), allowMissingColumns=True)
         .groupBy(*_GOOD, NAME, "class_code")
         .agg(F.collect_set("meaning").alias("meanings"))
         .select(*_GOOD, NAME, "class_code", _product_words().alias("product"))
@@ -136,7 +140,7 @@ def _focused_words(vocabulary: DataFrame, min_focus: float) -> DataFrame:
     is_scattered = F.col("coincidence") < chance + min_focus * (1 - chance)
     return (
         vocabulary.where("length(word) > 1")
-        .where(F.isnull("coincidence") | ~is_scattered)
+        .where((F.size("classes") <= _MAX_NAMESAKES) | ~is_scattered)
         .withColumn("class_code", F.explode("classes"))
     )
 
@@ -160,10 +164,18 @@ def _corrected(words: DataFrame) -> DataFrame:
 
 
 def _product_words() -> Column:
-    """Join those of a good's ``meanings`` that are no brands, in alphabetical order."""
+    """Join those of a good's ``meanings`` that are no brands, in alphabetical order.
+
+    A word that is only ever capitalised must be about as widespread as the others. If a single
+    area uses it, it also yields to the common nouns beside it, so that however small the archive,
+    ``Acme lard`` gets the key of its subset ``lard``.
+    """
+    has_common_noun = F.array_contains("meanings.is_common_noun", True)
 
     def is_product(meaning: Column) -> Column:
-        return meaning["is_common_noun"] | (2 * meaning["areas"] > F.array_max("meanings.areas"))
+        is_widespread = 2 * meaning["areas"] > F.array_max("meanings.areas")
+        is_attested = (meaning["areas"] > 1) | ~has_common_noun
+        return meaning["is_common_noun"] | (is_widespread & is_attested)
 
     return F.array_join(F.sort_array(F.filter("meanings", is_product)["word"]), " ")
 
@@ -175,7 +187,8 @@ def _good_keys(products: DataFrame) -> DataFrame:
     rare in a class counts as miscoded there, and gets the key of its usual class.
     """
     usual = F.max(F.struct("areas", "class_code")).over(Window.partitionBy("product"))
-    is_miscoded = (F.col("areas") == 1) | (usual["areas"] >= _CORRECTION_ODDS * F.col("areas"))
+    is_lone = (F.col("areas") == 1) & (usual["areas"] > 1)
+    is_miscoded = is_lone | (usual["areas"] >= _CORRECTION_ODDS * F.col("areas"))
     true_class = F.when(is_miscoded, usual["class_code"]).otherwise(F.col("class_code"))
     return (
         products.where("product <> ''")

@@ -92,9 +92,10 @@ def _best_groups(model: DataFrame, spellings: DataFrame) -> DataFrame:
     with_word = F.expr("coalesce(names[group_code], 0)") - own
     given_word = (with_word + _SMOOTHING * prior) / (F.col("word_total") + _SMOOTHING)
     evidence = F.log(F.when(F.col("word") == "", prior).otherwise(given_word / prior))
+    # The empty word brings in the prior. Being in every name, it is kept out of the join.
+    worded = _with_words(spellings).where("word <> ''").join(model, "word")
     return (
-        _with_words(spellings)
-        .join(model, "word")
+        worded.unionByName(spellings.withColumn("word", F.lit("")), allowMissingColumns=True)
         .withColumn("group_sizes", model.where("word = ''").select("names").scalar())
         .withColumns({"word_total": other_names("names"), "total": other_names("group_sizes")})
         .selectExpr("*", "explode_outer(group_sizes) AS (group_code, group_size)")

@@ -1,7 +1,7 @@
 """Learning from the names of goods. The names in the small cases are made up."""
 
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
@@ -14,6 +14,23 @@ from tests.helpers import assert_same_rows, frame, month, reading, readings_fram
 EXAMPLES = f"{NAME} string, group_code string"
 PRODUCTS = {"0111": "flatbread", "0112": "lamb chops", "0123": "maté", "0321": "sandals"}
 
+# The products of some classes in the stored archive, read off their names by hand.
+STORED_PRODUCTS = {
+    "0111": "flatbread, rusks",
+    "0113": "bream, mullet, prawns, sardines, squid",
+    "0114": "sesame paste, lard, olives, olive oil, seed oil",
+    "0115": "cream",
+    "0119": "yeast, cumin, vinegar, salt, stock cubes",
+    "0123": "black tea, maté, mint leaf, sage tea",
+    "0211": "stout, lager, plum brandy, table wine",
+    "0231": "filters, pipe leaf, snuff, rolling papers, cigarillos",
+    "0321": "work boots, sandals, polish, laces",
+    "0411": "room rent, loft rent",
+    "0561": "bleach, broom, polish, sponges, laundry flakes, soda",
+    "0611": "bandage, pain tablets, cream, eye drops",
+    "0723": "autogas, grease, engine oil, lorry fuel",
+}
+
 
 def held_out(spark, examples):
     table = frame(spark, EXAMPLES, examples)
@@ -112,3 +129,19 @@ def test_a_matched_good_is_compared_with_the_geometric_mean_of_its_areas(goods):
     compared = compare_matched_goods(goods, match_goods(goods)).where("good_key = '0123 mate'")
     expected = [("0123 mate", month(12), area, 2**area, 5, 4, 2**area / 4) for area in range(5)]
     assert_same_rows(compared, expected)
+
+
+def test_stored_goods_match_their_hand_labelled_products(spark, data_root):
+    matched = rows(modelling.match_goods_across_areas(spark, str(data_root / "sf0.01")))
+    labelled = [
+        (code[:4] + label, key)
+        for _, code, name, key, _ in matched
+        for label in STORED_PRODUCTS.get(code[:4], "").split(", ")
+        if label and label in name.lower()
+    ]
+    pairs = Counter((a[0] == b[0], a[1] == b[1]) for a, b in combinations(labelled, 2))
+    assert pairs[True, True] > 40
+    assert pairs[True, True] >= 0.95 * (pairs[True, True] + pairs[False, True]), "precision"
+    assert pairs[True, True] >= 0.9 * (pairs[True, True] + pairs[True, False]), "recall"
+    assert {key for label, key in labelled if label == "0114lard"} == {"0114 lard"}
+    assert ("0115cream", "0115 cream") in labelled

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from indexframe.analytics.release_checks import chain_published_changes
 from indexframe.analytics.sheet_checks import date_rows
-from indexframe.conventions import RELEASE_SERIES
+from indexframe.conventions import RELEASE_SERIES, SERIES
 from indexframe.functions.numbers import to_number_leniently
-from indexframe.operators.series import keep_greatest
+from indexframe.operators.series import current_readings, keep_greatest, timeline
 from indexframe.operators.sheets import SHEET, figure_cells, load_sheets, with_layout
 from indexframe.storage import stage
 
@@ -85,5 +85,31 @@ def decimal_slips(readings: DataFrame, tolerance: float = 0.05) -> DataFrame:
     )
 
 
+def corrected_indexes(readings: DataFrame) -> DataFrame:
+    """Return each series' positive current indexes, with the ``decimal_slips`` put right."""
+    key = [*RELEASE_SERIES, "date_month"]
+    return (
+        current_readings(readings, "workbook_id", "cpi_index")
+        .where("cpi_index > 0")
+        .join(decimal_slips(readings).select(*key, "corrected_index"), key, "left")
+        .selectExpr(*SERIES, "date_month", "coalesce(corrected_index, cpi_index) AS cpi_index")
+    )
+
+
+def without_tenfold_jumps(usable: DataFrame, months: int = 3, tolerance: float = 0.25) -> DataFrame:
+    """Rescale the indexes that stand a power of ten off the median of the ``months`` around them.
+
+    ``usable`` comes from ``usable_months``. Unlike ``decimal_slips`` this needs no published
+    changes. ``tolerance`` is in powers of ten, and a lasting change of level is left alone.
+    """
+    level = F.log10("cpi_index")
+    nearby = F.sort_array(F.collect_list(level).over(timeline().rangeBetween(-months, months)))
+    miss = level - F.get("nearby", ((F.size("nearby") - 1) / 2).cast("int"))
+    has_slipped = (F.size("nearby") > 2) & (F.abs(miss - F.rint(miss)) <= tolerance)
+    factor = F.when(has_slipped, F.pow(10.0, F.rint(miss))).otherwise(1.0)
+    rescaled = F.col("cpi_index") / factor
+    return usable.withColumn("nearby", nearby).withColumn("cpi_index", rescaled).drop("nearby")
+
+
 def _loosely(sheet_name: str) -> Column:
     return F.lower(F.trim(sheet_name))

@@ -1,7 +1,7 @@
 """What the basket weights tell about an area's inflation.
 
-``weights`` have ``area_id``, ``code_good_service`` and ``weight``. They may be official ones or
-the result of ``implied_group_weights``. Areas without weights give no rows.
+``figures`` come from ``basket_figures``, and ``weights`` from ``fit_group_weights``, whose ``rmse``
+every result passes on as ``fit_rmse``. Areas without weights give no rows.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from indexframe.analytics.repairs import without_tenfold_jumps
 from indexframe.conventions import CODE, FOOD_CODE, GROUP_CODES, OVERALL_CODE, TOBACCO_CODE
 from indexframe.functions.numbers import percent_change, without_noise
 from indexframe.operators.series import (
@@ -18,9 +19,19 @@ from indexframe.operators.series import (
     usable_months,
     with_month_no,
 )
+from indexframe.storage import stage
 
 
-def group_contributions(readings: DataFrame, weights: DataFrame) -> DataFrame:
+def basket_figures(readings: DataFrame) -> DataFrame:
+    """Return the usable indexes of the groups and the whole, with slipped decimal points mended.
+
+    A single tenfold month would otherwise decide a least-squares fit by itself.
+    """
+    basket = select_series(on_sheet(readings, "groups"), OVERALL_CODE, *GROUP_CODES)
+    return stage(without_tenfold_jumps(usable_months(basket)))
+
+
+def group_contributions(figures: DataFrame, weights: DataFrame) -> DataFrame:
     """Split each month's yearly inflation into the percentage points that each group added.
 
     ``unexplained_points`` is what the groups of that month leave of ``overall_pct``. It is large
@@ -34,9 +45,8 @@ def group_contributions(readings: DataFrame, weights: DataFrame) -> DataFrame:
     points = 100 * F.col("weight") * (F.col("cpi_index") - F.col("year_before")) / overall_before
     unexplained = F.col("overall_pct") - F.sum("contribution_points").over(month)
     return (
-        _usable_groups(readings, [OVERALL_CODE, *GROUP_CODES])
-        .withColumn("year_before", months_earlier("cpi_index", 12))
-        .join(weights.select("area_id", CODE, "weight"), ["area_id", CODE], "left")
+        figures.withColumn("year_before", months_earlier("cpi_index", 12))
+        .join(weights.select("area_id", CODE, "weight", "rmse"), ["area_id", CODE], "left")
         .select(
             "area_id",
             "date_month",
@@ -44,6 +54,7 @@ def group_contributions(readings: DataFrame, weights: DataFrame) -> DataFrame:
             "weight",
             without_noise(points).alias("contribution_points"),
             without_noise(percent_change(overall, overall_before)).alias("overall_pct"),
+            F.col("rmse").alias("fit_rmse"),
         )
         .where("contribution_points IS NOT NULL")
         .withColumn("unexplained_points", without_noise(unexplained))
@@ -51,7 +62,7 @@ def group_contributions(readings: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def core_index(
-    readings: DataFrame, weights: DataFrame, without: Sequence[str] = (FOOD_CODE, TOBACCO_CODE)
+    figures: DataFrame, weights: DataFrame, without: Sequence[str] = (FOOD_CODE, TOBACCO_CODE)
 ) -> DataFrame:
     """Rebuild the overall index ``without`` its most volatile groups, with its yearly change.
 
@@ -62,20 +73,17 @@ def core_index(
     level = F.col("core_index")
     yearly_change = percent_change(level, months_earlier(level, 12, ["area_id"]))
     return (
-        _usable_groups(readings, codes)
-        .join(weights.select("area_id", CODE, "weight"), ["area_id", CODE])
+        select_series(figures, *codes)
+        .join(weights.select("area_id", CODE, "weight", "rmse"), ["area_id", CODE])
         .groupBy("area_id", "date_month")
         .agg(
             F.expr("try_divide(sum(weight * cpi_index), sum(weight)) AS core_index"),
             F.sum("weight").alias("basket_share"),
             F.count("*").alias("group_count"),
+            F.max("rmse").alias("fit_rmse"),
         )
         .where((F.col("group_count") == len(codes)) & (level > 0))
         .transform(with_month_no)
         .withColumn("core_yoy_pct", without_noise(yearly_change))
-        .select("area_id", "date_month", "basket_share", "core_index", "core_yoy_pct")
+        .select("area_id", "date_month", "basket_share", "core_index", "core_yoy_pct", "fit_rmse")
     )
-
-
-def _usable_groups(readings: DataFrame, codes: Sequence[str]) -> DataFrame:
-    return usable_months(select_series(on_sheet(readings, "groups"), *codes))

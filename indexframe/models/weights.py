@@ -11,9 +11,15 @@ from indexframe.operators.series import current_groups
 
 
 def implied_group_weights(readings: DataFrame, min_months: int = 24) -> DataFrame:
+    """Fit each area's weights to its current indexes, exactly as they are printed."""
+    current = current_groups(readings, [OVERALL_CODE, *GROUP_CODES], "cpi_index")
+    return fit_group_weights(current.where("cpi_index > 0"), min_months)
+
+
+def fit_group_weights(figures: DataFrame, min_months: int = 24) -> DataFrame:
     """Find per area the non-negative weights, summing to 1, that best rebuild the overall index.
 
-    Only months in which the overall index and all groups are positive count. With weights that
+    Only months in which ``figures`` has the overall index and all groups count. With weights that
     sum to 1, the error is the weighted mean of the groups' gaps to the overall index.
     """
     codes = sorted([OVERALL_CODE, *GROUP_CODES])
@@ -29,7 +35,6 @@ def implied_group_weights(readings: DataFrame, min_months: int = 24) -> DataFram
     def fit(levels: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(fit_area, levels), columns=["weights", "rmse"])
 
-    figures = current_groups(readings, codes, "cpi_index").where("cpi_index > 0")
     # Fourteen figures a month bound an area, so one shuffle can serve both groupings.
     by_area = figures.repartition("area_id")
     return (

@@ -86,21 +86,22 @@ def implied_group_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each area's yearly inflation into the percentage points that each group added.
 
-    The weights are those of ``implied_group_weights``, so only areas with enough history have
-    rows.
+    The weights are learned as in ``implied_group_weights``, but after slipped decimal points are
+    mended, so only areas with enough history have rows. ``fit_rmse`` says in index points how well
+    they rebuild the overall index.
     """
-    readings = read_readings(spark, data_dir)
-    return basket.group_contributions(readings, weights.implied_group_weights(readings))
+    figures = basket.basket_figures(read_readings(spark, data_dir))
+    return basket.group_contributions(figures, weights.fit_group_weights(figures))
 
 
 def core_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each area's overall index without food, drink and tobacco.
 
-    It shows whether inflation has spread beyond the most volatile groups. The weights are those of
-    ``implied_group_weights``.
+    It shows whether inflation has spread beyond the most volatile groups. The weights and their
+    ``fit_rmse`` are those of ``group_contributions``.
     """
-    readings = read_readings(spark, data_dir)
-    return basket.core_index(readings, weights.implied_group_weights(readings))
+    figures = basket.basket_figures(read_readings(spark, data_dir))
+    return basket.core_index(figures, weights.fit_group_weights(figures))
 
 
 def common_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def common_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_areas(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Find for each area the five whose monthly inflation moved most alike during a year.
 
-    Distances are exact, while the search may now and then miss a neighbour in a large archive.
+    Distances are exact, while the search may now and then miss a neighbour.
     """
     return similarity.similar_areas(read_readings(spark, data_dir), year)
 

@@ -13,13 +13,17 @@ WEIGHTS = np.arange(1, 14) / 91
 OVERALL = WEIGHTS @ LEVELS
 
 
-@pytest.fixture(scope="module")
-def basket(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=[1, 10], ids=["as measured", "with slipped decimals"])
+def basket(spark, tmp_path_factory, request):
     """Area 1 later withdraws one figure of its last group, and area 2 is too young for weights."""
     known = series(OVERALL, "0999") + series(OVERALL[:20], "0999", area_id=2)
     for code, levels in zip(GROUP_CODES, LEVELS):
         known += series(levels, code) + series(levels[:20], code, area_id=2)
     known += [reading("13", HOLE, None, release=2), reading("12+13", 20), *known[:50]]
+    known += [
+        reading("0999", 17, OVERALL[17] * request.param, release=2),
+        reading("05", 0, LEVELS[4, 0] / request.param, release=2),
+    ]
     return write_archive(tmp_path_factory.mktemp("basket"), index_readings=known)
 
 
@@ -30,7 +34,7 @@ def test_contributions_add_up_to_inflation_but_for_a_missing_group(spark, basket
         inflation = 100 * (OVERALL[at] / OVERALL[at - 12] - 1)
         known = 12 if HOLE in (at, at - 12) else 13
         for group in zip(GROUP_CODES[:known], WEIGHTS, points):
-            expected.append((1, month(at), *group, inflation, points[known:].sum()))
+            expected.append((1, month(at), *group, inflation, 0, points[known:].sum()))
     assert_same_rows(modelling.group_contributions(spark, basket), expected, 1e-7)
 
 
@@ -38,7 +42,7 @@ def test_the_core_index_reweighs_the_other_groups_in_complete_months(spark, bask
     share = WEIGHTS[2:].sum()
     core = {at: WEIGHTS[2:] @ LEVELS[2:, at] / share for at in range(MONTHS) if at != HOLE}
     yearly = {at: 100 * (core[at] / core[at - 12] - 1) for at in core if at - 12 in core}
-    expected = [(1, month(at), share, level, yearly.get(at)) for at, level in core.items()]
+    expected = [(1, month(at), share, level, yearly.get(at), 0) for at, level in core.items()]
     assert_same_rows(modelling.core_index(spark, basket), expected, 1e-7)
 
 
@@ -47,3 +51,8 @@ def test_learned_weights_explain_most_of_an_archives_inflation(spark, archive):
     result = rows(contributions, "unexplained_points", "overall_pct")
     unexplained, overall = np.median(np.abs(result), axis=0)
     assert unexplained < 0.2 * overall
+
+
+def test_the_largest_area_is_fitted_well_despite_its_slips(spark, data_root):
+    core = modelling.core_index(spark, str(data_root / "sf0.1")).where("area_id = 1")
+    assert core.first().fit_rmse < 1

@@ -12,12 +12,13 @@ from indexframe.conventions import (
     GROUP_CODES,
     OVERALL_CODE,
 )
+from indexframe.jobs import consolidate
 from indexframe.jobs.archive import export_archive, export_area_reports, export_cross_area_report
 from indexframe.jobs.merge import upsert_by_load_year
 from indexframe.operators import series
 from indexframe.operators.sheets import READING_COLUMNS
 from indexframe.sinks.files import write_parquet
-from indexframe.sources.tables import read_lookups, read_readings, read_table
+from indexframe.sources.tables import read_files, read_lookups, read_readings, read_table
 from indexframe.storage import new_folder, stage
 
 
@@ -33,6 +34,25 @@ def upsert_current_readings(
     return upsert_by_load_year(read_readings(spark, data_dir), output)
 
 
+def consolidate_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build one price history per area from the archive, downloads, cells and old reports.
+
+    Each source offers its newest figure for a series and month, and in that order the first
+    positive one wins. A ``min_index`` below ``max_index`` shows that the sources disagree. What
+    could not be read is listed beside ``output/consolidated``.
+    """
+    output = output or new_folder(spark, "consolidated")
+    workbooks, reports = (read_files(spark, data_dir, f"{n}_files") for n in ("workbook", "report"))
+    cells, layouts = (read_table(spark, data_dir, f"sheet_{n}") for n in ("cells", "layouts"))
+    return consolidate.consolidate(
+        output,
+        archive=consolidate.archive_offers(read_readings(spark, data_dir)),
+        download=consolidate.download_offers(workbooks, output),
+        cells=consolidate.cell_offers(cells, layouts, output),
+        report=consolidate.report_offers(reports, *read_lookups(spark, data_dir), output),
+    )
+
+
 def export_long_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the whole archive as ordered CSV and return what reads back.
 
@@ -161,7 +181,8 @@ def publish_area_reports(
 
     A workbook's own reports cover only that workbook's months. These take the newest figure of
     each month, and are written to ``output/wide_groups`` and ``output/wide_foods``. An area that
-    lacks a pinned series is listed in ``output/refused``. The result has a row per cell.
+    lacks a pinned series is listed in ``output/refused``, and a series whose code the lookup lacks
+    in ``output/omitted``. The result has a row per cell.
     """
     readings, lookups = read_readings(spark, data_dir), read_lookups(spark, data_dir)
     return export_area_reports(readings, *lookups, output or new_folder(spark, "area-reports"))

@@ -1,9 +1,11 @@
 """Measures of inflation, from the newest figure of every series and month."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from indexframe.analytics import comovement, comparisons, episodes, rates
-from indexframe.sources.tables import read_readings
+from indexframe.analytics import chaining, comovement, comparisons, deflation, episodes, rates
+from indexframe.functions.months import month_start
+from indexframe.sources.tables import read_readings, read_table
 
 
 def inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,37 @@ def rebase_index(spark: SparkSession, data_dir: str, base_year: int = 2024) -> D
     return rates.rebase(read_readings(spark, data_dir), base_year)
 
 
+def chain_linked_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compile each area's overall index from its groups and its official yearly baskets.
+
+    A month is priced against the December before under the latest basket that weighs all thirteen
+    groups, and the years are linked each December. ``printed_index`` is the published index on the
+    same base, so a growing gap shows a wrong weight or a wrong total.
+    """
+    weights = read_table(spark, data_dir, "basket_weights")
+    return chaining.chain_linked_index(read_readings(spark, data_dir), weights)
+
+
+def deflate_orders(spark: SparkSession, data_dir: str, years_later: int = 25) -> DataFrame:
+    """Restate the amount of every order in 2018 prices, by its own area's overall index.
+
+    Nation 0 is area 1, and so on. Orders are dated ``years_later``, into the archive's time. An
+    order without a known area, date or earlier index stays, with nulls.
+    """
+    placed = F.col("o_orderdate").cast("date")
+    payments = (
+        read_table(spark, data_dir, "orders")
+        .join(read_table(spark, data_dir, "customer"), F.expr("o_custkey = c_custkey"), "left")
+        .select(
+            "o_orderkey",
+            (F.col("c_nationkey").cast("bigint") + 1).alias("area_id"),
+            F.add_months(month_start(placed), 12 * years_later).alias("date_month"),
+            "o_totalprice",
+        )
+    )
+    return deflation.deflate(payments, read_readings(spark, data_dir), "o_totalprice")
+
+
 def period_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll monthly indexes up to quarters and years, each set against the year before.
 

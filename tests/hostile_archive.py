@@ -6,6 +6,7 @@ import json
 import random
 from dataclasses import astuple
 from datetime import date, datetime, timedelta
+from itertools import product
 
 from indexframe.conventions import DIVISIONS_SHEET, GROUP_CODES, GROUPS_SHEET
 from indexframe.sources.lookups import LOOKUP_HEADERS
@@ -28,6 +29,7 @@ CELLS = [
 ]
 FIGURES = [None, "-", "N/A", " 88.5 ", "1,234", 0, 100, 100, 99.99999999999999, -1e-7, 2.5e12]
 ODD_LINES = [(None, "No code"), ("Source: shops", None), (10, "Meat"), ("0111.0", "Grain ")]
+ORDER_DATES = [None, *(datetime(year, 12, 31, 23, 30) for year in range(1995, 2004))]
 START = datetime(2025, 9, 29)
 
 
@@ -45,6 +47,7 @@ def write_hostile_archive(folder, seed=0):
     contents = [None, b"", b"<html>", package({}), *(_workbook(pick) for _ in range(40))]
     claims = ("January 2023 - February 2025", "May 2024 - June 2024")
     records = [None, "{", "{}", *(json.dumps({"description": claim}) for claim in claims)]
+    weighed = list(product(range(5), (2021, 2023, 2024), GROUP_CODES))
     return write_archive(
         folder,
         index_readings=pick.sample(readings, len(readings)) + pick.choices(readings, k=2000),
@@ -61,6 +64,15 @@ def write_hostile_archive(folder, seed=0):
         ],
         lookup_files=[(number, "lookup.csv", _lookup(pick)) for number in range(30)],
         report_files=[(number, number % 2, "foods", _report(pick)) for number in range(30)],
+        basket_weights=[
+            (number, *group, pick.choice([None, 0.0, *range(1, 70)]), pick.choice(hours))
+            for number, group in enumerate(2 * weighed)
+        ],
+        customer=list(enumerate([None, -1, 0, 1, 2, 3, 9])),
+        orders=[
+            (number, pick.choice([None, *range(8)]), pick.choice(LEVELS), pick.choice(ORDER_DATES))
+            for number in range(200)
+        ],
     )
 
 

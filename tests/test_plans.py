@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from indexframe.analytics.revisions import revision_history
+from indexframe.operators import large_groups
+from indexframe.operators.components import connected_components
 from indexframe.operators.intake import inspect_workbooks, workbook_readings
 from indexframe.operators.long_tables import long_divisions
 from indexframe.plans.catalogue import all_queries
@@ -75,6 +78,25 @@ def test_an_empty_archive_gives_no_rows_by_scalable_steps(spark, empty_archive,
     assert result.collect() == []
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["area_ranking", "load_groups_sheet", "ranked_columns", "release_diff", "series_lineage"],
+)
+def test_the_steps_for_very_large_groups_are_scalable_too(spark, hostile_archive, name):
+    with written_plans() as plans, patch.object(large_groups, "_fits_tasks", return_value=False):
+        result = QUERIES[name](spark, hostile_archive)
+    assert plans and faults("\n".join([*plans, plan(result)])) == []
+
+
+def test_the_steps_for_busy_figures_and_large_graphs_are_scalable_too(spark, hostile_archive):
+    chain = spark.range(9).selectExpr("0L AS graph", "string(id) node", "string(id + 1) other")
+    readings = read_table(spark, hostile_archive, "index_readings")
+    with written_plans() as plans:
+        history = revision_history(readings, busy_rows=1)
+        components = connected_components(chain, max_task_edges=1)
+    assert faults("\n".join([*plans, plan(history), plan(components)])) == []
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [

@@ -80,7 +80,7 @@ def format_shape(pattern: str) -> str:
     fields = re.findall("y+|M+|d+|.", pattern)
     unknown = [field for field in fields if field.isalpha() and field not in _FIELD_SHAPES]
     if unknown or not {"y", "M"} <= set(pattern):
-        raise ValueError(f"month format {pattern!r} needs a year and a month from {[*_FIELD_SHAPES]}")
+        raise ValueError(f"format {pattern!r} needs a year and a month from {[*_FIELD_SHAPES]}")
     return rf"\A{''.join(_FIELD_SHAPES.get(field) or re.escape(field) for field in fields)}\z"
 
 

@@ -130,8 +130,8 @@ def ordered_readings(inspected: DataFrame, sheet_kind: str) -> DataFrame:
         return ~F.get(order, place)["code"].eqNullSafe(F.get(order, place - 1)["code"])
 
     def lines_of_code(start: Column, end: Column) -> Column:
-        lines = F.transform(F.sequence(start, end - 1), lambda at: entries[order[at]["at"]]["value"])
-        return F.struct(start.alias("lines_before_code"), lines.alias("same_code"))
+        same = F.transform(F.sequence(start, end - 1), lambda place: entries[order[place]["at"]])
+        return F.struct(start.alias("lines_before_code"), same["value"].alias("same_code"))
 
     codes = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), lines_of_code)
     carried = ("workbook_id", "code_col", "name_col", "months")

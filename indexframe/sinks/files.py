@@ -71,7 +71,8 @@ def write_workbook_files(table: DataFrame, workbooks: DataFrame, path: str) -> D
     their ``workbook_id``, their ``line_no`` from 1 and their file's ``header_line``.
     """
     fields = table.drop("workbook_id", "position").schema
-    records = table.select("workbook_id", "position", *(F.col(n).cast("string") for n in fields.names))
+    as_text = (F.col(name).cast("string") for name in fields.names)
+    records = table.select("workbook_id", "position", *as_text)
     headers = workbooks.select("workbook_id", F.lit(0), *map(F.lit, fields.names))
     lines = records.union(headers).repartition("workbook_id")
     in_order = lines.sortWithinPartitions("workbook_id", "position").drop("position")
@@ -139,8 +140,8 @@ def read_wide_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     """Keep Spark from starting a task for every folder, just to find its one file."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
 
 
 def _folder_id(file_path: Column) -> Column:

@@ -149,11 +149,11 @@ def _decode_file(data: bytes, panes: Mapping[str, Panes], chunk_bytes: int) -> I
     except Exception as error:
         yield {"chunk": 0, "decode_error": repr(error)}
         return
-    bodies = {name: _cut(rows, chunk_bytes) for name, rows in sheets.items() if panes[name].with_body}
+    bodies = {name: _cut(sheets[name], chunk_bytes) for name in sheets if panes[name].with_body}
     for number in range(max(map(len, bodies.values()), default=1)):
         own = {name: parts[number] for name, parts in bodies.items() if number < len(parts)}
         grids = {
-            name: _with_frozen(own.get(name, {}), rows, panes[name]) for name, rows in sheets.items()
+            name: _with_frozen(own.get(name, {}), sheets[name], panes[name]) for name in sheets
         }
         yield {"chunk": number, "grids": grids}
 

@@ -132,8 +132,8 @@ def test_each_workbook_is_handed_out_in_files_of_its_own(run, downloads, lookups
         '07,Fares ,"Getting ""around""",2022-12-01,0.1,',
         '07,Fares ,"Getting ""around""",2023-01-01,,-2.0',
     ]
-    assert foods.read_text() == "name_food,short_name_food,code_food,date_month,cpi_index,pct_change\n"
-    assert foods.suffix == ".csv"
+    header = "name_food,short_name_food,code_food,date_month,cpi_index,pct_change\n"
+    assert (foods.suffix, foods.read_text()) == (".csv", header)
 
 
 def test_swapped_lookups_stop_the_run(run, downloads, lookups, tmp_path):
@@ -148,7 +148,8 @@ def test_empty_and_hidden_files_are_accounted_for(spark, run, downloads, tmp_pat
     (downloads / "area_id=2" / "_x.xlsx").write_bytes(workbook())
     (downloads / "a+b 100%.xlsx").touch()
     assert run("intake", downloads).count() == 3
-    assert rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "area_id", "file_name") == [
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert rows(quarantine, "area_id", "file_name") == [
         (0, "a+b 100%.xlsx"),
         (2, "area_id=2/_x.xlsx"),
     ]

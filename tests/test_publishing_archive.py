@@ -109,7 +109,7 @@ def test_query_agrees_with_loops(spark, any_archive, books, query):
         publishing.publish_new_workbooks,
     ],
 )
-def test_sheets_that_take_many_chunks_give_the_same_rows(spark, hostile_archive, query, monkeypatch):
+def test_sheets_in_many_chunks_give_the_same_rows(spark, hostile_archive, query, monkeypatch):
     whole = rows(query(spark, hostile_archive))
     monkeypatch.setattr("indexframe.sources.workbooks.CHUNK_BYTES", 700)
     chunks = inspect_workbooks(read_table(spark, hostile_archive, "workbook_files"))

@@ -47,7 +47,8 @@ def test_merging_one_release_writes_only_that_release(spark, data_root, tmp_path
     before = set(tmp_path.rglob("*.parquet"))
     table.merge(readings.where(is_new))
 
-    written = sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before)
+    new_files = set(tmp_path.rglob("*.parquet")) - before
+    written = sum(pq.read_metadata(file).num_rows for file in new_files)
     assert 0 < written <= readings.where(is_new).count()
     assert table.unused_folders() == []
 

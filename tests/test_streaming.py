@@ -81,7 +81,7 @@ def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
-def test_a_stopped_backfill_resumes_and_a_rerun_changes_nothing(spark, hostile_archive, output, name):
+def test_a_backfill_resumes_and_a_rerun_changes_nothing(spark, hostile_archive, output, name):
     run = partial(all_queries()[name], spark, hostile_archive)
     with failing_last_file(), pytest.raises(StreamingQueryException, match="stopped on purpose"):
         run(str(output))

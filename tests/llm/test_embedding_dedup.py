@@ -18,10 +18,11 @@ def planted(tmp_path_factory):
     chance = np.random.default_rng(0)
     unrelated = chance.normal(size=(300, 16))
     cluster = unrelated[0] + chance.normal(scale=0.25, size=(80, 16))
-    arc = [unrelated[1] * math.cos(turn) + unrelated[2] * math.sin(turn) for turn in np.arange(0, 3, 0.2)]
+    turns = np.arange(0, 3, 0.2)
+    arc = np.outer(np.cos(turns), unrelated[1]) + np.outer(np.sin(turns), unrelated[2])
     vectors = [list(v) for v in (*unrelated, *cluster, *arc, *[cluster[0]] * 20, 9 * unrelated[3])]
     vectors += [None, [], [0] * 16, [0] * 16, [None] * 16, [math.inf] * 16, [math.nan] * 16]
-    folder = write_corpus(tmp_path_factory.mktemp("vectors"), "embeddings", list(enumerate(vectors)))
+    folder = write_corpus(tmp_path_factory.mktemp("vectors"), "embeddings", enumerate(vectors))
     return folder, corpus_sql(folder, "embeddings", queries.SIMILAR_EMBEDDINGS_SQL)
 
 
@@ -44,7 +45,8 @@ def test_recall_at_the_threshold_holds_at_every_size(table_rows):
     one, other = bases[..., 0], 0.9 * bases[..., 0] + math.sqrt(0.19) * bases[..., 1]
     hashing = StableHashing.tuned(table_rows, 0.9, 1e-3, 256, seed=0)
     tables = range(hashing.tables)
-    assert (hashing.buckets(one, tables) == hashing.buckets(other, tables)).any(axis=1).mean() > 0.99
+    collide = hashing.buckets(one, tables) == hashing.buckets(other, tables)
+    assert collide.any(axis=1).mean() > 0.99
 
 
 def test_lengths_extremes_repeated_rows_null_ids_and_clashing_columns(spark):

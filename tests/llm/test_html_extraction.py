@@ -13,6 +13,7 @@ from tests.helpers import frame, rows, stored_rows
 from tests.llm.samples import prose
 
 PAGES = "page_id bigint, url string, html string"
+SCRAPS = "<p> </p> <div> </div> <a> <li> <td> <nav> <article> <script> <!-- <![ < & &#0; é word"
 
 LAYOUTS = {
     "unnamed boxes": """<div>Gazette of Nowhere</div><div><div><p>{teaser}</p></div>
@@ -25,7 +26,8 @@ LAYOUTS = {
     "tables": """<table><tr><td><a href=/>Home</a> {teaser}<td><h2>{title}</h2>{body}</table>
         <center>Best viewed with eyes</center>""",
     "article": """<header><h1>Gazette</h1></header><article><header><h1>{title}</h1></header>{body}
-        <ul><li><a href=/1>{teaser}</a></ul><footer>{teaser}</footer></article><aside>{rant}</aside>""",
+        <ul><li><a href=/1>{teaser}</a></ul><footer>{teaser}</footer></article>
+        <aside>{rant}</aside>""",
 }
 
 
@@ -75,7 +77,8 @@ def test_copies_and_near_copies_do_not_become_template():
 
 def test_markup_is_read_as_a_browser_reads_it():
     page = """<title>No</title><style>p{}</style><![odd]><article><h1>Salt &amp;\n pepper</h2>
-        <p>one<b>two</b><script>"</p>"</script> three<br>four<!-- no --><p hidden>no<p>&#x263A; &lt;p&gt;
+        <p>one<b>two</b><script>"</p>"</script> three<br>four<!-- no --><p hidden>no
+        <p>&#x263A; &lt;p&gt;
         <ul><li>a<li>b <span class=ad>no</span></ul>cut o"""
     assert contents(page) == [["Salt & pepper", "onetwo three four", "☺ <p>", "a", "b", "cut o"]]
 
@@ -87,9 +90,7 @@ def test_very_deep_and_very_wide_pages_keep_their_text():
 
 
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.lists(st.lists(st.sampled_from(
-    "<p> </p> <div> </div> <a> <li> <td> <nav> <article> <script> <!-- <![ < & &#0; é word".split()
-)), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS.split())), min_size=1, max_size=4))
 def test_no_markup_breaks_the_extraction(pages):
     assert all(all(blocks) for blocks in contents(*map("".join, pages)))
 

@@ -30,7 +30,8 @@ def by_brute_force(texts):
 def test_the_query_agrees_with_all_pairs(spark, corpus, tmp_path):
     chain = [edited(prose(1), *range(0, 5 * steps, 5)) for steps in range(10)]
     wide = "".join(chr(0x1F600 + at) for at in range(70))
-    planted = ["\n\n".join(chain[::2]), "\n".join(chain[1::2]), "ok\n \nok\nOK\n ", wide, wide + "!"]
+    planted = ["\n\n".join(chain[::2]), "\n".join(chain[1::2]), "ok\n \nok\nOK\n "]
+    planted += [wide, wide + "!"]
     texts = {row["doc_id"]: row["text"] for row in stored_rows(corpus, "documents")[:60]}
     texts |= dict(enumerate(planted, 1000))
     folder = write_corpus(tmp_path, "documents", list(texts.items()))

@@ -88,7 +88,8 @@ def test_sequences_decode_to_the_documents_repeats_and_null_ids_included(spark,
     pieces = token_pieces(docs, tokenizer_file, end_id=2, max_tokens=32)
     [(_, ids, lengths)] = rows(assemble_sequences(pack_pieces(pieces, 32)))
     parts = np.split(np.frombuffer(ids, ID_TYPE), np.cumsum(lengths)[:-1])
-    decoded = Tokenizer.from_file(tokenizer_file).decode_batch([part[:-1].tolist() for part in parts])
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    decoded = [tokenizer.decode(part[:-1].tolist()) for part in parts]
     assert sorted(decoded) == sorted(text or "" for _, text in given)
 
 
@@ -97,7 +98,8 @@ def test_no_rows(spark):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0　'stab1.é語😀", max_size=20), min_size=1))
-def test_encoding_word_by_word_gives_the_tokenizer_s_ids(encoder, texts):
-    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(["x", *texts])[1:])]
+@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u3000'stab1.é語😀", max_size=20), min_size=1))
+def test_encoding_word_by_word_gives_the_same_ids(encoder, texts):
+    sliced = pa.array(["skipped", *texts])[1:]
+    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(sliced)]
     assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -9,8 +9,10 @@ TURNS = SCHEMAS["conversations"]
 THREAD = [
     "Shall we paint the shed green? The tin is already open.\nI could start on Monday morning.",
     "A quite different matter: who has the ladder?",
-    "On Monday, Ann wrote:\n\n> shall we   paint the\r\n> shed GREEN?\n\nBlue would be nicer, I think.",
-    "> > Shall we paint the shed green? The tin is already open.\n> Blue would be nicer, I think.\nAgreed.",
+    "On Monday, Ann wrote:\n\n> shall we   paint the\r\n> shed GREEN?\n\n"
+    "Blue would be nicer, I think.",
+    "> > Shall we paint the shed green? The tin is already open.\n"
+    "> Blue would be nicer, I think.\nAgreed.",
     ">I could start on Monday morning.\nToo early.\n\n>> Never said by anyone here.\n\nSorry.",
     "> Words from a book that nobody posted.\nAs the poet said:",
     "> Agreed.\nGood, so 2 > 1.",

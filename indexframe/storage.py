@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -86,11 +87,13 @@ def scratch_root(spark: SparkSession) -> str:
     """Return the shared folder that ``spark.checkpoint.dir`` names.
 
     Only a session on one machine may fall back to a temporary folder, because executors
-    elsewhere could not reach it.
+    elsewhere could not reach it. A ``file:`` folder may be a shared mount, so it only warns.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if configured.startswith("file:") and not is_local(spark):
+            warnings.warn(f"{configured} must be the same shared mount on every machine")
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")

@@ -142,6 +142,19 @@ def test_similar_areas_are_the_true_nearest(spark, archive, groups):
     assert_same_rows(modelling.similar_areas(spark, archive), expected)
 
 
+def test_the_search_across_cells_finds_nine_in_ten_neighbours(spark, data_root):
+    archive = str(data_root / "sf0.1")
+    profiles = f"""SELECT area_id, list(pct_change ORDER BY date_month)
+        FROM ({statement("upsert_current_readings")})
+        WHERE sheet_kind = 'groups' AND {CODE} = '0999' AND year(date_month) = 2025
+        GROUP BY area_id HAVING count(pct_change) = 12"""
+    areas, points = map(np.array, zip(*rows(run_sql(archive, profiles))))
+    fifth = dict(zip(areas, np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 5]))
+    found = rows(modelling.similar_areas(spark, archive), "area_id", "distance")
+    assert len(found) == 5 * len(areas)
+    assert np.mean([distance <= fifth[area] + 1e-9 for area, distance in found]) >= 0.9
+
+
 def test_only_areas_with_all_twelve_current_changes_are_neighbours(spark):
     known = [
         reading("0999", at, None, float(change), area_id=area)

@@ -221,3 +221,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_looking_folder_on_a_cluster_is_pointed_out():
+    context, conf = SimpleNamespace(master="yarn"), {"spark.checkpoint.dir": "file:/scratch"}
+    with pytest.warns(UserWarning, match="shared mount"):
+        scratch_root(SimpleNamespace(sparkContext=context, conf=conf))

@@ -48,7 +48,7 @@ def similar_groups(
     """Return each ``item`` with the number of its ``group``.
 
     ``items`` also has the ``text`` and what ``shared_buckets`` found. ``shingles`` turns a text
-    into the array of its distinct shingle hashes. Items are linked if they share a bucket and the
+    into the array of its shingle hashes. Items are linked if they share a bucket and the
     Jaccard similarity of those full sets reaches ``threshold``; groups are joined by links.
     """
     ratio = Fraction(str(threshold))
@@ -58,7 +58,9 @@ def similar_groups(
         )
     )
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+    leaders = members.groupBy("bucket").agg(
+        F.min("node").alias("other"), F.count("*").alias("size")
+    )
     followers = stage(members.join(stage(leaders), "bucket").where("node <> other"))
     with_leaders = followers.select("node", "other").distinct()
     forest = union_find(_verified(with_leaders, nodes, shingles, ratio))
@@ -87,10 +89,23 @@ def _verified(pairs: DataFrame, nodes: DataFrame, shingles: Shingler, ratio: Fra
         pairs.join(nodes.select("node", "text"), "node")
         .join(nodes.selectExpr("node AS other", "text AS other_text"), "other")
         .withColumns({"one": shingles(F.col("text")), "two": shingles(F.col("other_text"))})
+        .withColumn("common", F.size(F.array_intersect("one", "two")).cast("long"))
+    )
+    common = F.col("common")
+
+    def suffices_for(one: Column, two: Column) -> Column:
+        both_sizes = F.size(one).cast("long") + F.size(two)
+        return common * (ratio.numerator + ratio.denominator) >= both_sizes * ratio.numerator
+
+    def some_of(hashes: str) -> Column:
+        return F.array_distinct(F.slice(hashes, 1, (2 * common + 1).cast("int")))
+
+    # A set is no larger than its array and no smaller than any part of it. One of those bounds
+    # decides most pairs, so the exact sizes are counted only for the rest.
+    is_link = suffices_for(F.col("one"), F.col("two")) | (
+        suffices_for(some_of("one"), some_of("two"))
+        & suffices_for(F.array_distinct("one"), F.array_distinct("two"))
     )
-    common = F.size(F.array_intersect("one", "two")).cast("long")
-    both_sizes = F.size("one").cast("long") + F.size("two")
-    is_link = common * (ratio.numerator + ratio.denominator) >= both_sizes * ratio.numerator
     verdicts = stage(sets.select("node", "other", is_link.alias("is_link")))
     return verdicts.where("is_link").drop("is_link")
 
@@ -112,11 +127,12 @@ def _profiles(nodes: DataFrame, shingles: Shingler) -> DataFrame:
     Two bitmaps differ in no more bits than their sets differ in shingles (Sandes et al., "Bitmap
     Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
     """
-    word = F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS)
-    bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    parity = (F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS))
+    parity = (F.expr(f"bit_xor(IF(word = {at}, bit, 0))") for at in range(_PARITY_WORDS))
+    distinct = F.array_distinct(shingles(F.col("text")))
     return (
-        nodes.select("node", F.explode_outer(shingles(F.col("text"))).alias("shingle"))
+        nodes.select("node", F.explode_outer(distinct).alias("shingle"))
+        .withColumn("word", F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS))
+        .withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
         .groupBy("node")
         .agg(F.count("*").alias("n_shingles"), F.array(*parity).alias("parity"))
         .join(nodes.select("node", "buckets"), "node")

@@ -10,9 +10,9 @@ from indexframe.llm.frames import document_key, let, stage, with_results
 _CHAR_BYTES = 4
 
 # So many shingles are reduced in registers before the aggregate sees them.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 
-_GOLDEN = 0x9E3779B9
+_GOLDEN = 0x9E3779B97F4A7C15
 
 
 def remove_repeated_lines(
@@ -43,7 +43,7 @@ def remove_repeated_lines(
     lines = (
         docs.select(key.alias("document"), F.split(text_col, "\n").alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("line_no", "text"))
-        .where(F.col("text").rlike(r"\S"))
+        .where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
         .withColumn("key", F.xxhash64("text"))
     )
     signed = stage(line_bands(lines, shingle_chars, signature_size, band_rows))
@@ -54,12 +54,11 @@ def remove_repeated_lines(
     )
 
     def columns(removal: Column) -> dict[str, Column]:
-        text = F.col(text_col)
-        line_ends = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+        own_lines, removed = F.split(text_col, "\n"), removal["line_nos"]
         return {
-            text_col: F.when(removal.isNull(), text).otherwise(_without(text, removal["line_nos"])),
-            "n_lines": F.coalesce(line_ends + 1, F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(F.array_size(removal["line_nos"]), F.lit(0)).cast("long"),
+            text_col: let(own_lines, lambda own: _without(own, F.coalesce(removed, F.array()))),
+            "n_lines": F.coalesce(F.array_size(own_lines), F.lit(0)).cast("long"),
+            "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
         }
 
     return with_results(docs, key, stage(_removals(suspects, groups)), columns)
@@ -75,19 +74,17 @@ def line_bands(lines: DataFrame, shingle_chars: int, size: int, band_rows: int)
         raise ValueError(f"a signature of {size} cannot be cut into bands of {band_rows}")
     width = shingle_chars * _CHAR_BYTES
     row_starts = F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))
-    hashes = [f"hash_{at}" for at in range(_SHINGLES_PER_ROW)]
+    hashes = {
+        f"hash_{at}": F.expr(f"xxhash64(substr(chars, least(start + {at}, last), {width}))")
+        for at in range(0, _SHINGLES_PER_ROW * _CHAR_BYTES, _CHAR_BYTES)
+    }
     hashed = (
         lines.select("key", F.encode("text", "UTF-32").alias("chars"))
         .withColumn("last", _last_start(F.col("chars"), width))
         .withColumn("start", F.explode_outer(row_starts))
-        .withColumns(
-            {
-                name: F.expr(f"hash(substr(chars, least(start + {at * _CHAR_BYTES}, last), {width}))")
-                for at, name in enumerate(hashes)
-            }
-        )
+        .withColumns(hashes)
     )
-    masks = [(at + 1) * _GOLDEN % 2**32 - 2**31 for at in range(size)]
+    masks = [(at + 1) * _GOLDEN % 2**64 - 2**63 for at in range(size)]
     minima = [
         F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))") for mask in masks
     ]
@@ -111,7 +108,7 @@ def _shingles(line: Column, shingle_chars: int) -> Column:
         starts = F.sequence(F.lit(1), _last_start(chars, width), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, width)))
 
-    return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+    return let(F.encode(line, "UTF-32"), hashes)
 
 
 def _suspects(lines: DataFrame, signed: DataFrame) -> DataFrame:
@@ -149,9 +146,6 @@ def _removals(suspects: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _without(text: Column, line_nos: Column) -> Column:
-    def others(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
-        return F.concat_ws("\n", F.transform(left, lambda line_no: lines[line_no]))
-
-    return let(F.split(text, "\n"), others)
+def _without(lines: Column, line_nos: Column) -> Column:
+    left = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), line_nos)
+    return F.array_join(F.transform(left, lambda line_no: lines[line_no]), "\n")

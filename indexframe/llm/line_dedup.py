@@ -1,5 +1,7 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ _CHAR_BYTES = 4
 # So many shingles are reduced in registers before the aggregate sees them.
 _SHINGLES_PER_ROW = 32
 
+# Bands that share coordinates tend to fail together, so it takes this many times more of them.
+_OVERLAP_ALLOWANCE = 1.25
+
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -22,16 +27,16 @@ def remove_repeated_lines(
     text_col: str = "text",
     threshold: float = 0.8,
     shingle_chars: int = 7,
-    signature_size: int = 24,
-    band_rows: int = 4,
+    miss_chance: float = 0.01,
+    band_rows: int | None = None,
 ) -> DataFrame:
     """Keep the first line of each component of similar lines; add ``n_lines`` and ``n_removed``.
 
     Lines are linked if the Jaccard similarity of their character shingles reaches ``threshold``,
-    which is verified on the full sets. Candidates come from MinHash bands; the defaults find 99%
-    of the pairs at 0.8 and all but one in 5,000 at 0.9. Equal lines are always found. The first
-    line is the one in the document with the least id, and there the earliest. Very large corpora
-    should raise ``band_rows`` and ``signature_size`` together, to keep chance candidates rare.
+    which is verified on the full sets. Candidates come from MinHash bands, which miss a pair at
+    the very threshold with about ``miss_chance`` and equal lines never. That holds for any
+    ``band_rows``; by default a larger corpus gets longer bands, so that unrelated lines still
+    rarely meet. The first line is the earliest in the document with the least id.
 
     Lines end at line feeds. Blank lines always stay, and one shorter than a shingle is a single
     shingle. A null text stays null and has no lines; a text that loses all lines becomes empty.
@@ -46,7 +51,9 @@ def remove_repeated_lines(
         .where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
         .withColumn("key", F.xxhash64("text"))
     )
-    signed = stage(line_bands(lines, shingle_chars, signature_size, band_rows))
+    band_rows = band_rows or _band_rows_for(docs.count())
+    bands = band_count(threshold, band_rows, miss_chance)
+    signed = stage(line_bands(lines, shingle_chars, bands, band_rows))
     suspects = stage(_suspects(lines, signed))
     candidates = suspects.where("buckets IS NOT NULL").select("item", "text", "buckets", "crowd")
     groups = similar_groups(
@@ -64,14 +71,19 @@ def remove_repeated_lines(
     return with_results(docs, key, stage(_removals(suspects, groups)), columns)
 
 
-def line_bands(lines: DataFrame, shingle_chars: int, size: int, band_rows: int) -> DataFrame:
+def band_count(threshold: float, band_rows: int, miss_chance: float) -> int:
+    """Return an even number of bands that misses a pair at the threshold with that chance."""
+    band_misses = max(1 - threshold**band_rows, miss_chance)
+    return 2 * math.ceil(_OVERLAP_ALLOWANCE * math.log(miss_chance, band_misses) / 2)
+
+
+def line_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """Return for each ``key`` the MinHash ``bands`` of its ``text``, and if it ``is_repeated``.
 
     Each shingle is hashed once, and each coordinate orders the hashes by another bit mask. Every
     coordinate serves in two bands, a run and a stride, which buys recall without more hashing.
     """
-    if size % band_rows:
-        raise ValueError(f"a signature of {size} cannot be cut into bands of {band_rows}")
+    count = bands // 2
     width = shingle_chars * _CHAR_BYTES
     row_starts = F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))
     hashes = {
@@ -84,19 +96,23 @@ def line_bands(lines: DataFrame, shingle_chars: int, size: int, band_rows: int)
         .withColumn("start", F.explode_outer(row_starts))
         .withColumns(hashes)
     )
-    masks = [(at + 1) * _GOLDEN % 2**64 - 2**63 for at in range(size)]
+    masks = [(at + 1) * _GOLDEN % 2**64 - 2**63 for at in range(count * band_rows)]
     minima = [
         F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))") for mask in masks
     ]
-    count = size // band_rows
     runs = [minima[at * band_rows : (at + 1) * band_rows] for at in range(count)]
     strides = [minima[at::count] for at in range(count)]
-    bands = (F.xxhash64(F.lit(number), *band) for number, band in enumerate(runs + strides))
+    keys = (F.xxhash64(F.lit(number), *band) for number, band in enumerate(runs + strides))
     return hashed.groupBy("key").agg(
-        F.array(*bands).alias("bands"), (F.count_if(F.col("start") == 1) > 1).alias("is_repeated")
+        F.array(*keys).alias("bands"), (F.count_if(F.col("start") == 1) > 1).alias("is_repeated")
     )
 
 
+def _band_rows_for(documents: int) -> int:
+    """Unrelated lines agree in about one coordinate of 100, and four suit a million documents."""
+    return 4 + math.ceil(math.log(max(documents / 1e6, 1), 100))
+
+
 def _last_start(chars: Column, width: int) -> Column:
     return F.greatest(F.length(chars) - width + 1, F.lit(1))
 

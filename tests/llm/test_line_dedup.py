@@ -1,5 +1,7 @@
+import pytest
+
 from indexframe.llm import queries
-from indexframe.llm.line_dedup import line_bands, remove_repeated_lines
+from indexframe.llm.line_dedup import band_count, line_bands, remove_repeated_lines
 from tests.helpers import frame, rows, stored_rows
 from tests.llm.samples import (
     TEXTS,
@@ -41,11 +43,13 @@ def test_the_query_agrees_with_all_pairs(spark, corpus, tmp_path):
     assert counts == [(9, 4), (5, 5), (5, 1), (1, 0), (1, 1)]
 
 
-def test_bands_find_nearly_all_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("band_rows", [4, 6])
+def test_bands_find_nearly_all_pairs_at_the_threshold(spark, band_rows):
     # Each pair has 80 of 100 shingles in common.
     pairs = [(prose(seed)[:96], prose(seed)[10:106]) for seed in range(1500)]
     lines = frame(spark, "key bigint, text string", enumerate(sum(pairs, ())))
-    bands = dict(rows(line_bands(lines, 7, 24, 4), "key", "bands"))
+    signed = line_bands(lines, 7, band_count(0.8, band_rows, 0.01), band_rows)
+    bands = dict(rows(signed, "key", "bands"))
     found = sum(bool(set(bands[key]) & set(bands[key + 1])) for key in range(0, 3000, 2))
     assert found / len(pairs) > 0.98
 

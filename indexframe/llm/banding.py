@@ -21,7 +21,8 @@ _PROBE_STEP = 256
 _SALT_PARTS = 1024
 _MAX_SALTED_BUCKETS = 10_000
 
-_PARITY_WORDS = 16
+# The 64-bit words of the smallest bitmap, to which every other also folds for a quick first test.
+_SHORT_WORDS = 16
 
 
 def shared_buckets(signed: DataFrame, max_task_rows: int = 200_000) -> DataFrame:
@@ -118,27 +119,47 @@ def _unsettled_followers(followers: DataFrame, forest: DataFrame) -> DataFrame:
             "bucket", "size", "node", "group", "group <> leading_group AS is_outsider"
         )
     )
-    return stage(grouped.join(grouped.where("is_outsider").select("bucket"), "bucket", "semi"))
+    unsettled_buckets = stage(grouped.where("is_outsider").select("bucket").distinct())
+    return stage(grouped.join(unsettled_buckets, "bucket"))
 
 
 def _profiles(nodes: DataFrame, shingles: Shingler) -> DataFrame:
     """Give each node its number of shingles and a bitmap in which each shingle flips one bit.
 
     Two bitmaps differ in no more bits than their sets differ in shingles (Sandes et al., "Bitmap
-    Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
+    Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020). The length is
+    a power of two, with at least two bits for every shingle.
     """
-    parity = (F.expr(f"bit_xor(IF(word = {at}, bit, 0))") for at in range(_PARITY_WORDS))
-    distinct = F.array_distinct(shingles(F.col("text")))
+    hashes = F.col("hashes")
+    length = F.pow(2, F.ceil(F.log2(F.greatest(F.size(hashes) / 32, F.lit(_SHORT_WORDS)))))
+    # Flipping a bit twice in every word changes nothing, but gives even an empty word its row.
+    padding = F.sequence(F.lit(0), F.col("words") * 64 - 1, F.lit(64))
     return (
-        nodes.select("node", F.explode_outer(distinct).alias("shingle"))
-        .withColumn("word", F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS))
-        .withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
+        nodes.select("node", F.array_distinct(shingles(F.col("text"))).alias("hashes"))
+        .withColumn("words", length.cast("long"))
+        .select("node", "words", F.explode_outer(F.concat(hashes, padding, padding)).alias("hash"))
+        .groupBy("node", F.expr("shiftright(hash, 6) & (words - 1) AS word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"), F.expr("count(*) - 2 AS n"))
         .groupBy("node")
-        .agg(F.count("*").alias("n_shingles"), F.array(*parity).alias("parity"))
+        .agg(
+            F.sum("n").alias("n_shingles"),
+            F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bitmap"),
+        )
+        .withColumn("short", _folded(F.col("bitmap"), F.lit(_SHORT_WORDS)))
         .join(nodes.select("node", "buckets"), "node")
     )
 
 
+def _folded(bitmap: Column, words: Column) -> Column:
+    """Return the bitmap that the same shingles would give in fewer words."""
+
+    def word(at: Column) -> Column:
+        sources = F.sequence(at, F.size(bitmap) - 1, words)
+        return F.aggregate(sources, F.expr("0L"), lambda bits, one: bits.bitwiseXOR(bitmap[one]))
+
+    return F.transform(F.sequence(F.lit(0), words - 1), word)
+
+
 def _possible_links(members: DataFrame, ratio: Fraction, block_rows: int) -> DataFrame:
     """Return once each pair of different groups in a bucket that the bitmaps cannot rule out.
 
@@ -150,18 +171,26 @@ def _possible_links(members: DataFrame, ratio: Fraction, block_rows: int) -> Dat
     )
     hosts = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     one, two = F.col("one"), F.col("two")
-    differing = sum(
-        F.bit_count(one["parity"][at].bitwiseXOR(two["parity"][at])) for at in range(_PARITY_WORDS)
+    short_difference = sum(
+        F.bit_count(one["short"][at].bitwiseXOR(two["short"][at])) for at in range(_SHORT_WORDS)
     )
-    allowance = (one["n_shingles"] + two["n_shingles"]) * (ratio.denominator - ratio.numerator)
+    bitmaps = one["bitmap"], two["bitmap"]
+    flipped = _folded(F.concat(*bitmaps), F.least(*map(F.size, bitmaps)))
+    difference = F.aggregate(flipped, F.lit(0), lambda total, bits: total + F.bit_count(bits))
+
+    def allows(differing: Column) -> Column:
+        slack = (one["n_shingles"] + two["n_shingles"]) * (ratio.denominator - ratio.numerator)
+        return differing.cast("long") * (ratio.denominator + ratio.numerator) <= slack
+
     return (
         visitors.select("bucket", "block", F.struct("*").alias("one"))
         .join(hosts.select("bucket", "block", F.struct("*").alias("two")), ["bucket", "block"])
         .where(
             (one["group"] != two["group"])
             & (~two["is_outsider"] | (one["node"] > two["node"]))
-            & (differing.cast("long") * (ratio.denominator + ratio.numerator) <= allowance)
+            & allows(short_difference)
             & (F.array_min(F.array_intersect(one["buckets"], two["buckets"])) == F.col("bucket"))
+            & allows(difference)
         )
         .select(one["node"].alias("node"), two["node"].alias("other"))
     )

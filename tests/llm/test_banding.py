@@ -17,6 +17,8 @@ def test_a_salted_bucket_keeps_all_its_members(spark):
 def test_groups_are_those_of_all_pairs_even_if_the_leader_links_with_nothing(spark):
     chance = random.Random(3)
     sets = [{"alone"}] + [set(map(str, chance.sample(range(15), 9))) for _ in range(70)]
+    # Bitmaps of different lengths: exactly at the threshold, and just below it.
+    sets += [{f"long{at}" for at in range(size)} for size in (4000, 5000, 3199)]
     items = frame(
         spark,
         "item int, text string, buckets array<bigint>, crowd bigint",
@@ -28,5 +30,5 @@ def test_groups_are_those_of_all_pairs_even_if_the_leader_links_with_nothing(spa
 
     groups = dict(rows(similar_groups(items, shingles, 0.8, block_rows=16), "item", "group"))
     expected = least_reachable(range(len(sets)), lambda a, b: is_similar(sets[a], sets[b], 80))
-    assert 10 < len(set(expected.values())) < 65
+    assert 10 < len(set(expected.values())) < 68
     assert least_reachable(range(len(sets)), lambda a, b: groups[a] == groups[b]) == expected

@@ -31,11 +31,13 @@ def shared_buckets(signed: DataFrame, max_task_rows: int = 200_000) -> DataFrame
     ``crowd`` adds up the sizes of the buckets, so it is greatest for the text that a family of
     near copies varies. A bucket of more than about ``max_task_rows`` is salted.
     """
-    crowded = F.col("bucket").isin(_crowded_buckets(signed, max_task_rows))
-    salt = F.when(crowded, F.pmod(F.hash("key"), _SALT_PARTS)).otherwise(0)
+    bucket = F.col("bucket")
+    crowded = bucket.isin(_crowded_buckets(signed, max_task_rows))
+    # With the salt inside a single number, Spark can use its radix sort.
+    salted = F.when(crowded, F.xxhash64(bucket, F.pmod(F.hash("key"), _SALT_PARTS)))
     return (
-        signed.select("key", F.explode("bands").alias("bucket"))
-        .withColumn("size", F.count("*").over(Window.partitionBy("bucket", salt)))
+        signed.select("key", F.explode_outer("bands").alias("bucket"))
+        .withColumn("size", F.count("*").over(Window.partitionBy(salted.otherwise(bucket))))
         .withColumn("size", F.col("size") * F.when(crowded, _SALT_PARTS).otherwise(1))
         .where("size > 1")
         .groupBy("key")
@@ -166,31 +168,29 @@ def _possible_links(members: DataFrame, ratio: Fraction, block_rows: int) -> Dat
     A bucket is cut into blocks, and its outsiders visit each block in a task of its own.
     """
     blocks = F.ceil(F.col("size") / block_rows)
+    words = {f"word_{at}": F.col("short")[at] for at in range(_SHORT_WORDS)}
+    members = members.withColumns(words).drop("short")
     visitors = members.where("is_outsider").withColumn(
         "block", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
     hosts = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    one, two = F.col("one"), F.col("two")
-    short_difference = sum(
-        F.bit_count(one["short"][at].bitwiseXOR(two["short"][at])) for at in range(_SHORT_WORDS)
-    )
-    bitmaps = one["bitmap"], two["bitmap"]
-    flipped = _folded(F.concat(*bitmaps), F.least(*map(F.size, bitmaps)))
+    short_difference = F.expr(" + ".join(f"bit_count({word} ^ host_{word})" for word in words))
+    shorter = F.least(F.size("bitmap"), F.size("host_bitmap"))
+    flipped = _folded(F.concat("bitmap", "host_bitmap"), shorter)
     difference = F.aggregate(flipped, F.lit(0), lambda total, bits: total + F.bit_count(bits))
 
     def allows(differing: Column) -> Column:
-        slack = (one["n_shingles"] + two["n_shingles"]) * (ratio.denominator - ratio.numerator)
+        slack = F.expr("n_shingles + host_n_shingles") * (ratio.denominator - ratio.numerator)
         return differing.cast("long") * (ratio.denominator + ratio.numerator) <= slack
 
-    return (
-        visitors.select("bucket", "block", F.struct("*").alias("one"))
-        .join(hosts.select("bucket", "block", F.struct("*").alias("two")), ["bucket", "block"])
-        .where(
-            (one["group"] != two["group"])
-            & (~two["is_outsider"] | (one["node"] > two["node"]))
-            & allows(short_difference)
-            & (F.array_min(F.array_intersect(one["buckets"], two["buckets"])) == F.col("bucket"))
-            & allows(difference)
-        )
-        .select(one["node"].alias("node"), two["node"].alias("other"))
+    meet = (
+        F.expr("bucket = host_bucket AND block = host_block AND `group` <> host_group")
+        & F.expr("NOT host_is_outsider OR node > host_node")
+        & allows(short_difference)
+        & F.expr("bucket = array_min(array_intersect(buckets, host_buckets))")
+    )
+    # As a filter the full test would move into the join, and keep Spark from compiling that.
+    passed = F.explode(F.when(allows(difference), F.array("host_node")))
+    return visitors.join(hosts.toDF(*(f"host_{name}" for name in hosts.columns)), meet).select(
+        "node", passed.alias("other")
     )

@@ -53,8 +53,7 @@ def remove_repeated_lines(
     )
     band_rows = band_rows or _band_rows_for(docs.count())
     bands = band_count(threshold, band_rows, miss_chance)
-    signed = stage(line_bands(lines, shingle_chars, bands, band_rows))
-    suspects = stage(_suspects(lines, signed))
+    suspects = stage(_suspects(lines, line_bands(lines, shingle_chars, bands, band_rows)))
     candidates = suspects.where("buckets IS NOT NULL").select("item", "text", "buckets", "crowd")
     groups = similar_groups(
         candidates.dropDuplicates(["item"]), lambda line: _shingles(line, shingle_chars), threshold
@@ -62,9 +61,11 @@ def remove_repeated_lines(
 
     def columns(removal: Column) -> dict[str, Column]:
         own_lines, removed = F.split(text_col, "\n"), removal["line_nos"]
+        shortened = let(own_lines, lambda own: _without(own, removed))
+        line_feeds = F.regexp_count(F.col(text_col), F.lit("\n"))
         return {
-            text_col: let(own_lines, lambda own: _without(own, F.coalesce(removed, F.array()))),
-            "n_lines": F.coalesce(F.array_size(own_lines), F.lit(0)).cast("long"),
+            text_col: F.when(removed.isNull(), F.col(text_col)).otherwise(shortened),
+            "n_lines": F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),
             "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
         }
 
@@ -103,9 +104,11 @@ def line_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     runs = [minima[at * band_rows : (at + 1) * band_rows] for at in range(count)]
     strides = [minima[at::count] for at in range(count)]
     keys = (F.xxhash64(F.lit(number), *band) for number, band in enumerate(runs + strides))
-    return hashed.groupBy("key").agg(
-        F.array(*keys).alias("bands"), (F.count_if(F.col("start") == 1) > 1).alias("is_repeated")
+    # Parquet writes and reads separate columns much faster than one array.
+    signed = hashed.groupBy("key").agg(
+        F.struct(*keys).alias("bands"), (F.count_if(F.col("start") == 1) > 1).alias("is_repeated")
     )
+    return stage(signed).withColumn("bands", F.array("bands.*"))
 
 
 def _band_rows_for(documents: int) -> int:

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,11 @@ from indexframe.llm.batches import text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 500_000
+# About 100 MB in a Python worker.
+_MAX_KNOWN_WORDS = 650_000
+
+# Longer lists outgrow the processor's cache inside the tokenizer.
+_WORDS_PER_CALL = 256
 
 
 class WordwiseEncoder:
@@ -40,14 +44,21 @@ class WordwiseEncoder:
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
         vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > _MAX_KNOWN_WORDS:
-            self.known.clear()
-        new = [word for word in vocabulary if word not in self.known]
-        self.known.update(zip(new, self._encode_each(new)))
-        ids = pa.array([self.known[word] for word in vocabulary], pa.large_binary())
+        ids = pa.array(self._look_up(vocabulary), pa.large_binary())
         offsets, data = _buffers(ids.take(coded.indices))
         return [data[start:end].tobytes() for start, end in pairwise(offsets[first_words])]
 
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        new = [word for word, ids in zip(words, found) if ids is None]
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        encoded = dict(zip(new, chain.from_iterable(map(self._encode_each, calls))))
+        # Common words turn up early, so the latest are the ones to forget.
+        while self.known and len(self.known) + len(encoded) > _MAX_KNOWN_WORDS:
+            self.known.popitem()
+        self.known |= encoded
+        return [encoded[word] if ids is None else ids for word, ids in zip(words, found)]
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, ID_TYPE).tobytes()
@@ -72,18 +83,22 @@ def token_pieces(
     job. A null or empty text is the end id alone, each repeated row gives its own pieces, null
     ids pass through, and other columns are ignored.
     """
+    # A Python worker keeps a broadcast value, so the words that it has learned outlast a task.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared_encoder = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     ending = np.array([end_id], ID_TYPE).tobytes()
     width = ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(definition)
+        shared = shared_encoder.value
+        encoder = shared["encoder"] = shared.get("encoder") or WordwiseEncoder(shared["definition"])
         for batch in batches:
             first_row = 0
             for texts in text_slices(batch["text"], 4 << 20):
+                ended = (ids + ending for ids in encoder.encode(texts))
                 pieces = [
                     (row, piece, start, end - start, ids[start * width : end * width])
-                    for row, ids in enumerate((i + ending for i in encoder.encode(texts)), first_row)
+                    for row, ids in enumerate(ended, first_row)
                     for piece, (start, end) in enumerate(_spans(len(ids) // width, max_tokens))
                 ]
                 rows, numbers, *others = zip(*pieces)
@@ -125,12 +140,16 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a token is sure to start; also return where each text's words start.
 
-    That is at a space or line feed after a visible ASCII character, and at a space before one.
+    In ASCII that is after the last letter of a run, at a space or line feed after a visible
+    character, at a space before one, and after a line feed between two.
     """
     offsets, data = _buffers(texts)
     is_space, is_visible = data == 0x20, (data > 0x20) & (data < 0x7F)
+    is_feed, is_letter = data == 0x0A, (data | 0x20) - ord("a") < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (is_space | (data == 0x0A))[1:] & is_visible[:-1]
+    is_cut[1:-1] = (is_space | is_feed)[1:] & is_visible[:-1]
+    is_cut[1:-1] |= (is_visible & ~is_letter)[1:] & is_letter[:-1]
+    is_cut[2:-1] |= is_visible[:-2] & is_feed[1:-1] & is_visible[2:]
     is_cut[:-2] |= is_space[:-1] & is_visible[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

@@ -49,15 +49,14 @@ class StableHashing:
         tables = math.ceil(math.log(miss_chance) / math.log(1 - near**projections))
         return cls(step, projections, tables, seed)
 
-    def buckets(self, vectors: np.ndarray, tables: range) -> np.ndarray:
-        """Return the bucket of each vector in each of these tables."""
+    def buckets(self, units: np.ndarray, tables: int) -> np.ndarray:
+        """Return the bucket of each vector of length 1 in each of the first ``tables``."""
         shape = (self.tables, self.projections)
-        random = np.random.default_rng([self.seed, vectors.shape[1]])
-        shifts = random.uniform(0, self.step, shape)[tables]
-        weights = random.integers(-(2**63), 2**63, (*shape, 2))[tables]
-        directions = random.standard_normal((tables.stop, self.projections, vectors.shape[1]))
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        places = np.tensordot(_on_grid(units), _on_grid(directions[tables]), (1, 2))
+        random = np.random.default_rng([self.seed, units.shape[1]])
+        shifts = random.uniform(0, self.step, shape)[:tables]
+        weights = random.integers(-(2**63), 2**63, (*shape, 2))[:tables]
+        directions = random.standard_normal((tables, self.projections, units.shape[1]))
+        places = np.tensordot(_on_grid(units), _on_grid(directions), (1, 2))
         cells = np.floor((places + shifts) / self.step).astype(np.int64)
         return (cells * weights[..., 0] + weights[..., 1]).sum(axis=2)
 
@@ -77,37 +76,44 @@ def mark_similar_vectors(
 
     Vectors that share a bucket are linked if their cosine, in double precision, reaches
     ``threshold``. Whatever the size of the table, a pair at the very threshold is missed with at
-    most ``miss_chance``. Equal vectors are searched as one. A bucket of more than ``block_rows``
-    is compared block against block in separate tasks, which return counts and spanning links
-    rather than pairs. Each pass shuffles the vectors ``tables_per_pass`` times, which bounds the
-    disk space needed.
+    most ``miss_chance``. Equal vectors, known by a 128-bit hash, are searched as one. A bucket of
+    more than ``block_rows`` is compared block against block in separate tasks, which return counts
+    and spanning links rather than pairs. Each pass shuffles the vectors ``tables_per_pass`` times,
+    which bounds the disk space needed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Repeated rows link with each other. A
     null id is kept only if its component has no other. The three columns replace any of the same
     name; all others pass through, and no rows give no rows.
     """
+    vector = F.col(vector_col)
+    key = F.struct(F.xxhash64(vector), F.xxhash64(F.size(vector), vector))
     points = stage(
-        rows.where(_has_direction(F.col(vector_col)))
-        .select(F.col(vector_col).alias("vector"), F.col(id_col).alias("id"))
-        .groupBy("vector")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        rows.where(_has_direction(vector))
+        .select(key.alias("key"), vector.alias("vector"), F.col(id_col).alias("id"))
+        .groupBy("key")
+        .agg(
+            F.min("id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     count = points.count()
     hashing = StableHashing.tuned(count, threshold, miss_chance, block_rows // 4, seed)
-    tables = range(hashing.tables)
+    hashed = stage(_hashed(points, hashing))
     large_buckets = stage(
-        _in_buckets(points, hashing, tables)
+        hashed.select(F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
         .where("blocks > 1")
     )
     batches = math.ceil((count + 1) * tables_per_pass / block_rows)
     passes = []
-    for first in tables[::tables_per_pass]:
-        hashed = _in_buckets(points, hashing, tables[first : first + tables_per_pass])
-        passes.append(stage(_links(_in_tiles(hashed, large_buckets, batches), hashing, threshold)))
+    for first in range(0, hashing.tables, tables_per_pass):
+        buckets = F.posexplode(F.slice("buckets", first + 1, tables_per_pass)).alias("at", "bucket")
+        of_pass = hashed.select("*", buckets).withColumn("table", F.col("at") + first)
+        passes.append(stage(_links(_in_tiles(of_pass, large_buckets, batches), hashing, threshold)))
     verdicts = _verdicts(points, reduce(DataFrame.union, passes))
 
     def columns(verdict: Column) -> dict[str, Column]:
@@ -118,7 +124,7 @@ def mark_similar_vectors(
             "kept": component.eqNullSafe(F.col(id_col)),
         }
 
-    return with_results(rows, F.col(vector_col), verdicts, columns)
+    return with_results(rows, key, verdicts, columns)
 
 
 def _collision_chance(steps: float) -> float:
@@ -132,29 +138,37 @@ def _on_grid(numbers: np.ndarray) -> np.ndarray:
 
 
 def _has_direction(vector: Column) -> Column:
-    is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return is_finite & F.exists(vector, lambda x: x != 0)
+    """Tell whether all components are numbers and one is not zero. NaN is greater than infinity."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    has_null = F.array_contains(vector, math.nan).isNull()
+    return ~has_null & (largest > 0) & (largest < math.inf)
+
 
+def _units(matrix: np.ndarray) -> np.ndarray:
+    """Scale rows to length 1 in double precision, in a way that lets no square overflow."""
+    matrix = matrix.astype(np.float64)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Stack vectors of one length, scaled by powers of two so that squares cannot overflow."""
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
+def _hashed(points: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Add the ``buckets`` of all tables, and pack each vector into bytes, which travel faster."""
 
-def _in_buckets(points: DataFrame, hashing: StableHashing, tables: range) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("packed binary, buckets array<bigint>")
+    def describe(vectors: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
-        found = np.empty((len(vectors), len(tables)), np.int64)
+        found = [None] * len(vectors)
         for length in np.unique(lengths):
-            alike = lengths == length
-            found[alike] = hashing.buckets(_matrix(vectors.filter(alike)), tables)
-        return pa.array(list(found), pa.list_(pa.int64()))
+            alike = np.flatnonzero(lengths == length)
+            matrix = vectors.take(alike).flatten().to_numpy().reshape(-1, length)
+            matrix = matrix.astype(np.promote_types(matrix.dtype, np.float32))
+            buckets = hashing.buckets(_units(matrix), hashing.tables)
+            for at, vector, own in zip(alike, matrix, buckets):
+                found[at] = vector.tobytes(), own
+        return pa.array(found, pa.struct({"packed": pa.binary(), "buckets": pa.list_(pa.int64())}))
 
-    return points.select(
-        "node", "copies", "vector", F.posexplode_outer(buckets("vector")).alias("table", "bucket")
-    ).withColumn("table", F.col("table") + tables.start)
+    described = points.withColumns({"length": F.size("vector"), "found": describe("vector")})
+    return described.select("node", "copies", "length", "found.*")
 
 
 def _in_tiles(hashed: DataFrame, large_buckets: DataFrame, batches: int) -> DataFrame:
@@ -170,7 +184,7 @@ def _in_tiles(hashed: DataFrame, large_buckets: DataFrame, batches: int) -> Data
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("tile", tile)
         .withColumn("batch", F.when(blocks > 1, tile).otherwise(F.pmod(tile, batches)))
-        .drop("bucket", "blocks")
+        .drop("buckets", "at", "bucket", "blocks")
     )
 
 
@@ -178,8 +192,10 @@ def _links(tiled: DataFrame, hashing: StableHashing, threshold: float) -> DataFr
     """Return nodes with an ``other`` of their component and a share of their ``n_links``."""
 
     def compare(batch: pa.Table) -> pa.Table:
-        vectors = _matrix(batch["vector"])
-        norms = np.linalg.norm(vectors, axis=1)
+        packed = b"".join(batch["packed"].to_numpy())
+        shape = len(batch), batch["length"][0].as_py()
+        number_type = f"<f{len(packed) // math.prod(shape)}"
+        units = _units(np.frombuffer(packed, number_type).reshape(shape))
         node, copies, table, tile, block, partner = (
             batch[name].to_numpy()
             for name in ("node", "copies", "table", "tile", "block", "partner")
@@ -187,22 +203,26 @@ def _links(tiled: DataFrame, hashing: StableHashing, threshold: float) -> DataFr
         other, n_links = node.copy(), np.zeros(len(node), np.int64)
         by_tile = np.lexsort((node, tile))
         for members in np.split(by_tile, np.flatnonzero(np.diff(tile[by_tile])) + 1):
-            own = vectors[members]
-            linked = own @ own.T / np.outer(norms[members], norms[members]) >= threshold
-            linked &= partner[members, None] == block[members]
+            if len(members) == 1:
+                continue
+            own = units[members]
+            linked = own @ own.T >= threshold
             np.fill_diagonal(linked, False)
             if not (has_link := linked.any(axis=1)).any():
                 continue
             members, linked = members[has_link], linked[np.ix_(has_link, has_link)]
             other[members] = node[members[_least_reachable(linked)]]
-            # A pair counts only in the first table that brings it together.
-            for earlier in hashing.buckets(vectors[members], range(table[members[0]])).T:
+            # A pair counts only in the tile of its two blocks, in the first table that joins it.
+            linked &= partner[members, None] == block[members]
+            for earlier in hashing.buckets(units[members], table[members[0]]).T:
+                if not linked.any():
+                    break
                 linked &= earlier[:, None] != earlier
             n_links[members] = linked @ copies[members]
         found = pa.table({"node": node, "other": other, "n_links": n_links})
         return found.filter((other != node) | (n_links > 0))
 
-    return tiled.groupBy("batch", F.size("vector")).applyInArrow(
+    return tiled.groupBy("batch", "length").applyInArrow(
         compare, "node bigint, other bigint, n_links bigint"
     )
 
@@ -212,12 +232,12 @@ def _least_reachable(linked: np.ndarray) -> np.ndarray:
 
 
 def _verdicts(points: DataFrame, links: DataFrame) -> DataFrame:
-    """Return each distinct vector as ``key`` with its links, copies included, and its component."""
+    """Return each distinct vector's ``key`` with its links, copies included, and its component."""
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     rooted = stage(find(points.select("node", "first_id"), union_find(links), "node", "root"))
     names = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     return (
         points.join(rooted.join(names, "root").select("node", "component_id"), "node")
         .join(counts, "node", "left")
-        .selectExpr("vector AS key", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id")
+        .selectExpr("key", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id")
     )

@@ -22,6 +22,7 @@ def planted(tmp_path_factory):
     arc = np.outer(np.cos(turns), unrelated[1]) + np.outer(np.sin(turns), unrelated[2])
     vectors = [list(v) for v in (*unrelated, *cluster, *arc, *[cluster[0]] * 20, 9 * unrelated[3])]
     vectors += [None, [], [0] * 16, [0] * 16, [None] * 16, [math.inf] * 16, [math.nan] * 16]
+    vectors += [[*unrelated[4, 1:], odd] for odd in (None, math.nan, -math.inf) for _ in range(2)]
     folder = write_corpus(tmp_path_factory.mktemp("vectors"), "embeddings", enumerate(vectors))
     return folder, corpus_sql(folder, "embeddings", queries.SIMILAR_EMBEDDINGS_SQL)
 
@@ -44,8 +45,7 @@ def test_recall_at_the_threshold_holds_at_every_size(table_rows):
     bases = np.linalg.qr(chance.normal(size=(2000, 64, 2)))[0]
     one, other = bases[..., 0], 0.9 * bases[..., 0] + math.sqrt(0.19) * bases[..., 1]
     hashing = StableHashing.tuned(table_rows, 0.9, 1e-3, 256, seed=0)
-    tables = range(hashing.tables)
-    collide = hashing.buckets(one, tables) == hashing.buckets(other, tables)
+    collide = hashing.buckets(one, hashing.tables) == hashing.buckets(other, hashing.tables)
     assert collide.any(axis=1).mean() > 0.99
 
 

@@ -31,7 +31,8 @@ def mark_exact_duplicates(
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     hashed = docs.select(key.alias("key"), content_hash(text).alias("hash"), text.alias("bytes"))
     repeated_hashes = stage(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = stage(hashed.join(repeated_hashes, "hash"))
+    # The hashes grow with the corpus, so they are never broadcast; nor need the texts be sorted.
+    suspects = stage(hashed.join(repeated_hashes.hint("shuffle_hash"), "hash"))
     groups = suspects.groupBy("hash", "bytes").agg(
         choose("key.id").alias("keep_id"), F.count("*").alias("group_size")
     )

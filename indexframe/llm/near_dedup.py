@@ -52,9 +52,9 @@ def mark_near_duplicates(
         .withColumn("key", F.monotonically_increasing_id())
     )
     candidates = stage(shared_buckets(sets).join(sets.drop("bands"), "key"))
-    groups = similar_groups(
-        candidates.join(texts, "document"), lambda text: _shingles(text, shingle_words), threshold
-    )
+    # Candidates grow with the corpus, so they are never broadcast; nor need the texts be sorted.
+    with_texts = candidates.hint("shuffle_hash").join(texts, "document")
+    groups = similar_groups(with_texts, lambda text: _shingles(text, shingle_words), threshold)
     verdicts = (
         sketches.join(_first_ids(sets, groups), "item", "left")
         .select(F.col("document").alias("key"), "n_shingles", "first_id")

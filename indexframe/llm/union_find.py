@@ -39,20 +39,24 @@ def compress_paths(parents: DataFrame) -> DataFrame:
     """Point each ``node`` at the ``root`` of its tree, and add its ``depth`` below that.
 
     In ``parents`` the column ``root`` holds a node's parent. Pointer jumping multiplies the
-    distance covered in every pass, so a chain takes a logarithmic number of them.
+    distance covered in every pass, so a chain takes a logarithmic number of them. A node that has
+    reached its root takes no part in later passes, so one long chain costs the others nothing.
     """
-    forest = stage(parents.select("node", "root", F.lit(1).cast("long").alias("depth")))
-    while True:
-        onward = forest.toDF("root", "next_root", "next_depth")
-        if forest.join(onward, "root", "semi").isEmpty():
-            return forest
+    pending = stage(parents.selectExpr("node", "root", "1L AS depth", "false AS has_arrived"))
+    arrived = pending.limit(0)
+    while not pending.isEmpty():
+        onward = arrived.union(pending).toDF("root", "next_root", "next_depth", "next_has_arrived")
         for _ in range(_JUMPS_PER_PASS):
-            forest = forest.join(onward, "root", "left").selectExpr(
+            pending = pending.join(onward, "root", "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "depth + coalesce(next_depth, 0) AS depth",
+                "coalesce(next_has_arrived, true) AS has_arrived",
             )
-        forest = stage(forest)
+        jumped = stage(pending)
+        arrived = arrived.union(jumped.where("has_arrived"))
+        pending = jumped.where("NOT has_arrived")
+    return arrived.drop("has_arrived")
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def remove_repeated_lines(
     def columns(removal: Column) -> dict[str, Column]:
         own_lines, removed = F.split(text_col, "\n"), removal["line_nos"]
         shortened = let(own_lines, lambda own: _without(own, removed))
-        line_feeds = F.regexp_count(F.col(text_col), F.lit("\n"))
+        line_feeds = F.octet_length(text_col) - F.octet_length(F.replace(text_col, F.lit("\n")))
         return {
             text_col: F.when(removed.isNull(), F.col(text_col)).otherwise(shortened),
             "n_lines": F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),

@@ -69,7 +69,8 @@ def remove_repeated_lines(
             "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
         }
 
-    return with_results(docs, key, stage(_removals(suspects, groups)), columns)
+    # Removals grow with the corpus, so they are never broadcast; nor need the texts be sorted.
+    return with_results(docs, key, stage(_removals(suspects, groups)).hint("shuffle_hash"), columns)
 
 
 def band_count(threshold: float, band_rows: int, miss_chance: float) -> int:
@@ -137,7 +138,7 @@ def _suspects(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """
     repeated = signed.where("is_repeated").select("key")
     wanted = stage(shared_buckets(signed).join(repeated, "key", "full"))
-    return lines.join(wanted, "key").select(
+    return lines.join(wanted.hint("shuffle_hash"), "key").select(
         "document",
         "line_no",
         F.unhex(F.md5("text")).alias("item"),

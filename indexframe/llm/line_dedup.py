@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from indexframe.llm.banding import shared_buckets, similar_groups
 from indexframe.llm.frames import document_key, let, stage, with_results
+from indexframe.session import default_settings
 
 # Lines are cut in UTF-32, where a character is found without scanning the ones before it.
 _CHAR_BYTES = 4
@@ -19,6 +20,9 @@ _OVERLAP_ALLOWANCE = 1.25
 
 _GOLDEN = 0x9E3779B97F4A7C15
 
+# Hashes do not repeat, so Parquet need not try to build a dictionary of them.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -86,16 +90,21 @@ def line_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     coordinate serves in two bands, a run and a stride, which buys recall without more hashing.
     """
     count = bands // 2
-    width = shingle_chars * _CHAR_BYTES
-    row_starts = F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))
+    width, step = shingle_chars * _CHAR_BYTES, _SHINGLES_PER_ROW * _CHAR_BYTES
+    # Rows are cut from the end of a line. The first is filled up by repeating a shingle, which
+    # changes no minimum.
+    last_starts = F.sequence(_last_start(F.col("chars"), width), F.lit(1), F.lit(-step))
+    row = F.substring("chars", F.expr(f"greatest(last - {step - _CHAR_BYTES}, 1)"), step + width)
     hashes = {
-        f"hash_{at}": F.expr(f"xxhash64(substr(chars, least(start + {at}, last), {width}))")
-        for at in range(0, _SHINGLES_PER_ROW * _CHAR_BYTES, _CHAR_BYTES)
+        f"hash_{at}": F.expr(f"xxhash64(substr(row, if({at} <= last, {at}, 1), {width}))")
+        for at in range(1, step, _CHAR_BYTES)
     }
     hashed = (
-        lines.select("key", F.encode("text", "UTF-32").alias("chars"))
-        .withColumn("last", _last_start(F.col("chars"), width))
-        .withColumn("start", F.explode_outer(row_starts))
+        lines.groupBy("key")
+        .agg(F.min("text").alias("text"), (F.count("*") > 1).alias("is_repeated"))
+        .withColumn("chars", F.coalesce(F.encode("text", "UTF-32"), F.lit(b"")))
+        .withColumn("last", F.explode(last_starts))
+        .withColumn("row", row)
         .withColumns(hashes)
     )
     masks = [(at + 1) * _GOLDEN % 2**64 - 2**63 for at in range(count * band_rows)]
@@ -106,10 +115,9 @@ def line_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     strides = [minima[at::count] for at in range(count)]
     keys = (F.xxhash64(F.lit(number), *band) for number, band in enumerate(runs + strides))
     # Parquet writes and reads separate columns much faster than one array.
-    signed = hashed.groupBy("key").agg(
-        F.struct(*keys).alias("bands"), (F.count_if(F.col("start") == 1) > 1).alias("is_repeated")
-    )
-    return stage(signed).withColumn("bands", F.array("bands.*"))
+    signed = hashed.groupBy("key", "is_repeated").agg(F.struct(*keys).alias("bands"))
+    with default_settings(lines.sparkSession, _PLAIN_PARQUET):
+        return stage(signed).withColumn("bands", F.array("bands.*"))
 
 
 def _band_rows_for(documents: int) -> int:

@@ -54,6 +54,26 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark, band_rows):
     assert found / len(pairs) > 0.98
 
 
+def test_bands_depend_on_the_set_of_shingles_and_not_on_their_places(spark):
+    # Every stretch of one turn and six characters of a ring holds all of the ring's shingles.
+    rings = [prose(length)[:length] for length in (1, 2, 31, 32, 33, 64, 65)]
+    stretches = [
+        (ring, (ring * 100)[start : start + len(ring) + 6 + extra])
+        for ring in rings
+        for start in range(len(ring))
+        for extra in (0, 1, 40)
+    ]
+    lines = frame(spark, "key bigint, text string", enumerate(text for _, text in stretches))
+    signed = rows(line_bands(lines, 7, 12, 4), "key", "bands")
+    assert len({(stretches[key][0], *bands) for key, bands in signed}) == len(rings)
+    assert len({tuple(bands) for _, bands in signed}) == len(rings)
+
+
+def test_a_repeated_line_is_signed_once(spark):
+    lines = frame(spark, "key bigint, text string", [(1, "again")] * 3 + [(2, prose(2))])
+    assert rows(line_bands(lines, 7, 12, 4), "key", "is_repeated") == [(1, True), (2, False)]
+
+
 def test_long_lines_nulls_repeated_rows_and_clashing_columns(spark):
     long = prose(1, 30_000)
     given = [(1, long), (1, long), (2, f"{long}!\nown\nhi"), (3, None), (4, ""), (None, "hi")]

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexframe.llm.frames import stage
+from indexframe.llm.frames import let, stage
 from indexframe.llm.union_find import find, union_find
 
 Shingler = Callable[[Column], Column]
@@ -176,7 +176,7 @@ def _possible_links(members: DataFrame, ratio: Fraction, block_rows: int) -> Dat
     hosts = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     short_difference = F.expr(" + ".join(f"bit_count({word} ^ host_{word})" for word in words))
     shorter = F.least(F.size("bitmap"), F.size("host_bitmap"))
-    flipped = _folded(F.concat("bitmap", "host_bitmap"), shorter)
+    flipped = let(F.concat("bitmap", "host_bitmap"), lambda both: _folded(both, shorter))
     difference = F.aggregate(flipped, F.lit(0), lambda total, bits: total + F.bit_count(bits))
 
     def allows(differing: Column) -> Column:

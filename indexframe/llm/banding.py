@@ -168,20 +168,22 @@ def _possible_links(members: DataFrame, ratio: Fraction, block_rows: int) -> Dat
     A bucket is cut into blocks, and its outsiders visit each block in a task of its own.
     """
     blocks = F.ceil(F.col("size") / block_rows)
-    words = {f"word_{at}": F.col("short")[at] for at in range(_SHORT_WORDS)}
+    # Without nulls or integer sums, the test of a pair needs no checks for either or for overflow.
+    words = {f"word_{at}": F.expr(f"coalesce(short[{at}], 0)") for at in range(_SHORT_WORDS)}
     members = members.withColumns(words).drop("short")
     visitors = members.where("is_outsider").withColumn(
         "block", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
     hosts = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    short_difference = F.expr(" + ".join(f"bit_count({word} ^ host_{word})" for word in words))
+    short_difference = F.expr(" + ".join(f"float(bit_count({one} ^ host_{one}))" for one in words))
     shorter = F.least(F.size("bitmap"), F.size("host_bitmap"))
     flipped = let(F.concat("bitmap", "host_bitmap"), lambda both: _folded(both, shorter))
     difference = F.aggregate(flipped, F.lit(0), lambda total, bits: total + F.bit_count(bits))
 
     def allows(differing: Column) -> Column:
-        slack = F.expr("n_shingles + host_n_shingles") * (ratio.denominator - ratio.numerator)
-        return differing.cast("long") * (ratio.denominator + ratio.numerator) <= slack
+        sizes = F.expr("double(n_shingles) + host_n_shingles")
+        slack = sizes * (ratio.denominator - ratio.numerator)
+        return differing.cast("double") * (ratio.denominator + ratio.numerator) <= slack
 
     meet = (
         F.expr("bucket = host_bucket AND block = host_block AND `group` <> host_group")

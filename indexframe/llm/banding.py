@@ -24,6 +24,9 @@ _MAX_SALTED_BUCKETS = 10_000
 # The 64-bit words of the smallest bitmap, to which every other also folds for a quick first test.
 _SHORT_WORDS = 16
 
+# No likelier to be a shingle's hash than two shingles are to share one.
+_DIVIDER = 2**63 - 1
+
 
 def shared_buckets(signed: DataFrame, max_task_rows: int = 200_000) -> DataFrame:
     """Return each ``key`` that shares one of its ``bands`` with another, and those ``buckets``.
@@ -88,27 +91,21 @@ def _crowded_buckets(signed: DataFrame, max_rows: int) -> list[int]:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, shingles: Shingler, ratio: Fraction) -> DataFrame:
     """Keep the pairs whose full shingle sets are similar enough, in exact integer arithmetic."""
+    # One pass over both arrays counts their union, and before the divider the first set.
+    merged = F.array_distinct(F.concat("one", F.array(F.lit(_DIVIDER)), "two"))
     sets = (
         pairs.join(nodes.select("node", "text"), "node")
         .join(nodes.selectExpr("node AS other", "text AS other_text"), "other")
         .withColumns({"one": shingles(F.col("text")), "two": shingles(F.col("other_text"))})
-        .withColumn("common", F.size(F.array_intersect("one", "two")).cast("long"))
+        .withColumn("merged", merged)
     )
-    common = F.col("common")
-
-    def suffices_for(one: Column, two: Column) -> Column:
-        both_sizes = F.size(one).cast("long") + F.size(two)
-        return common * (ratio.numerator + ratio.denominator) >= both_sizes * ratio.numerator
+    n_union, n_one = F.size("merged").cast("long") - 1, F.array_position("merged", _DIVIDER) - 1
 
-    def some_of(hashes: str) -> Column:
-        return F.array_distinct(F.slice(hashes, 1, (2 * common + 1).cast("int")))
+    def suffices(two: Column) -> Column:
+        return (n_one + F.size(two) - n_union) * ratio.denominator >= n_union * ratio.numerator
 
-    # A set is no larger than its array and no smaller than any part of it. One of those bounds
-    # decides most pairs, so the exact sizes are counted only for the rest.
-    is_link = suffices_for(F.col("one"), F.col("two")) | (
-        suffices_for(some_of("one"), some_of("two"))
-        & suffices_for(F.array_distinct("one"), F.array_distinct("two"))
-    )
+    # A set is no larger than its array, so the second is counted only if a link is possible.
+    is_link = suffices(F.col("two")) & suffices(F.array_distinct("two"))
     verdicts = stage(sets.select("node", "other", is_link.alias("is_link")))
     return verdicts.where("is_link").drop("is_link")
 

@@ -6,6 +6,12 @@ from indexframe.llm.banding import shared_buckets, similar_groups
 from tests.helpers import frame, rows
 from tests.llm.samples import is_similar, least_reachable
 
+ITEMS = "item int, text string, buckets array<bigint>, crowd bigint"
+
+
+def shingles(text):
+    return F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
+
 
 def test_a_salted_bucket_keeps_all_its_members(spark):
     bands = F.array(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")), F.col("id") + 10**6)
@@ -19,16 +25,19 @@ def test_groups_are_those_of_all_pairs_even_if_the_leader_links_with_nothing(spa
     sets = [{"alone"}] + [set(map(str, chance.sample(range(15), 9))) for _ in range(70)]
     # Bitmaps of different lengths: exactly at the threshold, and just below it.
     sets += [{f"long{at}" for at in range(size)} for size in (4000, 5000, 3199)]
-    items = frame(
-        spark,
-        "item int, text string, buckets array<bigint>, crowd bigint",
-        [(at, " ".join(words), [5, 6], 0) for at, words in enumerate(sets)],
-    )
-
-    def shingles(text):
-        return F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
-
+    items = frame(spark, ITEMS, [(at, " ".join(words), [5, 6], 0) for at, words in enumerate(sets)])
     groups = dict(rows(similar_groups(items, shingles, 0.8, block_rows=16), "item", "group"))
     expected = least_reachable(range(len(sets)), lambda a, b: is_similar(sets[a], sets[b], 80))
     assert 10 < len(set(expected.values())) < 68
     assert least_reachable(range(len(sets)), lambda a, b: groups[a] == groups[b]) == expected
+
+
+def test_shingles_that_repeat_in_a_text_count_once(spark):
+    chance = random.Random(4)
+    texts = [chance.choices("abcdefghij", k=chance.randint(1, 40)) for _ in range(400)]
+    given = [(at, " ".join(words), [at // 2], 0) for at, words in enumerate(texts)]
+    groups = dict(rows(similar_groups(frame(spark, ITEMS, given), shingles, 0.8), "item", "group"))
+    firsts = range(0, len(texts), 2)
+    expected = [is_similar(set(texts[at]), set(texts[at + 1]), 80) for at in firsts]
+    assert 40 < sum(expected) < 160
+    assert [groups[at] == groups[at + 1] for at in firsts] == expected

@@ -1,7 +1,7 @@
 """Learning the template of a site from its pages, and reading their content through it."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 
 from indexframe.llm.page_trees import HEADINGS, TEXT, Node
@@ -35,6 +35,13 @@ class Slot:
     def is_constant(self, text: str, least_pages: int = 2) -> bool:
         return self.texts[text] >= max(least_pages, _CONSTANT_SHARE * self.pages)
 
+    def insert_children(self, added_after: Mapping["Slot | None", Sequence["Slot"]]) -> None:
+        """Put new slots behind the children that key them, and those under ``None`` in front."""
+        children = [*added_after.get(None, ())]
+        for child in self.children:
+            children += [child, *added_after.get(child, ())]
+        self.children = children
+
 
 class Wrapper:
     """The tree into which the pages of one site align.
@@ -70,13 +77,17 @@ class Wrapper:
         if not node.children:
             return
         repeats = _repeats(node)
-        place = 0
+        added_after: dict[Slot | None, list[Slot]] = {}
+        last_matched = None
         for repeat, partner in zip(repeats, _align(slot.children, repeats)[1]):
             if partner is None:
-                slot.children.insert(place, partner := Slot(repeat[0].label))
-            place = slot.children.index(partner) + 1
+                added_after.setdefault(last_matched, []).append(partner := Slot(repeat[0].label))
+            else:
+                last_matched = partner
             for child in repeat:
                 self._merge(partner, child)
+        if added_after:
+            slot.insert_children(added_after)
 
     def _weigh(self, node: Node) -> int:
         slot = self.slot_of[node]

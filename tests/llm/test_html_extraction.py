@@ -85,8 +85,15 @@ def test_markup_is_read_as_a_browser_reads_it():
 
 def test_very_deep_and_very_wide_pages_keep_their_text():
     assert contents("<div>" * 5000 + "deep") == [["deep"]]
-    wide = ["".join(f"<h2>{n} {at}</h2><p>{at} of {n}" for at in range(3000)) for n in range(2)]
-    assert [len(blocks) for blocks in contents(*wide)] == [6000, 6000]
+    wide = ["".join(f"<h2>{n} {at}</h2><p>{at} of {n}" for at in range(30_000)) for n in range(2)]
+    assert [len(blocks) for blocks in contents(*wide)] == [60_000, 60_000]
+
+
+def test_a_part_that_only_later_pages_have_gets_its_slot_in_page_order():
+    short, full = "<h2>a</h2><h5>b</h5>", "".join(f"<h{n}>c</h{n}>" for n in range(1, 7))
+    trees = [parse_page(page) for page in (short, full, full)]
+    slots = Wrapper(trees).slot_of[trees[0]].children
+    assert [slot.label for slot in slots] == [(f"h{n}",) for n in range(1, 7)]
 
 
 @settings(deadline=None, max_examples=200, database=None)

@@ -1,8 +1,10 @@
+import re
+
 import pytest
 
 from indexframe.llm import queries
 from indexframe.llm.line_dedup import band_count, line_bands, remove_repeated_lines
-from tests.helpers import frame, rows, stored_rows
+from tests.helpers import frame, rows, settings, stored_rows
 from tests.llm.samples import (
     TEXTS,
     edited,
@@ -74,6 +76,17 @@ def test_a_repeated_line_is_signed_once(spark):
     assert rows(line_bands(lines, 7, 12, 4), "key", "is_repeated") == [(1, True), (2, False)]
 
 
+def test_the_longest_signatures_stay_within_what_the_jvm_compiles(spark, monkeypatch, capsys):
+    # Bands of seven rows serve a trillion documents. Methods over 8,000 bytes are interpreted.
+    monkeypatch.setattr("indexframe.llm.line_dedup.stage", lambda unstaged: unstaged)
+    lines = spark.range(9).selectExpr("id % 3 AS key", "string(id % 3) AS text")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        line_bands(lines, 7, band_count(0.8, 7, 0.01), 7).explain("codegen")
+    code = capsys.readouterr().out
+    assert "doAggregate_min" in code
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_long_lines_nulls_repeated_rows_and_clashing_columns(spark):
     long = prose(1, 30_000)
     given = [(1, long), (1, long), (2, f"{long}!\nown\nhi"), (3, None), (4, ""), (None, "hi")]

@@ -1,6 +1,7 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks."""
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 32
 
 # Bands that share coordinates tend to fail together, so it takes this many times more of them.
-_OVERLAP_ALLOWANCE = 1.25
+_OVERLAP_ALLOWANCE = 1.4
 
-_GOLDEN = 0x9E3779B97F4A7C15
+# A 32-bit hash times a 31-bit multiplier fits a long, so Spark need not check for overflow.
+_UNCHECKED_PRODUCTS = {"spark.sql.ansi.enabled": "false"}
 
 # Hashes do not repeat, so Parquet need not try to build a dictionary of them.
 _PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
@@ -86,8 +88,10 @@ def band_count(threshold: float, band_rows: int, miss_chance: float) -> int:
 def line_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """Return for each ``key`` the MinHash ``bands`` of its ``text``, and if it ``is_repeated``.
 
-    Each shingle is hashed once, and each coordinate orders the hashes by another bit mask. Every
-    coordinate serves in two bands, a run and a stride, which buys recall without more hashing.
+    Each shingle is hashed once, and each coordinate orders the hashes by their product with its own
+    odd multiplier, modulo 2**32. Those orders are unrelated even among a handful of shingles, so
+    short lines are found as surely as long ones. Every coordinate serves in two bands, a run and
+    a stride, which ``band_count`` allows for.
     """
     count = bands // 2
     width, step = shingle_chars * _CHAR_BYTES, _SHINGLES_PER_ROW * _CHAR_BYTES
@@ -96,7 +100,7 @@ def line_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     last_starts = F.sequence(_last_start(F.col("chars"), width), F.lit(1), F.lit(-step))
     row = F.substring("chars", F.expr(f"greatest(last - {step - _CHAR_BYTES}, 1)"), step + width)
     hashes = {
-        f"hash_{at}": F.expr(f"xxhash64(substr(row, if({at} <= last, {at}, 1), {width}))")
+        f"hash_{at}": F.expr(f"xxhash64(substr(row, if({at} <= last, {at}, 1), {width})) >> 32")
         for at in range(1, step, _CHAR_BYTES)
     }
     hashed = (
@@ -107,17 +111,25 @@ def line_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
         .withColumn("row", row)
         .withColumns(hashes)
     )
-    masks = [(at + 1) * _GOLDEN % 2**64 - 2**63 for at in range(count * band_rows)]
     minima = [
-        F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))") for mask in masks
+        F.expr(f"min(least({', '.join(f'({name} * {factor}L) & {2**32 - 1}' for name in hashes)}))")
+        for factor in _multipliers(count * band_rows)
     ]
     runs = [minima[at * band_rows : (at + 1) * band_rows] for at in range(count)]
     strides = [minima[at::count] for at in range(count)]
-    keys = (F.xxhash64(F.lit(number), *band) for number, band in enumerate(runs + strides))
-    # Parquet writes and reads separate columns much faster than one array.
-    signed = hashed.groupBy("key", "is_repeated").agg(F.struct(*keys).alias("bands"))
+    names = [f"band_{at}" for at in range(2 * count)]
+    keys = (F.xxhash64(F.lit(at), *band).alias(names[at]) for at, band in enumerate(runs + strides))
+    with default_settings(lines.sparkSession, _UNCHECKED_PRODUCTS):
+        # Parquet writes and reads separate columns much faster than one array.
+        signed = hashed.groupBy("key", "is_repeated").agg(*keys)
     with default_settings(lines.sparkSession, _PLAIN_PARQUET):
-        return stage(signed).withColumn("bands", F.array("bands.*"))
+        return stage(signed).select("key", "is_repeated", F.array(*names).alias("bands"))
+
+
+def _multipliers(count: int) -> list[int]:
+    """Return unrelated odd numbers below 2**31, the same in every run."""
+    chance = random.Random(0)
+    return [int(chance.random() * 2**31) | 1 for _ in range(count)]
 
 
 def _band_rows_for(documents: int) -> int:

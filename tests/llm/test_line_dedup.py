@@ -56,6 +56,23 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark, band_rows):
     assert found / len(pairs) > 0.98
 
 
+@pytest.mark.parametrize("band_rows", [4, 5])
+def test_bands_find_short_lines_as_surely_as_long_ones(spark, band_rows):
+    # Lines of 10 to 30 characters, by the shingles that a pair shares and has in all.
+    overlaps, each = [(4, 5), (5, 6), (7, 8), (8, 10), (16, 20), (20, 24)], 3000
+    texts = [
+        prose(f"{overlap} {seed}", 8)[: shingles + 6]
+        for overlap in overlaps
+        for seed in range(each)
+        for shingles in overlap
+    ]
+    lines = frame(spark, "key bigint, text string", enumerate(texts))
+    signed = line_bands(lines, 7, band_count(0.8, band_rows, 0.01), band_rows)
+    bands = dict(rows(signed, "key", "bands"))
+    missed = [set(bands[key]).isdisjoint(bands[key + 1]) for key in range(0, len(texts), 2)]
+    assert max(sum(missed[at : at + each]) / each for at in range(0, len(missed), each)) < 0.015
+
+
 def test_bands_depend_on_the_set_of_shingles_and_not_on_their_places(spark):
     # Every stretch of one turn and six characters of a ring holds all of the ring's shingles.
     rings = [prose(length)[:length] for length in (1, 2, 31, 32, 33, 64, 65)]

@@ -1,16 +1,20 @@
 """Extracting the main text of web pages by inducing a wrapper for each host."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from indexframe.llm.frames import stage
-from indexframe.llm.page_trees import parse_page
-from indexframe.llm.wrappers import Wrapper
+from indexframe.llm.page_layouts import align_cohort, parse_pages, read_pages
+from indexframe.llm.wrappers import CONSTANT_SHARE, LEAST_PAGES
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
+_PARSED = """layout string, outline string,
+    runs array<struct<place: int, digest: bigint, chars: bigint>>, tree binary"""
+_ALIGNED = """host string, cohorts bigint, layout string, paths array<array<int>>,
+    merged string, outline string"""
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -23,9 +27,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Return the id and address of each page with its main ``text``, blocks apart by empty lines.
 
-    The pages of a host are dealt by hash into cohorts of about ``cohort_pages``, or fewer if they
-    would exceed ``cohort_bytes``, and each cohort induces a wrapper from all of its pages. So the
-    largest host spreads over the cluster, and every page is shuffled and parsed once. Constant
+    Every page is parsed once. The distinct layouts of a host are aligned in cohorts of about
+    ``cohort_pages``, or fewer if they would exceed ``cohort_bytes``, and so are the results, until
+    the host has one wrapper. What fills its slots is counted over all of the host's pages, so the
+    largest host spreads over the cluster and still shows the template of a rare layout. Constant
     nodes are template. Of the varying ones, those in the part where the host puts most of its
     text are content, unless their markup calls them a menu, advert, comment or the like.
 
@@ -36,13 +41,22 @@ def extract_main_text(
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")
     ).withColumn("host", host_of(F.col("url")))
-    load = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("cohorts")).where("cohorts > 1")
-    cohort = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    schema = StructType([*rows.drop("html").schema, *StructType.fromDDL(_PARSED)])
+    parsed = stage(rows.mapInArrow(parse_pages, schema))
+    outlines = stage(parsed.select("host", "layout", "outline").distinct())
+    layouts = _aligned_layouts(outlines, cohort_pages, cohort_bytes)
+    wrappers = (
+        layouts.select("host", "layout", F.posexplode(_slots()).alias("place", "slot"))
+        .join(stage(_slot_counts(parsed, layouts)), ["host", "slot"])
+        .groupBy("layout")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "counts"))).alias("places"))
+        .join(outlines, "layout")
+        .select("layout", "outline", F.to_json("places.counts").alias("counts"))
+    )
     return (
-        rows.join(stage(large_hosts), "host", "left")
-        .groupBy("host", cohort)
-        .applyInArrow(_extract_cohort, rows.select("id", "url").schema.add("text", StringType()))
+        parsed.select("id", "url", "layout", "tree")
+        .join(stage(wrappers), "layout")
+        .mapInArrow(read_pages, rows.select("id", "url").schema.add("text", StringType()))
         .toDF(id_col, url_col, "text")
     )
 
@@ -52,9 +66,88 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
 
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
-    cohort = cohort.sort_by([("id", "ascending"), ("html", "ascending")])
-    trees = [parse_page(html or "") for html in cohort["html"].to_pylist()]
-    wrapper = Wrapper(trees)
-    texts = pa.array(["\n\n".join(wrapper.content(tree)) for tree in trees], cohort["html"].type)
-    return cohort.select(["id", "url"]).append_column("text", texts)
+def _slots() -> Column:
+    return F.transform("paths", lambda path: F.element_at(path, -1))
+
+
+def _aligned_layouts(outlines: DataFrame, cohort_pages: int, cohort_bytes: int) -> DataFrame:
+    """Return for each ``layout`` the ``paths`` of its places in the one wrapper of its ``host``."""
+    load = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("outline")) / cohort_bytes)
+    # Each pass at least halves a host's outlines, however large they are.
+    cohorts = F.ceil(F.least(load, F.count("*") / 2)).alias("cohorts")
+    large_hosts = stage(outlines.groupBy("host").agg(cohorts).where("cohorts > 1"))
+    aligned = stage(
+        outlines.join(large_hosts, "host", "left")
+        .groupBy("host", F.pmod(F.xxhash64("layout"), F.coalesce("cohorts", F.lit(1))))
+        .applyInArrow(align_cohort, _ALIGNED)
+    )
+    if large_hosts.isEmpty():
+        return aligned.select("host", "layout", "paths")
+    merged = aligned.where("cohorts > 1 AND outline IS NOT NULL")
+    merged = stage(merged.selectExpr("host", "merged AS layout", "outline").distinct())
+    above = _aligned_layouts(merged, cohort_pages, cohort_bytes)
+    final = F.transform(_slots(), lambda slot: F.col("above")[slot])
+    paths = F.when(F.col("above").isNull(), F.col("paths")).otherwise(final)
+    return stage(
+        aligned.join(above.selectExpr("layout AS merged", "paths AS above"), "merged", "left")
+        .withColumn("paths", paths)
+        .select("host", "layout", "paths")
+    )
+
+
+def _distinct_pages(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Return the ``layout`` and ``runs`` of one of the pages that fill a host's slots alike."""
+
+    def in_slot(run: Column) -> Column:
+        slot = F.element_at(F.col("paths")[run["place"]], -1).alias("slot")
+        return F.struct(slot, run["digest"].alias("digest"), run["chars"].alias("chars"))
+
+    return (
+        parsed.select("layout", "runs")
+        .join(layouts, "layout")
+        .withColumn("runs", F.sort_array(F.transform("runs", in_slot)))
+        .groupBy("host", F.xxhash64("runs.slot", "runs.digest"))
+        .agg(F.min(F.struct("layout", "runs")).alias("page"))
+        .select("host", "page.*")
+    )
+
+
+def _slot_counts(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Return the ``counts`` of each ``slot`` over all pages of its ``host``.
+
+    They list the slot's pages, distinct texts and varying characters, and then the digest and
+    pages of each constant text. There are hardly more of those than one page puts in the slot.
+    """
+    distinct = stage(_distinct_pages(parsed, layouts))
+    slots = stage(
+        layouts.join(distinct.groupBy("layout").count(), "layout", "left")
+        .select("host", F.explode("paths").alias("path"), "count")
+        .groupBy("host", "path")
+        .agg(F.sum("count").alias("pages"))
+        .withColumn("slot", F.element_at("path", -1))
+    )
+    # Joined by another key than the sums that follow, a crowded slot can be split over tasks.
+    key = F.struct("host", "slot").alias("key")
+    is_constant = F.col("n") >= F.greatest(F.lit(LEAST_PAGES), CONSTANT_SHARE * F.col("pages"))
+    filled = stage(
+        distinct.select("host", F.inline("runs"))
+        .groupBy("host", "slot", "digest")
+        .agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+        .select(key, "digest", "n", "chars")
+        .join(slots.select(key, "host", "slot", "pages"), "key")
+        .groupBy("host", "slot")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.sum(F.when(~is_constant, F.col("chars"))).alias("chars"),
+            F.collect_list(F.when(is_constant, F.array("digest", "n"))).alias("constants"),
+        )
+        .join(slots, ["host", "slot"], "right")
+    )
+    weights = (
+        filled.select("host", F.explode("path").alias("slot"), "chars")
+        .groupBy("host", "slot")
+        .agg(F.sum("chars").alias("varying_chars"))
+    )
+    totals = F.array(*(F.zeroifnull(name) for name in ("pages", "n_texts", "varying_chars")))
+    counts = F.concat(F.array(totals), F.coalesce("constants", F.array()))
+    return filled.join(weights, ["host", "slot"]).select("host", "slot", counts.alias("counts"))

@@ -7,7 +7,8 @@ from itertools import groupby
 from indexframe.llm.page_trees import HEADINGS, TEXT, Node
 
 # A text is constant if it fills its slot on this share of the pages that have the slot.
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
+LEAST_PAGES = 2
 
 # Amid content, articles may repeat each other by chance, so constancy takes this many pages.
 _CONVINCING_PAGES = 4
@@ -30,10 +31,11 @@ class Slot:
         self.children: list[Slot] = []
         self.pages = 0
         self.texts: Counter[str] = Counter()
+        self.n_texts = 0
         self.varying_chars = 0
 
-    def is_constant(self, text: str, least_pages: int = 2) -> bool:
-        return self.texts[text] >= max(least_pages, _CONSTANT_SHARE * self.pages)
+    def is_constant(self, text: str, least_pages: int = LEAST_PAGES) -> bool:
+        return self.texts[text] >= max(least_pages, CONSTANT_SHARE * self.pages)
 
     def insert_children(self, added_after: Mapping["Slot | None", Sequence["Slot"]]) -> None:
         """Put new slots behind the children that key them, and those under ``None`` in front."""
@@ -52,43 +54,31 @@ class Wrapper:
     """
 
     def __init__(self, pages: Sequence[Node]):
-        self.slot_of: dict[Node, Slot] = {}
-        root = Slot(("body",))
-        for page in pages:
-            self._merge(root, page)
+        _, self.slot_of = align_trees(pages)
         distinct = {}
         for page in pages:
-            filling = frozenset((self.slot_of[run], run.text) for run in _readable_runs(page))
+            filling = frozenset((self.slot_of[run], run.text) for run in readable_runs(page))
             distinct.setdefault(filling, page)
         for filling, page in distinct.items():
             for slot in {self.slot_of[node] for node in page.walk()}:
                 slot.pages += 1
             for slot, text in filling:
                 slot.texts[text] += 1
+                slot.n_texts = len(slot.texts)
         for page in distinct.values():
             self._weigh(page)
 
+    @classmethod
+    def of_slots(cls, slot_of: Mapping[Node, Slot]) -> "Wrapper":
+        """Return the wrapper for nodes whose slots are already aligned, counted and weighed."""
+        wrapper = cls([])
+        wrapper.slot_of.update(slot_of)
+        return wrapper
+
     def content(self, page: Node) -> list[str]:
         """Return the blocks of one of the pages that lie in its main part and are not template."""
         return [text for part in self._main_parts(page) for text in self._own_blocks(part)]
 
-    def _merge(self, slot: Slot, node: Node) -> None:
-        self.slot_of[node] = slot
-        if not node.children:
-            return
-        repeats = _repeats(node)
-        added_after: dict[Slot | None, list[Slot]] = {}
-        last_matched = None
-        for repeat, partner in zip(repeats, _align(slot.children, repeats)[1]):
-            if partner is None:
-                added_after.setdefault(last_matched, []).append(partner := Slot(repeat[0].label))
-            else:
-                last_matched = partner
-            for child in repeat:
-                self._merge(partner, child)
-        if added_after:
-            slot.insert_children(added_after)
-
     def _weigh(self, node: Node) -> int:
         slot = self.slot_of[node]
         if node.tag == TEXT:
@@ -127,18 +117,46 @@ class Wrapper:
     def _own_blocks(self, part: Node) -> list[str]:
         def is_template(run: Node) -> bool:
             slot = self.slot_of[run]
-            is_amid_content = part.tag == "article" or len(slot.texts) > 1
-            return slot.is_constant(run.text, _CONVINCING_PAGES if is_amid_content else 2)
+            is_amid_content = part.tag == "article" or slot.n_texts > 1
+            return slot.is_constant(run.text, _CONVINCING_PAGES if is_amid_content else LEAST_PAGES)
 
-        runs = _readable_runs(part)
+        runs = readable_runs(part)
         texts, varying = [run.text for run in runs], [r.text for r in runs if not is_template(r)]
         # An article that is mostly constant is a near copy of others, not a filled-in template.
         is_copy = part.tag == "article" and 2 * sum(map(len, varying)) < sum(map(len, texts))
         return texts if is_copy else varying
 
 
-def _repeats(node: Node) -> list[list[Node]]:
+def align_trees(trees: Sequence[Node | Slot]) -> tuple[Slot, dict[Node | Slot, Slot]]:
+    """Merge pages, or the slots of earlier merges; return the root and the slot of every node."""
+    root, slot_of = Slot(("body",)), {}
+    for tree in trees:
+        _merge(root, tree, slot_of)
+    return root, slot_of
+
+
+def _merge(slot: Slot, node: Node | Slot, slot_of: dict[Node | Slot, Slot]) -> None:
+    slot_of[node] = slot
+    if not node.children:
+        return
+    repeats = _repeats(node)
+    added_after: dict[Slot | None, list[Slot]] = {}
+    last_matched = None
+    for repeat, partner in zip(repeats, _align(slot.children, repeats)[1]):
+        if partner is None:
+            added_after.setdefault(last_matched, []).append(partner := Slot(repeat[0].label))
+        else:
+            last_matched = partner
+        for child in repeat:
+            _merge(partner, child, slot_of)
+    if added_after:
+        slot.insert_children(added_after)
+
+
+def _repeats(node: Node | Slot) -> list[list[Node | Slot]]:
     """Group neighbours that fill one repeating slot: like paragraphs, list items or table rows."""
+    if isinstance(node, Slot) or len(node.children) < 2:
+        return [[child] for child in node.children]
 
     def kind(child: Node) -> object:
         return child.label if child.tag in ("li", "tr") or child.holds_only_text() else child
@@ -193,7 +211,11 @@ def _is_furniture(node: Node) -> bool:
     if node.tag not in ("ul", "ol", "div"):
         return False
     runs = (below for below in node.walk() if below.tag == TEXT)
-    return all(run.link_chars > 0.7 * len(run.text) for run in runs)
+    return all(map(is_link, runs))
+
+
+def is_link(run: Node) -> bool:
+    return run.link_chars > 0.7 * len(run.text)
 
 
 def _outermost(node: Node, tag: str) -> Iterator[Node]:
@@ -204,7 +226,7 @@ def _outermost(node: Node, tag: str) -> Iterator[Node]:
             yield from _outermost(child, tag)
 
 
-def _readable_runs(node: Node) -> list[Node]:
+def readable_runs(node: Node) -> list[Node]:
     return list(_outermost(node, TEXT))
 
 

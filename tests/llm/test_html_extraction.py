@@ -108,6 +108,28 @@ def test_a_large_host_is_split_without_losing_pages(spark):
     assert rows(found, "page_id", "text") == [(n, "\n\n".join(story(n))) for n in range(120)]
 
 
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark):
+    layouts = ["unnamed boxes"] * 6 + ["article"] * 600
+    given = [(n, f"//big.test/{n}", page_of(layout, n)) for n, layout in enumerate(layouts)]
+    found = extract_main_text(frame(spark, PAGES, given))
+    assert rows(found, "page_id", "text") == [(n, "\n\n".join(story(n))) for n in range(606)]
+
+
+def test_the_smallest_cohorts_give_the_texts_of_one_wrapper_for_each_host(spark):
+    sites = {
+        "//mixed.test": [page_of(layout, n) for n, layout in enumerate([*LAYOUTS] * 5)],
+        "//varied.test": [page_of("unnamed boxes", n) + f"<nav id={'x' * n}>" for n in range(6)],
+        "//copies.test": [page_of("tables", 1)] * 6,
+        "//versions.test": [f"<article><p>{prose(1)}<p>Version {n}</article>" for n in range(6)],
+    }
+    given = [(n, url, page) for url, pages in sites.items() for n, page in enumerate(pages)]
+    assert rows(extract_main_text(frame(spark, PAGES, given), cohort_pages=2)) == sorted(
+        (n, url, "\n\n".join(blocks))
+        for url, pages in sites.items()
+        for n, blocks in enumerate(contents(*pages))
+    )
+
+
 def test_nulls_repeated_rows_clashing_columns_and_no_rows(spark):
     given = [(1, None, None), (2, "junk", ""), *[(None, "//a.test", "<p>hi")] * 2]
     pages = frame(spark, PAGES, given).selectExpr("*", "0 AS host", "0 AS text", "0 AS id")

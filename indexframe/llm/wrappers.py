@@ -1,8 +1,11 @@
 """Learning the template of a site from its pages, and reading their content through it."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
 
 from indexframe.llm.page_trees import HEADINGS, TEXT, Node
 
@@ -19,8 +22,13 @@ _DOMINANT_SHARE = 0.6
 # An element marked as the article or main part is believed from this share on.
 _CREDIBLE_SHARE = 0.2
 
-# Longer lists of children are matched by label alone, as aligning them takes quadratic time.
-_MAX_ALIGNMENT_CELLS = 10_000
+
+class _Shape(NamedTuple):
+    """A tree of labels, so that equal parts of a page are compared only once."""
+
+    label: tuple[str, ...]
+    size: int
+    children: tuple["_Shape", ...]
 
 
 class Slot:
@@ -142,7 +150,7 @@ def _merge(slot: Slot, node: Node | Slot, slot_of: dict[Node | Slot, Slot]) -> N
     repeats = _repeats(node)
     added_after: dict[Slot | None, list[Slot]] = {}
     last_matched = None
-    for repeat, partner in zip(repeats, _align(slot.children, repeats)[1]):
+    for repeat, partner in zip(repeats, _partners(slot.children, repeats)):
         if partner is None:
             added_after.setdefault(last_matched, []).append(partner := Slot(repeat[0].label))
         else:
@@ -164,36 +172,77 @@ def _repeats(node: Node | Slot) -> list[list[Node | Slot]]:
     return [list(alike) for _, alike in groupby(node.children, kind)]
 
 
-def _matching_nodes(slot: Slot, node: Node) -> int:
-    """Count the nodes in the largest matching that keeps labels, ancestry and order."""
-    if slot.label != node.label:
-        return 0
-    return 1 + (_align(slot.children, _repeats(node))[0] if node.children else 0)
-
-
-def _align(slots: list[Slot], repeats: list[list[Node]]) -> tuple[int, list[Slot | None]]:
-    """Return the size of the best ordered matching, and the slot that it gives each repeat."""
-    if len(slots) * len(repeats) > _MAX_ALIGNMENT_CELLS:
-        by_label = {slot.label: slot for slot in reversed(slots)}
-        partners = [by_label.get(repeat[0].label) for repeat in repeats]
-        return len(set(partners) - {None}), partners
-    best = [[0] * (len(repeats) + 1)]
-    for slot in slots:
-        above, row = best[-1], [0]
-        for at, repeat in enumerate(repeats):
-            row.append(max(row[at], above[at + 1], above[at] + _matching_nodes(slot, repeat[0])))
-        best.append(row)
+def _shape(node: Node | Slot) -> _Shape:
+    children = tuple([_shape(repeat[0]) for repeat in _repeats(node)])
+    return _Shape(node.label, 1 + sum(child.size for child in children), children)
+
+
+def _partners(slots: list[Slot], repeats: list[list[Node | Slot]]) -> list[Slot | None]:
+    """Return the slot that the best ordered matching gives each repeat."""
     partners = [None] * len(repeats)
-    i, j = len(slots), len(repeats)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
+    if slots:
+        for i, j, _ in _align([*map(_shape, slots)], [_shape(repeat[0]) for repeat in repeats]):
             partners[j] = slots[i]
-    return best[-1][-1], partners
+    return partners
+
+
+def _matching_nodes(one: _Shape, other: _Shape) -> int:
+    """Count the nodes in the largest matching of two trees with one label at their roots."""
+    return 1 + sum(nodes for _, _, nodes in _align(one.children, other.children))
+
+
+def _align(ones: Sequence[_Shape], others: Sequence[_Shape]) -> list[tuple[int, int, int]]:
+    """Return both positions and the matching nodes of each pair in a best ordered matching.
+
+    No other partner could beat an equal one, so a common head and tail are paired directly.
+    """
+    most = min(len(ones), len(others))
+    head = next((at for at in range(most) if ones[at] != others[at]), most)
+    tail = next((at for at in range(most - head) if ones[~at] != others[~at]), most - head)
+    rows, columns = range(head, len(ones) - tail), range(head, len(others) - tail)
+    pairs = [(at, at, ones[at].size) for at in range(head)]
+    pairs += [(rows.stop + at, columns.stop + at, ones[rows.stop + at].size) for at in range(tail)]
+    if not (rows and columns):
+        return pairs
+
+    kind_of, alike, matches = {}, {}, {}
+    kinds = np.array([kind_of.setdefault(shape, len(kind_of)) for shape in others])
+    for shape in {others[j] for j in columns}:
+        alike.setdefault(shape.label, []).append(shape)
+    for shape in {ones[i] for i in rows}:
+        rivals = alike.get(shape.label, ())
+        sizes = [(kind_of[other], _matching_nodes(shape, other)) for other in rivals]
+        matches[shape] = np.array(sizes, np.int32).reshape(-1, 2).T
+
+    def gains(i: int, among: np.ndarray) -> np.ndarray:
+        by_kind = np.zeros(len(kind_of), np.int32)
+        by_kind.put(*matches[ones[i]])
+        return by_kind[kinds[among]]
+
+    return pairs + _best_pairs(rows, np.array(columns), gains)
+
+
+def _best_pairs(
+    rows: range, columns: np.ndarray, gains: Callable[[int, np.ndarray], np.ndarray]
+) -> list[tuple[int, int, int]]:
+    """Pair rows and columns in order for the greatest gain, in linear space (Hirschberg, 1975)."""
+
+    def totals(some_rows: range, among: np.ndarray) -> np.ndarray:
+        best = np.zeros(len(among) + 1, np.int32)
+        for i in some_rows:
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains(i, among)))
+        return best
+
+    if not len(columns):
+        return []
+    if len(rows) == 1:
+        own = gains(rows[0], columns)
+        return [(rows[0], int(columns[own.argmax()]), int(own.max()))] if own.any() else []
+    upper, lower = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    # Of equally good cuts the last is taken, so that a tie goes to the earlier slot.
+    from_end = totals(upper, columns)[::-1] + totals(lower[::-1], columns[::-1])
+    cut = len(columns) - from_end.argmax()
+    return _best_pairs(upper, columns[:cut], gains) + _best_pairs(lower, columns[cut:], gains)
 
 
 def _readable_children(node: Node) -> list[Node]:

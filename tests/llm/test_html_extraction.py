@@ -89,6 +89,17 @@ def test_very_deep_and_very_wide_pages_keep_their_text():
     assert [len(blocks) for blocks in contents(*wide)] == [60_000, 60_000]
 
 
+@pytest.mark.parametrize("edges", [[""] * 6, [f"<nav id={name}></nav>" for name in "abcdef"]])
+def test_long_flat_pages_lose_their_unnamed_header_and_footer(edges):
+    stories = [[prose(f"{n} {at}", 4) for at in range(240 + 2 * n)] for n in range(6)]
+    bodies = [("<h2>{}</h2><p>{}</p>" * (len(own) // 2)).format(*own) for own in stories]
+    pages = [
+        f"{edge}<div>Gazette</div>{body}{'<div>Printed today</div>' * (n % 2)}{edge}"
+        for n, (edge, body) in enumerate(zip(edges, bodies))
+    ]
+    assert contents(*reversed(pages)) == stories[::-1]
+
+
 def test_a_part_that_only_later_pages_have_gets_its_slot_in_page_order():
     short, full = "<h2>a</h2><h5>b</h5>", "".join(f"<h{n}>c</h{n}>" for n in range(1, 7))
     trees = [parse_page(page) for page in (short, full, full)]

@@ -20,15 +20,15 @@ def link_replies(
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
-    least_chars: int = 16,
 ) -> DataFrame:
     """Find the message that each one quotes, remove the quotes, and put replies in order.
 
     Quoted lines start with one ``>`` per level. Each paragraph, and each of its lines and
-    sentences of ``least_chars`` or more, is hashed regardless of case and spacing, so quotes may
-    be trimmed or wrapped anew. A passage belongs to the conversation's first message that has it
-    unquoted. A message replies to the earlier one that it quotes at the shallowest level, and
-    there at the greatest length; a tie goes to the later one.
+    sentences however short, is hashed regardless of case and spacing, so quotes may be trimmed or
+    wrapped anew. A passage belongs to the conversation's first message that has it unquoted, but
+    a quoted paragraph to the first earlier one that has it as a paragraph, if there is any. A
+    message replies to the earlier one that it quotes at the shallowest level, and there at the
+    greatest length; a tie goes to the later one.
 
     Rows have the four input columns, the text without quotes and their "... wrote:" lines, and
     ``quote_levels``, ``reply_to`` (a turn, or null), ``thread`` (the turn that its chain of
@@ -46,7 +46,7 @@ def link_replies(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     parsed = stage(
-        _parse(given.withColumn("content", F.md5("text")), least_chars)
+        _parse(given.withColumn("content", F.md5("text")))
         .dropDuplicates(["conversation", "turn", "role", "content"])
         .orderBy("conversation", F.asc_nulls_last("turn"), "role", "content")
         .withColumn("node", F.monotonically_increasing_id())
@@ -97,14 +97,14 @@ def format_chats(
     )
 
 
-def _parse(messages: DataFrame, least_chars: int) -> DataFrame:
+def _parse(messages: DataFrame) -> DataFrame:
     """Add ``passages`` and ``quote_levels``, and take the quotes out of ``text``."""
     lines = F.col("lines")
     return (
         messages.withColumn("lines", F.transform(F.split("text", "\r?\n"), _parse_line))
         .withColumns(
             {
-                "passages": _passages(lines, least_chars),
+                "passages": _passages(lines),
                 "quote_levels": F.array_max(lines["level"]),
                 "text": _unquoted_text(lines),
             }
@@ -137,7 +137,7 @@ def _unquoted_text(lines: Column) -> Column:
     return F.when(F.array_max(lines["level"]) > 0, closed_up).otherwise(F.col("text"))
 
 
-def _passages(lines: Column, least_chars: int) -> Column:
+def _passages(lines: Column) -> Column:
     """Return the ``level``, ``digest`` and ``chars`` of each paragraph, line and sentence."""
 
     def starts_paragraph(at: Column) -> Column:
@@ -148,11 +148,12 @@ def _passages(lines: Column, least_chars: int) -> Column:
     def of_paragraph(start: Column, end: Column) -> Column:
         words = F.transform(F.sequence(start, end - 1), lambda at: lines[at]["words"])
         return F.transform(
-            let(words, lambda own: _whole_and_parts(own, least_chars)),
-            lambda passage: F.struct(
+            let(words, _whole_and_parts),
+            lambda passage, at: F.struct(
                 lines[start]["level"].alias("level"),
                 F.xxhash64(passage).alias("digest"),
                 F.length(passage).alias("chars"),
+                (at == 0).alias("is_paragraph"),
             ),
         )
 
@@ -163,11 +164,10 @@ def _passages(lines: Column, least_chars: int) -> Column:
     return let(F.filter(F.sequence(F.lit(0), F.size(lines)), starts_paragraph), between)
 
 
-def _whole_and_parts(lines: Column, least_chars: int) -> Column:
+def _whole_and_parts(lines: Column) -> Column:
     def pieces(whole: Column) -> Column:
         parts = F.concat(lines, F.split(whole, _SENTENCE_END))
-        long_parts = F.filter(parts, lambda part: F.length(part) >= least_chars)
-        return F.array_remove(F.array_union(F.array(whole), long_parts), "")
+        return F.array_remove(F.array_union(F.array(whole), parts), "")
 
     return let(F.concat_ws(" ", lines), pieces)
 
@@ -175,14 +175,17 @@ def _whole_and_parts(lines: Column, least_chars: int) -> Column:
 def _parents(parsed: DataFrame) -> DataFrame:
     """Join quoted passages to their first authors, and pick each message's ``parent``."""
     passages = parsed.select("node", "conversation", F.inline("passages"))
+    first_whole = F.min(F.when(F.col("is_paragraph"), F.col("node"))).alias("first_whole")
     authors = (
         passages.where("level = 0")
         .groupBy("conversation", "digest")
-        .agg(F.min("node").alias("parent"))
+        .agg(F.min("node").alias("author"), first_whole)
     )
+    parent = F.expr("if(is_paragraph AND first_whole < node, first_whole, author)")
     return (
         passages.where("level > 0")
         .join(stage(authors), ["digest", "conversation"])
+        .withColumn("parent", parent)
         .where("parent < node")
         .groupBy("node", "level", "parent")
         .agg(F.sum("chars").alias("chars"))

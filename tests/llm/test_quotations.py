@@ -35,6 +35,19 @@ def test_replies_follow_what_they_quote_and_lose_the_quotes(spark):
     ]
 
 
+def test_a_quote_trimmed_to_a_short_sentence_or_line_finds_its_original(spark):
+    # A mail thread made up for the test.
+    thread = [
+        "I have lost my diary. Is it Friday? Sorry.",
+        "Things to bring\nthe ladder\nand two brushes",
+        "> Is it Friday?\nIt is.",
+        "> the ladder\nSorry.",
+        "> Sorry.\nNever mind the ladder.",
+    ]
+    linked = link_replies(frame(spark, TURNS, [(1, at, "user", t) for at, t in enumerate(thread)]))
+    assert rows(linked, "turn", "reply_to") == [(0, None), (1, None), (2, 0), (3, 1), (4, 3)]
+
+
 def test_a_long_conversation_continues_in_segments(spark):
     chain = [(7, at, "user", f"> {prose(at - 1, 5)}\n{prose(at, 5)}") for at in range(1, 26)]
     chats = rows(format_chats(link_replies(frame(spark, TURNS, chain)), max_messages=10))

@@ -2,9 +2,12 @@
 
 The work is done on monthly log changes. There a level shift is one extreme value and an outlier
 is two, so a crisis can be set aside without modelling its shape. Every step is a window over one
-series, and all steps share one shuffle.
+series in the order of its months, so all steps share one shuffle, and one sort once the holes are
+filled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -69,11 +72,22 @@ def adjustment_diagnostics(adjusted: DataFrame) -> DataFrame:
 
 
 def _whole_series() -> WindowSpec:
-    return Window.partitionBy(*SERIES)
+    return timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _median(values: Column | str) -> Column:
+    """Unlike ``F.median``, this is allowed over an ordered window."""
+    return F.percentile(values, 0.5)
+
 
+def _of_season(aggregate: Callable[[Column], Column], name: str) -> Column:
+    """Aggregate a column over the months of a series that share this one's calendar month.
 
-def _same_season() -> WindowSpec:
-    return Window.partitionBy(*SERIES, "season")
+    A window by season would sort a task's rows twice more, there and back, and each sort holds
+    its own copy of them.
+    """
+    by_season = (aggregate(F.expr(f"IF(season = {season}, {name}, NULL)")) for season in range(12))
+    return F.array(*(one.over(_whole_series()) for one in by_season))[F.col("season")]
 
 
 def _with_shocks(usable: DataFrame) -> DataFrame:
@@ -90,16 +104,16 @@ def _with_shocks(usable: DataFrame) -> DataFrame:
             *SERIES,
             "date_month",
             "month_no + step AS month_no",
-            "(month_no + step) % 12 AS season",
+            "pmod(month_no + step, 12) AS season",
             "IF(step = 0, cpi_index, NULL) AS cpi_index",
             "IF(step = 0, change, NULL) AS change",
         )
-        .withColumn("series_median", F.median("change").over(_whole_series()))
-        .withColumn("spread", F.median(F.expr("abs(change - series_median)")).over(_whole_series()))
+        .withColumn("series_median", _median("change").over(_whole_series()))
+        .withColumn("spread", _median(F.expr("abs(change - series_median)")).over(_whole_series()))
         .withColumns(
             {
-                "season_median": F.median("change").over(_same_season()),
-                "years": F.count("change").over(_same_season()),
+                "season_median": _of_season(_median, "change"),
+                "years": _of_season(F.count, "change"),
             }
         )
         .withColumn("shock", F.expr(f"IF(abs({surprise}) > {limit}, {surprise}, NULL)"))
@@ -127,22 +141,17 @@ def _with_swings(changes: DataFrame) -> DataFrame:
 
 def _with_seasonal_moves(swings: DataFrame) -> DataFrame:
     """Test for seasons, and average each calendar month's swings over the nearby years."""
-    over_years = _same_season().orderBy("month_no")
     reach = len(_YEAR_WEIGHTS) - 1
     offsets = range(-reach, reach + 1)
     weighted = [(_YEAR_WEIGHTS[abs(years)], f"nearby[{years + reach}]") for years in offsets]
     total = " + ".join(f"{weight} * coalesce({swing}, 0)" for weight, swing in weighted)
     weights = " + ".join(f"nvl2({swing}, {weight}, 0)" for weight, swing in weighted)
-    all_years = over_years.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Holes have rows too, so a year is always twelve rows.
+    nearby = F.array(*(F.lag("swing", 12 * years).over(timeline()) for years in offsets))
     is_seasonal = f"""coalesce(changes >= {_MIN_CHANGES} AND between > 1e-12
         AND between / 11 * (changes - 12) >= {_MIN_F_STATISTIC} * within, false)"""
     return (
-        swings.withColumns(
-            {
-                "nearby": F.array(*(F.lag("swing", years).over(over_years) for years in offsets)),
-                "usual": F.avg("swing").over(all_years),
-            }
-        )
+        swings.withColumns({"nearby": nearby, "usual": _of_season(F.avg, "swing")})
         .withColumn("move", F.expr(f"coalesce(try_divide({total}, {weights}), 0)"))
         .drop("nearby")
         .withColumns(
@@ -178,7 +187,7 @@ def _with_factors(moves: DataFrame) -> DataFrame:
 def _minus_yearly_mean(months: DataFrame, name: str) -> DataFrame:
     """Subtract the mean of the twelve months around each; near the ends, of the nearest twelve."""
     year = timeline().rowsBetween(-6, 5)
-    everything = timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    everything = _whole_series()
     is_early = F.lag("month_no", 6).over(timeline()).isNull()
     is_late = F.lead("month_no", 5).over(timeline()).isNull()
     nearest = F.when(is_early, F.first("mean", ignorenulls=True).over(everything)).otherwise(

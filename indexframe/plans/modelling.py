@@ -17,6 +17,7 @@ from indexframe.models import (
     trend,
     weights,
 )
+from indexframe.session import SORTING_TASKS, default_settings
 from indexframe.sinks.files import write_parquet
 from indexframe.sources.tables import read_readings
 from indexframe.storage import new_folder, stage
@@ -42,8 +43,9 @@ def model_seasonal_adjustment(
     """
     output = output or new_folder(spark, "seasonal")
     adjusted = seasonal.seasonally_adjust(read_readings(spark, data_dir))
-    stored = write_parquet(adjusted, f"{output}/adjusted")
-    write_parquet(seasonal.adjustment_diagnostics(stored), f"{output}/diagnostics")
+    with default_settings(spark, SORTING_TASKS):
+        stored = write_parquet(adjusted, f"{output}/adjusted")
+        write_parquet(seasonal.adjustment_diagnostics(stored), f"{output}/diagnostics")
     return stored
 
 

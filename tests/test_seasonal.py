@@ -65,6 +65,14 @@ def test_series_without_evident_seasons_are_left_alone(adjusted, name):
     assert adjusted[name].adjusted_index.tolist() == adjusted[name].cpi_index.tolist()
 
 
+def test_series_are_sorted_only_before_and_after_their_holes_are_filled(spark):
+    result = seasonally_adjust(readings_frame(spark, series([100.0, 101.0])))
+    steps = result._jdf.queryExecution().executedPlan().toString()
+    last_stage, _, earlier = steps.partition("Exchange")
+    assert "Window" not in earlier
+    assert last_stage.count("- Sort [") == 2
+
+
 def test_every_usable_month_of_an_archive_is_adjusted(spark, archive, tmp_path):
     result = modelling.model_seasonal_adjustment(spark, archive, str(tmp_path))
     plausible = result.where("seasonal_factor BETWEEN 0.7 AND 1.4")

@@ -15,6 +15,7 @@ from indexframe.functions.codes import is_food_series
 from indexframe.operators.reports import report_cells, stack_reports
 from indexframe.operators.series import distinct_readings, on_sheet
 from indexframe.operators.sheets import READING_COLUMNS
+from indexframe.session import SORTING_TASKS, default_settings
 from indexframe.sinks.files import write_csv, write_wide_reports
 from indexframe.sources.lookups import as_lookup
 from indexframe.storage import stage
@@ -24,12 +25,13 @@ def export_archive(readings: DataFrame, output: str) -> DataFrame:
     """Write every reading once as ordered CSV, a folder per sheet kind, and read it back.
 
     The sort is split by ranges of the whole key, so even one very large workbook is spread
-    over many files.
+    over many files. It also removes the copies, so the archive is shuffled only once.
     """
-    ordered = distinct_readings(
-        readings, "workbook_id", "area_id", "sheet_kind", *READING_COLUMNS
-    ).orderBy("sheet_kind", "workbook_id", CODE, "date_month", "reading_id")
-    return write_csv(ordered, f"{output}/readings", partition_by=["sheet_kind"])
+    columns = ("workbook_id", "area_id", "sheet_kind", *READING_COLUMNS)
+    order = ("sheet_kind", "workbook_id", CODE, "date_month")
+    ordered = distinct_readings(readings, *columns, order=order)
+    with default_settings(readings.sparkSession, SORTING_TASKS):
+        return write_csv(ordered, f"{output}/readings", partition_by=["sheet_kind"])
 
 
 def export_area_reports(

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from indexframe.analytics.revisions import revision_history
+from indexframe.jobs.archive import export_archive
 from indexframe.operators import large_groups
 from indexframe.operators.components import connected_components
 from indexframe.operators.intake import inspect_workbooks, workbook_readings
 from indexframe.operators.long_tables import long_divisions
+from indexframe.operators.series import distinct_readings
 from indexframe.plans.catalogue import all_queries
 from indexframe.sources.tables import read_table
-from tests.helpers import settings, write_archive
+from tests.helpers import readings_frame, rows, series, settings, write_archive
 
 QUERIES = all_queries()
 UNSCALABLE = {
@@ -120,6 +122,24 @@ def test_copies_fall_away_before_the_first_shuffle(plan_of, name):
     assert re.search("Aggregate|WindowGroupLimit .* Partial", first_stage)
 
 
+def test_the_export_shuffles_and_sorts_the_archive_once(spark, tmp_path):
+    loads = series([100.0, 101.0, 102.0])
+    with written_plans() as plans:
+        exported = export_archive(readings_frame(spark, loads * 3), str(tmp_path))
+    (steps,) = plans
+    assert re.findall(r"Exchange (\w+)", steps) == ["rangepartitioning"]
+    assert steps.count("- Sort [") == 1
+    assert rows(exported, "reading_id") == [(row["reading_id"],) for row in loads]
+
+
+def test_a_flood_of_copies_falls_away_before_the_sort(spark):
+    late, early = series([100.0, 101.0], release=2), series([100.0, 101.0], release=1)
+    readings = readings_frame(spark, late * 2 + early + early[:1] * 500)
+    ordered = distinct_readings(readings, "workbook_id", order=["workbook_id"], max_task_rows=200)
+    assert re.search("WindowGroupLimit .* Partial", plan(ordered).rpartition("Exchange")[2])
+    assert ordered.collect() == [(row["reading_id"], row["workbook_id"]) for row in early + late]
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of):
     assert "BroadcastHashJoin" in plan_of("current_food_table")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):

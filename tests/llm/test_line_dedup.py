@@ -93,6 +93,20 @@ def test_a_repeated_line_is_signed_once(spark):
     assert rows(line_bands(lines, 7, 12, 4), "key", "is_repeated") == [(1, True), (2, False)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_signing_multiplies_in_32_bits_whatever_the_overflow_mode(spark, monkeypatch, ansi):
+    lines = frame(spark, "key bigint, text string", [(1, prose(1)), (2, "short")])
+    expected = rows(line_bands(lines, 7, 4, 2))
+    monkeypatch.setattr("indexframe.llm.line_dedup.stage", lambda unstaged: unstaged)
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        signed = line_bands(lines, 7, 4, 2)
+        assert spark.conf.get("spark.sql.ansi.enabled") == ansi
+        assert rows(signed) == expected
+    # A plan marks 64-bit columns with an L.
+    steps = signed._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"hash_\d+#\d+(L?) \*", steps)) == {""}
+
+
 def test_the_longest_signatures_stay_within_what_the_jvm_compiles(spark, monkeypatch, capsys):
     # Bands of seven rows serve a trillion documents. Methods over 8,000 bytes are interpreted.
     monkeypatch.setattr("indexframe.llm.line_dedup.stage", lambda unstaged: unstaged)
